@@ -1,0 +1,26 @@
+"""The Spark session that the command line and the tests run on."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Joins on a crowded product or category count on adaptive execution to split the hot partition.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets cached frames be coalesced as well, so small runs don't write a file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every column costs more than planning a typical report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("shelfline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()

@@ -1,0 +1,28 @@
+"""Empty marker files that record finished work, on any file system that Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def set_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the marker, and the folder if need be. Setting a marker twice does no harm."""
+    file_system, location = _resolve(spark, f"{folder}/{name}")
+    file_system.createNewFile(location)
+
+
+def markers(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the markers in the folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

@@ -1,0 +1,28 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, from `spark.checkpoint.dir`. Only local mode may do without."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfline-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared checkpoint folder, for output that has been given no place of its own."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and store them in the shared folder, which cuts their lineage."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
