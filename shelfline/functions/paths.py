@@ -3,22 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import MISSING_MARKERS, WHITE_SPACE
+from shelfline.functions.text import MISSING_MARKERS
 
 SEPARATOR = "|"
 
-_UNTIDY_SEPARATOR = r"(?U)\|(?:[\s|]|(?<=\s\|))"
-_SEPARATOR_WITH_PADDING = r"(?U)(?<!\s)\s*+\|[\s|]*+"
+_TIDY_PATH = r"(?U)\A(?:(?!\s)(?>[^|]+)(?<!\s)\|?+)++(?<!\|)\z"
+_PADDED_SEPARATOR = r"(?U)(?<!\s)\s*+\|[\s|]*+"
 
 
 def normalise(category: Column) -> Column:
     """The path of scraped category text: levels stripped and empty ones dropped; '' if none is left."""
-    # Finding an untidy separator is much cheaper than rewriting them all, and few rows have one.
-    tidy = F.when(
-        category.rlike(_UNTIDY_SEPARATOR), F.regexp_replace(category, _SEPARATOR_WITH_PADDING, SEPARATOR)
-    ).otherwise(category)
-    stripped = F.btrim(tidy, F.lit(SEPARATOR + WHITE_SPACE))
-    return F.when(~category.isin(*MISSING_MARKERS), stripped).otherwise("")
+    separator = F.lit(SEPARATOR)
+    enclosed = F.concat(separator, category, separator)
+    rewritten = F.btrim(F.regexp_replace(enclosed, _PADDED_SEPARATOR, separator), separator)
+    return (
+        F.when(category.isNull() | category.isin(*MISSING_MARKERS), "")
+        # Nearly all text is tidy already, and telling so costs a third of rewriting it.
+        .when(category.rlike(_TIDY_PATH), category)
+        .otherwise(rewritten)
+    )
 
 
 def pieces(path: Column) -> Column:

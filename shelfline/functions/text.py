@@ -1,26 +1,25 @@
-"""Reading scraped text: missing values, prices, percentages, counts and ratings."""
+"""Reading scraped text: missing values, prices, percentages, counts and ratings.
+
+White space is Unicode's throughout, no-break spaces included; the flag (?U) in a pattern sees to that.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.schema import PERCENT_TYPE, PRICE_TYPE
 
-# The characters with Unicode's White_Space property, which is what (?U)\s matches in a pattern.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # What scrapers write in place of a value that they did not find.
 MISSING_MARKERS = ("NA", "N/A", "null", "nan")
 CURRENCY_SIGN = "₹"
 
 INTEGER_PATTERN = r"-?[0-9]++"
 DECIMAL_PATTERN = r"-?[0-9]++(?:\.[0-9]++)?"
+_MISSING_PATTERN = rf"(?U)\A(?:\s*+|{'|'.join(MISSING_MARKERS)})\z"
 
 
 def is_missing(text: Column) -> Column:
     """Whether the text is null, blank or a missing-value marker."""
-    return text.isNull() | text.isin(*MISSING_MARKERS) | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return text.isNull() | text.rlike(_MISSING_PATTERN)
 
 
 def present(text: Column) -> Column:

@@ -4,6 +4,8 @@ Reports reduce the fact to a few rows per category key before they join or regro
 never sees a crowded category's rows, and means stay exact because sums and counts travel apart.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ from shelfline.schema import MEASURES
 
 def subtotals(fact: DataFrame, *keys: Column | str) -> DataFrame:
     """Sums and counts per group. Spark drops those that a report does not go on to use."""
-    return fact.groupBy(*keys).agg(
+    return fact.groupBy(*keys).agg(*_sums_and_counts())
+
+
+@cache
+def _sums_and_counts() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("rows"),
         *(F.expr(f"sum({measure}) AS {measure}_sum") for measure in MEASURES),
         *(F.expr(f"count({measure}) AS {measure}_rows") for measure in MEASURES),

@@ -1,5 +1,8 @@
 """From the text of a scraped listing to typed columns."""
 
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +39,24 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     or the review count is there but is no number that fits. Nothing is repaired or dropped, and the
     struct `scraped` keeps the original text. Columns that a query does not use are never computed.
     """
-    unreadable = F.lit(False)
-    for name in _STRICT_NUMBERS:
-        unreadable |= F.col(name).isNull() & ~is_missing(scraped(name))
+    return listings.withColumns(_values()).withColumns(_findings()).drop("category")
+
+
+# Building these takes about a thousand calls into the JVM, so it is done once.
+@cache
+def _values() -> dict[str, Column]:
+    return {
+        **{name: parse(F.col(name)) for name, parse in _PARSERS.items()},
+        "category_path": paths.normalise(F.col("category")),
+        "scraped": F.struct(*LISTING_COLUMNS),
+    }
+
+
+@cache
+def _findings() -> dict[str, Column]:
     path = F.col("category_path")
-    return (
-        listings.withColumns(
-            {
-                **{name: parse(F.col(name)) for name, parse in _PARSERS.items()},
-                "category_path": paths.normalise(F.col("category")),
-                "scraped": F.struct(*LISTING_COLUMNS),
-            }
-        )
-        .withColumns({"cat_leaf": paths.leaf(path), "cat_depth": paths.depth(path), "unreadable": unreadable})
-        .drop("category")
-    )
+    unreadable = reduce(or_, (F.col(name).isNull() & ~is_missing(scraped(name)) for name in _STRICT_NUMBERS))
+    return {"cat_leaf": paths.leaf(path), "cat_depth": paths.depth(path), "unreadable": unreadable}
 
 
 def as_scraped(parsed: DataFrame) -> DataFrame:

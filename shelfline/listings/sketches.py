@@ -55,7 +55,8 @@ def frequent_products(parsed: DataFrame, min_share: float = 0.005, max_error: fl
             F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
         )
     )
-    merged = summaries.agg(
+    # Spark cannot combine no sketches at all. With a constant key, an empty feed has no group to combine.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.sum("listings").alias("total_listings"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

@@ -27,6 +27,7 @@ def merge_suggestions(
     are spelled alike, if `min_shared` of its products are in both, or if they lie under one main category
     and the names of their products have a TF-IDF cosine similarity of `min_similarity` or more.
     """
+    bridge = checkpoint(bridge.distinct())
     pairs = checkpoint(_namesakes(categories, bridge))
     keys = pairs.select("category_key", "target_key")
     evidence = (

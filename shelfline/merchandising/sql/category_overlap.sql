@@ -1,6 +1,6 @@
 WITH links AS (
     SELECT *, count(*) OVER (PARTITION BY category_key) AS products
-    FROM bridge_product_category JOIN dim_category USING (category_key)
+    FROM (SELECT DISTINCT * FROM bridge_product_category) JOIN dim_category USING (category_key)
 )
 SELECT a.category_key AS key_a, b.category_key AS key_b, a.category_path AS path_a, b.category_path AS path_b,
     count(*) AS shared_products,

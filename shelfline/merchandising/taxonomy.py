@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import paths
 from shelfline.functions.rounding import rounded_ratio
+from shelfline.sources.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 
@@ -35,18 +36,17 @@ def category_overlap(bridge: DataFrame, categories: DataFrame) -> DataFrame:
     Products are never paired. Those with the same set of categories are counted together first, and each
     distinct set, which is no longer than the dimension, is expanded once into pairs that are all results.
     """
-    links = with_category(bridge, categories)
     shelf_sets = (
-        links.groupBy("product_id")
+        with_category(bridge, categories)
+        .groupBy("product_id")
         .agg(F.sort_array(F.collect_set("category_key")).alias("keys"))
-        .where(F.array_size("keys") > 1)
         .groupBy("keys")
         .count()
     )
+    shelves = checkpoint(shelf_sets).select("*", F.posexplode("keys").alias("index", "category_key"))
     later_keys = F.slice("keys", F.col("index") + 2, F.array_size("keys"))
     pairs = (
-        shelf_sets.select("*", F.posexplode("keys").alias("index", "key_a"))
-        .select("key_a", later_keys.alias("later_keys"), "count")
+        shelves.select(F.col("category_key").alias("key_a"), later_keys.alias("later_keys"), "count")
         # Spreads the expansion of one very long set over many tasks.
         .hint("rebalance", "key_a")
         .withColumn("key_b", F.explode("later_keys"))
@@ -54,7 +54,7 @@ def category_overlap(bridge: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared_products"))
     )
 
-    sizes = with_category(bridge.groupBy("category_key").count(), categories, "category_path")
+    sizes = with_category(shelves.groupBy("category_key").agg(F.sum("count")), categories, "category_path")
     for side in "ab":
         pairs = pairs.join(sizes.toDF(f"key_{side}", f"products_{side}", f"path_{side}"), f"key_{side}")
     shared = F.col("shared_products")

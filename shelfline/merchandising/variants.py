@@ -4,31 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.words import stem
-from shelfline.operators.components import connected_components
+from shelfline.operators.components import connected_components, relabel
 from shelfline.operators.joins import attach
 from shelfline.sources.scratch import checkpoint
 
 
 def _with_smallest(rows: DataFrame, value: str, sharing: str, name: str) -> DataFrame:
     """Add the smallest `value` among the rows with the same non-null `sharing`, or else the row's own."""
-    groups = rows.where(F.col(sharing).isNotNull()).groupBy(sharing).agg(F.min(value).alias(name))
-    return attach(rows, groups, [sharing], "left").withColumn(name, F.coalesce(name, value)).drop(sharing)
+    groups = rows.groupBy(sharing).agg(F.min(value).alias(name), F.count(sharing).alias("sharers"))
+    shared = groups.where("sharers > 1").drop("sharers")
+    return attach(rows, shared, [sharing], "left").withColumn(name, F.coalesce(name, value)).drop(sharing)
 
 
 def variant_families(products: DataFrame) -> DataFrame:
     """Each product's family: all that any chain of equal name stems or equal images connects it to.
 
-    Products with one stem are folded into their smallest id first. The graph then has an edge only where
-    an image ties a stem to a smaller one, so a much-used stem or image never yields pairs of products.
+    Products with one stem are folded into one node first. The graph then has an edge only where an image
+    ties a node to the smallest with that image, so a much-used stem or image never yields pairs of products.
     """
-    marks = products.select(
-        "product_id",
-        stem(F.col("product_name")).alias("stem"),
-        F.nullif(F.col("img_link"), F.lit("")).alias("image"),
+    # Numbers aggregate and join faster than ids. They are stored, so that a retried task cannot change them.
+    marks = checkpoint(
+        products.select(
+            "product_id",
+            F.monotonically_increasing_id().alias("number"),
+            stem(F.col("product_name")).alias("stem"),
+            F.nullif(F.col("img_link"), F.lit("")).alias("image"),
+        )
     )
-    by_stem = checkpoint(_with_smallest(marks, "product_id", sharing="stem", name="node"))
-    edges = _with_smallest(by_stem.drop("product_id"), "node", sharing="image", name="linked")
-    members = attach(by_stem, connected_components(edges), ["node"], "left").select(
-        "product_id", F.coalesce("component", "node").alias("family_id")
-    )
-    return attach(members, members.groupBy("family_id").agg(F.count("*").alias("family_size")), ["family_id"])
+    nodes = checkpoint(_with_smallest(marks, "number", sharing="stem", name="node").drop("number"))
+    edges = _with_smallest(nodes.drop("product_id"), "node", sharing="image", name="linked")
+    members = relabel(nodes.drop("image"), "node", connected_components(edges))
+    families = members.groupBy("node").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
+    return attach(members, families, ["node"]).drop("node")

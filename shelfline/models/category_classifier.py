@@ -14,7 +14,9 @@ from shelfline.warehouse.current import newest_facts, with_category
 
 
 def _with_terms(named: DataFrame) -> DataFrame:
-    return named.withColumn("terms", words(F.coalesce("product_name", F.lit(""))))
+    """Add the words of the name. Having none is a term too, so the vocabulary is never empty."""
+    found = F.nullif(words(F.col("product_name")), F.array())
+    return named.withColumn("terms", F.coalesce(found, F.lit(["#wordless"])))
 
 
 def _train(training: DataFrame) -> PipelineModel:

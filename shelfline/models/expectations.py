@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -14,7 +14,7 @@ from shelfline.models.training import described_products, term_vectorizer, train
 from shelfline.sources.scratch import checkpoint
 
 _LOG_PRICE_RANGE = (math.log(0.01), math.log(10**8))
-_FITTING = {"maxIter": 25, "tol": 1e-4, "standardization": False}
+_FITTING = {"maxIter": 15, "tol": 1e-4, "standardization": False}
 
 
 def expected_list_prices(
@@ -46,11 +46,12 @@ def _range_term(name: str, scaled: Column) -> Column:
 
 
 def high_rating_chances(
-    products: DataFrame, fact: DataFrame, categories: DataFrame, shrinkage: float = 4.0
+    products: DataFrame, fact: DataFrame, categories: DataFrame, model_dir: str, shrinkage: float = 4.0
 ) -> DataFrame:
     """Each product's `probability` of a good rating, by logistic regression on what is known at onboarding.
 
-    That is its name, category, prices and discount, never its rating or reviews.
+    That is its name, category, prices and discount, never its rating or reviews. The model is saved in
+    `model_dir`.
     """
     price_terms = F.array(
         _range_term("price", F.log2("discounted_price")),
@@ -69,7 +70,10 @@ def high_rating_chances(
 
     if size := training.count():
         regression = LogisticRegression(family="binomial", regParam=shrinkage / size, **_FITTING)
-        scored = Pipeline(stages=[term_vectorizer(), regression]).fit(training).transform(examples)
+        path = f"{model_dir}/high_rating"
+        Pipeline(stages=[term_vectorizer(), regression]).fit(training).write().overwrite().save(path)
+        # A freshly fitted model drags its training summary, and with it the session, into every task.
+        scored = PipelineModel.load(path).transform(examples)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         scored, probability = examples, F.lit(0.5)

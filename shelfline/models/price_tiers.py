@@ -9,8 +9,9 @@ from shelfline.sources.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 _TIERS = Bands(PRICE_SEGMENTS.limits, tuple(range(1, len(PRICE_SEGMENTS.labels) + 1)))
-_ITERATIONS_PER_CHECKPOINT = 5
 _MAX_CATEGORIES_TO_BROADCAST = 100_000
+# Distances this close are equal but for floating-point rounding.
+_TIE_MARGIN = 1e-13
 
 
 def fit_price_tiers(fact: DataFrame, categories: DataFrame, iterations: int = 20) -> DataFrame:
@@ -25,16 +26,13 @@ def fit_price_tiers(fact: DataFrame, categories: DataFrame, iterations: int = 20
         .agg(F.count("*").alias("products"), F.log(price).alias("log_price"))
     )
     few_categories = points.select("cat_l1").distinct().count() <= _MAX_CATEGORIES_TO_BROADCAST
+    means = [_mean_log_price(F.col("tier") == tier).alias(f"centre_{tier}") for tier in _TIERS.labels]
+    reassigned = [*map(F.col, points.columns), _nearest_tier().alias("tier")]
 
     tiered = points.withColumn("tier", _TIERS.of(price))
-    for iteration in range(1, iterations + 1):
-        centres = tiered.groupBy("cat_l1").agg(
-            *(_mean_log_price(F.col("tier") == tier).alias(f"centre_{tier}") for tier in _TIERS.labels)
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            centres = checkpoint(centres)
-        joined = attach(points, F.broadcast(centres) if few_categories else centres, ["cat_l1"])
-        tiered = joined.select(*points.columns, _nearest_tier().alias("tier"))
+    for _ in range(iterations):
+        centres = checkpoint(tiered.groupBy("cat_l1").agg(*means))
+        tiered = attach(points, F.broadcast(centres) if few_categories else centres, ["cat_l1"]).select(reassigned)
 
     return tiered.groupBy("cat_l1", "tier").agg(
         F.sum("products").alias("product_count"),
@@ -52,5 +50,5 @@ def _mean_log_price(included: Column) -> Column:
 def _nearest_tier() -> Column:
     """The lowest of the tiers whose centre is nearest. An empty tier has no centre and stays empty."""
     distances = {tier: F.abs(F.col("log_price") - F.col(f"centre_{tier}")) for tier in _TIERS.labels}
-    nearest = F.least(*distances.values())
-    return F.coalesce(*(F.when(distance == nearest, tier) for tier, distance in distances.items()))
+    nearest = F.least(*distances.values()) + _TIE_MARGIN
+    return F.coalesce(*(F.when(distance <= nearest, tier) for tier, distance in distances.items()))

@@ -26,10 +26,11 @@ def list_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(expected_list_prices(data.products, data.fact, data.categories))
 
 
-def high_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_rating_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The chance that each product is rated 4 or better, for screening unrated items."""
     data = DataFolder(spark, data_dir)
-    return high_rating_chances(data.products, data.fact, data.categories)
+    model_dir = model_dir or scratch_folder(spark, "models")
+    return high_rating_chances(data.products, data.fact, data.categories, model_dir)
 
 
 def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

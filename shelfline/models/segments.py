@@ -26,10 +26,10 @@ def segment_products(fact: DataFrame, segments: int = 6, seed: int = 1) -> DataF
         .where("rating > 0 AND discounted_price > 0 AND discount_percentage IS NOT NULL AND rating_count >= 0")
         .selectExpr("product_id", *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))
     )
-    size, *scales = products.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES)
+    scales = products.agg(
+        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES)
     ).first()
-    if not size:
+    if not any(varies for *_, varies in scales):
         return products.select("product_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
     scaled = products.withColumns(
@@ -38,7 +38,8 @@ def segment_products(fact: DataFrame, segments: int = 6, seed: int = 1) -> DataF
             for name, (mean, deviation, varies) in zip(_FEATURES, scales)
         }
     ).withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(scaled).transform(scaled)
+    # The block solver fails when there are fewer distinct products than segments.
+    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row").fit(scaled).transform(scaled)
 
     centres = assigned.groupBy("prediction").agg(*(F.avg(name).alias(f"mean_{name}") for name in _FEATURES))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _FEATURES))

@@ -1,8 +1,9 @@
 """Connected components of a graph that is too large for one machine.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). The number of edges never grows, and the number of passes grows only with
-the logarithm of the longest chain. A node's neighbours are aggregated, never collected.
+The method is randomised contraction, from Bögeholz, Brand and Todor, "In-database connected component
+analysis" (2020). In each pass every node joins the first of its neighbourhood in a fresh pseudo-random
+order, and only edges between different groups go on. That removes a constant share of the nodes per pass,
+even from one long chain. A node's neighbours are aggregated, never collected.
 """
 
 from pyspark.sql import DataFrame
@@ -10,40 +11,53 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
 from shelfline.sources.scratch import checkpoint
+from shelfline.sources.tables import small_table
 
+# What is left of a graph at this size is finished in memory, since more passes would be all overhead.
+MAX_REMAINING_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each `node` of a two-column edge list to its `component`, named by its smallest node.
 
-    Those smallest nodes get no row themselves.
-    """
-    one, other = map(F.col, edges.columns)
-    # Throughout, an edge points from its larger node to its smaller one.
-    pointers = edges.where(one != other).select(
-        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    )
-    while True:
-        pointers = checkpoint(pointers.distinct())
-        nodes = _neighbourhoods(pointers)
-        if nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-            return pointers.toDF("node", "component")
-        pointers = _small_star(_large_star(pointers, nodes))
+def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
+    """Map each `node` of an edge list, two bigint columns, to a `component` that is one of its nodes."""
+    edges = checkpoint(edges.toDF("one", "other").where("one != other").distinct())
+    contractions = []
+    while not contractions or edges.count() > max_remaining_edges:
+        groups = checkpoint(_join_first_neighbour(edges, seed=len(contractions)))
+        contracted = relabel(relabel(edges, "one", groups), "other", groups).where("one != other")
+        edges = checkpoint(contracted.selectExpr("least(one, other) one", "greatest(one, other) other").distinct())
+        contractions.append(groups)
+
+    components = _finish_in_memory(edges)
+    for groups in reversed(contractions):
+        components = checkpoint(relabel(groups, "component", components))
+    return components
+
 
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each node in the column by its component. A node without one stands for itself."""
+    joined = attach(rows, components.toDF(column, "_component"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_component", column)).drop("_component")
 
-def _neighbourhoods(pointers: DataFrame) -> DataFrame:
-    """Each node's `degree`, and the `smallest` of it and its neighbours."""
-    ends = pointers.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return ends.groupBy("node").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
+
+def _join_first_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+    one, other = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
+    ends = edges.select(
+        F.explode(F.array("one", "other")).alias("node"),
+        F.when(one <= other, F.col("one")).otherwise(F.col("other")).alias("first_end"),
+        F.least(one, other).alias("place"),
+    )
+    return ends.groupBy("node").agg(F.min_by("first_end", "place").alias("component"))
 
 
-def _large_star(pointers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node in its neighbourhood."""
-    targets = nodes.select(F.col("node").alias("low"), "smallest")
-    return attach(pointers, targets, ["low"]).select("high", F.col("smallest").alias("low"))
+def _finish_in_memory(edges: DataFrame) -> DataFrame:
+    parents: dict[int, int] = {}
 
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
 
-def _small_star(pointers: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    targets = pointers.groupBy("high").agg(F.min("low").alias("smallest"))
-    source = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return attach(pointers, targets, ["high"]).select(source.alias("high"), F.col("smallest").alias("low"))
+    for one, other in edges.collect():
+        parents[root(one)] = root(other)
+    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")

@@ -27,8 +27,8 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def pinned(value: Column) -> Column:
     """The value, computed where it is written. Use it as a whole column of a projection.
 
-    Spark moves a filter below a projection by pasting in the projection's expressions, which repeats
-    a costly parse for every mention of its result. It moves no filter past a generator.
+    Spark pastes a projection's expressions into the filters and lambdas that use them, which repeats a
+    costly parse for every mention of its result. It pastes nothing across a generator.
     """
     return F.explode(F.array(value))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.history.observations import SNAPSHOT_KEY, run_dates
 from shelfline.schema import FACT, MEASURES, Field, Table
 from shelfline.sources.dated import DATE_COLUMN, replace_dates
-from shelfline.sources.markers import markers, set_marker
+from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import DataFolder
 from shelfline.sources.versions import Versions
 

@@ -13,7 +13,7 @@ from shelfline.listings.rules import ACCEPTANCE_RULES
 from shelfline.operators.execution import run_together
 from shelfline.schema import FACT, MEASURES, Field, Table
 from shelfline.sources.dated import DATE_COLUMN, replace_or_clear_dates
-from shelfline.sources.markers import markers, set_marker
+from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import DataFolder
 from shelfline.warehouse.star import with_stored_rating
 

@@ -1,6 +1,6 @@
 """Publishing the merchandising report and the dashboard's table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -77,6 +77,21 @@ def report_digest(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(digest(name, section) for name, section in REPORT_SECTIONS.items())
 
 
+def as_markdown(tables: Mapping[str, DataFrame]) -> str:
+    """The published tables, which have at most twenty rows each, as one readable document."""
+
+    def line(cells: Iterable[object]) -> str:
+        texts = ("" if cell is None else " ".join(str(cell).split()).replace("|", r"\|") for cell in cells)
+        return f"| {' | '.join(texts)} |"
+
+    lines = ["# Merchandising report"]
+    for name, table in tables.items():
+        heading = f"## {name.replace('_', ' ').capitalize()}"
+        lines += ["", heading, "", line(table.columns), line("---" for _ in table.columns)]
+        lines += map(line, sorted(table.collect(), key=lambda row: row.position))
+    return "\n".join(lines)
+
+
 def refresh_dashboard(fact: DataFrame, category_rows: DataFrame, output_dir: str) -> DataFrame:
     """Replace the dashboard's `sliced_kpis` table whole, and return it as written."""
     return store(dashboard.sliced_kpis(fact, category_rows), f"{output_dir}/sliced_kpis")

@@ -57,16 +57,18 @@ def refresh_warehouse(listings: DataFrame, warehouse_dir: str, run_date: date |
     """Apply raw listings to the published warehouse, and return the written tables of the new version."""
     stored = published(listings.sparkSession, warehouse_dir).warehouse
     with take_in(parse_listings(listings), WAREHOUSE_RULES) as intake:
-        return _publish(lambda: merge_scrape(stored, intake.best, run_date), intake, warehouse_dir)
+        return _publish(lambda: merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored)
 
 
-def _publish(model: Callable[[], Warehouse], intake: Intake, warehouse_dir: str) -> Warehouse:
+def _publish(
+    model: Callable[[], Warehouse], intake: Intake, warehouse_dir: str, predecessor: Warehouse | None = None
+) -> Warehouse:
     spark = intake.outcome.sparkSession
     with Versions(spark, warehouse_dir).publish() as folder:
         written, _ = run_together(
             spark, lambda: DataFolder(spark, folder).write_warehouse(model()), lambda: intake.quarantine(folder)
         )
-        assert_constraints(written)
+        assert_constraints(written, predecessor)
     return written
 
 

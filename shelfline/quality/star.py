@@ -1,5 +1,7 @@
 """Checks of the typed star schema."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from shelfline.operators.joins import attach
 from shelfline.operators.selection import union_all
 from shelfline.sources.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
-    """One row per broken unique or foreign key, with the number of key values at fault.
+    """One row per unique or foreign key and `key_value` that breaks it.
 
     A unique key is broken by a value that repeats or has a null in it.
     """
@@ -20,20 +24,33 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
     for table, rows in tables.items():
         for constraint, columns in table.keys.items():
             unsound = F.greatest(F.col("count") > 1, *(F.col(name).isNull() for name in columns))
-            faults[constraint] = rows.groupBy(*columns).count().where(unsound)
+            faults[constraint] = rows.groupBy(*columns).count().where(unsound).drop("count")
         for column, parent in table.references.items():
             used = rows.select(column).distinct()
             faults[f"fk_{table.name}_{column}"] = used.join(tables[parent], column, "left_anti")
-    named = union_all(values.select(F.lit(name).alias("constraint_name")) for name, values in faults.items())
-    return named.groupBy("constraint_name").agg(F.count("*").alias("violations"))
+    return union_all(
+        values.select(F.lit(name).alias("constraint_name"), F.to_json(F.struct("*")).alias("key_value"))
+        for name, values in faults.items()
+    )
+
 
+def assert_constraints(warehouse: Warehouse, predecessor: Warehouse | None = None) -> None:
+    """Raise unless all keys are unique and all references resolve.
 
-def assert_constraints(warehouse: Warehouse) -> None:
-    """Raise unless all keys are unique and all references resolve."""
-    broken = sorted(constraint_violations(warehouse).collect())
+    Faults that the `predecessor` already had are only logged, so that they don't block every refresh.
+    """
+    violations = constraint_violations(warehouse)
+    broken = _listed(violations)
+    if broken and predecessor:
+        logger.warning("The warehouse breaks constraints: %s.", broken)
+        broken = _listed(violations.subtract(constraint_violations(predecessor)))
     if broken:
-        listed = ", ".join(f"{name} ({violations})" for name, violations in broken)
-        raise DataQualityError(f"The warehouse breaks constraints: {listed}.")
+        raise DataQualityError(f"The warehouse breaks constraints: {broken}.")
+
+
+def _listed(violations: DataFrame) -> str:
+    counts = violations.groupBy("constraint_name").count().collect()
+    return ", ".join(f"{name} ({values})" for name, values in sorted(counts))
 
 
 def inconsistent_products(warehouse: Warehouse) -> DataFrame:

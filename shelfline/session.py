@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets cached frames be coalesced as well, so small runs don't write a file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so such a stage runs faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share much of their generated code. With one class loader and room for it, it is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a typical report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

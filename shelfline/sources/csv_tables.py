@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.schema import STAR_TABLES, Table
-from shelfline.sources.tables import Warehouse
+from shelfline.operators.execution import map_together
+from shelfline.operators.running import number_rows
+from shelfline.schema import EXPORTS, STAR_TABLES, Table
+from shelfline.sources.scratch import checkpoint
 
 # Quotes are doubled and a backslash is ordinary. A fixed line end keeps carriage returns as they are.
 _DIALECT = {
@@ -15,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Values may hold line breaks, and a file whose header differs from the others' is an error.
+_READING = {"multiLine": True, "enforceSchema": False}
 
 
 def write_csv_table(rows: DataFrame, folder: str, table: Table) -> None:
@@ -24,11 +28,20 @@ def write_csv_table(rows: DataFrame, folder: str, table: Table) -> None:
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """An exported table with its warehouse types. Columns are found by name; empty text reads as null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    text = reader.csv(f"{folder}/{table.name}")
+    text = spark.read.options(**_DIALECT, **_READING).csv(f"{folder}/{table.name}")
     return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))
 
 
-def read_csv_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """All four exported tables."""
-    return Warehouse(*(read_csv_table(spark, folder, table) for table in STAR_TABLES))
+def read_csv_exports(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """The four tables as lines of text for `load_warehouse`, from `<table>` folders or `<table>.csv` files.
+
+    These may have been edited by hand, so the line ending is detected. `line_no` follows the files' order.
+    """
+
+    def lines(table: Table) -> DataFrame:
+        options = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+        text = spark.read.options(**options, **_READING).csv(f"{folder}/{table.name}{{,.csv}}")
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
+        return number_rows(checkpoint(text.select(place, *table.columns)), ["place"], "line_no").drop("place")
+
+    return dict(zip(EXPORTS, map_together(spark, lines, STAR_TABLES)))

@@ -4,8 +4,9 @@ Spark's CSV source binds all files of a folder to one column order and does not
 Deliveries differ in their columns and a record's place settles ties, so they are read as text and cut
 up with patterns, inside the JVM.
 
-A file of ordinary size is one row and needs no shuffle. A larger one is read in blocks by many tasks,
-and records that span lines are put together again afterwards; such a file must be properly quoted.
+A file of ordinary size is one row and needs no shuffle. A large or compressed one is read line by line, in
+as many blocks as it splits into, and records that span lines are put together again afterwards. Such a
+file must be properly quoted.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import present
 from shelfline.operators.joins import attach
 from shelfline.operators.running import over_earlier_ranges, running_sum
+from shelfline.operators.selection import pinned
 from shelfline.schema import LISTING_COLUMNS
 from shelfline.sources.scratch import checkpoint
 
@@ -22,9 +24,13 @@ MAX_WHOLE_FILE_BYTES = 16 * 2**20
 ARRIVAL_ORDER = ("file_id", "file_name", "record_no")
 
 _BYTE_ORDER_MARK = "\ufeff"
-# Every repetition is possessive, so matching takes linear time and no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Repetitions are atomic, so matching takes linear time and no stack however long a field is.
+_INSIDE_QUOTES = r'(?:(?>[^"]+)|"")*+'
+# A quote opens a quoted field only at the start of a field. Anywhere else it is an ordinary character.
+_RECORD = rf'(?:(?>[^"\n]+(?!(?<=\r)\n))|(?<![^,\n])"{_INSIDE_QUOTES}"|")++'
+# A quoted field is captured with its opening quote, by which it is told from a plain one.
+_FIELD = rf'("{_INSIDE_QUOTES}|(?>[^,]*))(?>[^,]*),'
+_COMPRESSED = r"\.(gz|bz2|zst)\z"
 _ONLY_NUMBER = r"\A\D*?((?:(?<=_)-)?\d+)\D*\z"
 
 
@@ -34,18 +40,19 @@ def file_id_of(file_name: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
-def _positions(header: Column) -> Column:
-    """Where the header has each listing column, counted from 1; 0 for one that it lacks."""
+def _with_positions(files: DataFrame, header: Column) -> DataFrame:
+    """Add `positions`: where the header has each listing column, counted from 1; 0 for one that it lacks."""
+    positions = F.array(*(F.array_position("names", name) for name in LISTING_COLUMNS)).cast("array<int>")
     names = F.transform(_fields(F.coalesce(header, F.lit(""))), _unquote)
-    return F.array(*(F.array_position(names, name).cast("int") for name in LISTING_COLUMNS))
+    return files.withColumn("names", names).withColumn("positions", positions).drop("names")
 
 
 def _file_name() -> Column:
@@ -63,7 +70,7 @@ def split_records(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "csv_text"]
     return (
         files.select(*kept, F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("records"))
-        .withColumn("positions", _positions(F.get("records", 0)))
+        .transform(_with_positions, F.get("records", 0))
         .select(
             *kept,
             "positions",
@@ -93,7 +100,7 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
             F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("record")
         )
     )
-    headers = records.where("record_no = 0").select("file_name", _positions(F.col("record")).alias("positions"))
+    headers = _with_positions(records.where("record_no = 0"), F.col("record")).select("file_name", "positions")
     return attach(records, headers, ["file_name"]).withColumn("record_no", F.nullifzero("record_no"))
 
 
@@ -104,12 +111,13 @@ def read_records(
 
     Rows with a null `record_no` stand for no record; they keep header-only files in sight.
     """
-    is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-    small = spark.read.text(folder, wholetext=True).where(is_small)
-    records = split_records(small.select(_file_name(), F.col("value").alias("csv_text")))
+    is_small = (F.col("_metadata.file_size") <= max_whole_file_bytes) & ~_file_name().rlike(_COMPRESSED)
+    files = spark.read.format("binaryFile").load(folder)
+    texts = files.where(is_small).select(_file_name(), F.col("content").cast("string").alias("csv_text"))
+    records = split_records(texts)
 
-    large = spark.read.text(folder, lineSep="\n").where(~is_small)
-    if not large.isEmpty():
+    if not files.where(~is_small).isEmpty():
+        large = spark.read.text(folder, lineSep="\n").where(~is_small)
         lines = large.select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("block"),
@@ -128,14 +136,12 @@ def has_complete_header() -> Column:
 def bind_columns(records: DataFrame) -> DataFrame:
     """Divide each record into the listing columns. They stay text, and missing values become null."""
     kept = [name for name in records.columns if name not in ("record", "positions")]
-    picked = {
-        name: F.get("fields", F.col("positions")[index] - 1) for index, name in enumerate(LISTING_COLUMNS)
-    }
+    picked = F.transform("positions", lambda position: _unquote(F.get("fields", position - 1)))
+    values = F.col("values")
     return (
-        records.withColumn("fields", _fields(F.col("record")))
-        .withColumns(picked)
-        .withColumns({name: _unquote(F.col(name)) for name in LISTING_COLUMNS})
-        .select(*kept, *(present(F.col(name)).alias(name) for name in LISTING_COLUMNS))
+        records.withColumn("fields", pinned(_fields(F.col("record"))))
+        .withColumn("values", F.transform(picked, present))
+        .select(*kept, *(values[index].alias(name) for index, name in enumerate(LISTING_COLUMNS)))
     )
 
 

@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 from shelfline import schema
 from shelfline.operators.execution import map_together
 from shelfline.schema import Table
-from shelfline.sources.markers import exists
+from shelfline.sources.filesystem import exists, size_up_to
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+_SPREAD_BELOW_BYTES = 8 * 2**20
+_SPREAD_BYTES_PER_TASK = 2**18
 
 
 class Warehouse(NamedTuple):
@@ -78,11 +80,11 @@ class DataFolder:
 
     @property
     def listings(self) -> DataFrame:
-        return self.read(schema.LISTINGS)
+        return self._read_for_parsing(schema.LISTINGS)
 
     @property
     def deliveries(self) -> DataFrame:
-        return self.read(schema.DELIVERIES)
+        return self._read_for_parsing(schema.DELIVERIES)
 
     @property
     def products(self) -> DataFrame:
@@ -108,6 +110,12 @@ class DataFolder:
     def warehouse(self) -> Warehouse:
         return Warehouse(*map(self.read, schema.STAR_TABLES))
 
+    def _read_for_parsing(self, table: Table) -> DataFrame:
+        """A table of text. Parsing costs several times the scan, so one of a split or two is spread out first."""
+        rows, size = self.read(table), size_up_to(self.spark, self.path(table), _SPREAD_BELOW_BYTES)
+        tasks = min(size // _SPREAD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, table.columns[0]) if size < _SPREAD_BELOW_BYTES and tasks > 1 else rows
+
 
 def store(rows: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` with the rows, and return the written table."""

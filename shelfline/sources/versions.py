@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shelfline.sources.markers import markers, set_marker
+from shelfline.sources.filesystem import markers, set_marker
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from shelfline.listings.rules import breaks
 from shelfline.operators.selection import where_parsed
 from shelfline.schema import LISTINGS, PRICE_TYPE
 from shelfline.sources.scratch import checkpoint
+from shelfline.sources.tables import DataFolder
 from shelfline.streaming.job import Flow, StreamJob
 from shelfline.streaming.tables import UpsertTable
 from shelfline.warehouse.current import newest_facts
@@ -37,6 +38,10 @@ class DealAlerts(StreamJob):
             newest_facts(fact).select("product_id", F.col("discounted_price").alias("stored_price"))
         )
 
+    @classmethod
+    def for_folder(cls, data: DataFolder, output_dir: str) -> "DealAlerts":
+        return cls(data.spark, output_dir, data.fact)
+
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         is_deal = self._rule.holds() & (F.col("discounted_price") > 0) & ~breaks("scrape_time", "rating_range")
         deals = where_parsed(parse_listings(stream), is_deal).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.schema import Table
+from shelfline.sources.tables import DataFolder
 
 
 class Flow(NamedTuple):
@@ -26,6 +27,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
+    @classmethod
+    def for_folder(cls, data: DataFolder, output_dir: str) -> "StreamJob":
+        """The job, with any static tables that it needs taken from the folder."""
+        return cls(data.spark, output_dir)
+
+    @classmethod
+    def run_over(cls, data: DataFolder, output_dir: str, interval: str | None = None) -> DataFrame:
+        """`run` the job over the files of its source table in the folder."""
+        return cls.for_folder(data, output_dir).run(data.stream(cls.source), interval)
+
     @abstractmethod
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         """The job's streaming queries over a stream of `source` rows, by the name of their checkpoint."""

@@ -19,11 +19,8 @@ from shelfline.streaming.price_changes import PriceChanges
 from shelfline.streaming.quality_monitor import QualityMonitor
 
 
-def _catch_up(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *static: DataFrame
-) -> DataFrame:
-    job = job_type(spark, output_dir or scratch_folder(spark, "stream"), *static)
-    return as_doubles(job.run(DataFolder(spark, data_dir).stream(job.source)))
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return as_doubles(job.run_over(DataFolder(spark, data_dir), output_dir or scratch_folder(spark, "stream")))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +40,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_deal_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per product and day on which a deal undercut the price in the warehouse."""
-    return _catch_up(DealAlerts, spark, data_dir, output_dir, DataFolder(spark, data_dir).fact)
+    return _catch_up(DealAlerts, spark, data_dir, output_dir)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

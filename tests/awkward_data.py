@@ -96,7 +96,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
         schema.DELIVERIES: _deliveries(rng),
         schema.PRODUCTS: _products(rng),
         schema.CATEGORIES: _categories(),
-        schema.BRIDGE: sorted({(rng.choice(_IDS), rng.randint(1, 12)) for _ in range(260)}),
+        schema.BRIDGE: [(rng.choice(_IDS), rng.randint(1, 12)) for _ in range(260)],
         schema.FACT: _fact(rng),
         schema.HISTORY: _history(rng),
         **{table: _export(rng, table) for table in schema.EXPORTS},

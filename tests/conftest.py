@@ -70,3 +70,9 @@ def as_on_a_cluster(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the three catalogs in turn."""
+    return request.getfixturevalue(request.param)
