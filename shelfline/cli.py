@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.errors import DataQualityError
 from shelfline.listings.parsing import parse_listings
 from shelfline.models.category_classifier import classify_catalog, classify_names
-from shelfline.operators.execution import cached
 from shelfline.plans.archive import SnapshotArchive
 from shelfline.plans.backfill import backfill_snapshots
 from shelfline.plans.etl import run_catalog_etl
@@ -22,7 +21,8 @@ from shelfline.plans.publish import as_markdown, publish_report, refresh_dashboa
 from shelfline.plans.refresh import build_warehouse, import_warehouse, refresh_warehouse
 from shelfline.quality.feed import enforce_gate, gate_report
 from shelfline.registry import named_queries
-from shelfline.session import build_session
+from shelfline.runtime.actions import cached
+from shelfline.runtime.session import build_session
 from shelfline.sources.csv_tables import read_csv_exports
 from shelfline.sources.tables import DataFolder
 from shelfline.sources.versions import Versions
@@ -62,6 +62,7 @@ _ARGUMENTS = {
     "--last-day": {"type": date.fromisoformat, "help": "last UTC day (default: the latest)"},
     "--strict": {"action": "store_true", "help": "fail if any listing breaks a rule"},
     "--repair": {"action": "store_true", "help": "correct faulty prices, discounts and ratings first"},
+    "--repeat-leaf": {"action": "store_true", "help": "repeat the leaf in paths, as earlier reports did"},
     "--force": {"action": "store_true", "help": "also rewrite days that are finished"},
     "--interval": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "--save-to": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -92,9 +93,17 @@ def sql(spark: SparkSession, data_dir: str, statement: str, save_to: str | None,
     _deliver(spark.sql(statement), save_to, rows)
 
 
-def etl(spark: SparkSession, csv_dir: str, output_dir: str, run_date: date | None, strict: bool, repair: bool) -> None:
+def etl(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    run_date: date | None,
+    strict: bool,
+    repair: bool,
+    repeat_leaf: bool,
+) -> None:
     """Turn CSV listings into the four star tables, exported as CSV."""
-    run_catalog_etl(spark, csv_dir, output_dir, run_date, strict, repair)
+    run_catalog_etl(spark, csv_dir, output_dir, run_date, strict=strict, repair=repair, repeat_leaf=repeat_leaf)
 
 
 def gate(spark: SparkSession, csv_dir: str, output_dir: str) -> None:

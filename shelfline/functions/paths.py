@@ -44,6 +44,11 @@ def leaf(path: Column) -> Column:
     return F.when(path != "", F.substring_index(path, SEPARATOR, -1))
 
 
+def repeat_leaf(path: Column) -> Column:
+    """The path as earlier reports showed it. They took the leaf for one more level: A|B|C|C for A|B|C."""
+    return F.concat_ws(SEPARATOR, path, leaf(path))
+
+
 def ancestors(path: Column) -> Column:
     """Every leading part of the path, from the main category down to the path itself."""
     return F.transform(

@@ -6,19 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfline.operators.selection import latest_per_group
 from shelfline.schema import FACT, MEASURES
 
 SNAPSHOT_KEY = ("product_id", "ingestion_date")
 
 
 def observations(history: DataFrame) -> DataFrame:
-    """The last load of each product and date.
-
-    Rows with the same load time are copies, so every column's value comes from the same row. Taking the
-    columns one by one keeps this a hash aggregation from which Spark can prune the unused ones.
-    """
-    values = (F.max_by(name, "loaded_at").alias(name) for name in ("category_key", *MEASURES))
-    return history.groupBy(*SNAPSHOT_KEY).agg(*values)
+    """The last load of each product and date, once."""
+    return latest_per_group(history, SNAPSHOT_KEY, by="loaded_at").drop("loaded_at")
 
 
 def latest_observations(history: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def catalog_churn(history: DataFrame) -> DataFrame:
         F.max(F.struct("last_seen", "products", "moved")).alias("recent"),
     )
 
+    # From here on there is one row per run date.
     calendar = Window.orderBy("ingestion_date")
     from_previous_run = F.col("recent.last_seen") == F.lag("ingestion_date").over(calendar)
     retained = F.when(from_previous_run, F.col("recent.products")).otherwise(0)

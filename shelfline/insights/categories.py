@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.retail import MIN_CATEGORY_SIZE, rating_bucket
 from shelfline.insights.subtotals import category_subtotals, mean, percent, row_count, total
+from shelfline.runtime.scratch import checkpoint
 
 
 def _per_leaf(fact: DataFrame, categories: DataFrame, *figures: Column) -> DataFrame:
@@ -43,6 +44,19 @@ def worst_rated(scores: DataFrame, limit: int = 10) -> DataFrame:
     return _first(scores, limit, F.asc_nulls_last("avg_rating"), F.desc_nulls_first("total_reviews"))
 
 
+def strongest(fact: DataFrame, categories: DataFrame, min_products: int = MIN_CATEGORY_SIZE) -> DataFrame:
+    """All leaves whose mean rating, discount and reviews are each above the platform's."""
+    measures = {"avg_rating": "rating", "avg_discount": "discount_percentage", "avg_reviews": "rating_count"}
+    means = [mean(measure).alias(name) for name, measure in measures.items()]
+    per_category = checkpoint(category_subtotals(fact, categories))
+    platform = per_category.agg(*means).first()
+
+    leaves = per_category.groupBy(F.col("cat_leaf").alias("category")).agg(row_count().alias("product_count"), *means)
+    for name in measures:
+        leaves = leaves.where(F.col(name) > F.lit(platform[name]))
+    return leaves.where(F.col("product_count") >= min_products)
+
+
 def highest_quality(
     fact: DataFrame, categories: DataFrame, min_products: int = MIN_CATEGORY_SIZE, limit: int = 10
 ) -> DataFrame:

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.retail import (
-    GOOD_RATING,
-    MIN_CATEGORY_SIZE,
-    price_segment,
-    rated_at_least,
-    rating_bucket,
-)
+from shelfline.functions.retail import GOOD_RATING, MIN_CATEGORY_SIZE, price_segment, rated_at_least, rating_bucket
 from shelfline.insights.platform import kpis
 from shelfline.insights.subtotals import category_subtotals, mean, percent, row_count, total
 from shelfline.operators.selection import top_per_group

@@ -25,6 +25,12 @@ def weak_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(categories.worst_rated(categories.scorecard(data.fact, data.categories)))
 
 
+def strongest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to focus marketing: the leaf categories that beat the platform on rating, discount and reviews."""
+    data = DataFolder(spark, data_dir)
+    return as_doubles(categories.strongest(data.fact, data.categories))
+
+
 def quality_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leaf categories with the highest share of excellent products."""
     data = DataFolder(spark, data_dir)

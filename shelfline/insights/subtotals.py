@@ -9,13 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.retail import (
-    DEEP_DISCOUNT,
-    EXCELLENT_RATING,
-    GOOD_RATING,
-    POPULAR_REVIEWS,
-    rated_at_least,
-)
+from shelfline.functions.retail import DEEP_DISCOUNT, EXCELLENT_RATING, GOOD_RATING, POPULAR_REVIEWS, rated_at_least
 from shelfline.functions.rounding import rounded_percent, rounded_ratio
 from shelfline.schema import MEASURES
 

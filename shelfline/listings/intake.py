@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.errors import DataQualityError
 from shelfline.listings.dedupe import FEED_ORDER, listing_rank
 from shelfline.listings.rules import ACCEPTANCE_RULES, accepted, rejected, screen
-from shelfline.operators.execution import cached
+from shelfline.runtime.actions import cached
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def take_in(
     much smaller outcome is cached. Partial aggregation thins out a hot product before the shuffle.
     """
     is_rejected = F.col("reject_reason").isNotNull()
-    screened = screen(parsed, rules).withColumn("scraped", F.when(is_rejected, F.col("scraped")))
+    screened = screen(parsed, rules)
     outcome = (
         screened.groupBy(*per, F.when(is_rejected, F.struct(*arrival)))
         .agg(

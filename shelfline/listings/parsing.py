@@ -23,12 +23,14 @@ _PARSERS = {
 }
 # A rating that is no number means unrated. In these columns, such text is a fault.
 _STRICT_NUMBERS = ("discounted_price", "actual_price", "discount_percentage", "rating_count")
-_DERIVED = ("category_path", "cat_leaf", "cat_depth", "unreadable", "scraped")
+_DERIVED = ("category_path", "cat_leaf", "cat_depth", "unreadable")
+# Where a parsed listing keeps the original text of each listing column.
+TEXT_COLUMNS = {name: f"{name}_text" for name in LISTING_COLUMNS}
 
 
 def scraped(name: str) -> Column:
-    """The text that a parsed listing had in one of the listing columns."""
-    return F.col(f"scraped.{name}")
+    """A listing column of a parsed listing as it was scraped."""
+    return F.col(TEXT_COLUMNS[name]).alias(name)
 
 
 def parse_listings(listings: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     Missing ids, names and links become null and the five measures become numbers. `category` gives way
     to `category_path`, `cat_leaf` and `cat_depth`. `unreadable` marks a row where a price, the discount
     or the review count is there but is no number that fits. Nothing is repaired or dropped, and the
-    struct `scraped` keeps the original text. Columns that a query does not use are never computed.
+    original text is kept in `TEXT_COLUMNS`. Columns that a query does not use are neither read nor computed.
     """
     return listings.withColumns(_values()).withColumns(_findings()).drop("category")
 
@@ -48,21 +50,22 @@ def _values() -> dict[str, Column]:
     return {
         **{name: parse(F.col(name)) for name, parse in _PARSERS.items()},
         "category_path": paths.normalise(F.col("category")),
-        "scraped": F.struct(*LISTING_COLUMNS),
+        **{text: F.col(name) for name, text in TEXT_COLUMNS.items()},
     }
 
 
 @cache
 def _findings() -> dict[str, Column]:
     path = F.col("category_path")
-    unreadable = reduce(or_, (F.col(name).isNull() & ~is_missing(scraped(name)) for name in _STRICT_NUMBERS))
-    return {"cat_leaf": paths.leaf(path), "cat_depth": paths.depth(path), "unreadable": unreadable}
+    failures = (F.col(name).isNull() & ~is_missing(F.col(TEXT_COLUMNS[name])) for name in _STRICT_NUMBERS)
+    return {"cat_leaf": paths.leaf(path), "cat_depth": paths.depth(path), "unreadable": reduce(or_, failures)}
 
 
 def as_scraped(parsed: DataFrame) -> DataFrame:
     """Undo `parse_listings`, keeping any columns that were added since."""
-    others = [name for name in parsed.columns if name not in (*LISTING_COLUMNS, *_DERIVED)]
-    return parsed.select(*others, "scraped.*")
+    from_parsing = {*LISTING_COLUMNS, *TEXT_COLUMNS.values(), *_DERIVED}
+    others = [name for name in parsed.columns if name not in from_parsing]
+    return parsed.select(*others, *map(scraped, LISTING_COLUMNS))
 
 
 def with_levels(rows: DataFrame, levels: int | None = MAX_LEVELS) -> DataFrame:
@@ -77,12 +80,9 @@ def with_levels(rows: DataFrame, levels: int | None = MAX_LEVELS) -> DataFrame:
 
 
 def published_paths(parsed: DataFrame) -> DataFrame:
-    """Each path with its number of listings and the form it had in earlier reports.
-
-    Those reports counted the leaf as one more level, so they show A|B|C as A|B|C|C with depth 4.
-    """
+    """Each path with its number of listings, and the path and depth that it had in earlier reports."""
     path = F.col("category_path")
-    published = F.concat_ws(paths.SEPARATOR, path, paths.leaf(path))
+    published = paths.repeat_leaf(path)
     counted = parsed.groupBy(path).agg(F.count("*").alias("listings"))
     return counted.select(
         path,

@@ -7,8 +7,8 @@ from shelfline.listings import sketches
 from shelfline.listings.dedupe import assert_unique_products, best_listings
 from shelfline.listings.parsing import parse_listings, published_paths, scraped, with_levels
 from shelfline.listings.repair import repairable_listings, split_by_identifiers
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import LEVEL_COLUMNS, LISTING_COLUMNS, MEASURES
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import DataFolder, store
 
 
@@ -43,10 +43,11 @@ def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
-def drop_missing_ids(spark: SparkSession, data_dir: str, dropped_dir: str | None = None) -> DataFrame:
+def drop_missing_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listings with an id and a name. The others are written aside for the scraper's owner."""
     kept, dropped = split_by_identifiers(DataFolder(spark, data_dir).listings)
-    store(dropped, dropped_dir or scratch_folder(spark, "dropped"))
+    output_dir = output_dir or scratch_folder(spark, "identifiers")
+    store(dropped, f"{output_dir}/dropped_listings")
     return kept
 
 
@@ -56,10 +57,11 @@ def repair_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(repairable_listings(_parsed_feed(spark, data_dir)).select(*columns))
 
 
-def approx_distinct_products(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+def approx_distinct_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct products per main category and day, with totals merged from stored sketches."""
     summaries = sketches.reach_summaries(_parsed_feed(spark, data_dir))
-    return sketches.reach_totals(store(summaries, summary_dir or scratch_folder(spark, "reach")))
+    output_dir = output_dir or scratch_folder(spark, "reach")
+    return sketches.reach_totals(store(summaries, f"{output_dir}/reach_summaries"))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.labels import first_label
-from shelfline.listings.parsing import as_scraped, parse_listings
+from shelfline.listings.parsing import TEXT_COLUMNS, as_scraped, parse_listings
 from shelfline.operators.selection import pinned
 from shelfline.schema import MAX_ID_LENGTH, MAX_LEVEL_LENGTH, MAX_LEVELS
 
@@ -39,13 +39,19 @@ def breaks(*rules: str) -> Column:
 
 
 def screen(parsed: DataFrame, rules: Sequence[str] = ACCEPTANCE_RULES) -> DataFrame:
-    """Add `reject_reason`: the first rule that the listing breaks, or null."""
-    return parsed.withColumn("reject_reason", pinned(first_label({rule: breaks(rule) for rule in rules})))
+    """Add `reject_reason`: the first rule that the listing breaks, or null.
+
+    Only rejected listings keep their original text, which halves what a job goes on to shuffle or cache.
+    """
+    judged = parsed.withColumn("reject_reason", pinned(first_label({rule: breaks(rule) for rule in rules})))
+    kept_text = {text: F.expr(f"if(reject_reason IS NULL, NULL, {text})") for text in TEXT_COLUMNS.values()}
+    return judged.withColumns(kept_text)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened listings that break no rule, cleaned and typed."""
-    return screened.where(F.col("reject_reason").isNull()).drop("reject_reason", "unreadable", "scraped")
+    sound = screened.where(F.col("reject_reason").isNull())
+    return sound.drop("reject_reason", "unreadable", *TEXT_COLUMNS.values())
 
 
 def rejected(screened: DataFrame) -> DataFrame:

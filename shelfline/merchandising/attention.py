@@ -7,7 +7,7 @@ from shelfline.functions.retail import MIN_CATEGORY_SIZE, price_segment
 from shelfline.functions.rounding import divide_whole, rounded_percent
 from shelfline.operators.joins import attach
 from shelfline.operators.running import over_earlier_rows, running_sum, value_counts
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 

@@ -8,7 +8,7 @@ from shelfline.functions.rounding import rounded_ratio
 from shelfline.listings.dedupe import best_listings
 from shelfline.operators.joins import attach
 from shelfline.operators.running import medians, value_counts
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 

@@ -7,7 +7,7 @@ from shelfline.functions import paths
 from shelfline.functions.labels import first_label
 from shelfline.functions.words import words
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 
 # Ever wider circles in which a category looks for a larger namesake.
 _CIRCLES = ("same_path", "same_main_category", "same_leaf")

@@ -9,7 +9,7 @@ from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, implied_dis
 from shelfline.merchandising.taxonomy import category_overlap
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import first_per_group, top_per_group
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.sources.tables import Warehouse
 from shelfline.warehouse.current import newest_facts, with_category
 

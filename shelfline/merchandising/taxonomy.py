@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import paths
 from shelfline.functions.rounding import rounded_ratio
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 

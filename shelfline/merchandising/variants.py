@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.words import stem
 from shelfline.operators.components import connected_components, relabel
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 
 
 def _with_smallest(rows: DataFrame, value: str, sharing: str, name: str) -> DataFrame:

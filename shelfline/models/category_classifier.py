@@ -1,6 +1,6 @@
 """Predicting a product's main category from its name."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.words import words
-from shelfline.models.training import term_vectorizer, training_rows, with_holdout
-from shelfline.sources.scratch import checkpoint
+from shelfline.models.training import prepare_examples, training_rows
 from shelfline.warehouse.current import newest_facts, with_category
 
 
@@ -19,20 +18,18 @@ def _with_terms(named: DataFrame) -> DataFrame:
     return named.withColumn("terms", F.coalesce(found, F.lit(["#wordless"])))
 
 
-def _train(training: DataFrame) -> PipelineModel:
-    """Naive Bayes over the words of the name. It only counts, so it takes no repeated passes."""
-    labels = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        term_vectorizer(),
-        NaiveBayes(labelCol="label_index", smoothing=0.5),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+def _train(training: DataFrame) -> list[Transformer]:
+    """Naive Bayes over the words of the name, and the way back from its class numbers to labels."""
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(training)
+    return [
+        NaiveBayes(labelCol="label_index", smoothing=0.5).fit(indexer.transform(training)),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(rows).select(*rows.columns, "predicted", confidence).drop("terms")
+    return model.transform(rows).select(*rows.columns, "predicted", confidence).drop("terms", "features")
 
 
 def classify_catalog(products: DataFrame, fact: DataFrame, categories: DataFrame, model_dir: str) -> DataFrame:
@@ -43,14 +40,14 @@ def classify_catalog(products: DataFrame, fact: DataFrame, categories: DataFrame
     """
     labels = with_category(newest_facts(fact), categories, "cat_l1").withColumnRenamed("cat_l1", "label")
     labelled = _with_terms(products).join(labels, "product_id", "left").select("product_id", "label", "terms")
-    examples = checkpoint(with_holdout(labelled))
+    examples, vocabulary = prepare_examples(labelled)
     if training_rows(examples).isEmpty():
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return examples.drop("terms").withColumns(unknown)
+        return examples.drop("features").withColumns(unknown)
 
-    model = _train(training_rows(examples))
-    model.write().overwrite().save(f"{model_dir}/category_classifier")
-    return _predict(model, examples)
+    stages = _train(training_rows(examples))
+    PipelineModel([vocabulary, *stages]).write().overwrite().save(f"{model_dir}/category_classifier")
+    return _predict(PipelineModel(stages), examples)
 
 
 def classify_names(named: DataFrame, model_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.retail import GOOD_RATING, rated_at_least
-from shelfline.models.training import described_products, term_vectorizer, training_rows, with_holdout
-from shelfline.sources.scratch import checkpoint
+from shelfline.models.training import described_products, prepare_examples, training_rows
 
 _LOG_PRICE_RANGE = (math.log(0.01), math.log(10**8))
 _FITTING = {"maxIter": 15, "tol": 1e-4, "standardization": False}
@@ -26,12 +25,12 @@ def expected_list_prices(
     """
     label = F.when(F.col("actual_price") > 0, F.log("actual_price")).alias("label")
     described = described_products(products, fact, categories)
-    examples = checkpoint(with_holdout(described.select("product_id", "actual_price", "terms", label)))
+    examples, _ = prepare_examples(described.select("product_id", "actual_price", "terms", label))
     training = training_rows(examples)
 
     if size := training.count():
         regression = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, **_FITTING)
-        scored = Pipeline(stages=[term_vectorizer(), regression]).fit(training).transform(examples)
+        scored = regression.fit(training).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))
 
@@ -65,15 +64,15 @@ def high_rating_chances(
         high_rated.cast("double").alias("label"),
         F.concat("terms", price_terms).alias("terms"),
     )
-    examples = checkpoint(with_holdout(described))
+    examples, vocabulary = prepare_examples(described)
     training = training_rows(examples)
 
     if size := training.count():
         regression = LogisticRegression(family="binomial", regParam=shrinkage / size, **_FITTING)
         path = f"{model_dir}/high_rating"
-        Pipeline(stages=[term_vectorizer(), regression]).fit(training).write().overwrite().save(path)
+        PipelineModel([vocabulary, regression.fit(training)]).write().overwrite().save(path)
         # A freshly fitted model drags its training summary, and with it the session, into every task.
-        scored = PipelineModel.load(path).transform(examples)
+        scored = PipelineModel.load(path).stages[-1].transform(examples)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         scored, probability = examples, F.lit(0.5)

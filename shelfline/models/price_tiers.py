@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.retail import PRICE_SEGMENTS, Bands
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 _TIERS = Bands(PRICE_SEGMENTS.limits, tuple(range(1, len(PRICE_SEGMENTS.labels) + 1)))

@@ -9,7 +9,7 @@ from shelfline.models.price_tiers import fit_price_tiers
 from shelfline.models.rating_regression import regress_rating
 from shelfline.models.review_forecast import backtest
 from shelfline.models.segments import segment_products
-from shelfline.sources.scratch import scratch_folder
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.sources.tables import DataFolder
 
 

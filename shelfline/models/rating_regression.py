@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.tables import small_table
+from shelfline.runtime.local_rows import small_table
 from shelfline.warehouse.current import newest_facts, with_category
 
 _TERMS = {

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts
 
 _FEATURES = {

@@ -1,11 +1,12 @@
 """What the supervised models share: their inputs and the split into training and held-out products."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import paths
 from shelfline.functions.words import words
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 HELD_OUT_SHARE = 0.2
@@ -39,6 +40,12 @@ def described_products(products: DataFrame, fact: DataFrame, categories: DataFra
     )
 
 
-def term_vectorizer() -> CountVectorizer:
-    """Turns `terms` into `features`, with one indicator for each of the commonest terms."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
+def prepare_examples(labelled: DataFrame) -> tuple[DataFrame, CountVectorizerModel]:
+    """Split rows with a `label` and `terms`, and turn the terms into `features`, stored for repeated passes.
+
+    There is one indicator for each of the commonest terms of the training rows. Also returns that vocabulary.
+    """
+    examples = checkpoint(with_holdout(labelled))
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
+    vocabulary = vectorizer.fit(training_rows(examples))
+    return checkpoint(vocabulary.transform(examples).drop("terms")), vocabulary

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import checkpoint
-from shelfline.sources.tables import small_table
+from shelfline.runtime.local_rows import small_table
+from shelfline.runtime.scratch import checkpoint
 
 # What is left of a graph at this size is finished in memory, since more passes would be all overhead.
 MAX_REMAINING_EDGES = 100_000

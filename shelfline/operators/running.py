@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
-from shelfline.sources.scratch import checkpoint
+from shelfline.runtime.scratch import checkpoint
 
 _RANGE = "_range"
 
@@ -72,6 +72,8 @@ def over_earlier_ranges(
         merged[name] = merge(F.col(carry), F.col(name))
 
     carried = rows.groupBy(*keys, range_column).agg(*subtotals).withColumns(carries)
+    # Only the first group of a range can have begun before it, so at most one row per range is left.
+    carried = F.broadcast(carried.dropna(how="all", subset=list(carries)))
     joined = attach(rows.withColumns(local), carried, [*keys, range_column], "left")
     return joined.withColumns(merged).drop(*carries)
 

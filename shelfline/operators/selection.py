@@ -24,6 +24,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, rank="_position").drop("_position")
 
 
+def latest_per_group(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Each group's row with the largest `by`, which must not be null. Rows that tie must be copies.
+
+    Taking the columns one by one makes this a hash aggregation, which needs no sort and from which Spark
+    prunes the columns that go unused.
+    """
+    values = (F.expr(f"max_by({name}, {by}) AS {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values)
+
+
 def pinned(value: Column) -> Column:
     """The value, computed where it is written. Use it as a whole column of a projection.
 

@@ -20,11 +20,11 @@ _HISTORY_MARKER = "history"
 
 def settle_history(history: DataFrame) -> DataFrame:
     """The last load of each product and date, with the number of different loads that it `superseded`."""
-    return history.groupBy(*SNAPSHOT_KEY).agg(
-        # Rows with the same load time are copies, so all these values come from one row.
+    loads = history.distinct()
+    return loads.groupBy(*SNAPSHOT_KEY).agg(
         *(F.max_by(name, "loaded_at").alias(name) for name in _VALUES),
         F.lit("archive").alias("source"),
-        (F.count_distinct("loaded_at") - 1).alias("superseded"),
+        (F.count("*") - 1).alias("superseded"),
     )
 
 

@@ -10,7 +10,7 @@ from shelfline.functions.clock import utc_day, utc_midnight
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import ACCEPTANCE_RULES
-from shelfline.operators.execution import run_together
+from shelfline.runtime.actions import run_together
 from shelfline.schema import FACT, MEASURES, Field, Table
 from shelfline.sources.dated import DATE_COLUMN, replace_or_clear_dates
 from shelfline.sources.filesystem import markers, set_marker

@@ -9,12 +9,13 @@ from shelfline.listings.dedupe import assert_unique_products
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.repair import repair_values
-from shelfline.operators.execution import run_together
 from shelfline.plans.export import Export, export_warehouse
+from shelfline.runtime.actions import run_together
+from shelfline.runtime.local_rows import small_table
 from shelfline.schema import LISTING_COLUMNS, LISTINGS, PRODUCTS
 from shelfline.sources.deliveries import ARRIVAL_ORDER, read_deliveries
-from shelfline.sources.tables import Warehouse, small_table
-from shelfline.warehouse.star import build_star
+from shelfline.sources.tables import Warehouse
+from shelfline.warehouse.star import build_star, with_repeated_leaf
 
 logger = logging.getLogger(__name__)
 
@@ -24,15 +25,17 @@ def run_catalog_etl(
     input_dir: str,
     output_dir: str,
     run_date: date | None = None,
+    *,
     strict: bool = False,
     repair: bool = False,
+    repeat_leaf: bool = False,
 ) -> Warehouse:
     """Clean, validate and deduplicate the CSV files in `input_dir`, model them and export the tables.
 
     `output_dir` gets a CSV folder for each star table, the rejected records in `quarantine` and the row
     and column counts in `summary`. A rerun replaces them all. With `repair`, faulty values are corrected
     before validation. With `strict`, one rejected record stops the job before any output is written.
-    Returns the tables as read back from the export.
+    With `repeat_leaf`, paths and depths are those of earlier reports. Returns the tables as read back from the export.
     """
     parsed = parse_listings(read_deliveries(spark, input_dir))
     if repair:
@@ -47,6 +50,8 @@ def run_catalog_etl(
             intake.tally,
             lambda: assert_unique_products(intake.best),
         )
+        if repeat_leaf:
+            star = star._replace(categories=with_repeated_leaf(star.categories))
         export, _ = run_together(
             spark, lambda: export_warehouse(star, output_dir), lambda: intake.quarantine(output_dir)
         )

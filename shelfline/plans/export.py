@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.errors import DataQualityError
-from shelfline.operators.execution import map_together, run_together
+from shelfline.operators.joins import attach
+from shelfline.runtime.actions import map_together, run_together
 from shelfline.schema import STAR_TABLES, Table
 from shelfline.sources.csv_tables import read_csv_table, write_csv_table
 from shelfline.sources.tables import Warehouse
@@ -22,12 +23,12 @@ class Export(NamedTuple):
 def export_warehouse(warehouse: Warehouse, output_dir: str) -> Export:
     """Write one CSV folder per table, in place of any earlier export, and check that no row was lost."""
     spark = warehouse.fact.sparkSession
-    sources = dict(warehouse.tables())
 
     def export(table: Table) -> tuple[DataFrame, int]:
-        write_csv_table(sources[table], output_dir, table)
+        source = warehouse.tables[table]
+        write_csv_table(source, output_dir, table)
         read_back = read_csv_table(spark, output_dir, table)
-        expected, found = run_together(spark, sources[table].count, read_back.count)
+        expected, found = run_together(spark, source.count, read_back.count)
         if found != expected:
             raise DataQualityError(f"The export of {table.name} holds {found} rows, not {expected}.")
         return read_back, found
@@ -39,9 +40,6 @@ def export_warehouse(warehouse: Warehouse, output_dir: str) -> Export:
 def flatten(warehouse: Warehouse) -> DataFrame:
     """Every fact row with its product, its category and the product's number of `bridge_rows`."""
     links = warehouse.bridge.groupBy("product_id").agg(F.count("*").alias("bridge_rows"))
-    return (
-        warehouse.fact.join(warehouse.products.drop("cat_leaf"), "product_id", "left")
-        .join(links, "product_id", "left")
-        .join(warehouse.categories, "category_key", "left")
-        .fillna(0, ["bridge_rows"])
-    )
+    counted = attach(warehouse.fact, links, ["product_id"], "left").fillna(0, ["bridge_rows"])
+    named = attach(counted, warehouse.products.drop("cat_leaf"), ["product_id"], "left")
+    return named.join(warehouse.categories, "category_key", "left")

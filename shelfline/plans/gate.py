@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfline.functions.labels import first_label
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import GATE_RULES, accepted, screen
-from shelfline.operators.execution import cached, run_together
+from shelfline.runtime.actions import cached, run_together
+from shelfline.runtime.local_rows import small_table
 from shelfline.sources.deliveries import bind_columns, file_id_of, has_complete_header, read_records
 from shelfline.sources.delivery_files import copy_deliveries, empty_file_names
-from shelfline.sources.tables import small_table, store
+from shelfline.sources.tables import store
 
 
 def run_delivery_gate(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def run_delivery_gate(spark: SparkSession, input_dir: str, output_dir: str) -> D
     other file under `set_aside/<failed check>`.
     """
     records = read_records(spark, input_dir).withColumn("complete_header", has_complete_header())
-    screened = screen(parse_listings(bind_columns(records)), GATE_RULES).drop("scraped")
+    screened = screen(parse_listings(bind_columns(records)), GATE_RULES)
 
     with cached(screened):
         judged = _judge_files(screened).unionByName(_judge_empty_files(spark, input_dir))

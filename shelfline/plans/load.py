@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.labels import first_label
 from shelfline.functions.strict_types import type_problem, typed_value
-from shelfline.operators.execution import map_together, run_together
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import pinned, union_all
-from shelfline.quality.exports import Exports
+from shelfline.runtime.actions import map_together, run_together
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import EXPORTS, Table
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.tables import DataFolder, Warehouse, store
+from shelfline.sources.tables import DataFolder, Tables, Warehouse, store
 from shelfline.sources.versions import Versions
 
 
-def load_warehouse(exports: Exports, warehouse_dir: str) -> DataFrame:
+def load_warehouse(exports: Tables, warehouse_dir: str) -> DataFrame:
     """Load the four exports as a new version of the warehouse, and return each line's `outcome`.
 
     The tables hold exactly the 'loaded' lines and are registered as SQL views under their names. The

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.insights import categories, dashboard, platform, products
-from shelfline.operators.execution import map_together
 from shelfline.operators.selection import union_all
+from shelfline.runtime.actions import map_together
 from shelfline.sources.tables import Warehouse, store
 
 

@@ -19,10 +19,10 @@ from shelfline.plans.export import export_warehouse, flatten
 from shelfline.plans.gate import run_delivery_gate
 from shelfline.plans.load import load_warehouse
 from shelfline.plans.publish import publish_report, refresh_dashboard, report_digest
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import CATEGORIES, LISTING_COLUMNS, MEASURES, PRODUCTS
 from shelfline.sources.deliveries import read_deliveries
 from shelfline.sources.delivery_files import land_deliveries
-from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import DataFolder, store
 
 # The jobs date their facts today. Named queries default to a fixed day, so that their results repeat.

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.listings.intake import Intake, take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import WAREHOUSE_RULES, clean_listings
-from shelfline.operators.execution import run_together
 from shelfline.quality.star import assert_constraints
+from shelfline.runtime.actions import run_together
 from shelfline.schema import CATEGORIES, PRODUCTS, Table
-from shelfline.sources.tables import DataFolder, Warehouse, store
+from shelfline.sources.tables import DataFolder, Tables, Warehouse, store
 from shelfline.sources.versions import Versions
 from shelfline.warehouse.merge import merge_categories, merge_products, merge_scrape
 from shelfline.warehouse.star import build_star
@@ -57,27 +57,30 @@ def refresh_warehouse(listings: DataFrame, warehouse_dir: str, run_date: date |
     """Apply raw listings to the published warehouse, and return the written tables of the new version."""
     stored = published(listings.sparkSession, warehouse_dir).warehouse
     with take_in(parse_listings(listings), WAREHOUSE_RULES) as intake:
-        return _publish(lambda: merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored)
+        return _publish(lambda: merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored.tables)
 
 
 def _publish(
-    model: Callable[[], Warehouse], intake: Intake, warehouse_dir: str, predecessor: Warehouse | None = None
+    model: Callable[[], Warehouse], intake: Intake, warehouse_dir: str, predecessor: Tables | None = None
 ) -> Warehouse:
     spark = intake.outcome.sparkSession
     with Versions(spark, warehouse_dir).publish() as folder:
         written, _ = run_together(
             spark, lambda: DataFolder(spark, folder).write_warehouse(model()), lambda: intake.quarantine(folder)
         )
-        assert_constraints(written, predecessor)
+        assert_constraints(written.tables, predecessor)
     return written
 
 
 def refresh_categories(listings: DataFrame, dimension_dir: str) -> DataFrame:
     """Add the listings' new paths to the published category dimension; return it with each `action`."""
     spark = listings.sparkSession
-    merged = merge_categories(published(spark, dimension_dir).categories, clean_listings(listings, _PATH_RULES))
+    stored = published(spark, dimension_dir).categories
+    merged = merge_categories(stored, clean_listings(listings, _PATH_RULES))
     with Versions(spark, dimension_dir).publish() as folder:
-        return store(merged, DataFolder(spark, folder).path(CATEGORIES))
+        written = store(merged, DataFolder(spark, folder).path(CATEGORIES))
+        assert_constraints({CATEGORIES: written}, predecessor={CATEGORIES: stored})
+    return written
 
 
 def refresh_products(listings: DataFrame, dimension_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 Each check takes a mapping from an export's definition in `shelfline.schema` to its lines.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +12,14 @@ from shelfline.functions.strict_types import type_problem, typed_value
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import union_all
 from shelfline.schema import CATEGORY_EXPORT, LEVEL_COLUMNS, Table
-
-Exports = Mapping[Table, DataFrame]
+from shelfline.sources.tables import Tables
 
 
 def _place(table: Table) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.col("line_no")]
 
 
-def absent_values(exports: Exports) -> DataFrame:
+def absent_values(exports: Tables) -> DataFrame:
     """One row per line and required column that is null."""
 
     def check(table: Table, lines: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def absent_values(exports: Exports) -> DataFrame:
     return union_all(check(table, lines) for table, lines in exports.items())
 
 
-def unfitting_values(exports: Exports) -> DataFrame:
+def unfitting_values(exports: Tables) -> DataFrame:
     """One row per value that does not fit the length, form or range of its column."""
 
     def check(table: Table, lines: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def unfitting_values(exports: Exports) -> DataFrame:
     return union_all(check(table, lines) for table, lines in exports.items())
 
 
-def repeated_keys(exports: Exports) -> DataFrame:
+def repeated_keys(exports: Tables) -> DataFrame:
     """One row per unique key and value that several lines hold. Keys compare as typed, so 007 is 7."""
 
     def key_values(table: Table, constraint: str) -> DataFrame:
@@ -69,7 +66,7 @@ def repeated_keys(exports: Exports) -> DataFrame:
     )
 
 
-def broken_references(exports: Exports) -> DataFrame:
+def broken_references(exports: Tables) -> DataFrame:
     """One row per non-null reference that matches no line of the parent export."""
 
     def references(child: Table, column: str) -> DataFrame:

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfline.errors import DataQualityError
 from shelfline.functions.labels import each_label
-from shelfline.operators.joins import attach
 from shelfline.operators.selection import union_all
-from shelfline.sources.tables import Warehouse
+from shelfline.sources.tables import Tables, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def constraint_violations(warehouse: Warehouse) -> DataFrame:
+def constraint_violations(tables: Tables) -> DataFrame:
     """One row per unique or foreign key and `key_value` that breaks it.
 
     A unique key is broken by a value that repeats or has a null in it.
     """
-    tables = dict(warehouse.tables())
     faults = {}
     for table, rows in tables.items():
         for constraint, columns in table.keys.items():
@@ -34,12 +32,12 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def assert_constraints(warehouse: Warehouse, predecessor: Warehouse | None = None) -> None:
+def assert_constraints(tables: Tables, predecessor: Tables | None = None) -> None:
     """Raise unless all keys are unique and all references resolve.
 
     Faults that the `predecessor` already had are only logged, so that they don't block every refresh.
     """
-    violations = constraint_violations(warehouse)
+    violations = constraint_violations(tables)
     broken = _listed(violations)
     if broken and predecessor:
         logger.warning("The warehouse breaks constraints: %s.", broken)

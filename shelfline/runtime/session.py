@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs write a checkpoint per pass. Spark removes each once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets cached frames be coalesced as well, so small runs don't write a file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, so such a stage runs faster without whole-stage code.

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.execution import map_together
 from shelfline.operators.running import number_rows
+from shelfline.runtime.actions import map_together
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import EXPORTS, STAR_TABLES, Table
-from shelfline.sources.scratch import checkpoint
+from shelfline.sources.tables import Tables
 
 # Quotes are doubled and a backslash is ordinary. A fixed line end keeps carriage returns as they are.
 _DIALECT = {
@@ -32,7 +33,7 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+def read_csv_exports(spark: SparkSession, folder: str) -> Tables:
     """The four tables as lines of text for `load_warehouse`, from `<table>` folders or `<table>.csv` files.
 
     These may have been edited by hand, so the line ending is detected. `line_no` follows the files' order.

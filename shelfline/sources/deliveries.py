@@ -16,8 +16,8 @@ from shelfline.functions.text import present
 from shelfline.operators.joins import attach
 from shelfline.operators.running import over_earlier_ranges, running_sum
 from shelfline.operators.selection import pinned
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import LISTING_COLUMNS
-from shelfline.sources.scratch import checkpoint
 
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 # The order in which records arrived. Files without a number in their name go by name.

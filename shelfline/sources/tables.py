@@ -1,16 +1,14 @@
 """Folders of Parquet tables, where each table is a file or a directory called `<name>.parquet`."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfline import schema
-from shelfline.operators.execution import map_together
+from shelfline.runtime.actions import map_together
+from shelfline.runtime.local_rows import small_table
 from shelfline.schema import Table
 from shelfline.sources.filesystem import exists, size_up_to
 
@@ -18,6 +16,9 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 _SPREAD_BELOW_BYTES = 8 * 2**20
 _SPREAD_BYTES_PER_TASK = 2**18
 
+# The rows of some tables, by their definitions.
+Tables = Mapping[Table, DataFrame]
+
 
 class Warehouse(NamedTuple):
     """The four tables of the star schema."""
@@ -27,13 +28,13 @@ class Warehouse(NamedTuple):
     bridge: DataFrame
     fact: DataFrame
 
-    def tables(self) -> Iterator[tuple[Table, DataFrame]]:
-        """Each table's definition with its rows."""
-        return zip(schema.STAR_TABLES, self)
+    @property
+    def tables(self) -> Tables:
+        return dict(zip(schema.STAR_TABLES, self))
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""
-        for table, rows in self.tables():
+        for table, rows in self.tables.items():
             rows.createOrReplaceTempView(table.name)
 
 
@@ -67,24 +68,28 @@ class DataFolder:
 
     def write_warehouse(self, warehouse: Warehouse) -> Warehouse:
         """Replace the four star tables and return them as written."""
-        return Warehouse(*map_together(self.spark, lambda pair: self.write(*pair), warehouse.tables()))
+        return Warehouse(*map_together(self.spark, lambda pair: self.write(*pair), warehouse.tables.items()))
 
     def export(self, table: Table) -> DataFrame:
         """The lines of a text export: `line_no` and every column as a string."""
         columns = ", ".join(f"{name} string" for name in table.columns)
         return self.spark.read.schema(f"line_no bigint, {columns}").parquet(self.path(table))
 
-    def exports(self, *tables: Table) -> dict[Table, DataFrame]:
+    def exports(self, *tables: Table) -> Tables:
         """The lines of the given text exports, by default of all four."""
         return {table: self.export(table) for table in tables or schema.EXPORTS}
 
     @property
     def listings(self) -> DataFrame:
-        return self._read_for_parsing(schema.LISTINGS)
+        """The feed. Parsing costs several times the scan, so a feed of a split or two is spread out first."""
+        rows = self.read(schema.LISTINGS)
+        size = size_up_to(self.spark, self.path(schema.LISTINGS), _SPREAD_BELOW_BYTES)
+        tasks = min(size // _SPREAD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, "src_order") if size < _SPREAD_BELOW_BYTES and tasks > 1 else rows
 
     @property
     def deliveries(self) -> DataFrame:
-        return self._read_for_parsing(schema.DELIVERIES)
+        return self.read(schema.DELIVERIES)
 
     @property
     def products(self) -> DataFrame:
@@ -110,21 +115,8 @@ class DataFolder:
     def warehouse(self) -> Warehouse:
         return Warehouse(*map(self.read, schema.STAR_TABLES))
 
-    def _read_for_parsing(self, table: Table) -> DataFrame:
-        """A table of text. Parsing costs several times the scan, so one of a split or two is spread out first."""
-        rows, size = self.read(table), size_up_to(self.spark, self.path(table), _SPREAD_BELOW_BYTES)
-        tasks = min(size // _SPREAD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, table.columns[0]) if size < _SPREAD_BELOW_BYTES and tasks > 1 else rows
-
 
 def store(rows: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` with the rows, and return the written table."""
     rows.write.mode("overwrite").partitionBy(list(partitioned_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """A few Python rows as one partition. Passed as Arrow, they need no Python worker to be read."""
-    columns = StructType.fromDDL(ddl)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns))).coalesce(1)

@@ -1,14 +1,14 @@
 """Live figures per main category over a sliding day."""
 
-from datetime import timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import paths
 from shelfline.functions.clock import period_start
 from shelfline.functions.rounding import rounded_ratio
-from shelfline.listings.parsing import parse_listings
+from shelfline.listings.parsing import TEXT_COLUMNS, parse_listings
 from shelfline.operators.selection import where_parsed
 from shelfline.schema import LISTINGS
 from shelfline.streaming.job import Flow, StreamJob
@@ -17,6 +17,7 @@ from shelfline.streaming.tables import TotalsTable
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
+_SLIDE_SECONDS = SLIDE_HOURS * 3600
 _KEY = ["window_start", "cat_l1"]
 _WINDOWS = (
     "window_start timestamp, cat_l1 string, listings bigint, products bigint, "
@@ -50,41 +51,47 @@ class CategoryActivity(StreamJob):
         )
 
     def _add_to_windows(self, fresh: DataFrame, batch_id: int) -> None:
+        slides = F.sequence("first_slide", "last_slide")
         additions = (
-            fresh.withColumn("window_start", F.explode("window_starts"))
-            .groupBy(_KEY)
+            fresh.withColumn("slide", F.explode(slides))
+            .groupBy(F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS).alias("window_start"), "cat_l1")
             .agg(
-                F.count("listing").alias("listings"),
+                F.count("digest").alias("listings"),
                 F.count("product_id").alias("products"),
-                F.sum("listing.discounted_price").alias("price_sum"),
-                F.count("listing.discounted_price").alias("prices"),
-                F.sum("listing.discount_percentage").alias("discount_sum"),
-                F.count("listing.discount_percentage").alias("discounts"),
+                F.sum("price").alias("price_sum"),
+                F.count("price").alias("prices"),
+                F.sum("discount").alias("discount_sum"),
+                F.count("discount").alias("discounts"),
             )
         )
         self.windows.write(additions, batch_id)
 
 
 def _things_to_count(listings: DataFrame) -> DataFrame:
-    """For each usable listing: a `listing` row for all its windows, and a `product_id` row for each."""
+    """For each usable listing: one row with its `digest` for all its windows, and a `product_id` row for each.
+
+    A window is known here by its slide: the number of slides from 1970 to its start.
+    """
     usable = F.expr("product_id IS NOT NULL AND scraped_at IS NOT NULL AND category_path != ''")
-    last_start = period_start(F.col("scraped_at"), SLIDE_HOURS)
-    starts = [
-        F.timestamp_seconds(F.unix_seconds(last_start) - int(timedelta(hours=hours).total_seconds()))
-        for hours in range(0, WINDOW_HOURS, SLIDE_HOURS)
-    ]
-    content = F.to_json(F.struct(F.unix_micros("scraped_at"), "scraped"))
-    listing = F.struct(F.unhex(F.sha2(content, 256)).alias("digest"), "discounted_price", "discount_percentage")
-
-    rows = [(F.array(*starts), listing, F.lit(None))]
-    rows += [(F.array(start), F.lit(None), F.col("product_id")) for start in starts]
-    things = F.stack(F.lit(len(rows)), *(value for row in rows for value in row))
-    return (
-        where_parsed(parse_listings(listings), usable)
-        .withColumn("cat_l1", paths.level(F.col("category_path"), 1))
-        .select("cat_l1", things.alias("window_starts", "listing", "product_id"))
+    slide_start = F.unix_seconds(period_start(F.col("scraped_at"), SLIDE_HOURS))
+    sightings = where_parsed(parse_listings(listings), usable).withColumns(
+        {"cat_l1": paths.level(F.col("category_path"), 1), "slide": (slide_start / _SLIDE_SECONDS).cast("bigint")}
     )
 
+    slides, nothing = [F.col("slide") - back for back in range(WINDOW_HOURS // SLIDE_HOURS)], F.lit(None)
+    rows = [(slides[-1], slides[0], nothing, _digest(), F.col("discounted_price"), F.col("discount_percentage"))]
+    rows += [(slide, slide, F.col("product_id"), nothing, nothing, nothing) for slide in slides]
+    things = F.stack(F.lit(len(rows)), *chain(*rows))
+    columns = ("first_slide", "last_slide", "product_id", "digest", "price", "discount")
+    return sightings.select("cat_l1", things.alias(*columns))
+
+
+def _digest() -> Column:
+    """A SHA-256 of the listing as scraped. Each text comes with its length, so no two listings run together."""
+    texts = [F.col(name) for name in TEXT_COLUMNS.values()]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", F.unix_micros("scraped_at"), *lengths, *texts), 256))
+
 
 def _first_appearances(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the micro-batch in which it first appears.

@@ -8,8 +8,8 @@ from shelfline.functions.retail import DEAL, DealRule
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import breaks
 from shelfline.operators.selection import where_parsed
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import LISTINGS, PRICE_TYPE
-from shelfline.sources.scratch import checkpoint
 from shelfline.sources.tables import DataFolder
 from shelfline.streaming.job import Flow, StreamJob
 from shelfline.streaming.tables import UpsertTable
@@ -25,7 +25,7 @@ _ALERTS = (
 class DealAlerts(StreamJob):
     """Keeps one alert per product and UTC day. Stored prices are those of `fact` when the job is created.
 
-    The join is made in the batch function, because only there can adaptive execution split a hot product.
+    The join is made in the batch function, after a hot product's listings are reduced to its prices per day.
     """
 
     source = LISTINGS
@@ -56,11 +56,13 @@ class DealAlerts(StreamJob):
         return self.alerts.read()
 
     def _raise_alerts(self, deals: DataFrame, batch_id: int) -> None:
-        undercutting = deals.join(self._stored_prices, "product_id").where("lowest_price < stored_price")
-        standing = self.alerts.read(before=batch_id).join(undercutting.select(_KEY).distinct(), _KEY)
-        merged = (
-            undercutting.unionByName(standing)
-            .groupBy(_KEY)
-            .agg(*(F.min(name).alias(name) for name in ("stored_price", "lowest_price", "first_seen_at")))
-        )
-        self.alerts.write(merged, batch_id)
+        prices_seen = deals.groupBy(*_KEY, "lowest_price").agg(F.min("first_seen_at").alias("first_seen_at"))
+        undercutting = prices_seen.join(self._stored_prices, "product_id").where("lowest_price < stored_price")
+        raised = checkpoint(_one_per_day(undercutting))
+        standing = self.alerts.read(before=batch_id).join(raised, _KEY, "left_semi")
+        self.alerts.write(_one_per_day(raised.unionByName(standing)), batch_id)
+
+
+def _one_per_day(alerts: DataFrame) -> DataFrame:
+    lowest = (F.min(name).alias(name) for name in ("stored_price", "lowest_price", "first_seen_at"))
+    return alerts.groupBy(_KEY).agg(*lowest)

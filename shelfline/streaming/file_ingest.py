@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import accepted, rejected, screen
-from shelfline.operators.execution import cached, run_together
+from shelfline.runtime.actions import cached, run_together
 from shelfline.schema import DELIVERIES, FACT, LISTING_COLUMNS, LISTINGS, MEASURES, PRODUCTS
 from shelfline.sources.deliveries import listings_of, split_records
 from shelfline.streaming.job import Flow, StreamJob
@@ -44,7 +44,9 @@ class FileIngest(StreamJob):
         earlier = self.ledger.read(before=batch_id)
         arrivals = files.groupBy("digest").agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
         fresh = arrivals.join(earlier, "digest", "left_anti").join(files.drop("digest"), "file_id")
-        screened = screen(parse_listings(listings_of(split_records(fresh.drop("copies")))))
+        # Spreading the records keeps one very large delivery from being parsed by a single task.
+        records = split_records(fresh.drop("copies")).repartition("file_id", "record_no")
+        screened = screen(parse_listings(listings_of(records)))
 
         with cached(arrivals), cached(screened):
             tallies = screened.groupBy("digest").agg(

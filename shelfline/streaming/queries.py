@@ -7,7 +7,7 @@ Without one it starts afresh, in a new folder under the session's checkpoint fol
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.rounding import as_doubles
-from shelfline.sources.scratch import scratch_folder
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.sources.tables import DataFolder
 from shelfline.streaming.best_listing import BestListing
 from shelfline.streaming.category_activity import CategoryActivity

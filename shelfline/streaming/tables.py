@@ -1,8 +1,8 @@
 """Parquet tables that micro-batches write exactly once.
 
 Each micro-batch writes only its own version of a table (see `shelfline.sources.versions`) and reads only
-earlier ones. A batch that is replayed after a stop therefore sees what it saw before, and replaces its
-own unfinished output.
+earlier ones. A batch that is replayed after a stop therefore sees what it saw before, and writes just
+the versions that it had not finished.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.selection import first_per_group
-from shelfline.sources.tables import small_table, store
+from shelfline.runtime.local_rows import small_table
+from shelfline.sources.tables import store
 from shelfline.sources.versions import Versions
 
 
@@ -28,8 +29,12 @@ class AppendTable:
         return self._read_versions(self._published(before)).drop("version")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows in the table's types, and return them as written."""
-        typed = rows.select(*(F.col(name).cast(sql_type) for name, sql_type in self._empty.dtypes))
+        """Store the batch's rows in the table's types, unless an earlier attempt has, and return them as written."""
+        if batch_id in self._versions.published():
+            # A stateful query saves its state only when its rows are consumed.
+            rows.write.format("noop").mode("overwrite").save()
+            return self._read_versions([batch_id]).drop("version")
+        typed = rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._empty.dtypes))
         with self._versions.publish(batch_id) as folder:
             return store(typed, folder)
 

@@ -1,14 +1,13 @@
 """The current state of each product. The fact table has no key, so it may hold a product many times."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfline.operators.selection import first_per_group
+from shelfline.operators.selection import latest_per_group
 
 
 def newest_facts(fact: DataFrame) -> DataFrame:
     """Each product's fact row with the latest date, once."""
-    return first_per_group(fact, ["product_id"], [F.desc("ingestion_date")])
+    return latest_per_group(fact, ["product_id"], by="ingestion_date")
 
 
 def with_category(rows: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import BRIDGE, PRODUCTS
-from shelfline.sources.scratch import checkpoint
 from shelfline.sources.tables import Warehouse
 from shelfline.warehouse.current import newest_facts
 from shelfline.warehouse.star import build_fact, key_categories

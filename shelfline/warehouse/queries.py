@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.listings.dedupe import best_listings
 from shelfline.listings.rules import clean_listings
+from shelfline.runtime.scratch import checkpoint
 from shelfline.sources.tables import DataFolder
 from shelfline.warehouse import star
 
@@ -18,6 +19,13 @@ def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_products(best_listings(clean_listings(DataFolder(spark, data_dir).listings)))
 
 
+def build_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge of the deduplicated feed: each product with the key of its one category."""
+    best = best_listings(clean_listings(DataFolder(spark, data_dir).listings))
+    shelved = checkpoint(best.select("product_id", "category_path"))
+    return star.build_bridge(shelved, star.build_categories(shelved))
+
+
 def build_multi_category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category that each product was listed in, with one marked primary."""
     return star.multi_category_bridge(clean_listings(DataFolder(spark, data_dir).listings))

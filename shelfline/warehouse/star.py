@@ -11,8 +11,8 @@ from shelfline.listings.parsing import parse_listings, with_levels
 from shelfline.listings.rules import screen
 from shelfline.operators.joins import attach
 from shelfline.operators.running import number_rows
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import BRIDGE, CATEGORIES, FACT, LISTINGS, PRODUCTS, RATING_TYPE, STAR_TABLES
-from shelfline.sources.scratch import checkpoint
 from shelfline.sources.tables import Warehouse
 
 
@@ -30,6 +30,12 @@ def build_categories(best: DataFrame) -> DataFrame:
     return key_categories(best, by="product_id")
 
 
+def with_repeated_leaf(categories: DataFrame) -> DataFrame:
+    """The category dimension with the paths and depths of earlier reports. Keys and levels stay the same."""
+    path = paths.repeat_leaf(F.col("category_path"))
+    return categories.withColumns({"category_path": path, "cat_depth": paths.depth(path)})
+
+
 def build_products(best: DataFrame) -> DataFrame:
     """The product dimension of deduplicated listings."""
     return best.select(*PRODUCTS.columns)
@@ -40,21 +46,27 @@ def with_stored_rating(listings: DataFrame) -> DataFrame:
     return listings.withColumn("rating", F.col("rating").cast(RATING_TYPE))
 
 
+def _with_category_key(best: DataFrame, categories: DataFrame) -> DataFrame:
+    return best.join(categories.select("category_path", "category_key"), "category_path")
+
+
+def build_bridge(best: DataFrame, categories: DataFrame) -> DataFrame:
+    """A bridge row for each deduplicated listing."""
+    return _with_category_key(best, categories).select(*BRIDGE.columns)
+
+
 def build_fact(best: DataFrame, categories: DataFrame, run_date: date | None = None) -> DataFrame:
     """A fact row for each deduplicated listing, dated `run_date`, by default today."""
-    return (
-        with_stored_rating(best)
-        .join(categories.select("category_path", "category_key"), "category_path")
-        .withColumn("ingestion_date", F.lit(run_date or date.today()))
-        .select(*FACT.columns)
-    )
+    keyed = _with_category_key(with_stored_rating(best), categories)
+    return keyed.withColumn("ingestion_date", F.lit(run_date or date.today())).select(*FACT.columns)
 
 
 def build_star(best: DataFrame, run_date: date | None = None) -> Warehouse:
     """All four tables of deduplicated listings. Each reads `best`, so cache or store that first."""
     categories = checkpoint(build_categories(best))
-    fact = build_fact(best, categories, run_date)
-    return Warehouse(build_products(best), categories, fact.select(*BRIDGE.columns), fact)
+    return Warehouse(
+        build_products(best), categories, build_bridge(best, categories), build_fact(best, categories, run_date)
+    )
 
 
 def multi_category_bridge(cleaned: DataFrame) -> DataFrame:

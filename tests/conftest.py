@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfline.session import build_session
+from shelfline.runtime.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
 

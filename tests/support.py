@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schema
-from shelfline.sources.tables import small_table
+from shelfline.runtime.local_rows import small_table
 from shelfline.sql_definitions import sql_definition
 
 SOUND_LISTING = {

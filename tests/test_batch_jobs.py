@@ -43,7 +43,7 @@ def data_files(folder: Path) -> set[Path]:
 
 
 def assert_same_tables(one: Warehouse, other: Warehouse) -> None:
-    for (table, rows), other_rows in zip(one.tables(), other):
+    for (table, rows), other_rows in zip(one.tables.items(), other):
         assert_same_rows(rows_of(rows, *table.columns), rows_of(other_rows, *table.columns))
 
 
@@ -82,6 +82,11 @@ class TestCatalogEtl:
         assert not (tmp_path / "out").exists()
         assert run_catalog_etl(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True, repair=True).fact.count() == 1
 
+    def test_paths_can_be_written_as_in_earlier_reports(self, spark, tmp_path):
+        deliver(tmp_path / "in/feed.csv", {"category": "A|B"})
+        star = run_catalog_etl(spark, f"{tmp_path}/in", f"{tmp_path}/out", repeat_leaf=True)
+        assert rows_of(star.categories, "category_path", "cat_depth", "cat_l2", "cat_l3") == [("A|B|B", 3, "B", None)]
+
     def test_a_rerun_replaces_all_tables(self, spark, tmp_path):
         for product_id in ("P1", "P2"):
             deliver(tmp_path / "in/feed.csv", {"product_id": product_id, "category": product_id})
@@ -151,7 +156,7 @@ class TestExportAndLoad:
             outcomes = rows_of(load_warehouse(DataFolder(spark, awkward_dir).exports(), str(tmp_path)))
         loaded = refresh.published(spark, str(tmp_path))
 
-        assert_constraints(loaded.warehouse)
+        assert_constraints(loaded.warehouse.tables)
         for source, table in zip(schema.EXPORTS, schema.STAR_TABLES):
             view = spark.table(table.name)
             assert view.dtypes == [(field.name, field.sql_type) for field in source.fields]
@@ -188,10 +193,10 @@ class TestRefresh:
         assert [table.count() for table in refresh.published(spark, str(tmp_path)).warehouse] == [3, 3, 4, 3]
 
     def test_only_new_faults_block_publishing(self, spark, standing):
-        orphaned = standing._replace(products=products(spark, "Only the first"))
+        orphaned = standing.tables | {schema.PRODUCTS: products(spark, "Only the first")}
         assert constraint_violations(orphaned).count() == 2
         assert_constraints(orphaned, predecessor=orphaned)
-        doubled = orphaned._replace(categories=standing.categories.union(standing.categories))
+        doubled = orphaned | {schema.CATEGORIES: standing.categories.union(standing.categories)}
         with pytest.raises(DataQualityError, match=r": pk_category \(2\), uq_category_path \(2\)\."):
             assert_constraints(doubled, predecessor=orphaned)
 
@@ -199,7 +204,7 @@ class TestRefresh:
         merges = {schema.PRODUCTS: refresh.refresh_products, schema.CATEGORIES: refresh.refresh_categories}
         for table, merge in merges.items():
             folder = f"{tmp_path}/{table.name}"
-            refresh.import_dimension(table, dict(standing.tables())[table], folder)
+            refresh.import_dimension(table, standing.tables[table], folder)
             once, twice = merge(feed, folder), merge(feed, folder)
             assert once.where("action = 'inserted'").count() == 1
             assert twice.where("action IN ('inserted', 'updated')").isEmpty()

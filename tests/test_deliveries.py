@@ -8,10 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.runtime.local_rows import small_table
 from shelfline.schema import LISTING_COLUMNS
 from shelfline.sources.deliveries import MAX_WHOLE_FILE_BYTES, file_id_of, read_deliveries
 from shelfline.sources.delivery_files import land_deliveries
-from shelfline.sources.tables import DataFolder, small_table
+from shelfline.sources.tables import DataFolder
 from tests.awkward_data import ODD_NAMES
 from tests.support import assert_matches_definition, rows_of
 

@@ -27,7 +27,7 @@ def test_shares_and_means_round_half_away_from_zero(spark):
         for index in range(24)
     ]
     leaves = by_category.highest_quality(facts(spark, *seven, *two_dozen), categories(spark, "A", "B"))
-    assert rows_of(leaves, "category", "pct_high_rated", "avg_reviews") == [("A", 42.86, 3333.29), ("B", 41.67, 16970.38)]
+    assert rows_of(leaves, "pct_high_rated", "avg_reviews") == [(42.86, 3333.29), (41.67, 16970.38)]
 
 
 def test_a_mean_just_under_a_half_rounds_down(spark):

@@ -89,7 +89,7 @@ class TestSupervisedModels:
     def test_a_catalog_without_variety_or_words(self, spark, tmp_path):
         tables = (products(spark, *"123456"), facts(spark, *[{}] * 6), categories(spark, "Home"))
         assert set(rows_of(classify_catalog(*tables, str(tmp_path)), "predicted")) == {("Home",)}
-        assert [price for (price,) in rows_of(expected_list_prices(*tables), "expected_price")] == pytest.approx([250] * 6)
+        assert [row.expected_price for row in expected_list_prices(*tables).collect()] == pytest.approx([250] * 6)
         assert set(rows_of(high_rating_chances(*tables, str(tmp_path)), "probability")) == {(1.0,)}
 
     def test_scoring_works_in_a_session_that_has_observed_metrics(self, spark, awkward_dir):
@@ -167,7 +167,8 @@ class TestPriceTiers:
                 centres = pd.Series(np.log(prices)).groupby(tiers).mean()
                 tiers = centres.index[np.abs(np.log(prices)[:, None] - centres.to_numpy()).argmin(axis=1)]
             for tier, members in pd.Series(prices).groupby(tiers):
-                expected.append((name, tier, len(members), members.min(), members.max(), np.exp(np.log(members).mean())))
+                typical = np.exp(np.log(members).mean())
+                expected.append((name, tier, len(members), members.min(), members.max(), typical))
         assert_same_rows(rows_of(queries.fitted_price_tiers(spark, any_dir)), expected)
 
     def test_a_tie_goes_to_the_lower_tier(self, spark):
@@ -218,6 +219,9 @@ class TestReviewForecast:
 
     def test_a_steady_rate_goes_on_past_a_purge_and_the_future_is_not_read(self, spark):
         counts = {1: 100, 4: 130, 7: 20, 10: 50, 12: None, 17: 9000}
-        rows = [{"product_id": "P1", "ingestion_date": date(2024, 1, day), "rating_count": n} for day, n in counts.items()]
+        rows = [
+            {"product_id": "P1", "ingestion_date": date(2024, 1, day), "rating_count": count}
+            for day, count in counts.items()
+        ]
         forecast = backtest(facts(spark, *rows, table=schema.HISTORY), facts(spark, {})).first()
         assert (forecast.last_count, forecast.forecast_count) == (50, pytest.approx(120))

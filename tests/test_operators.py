@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.rounding import rounded_ratio
 from shelfline.operators.components import connected_components
-from shelfline.operators.execution import run_together
 from shelfline.operators.joins import attach
 from shelfline.operators.running import medians, number_rows, over_earlier_rows, running_max, running_sum
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.tables import small_table
+from shelfline.runtime.actions import run_together
+from shelfline.runtime.local_rows import small_table
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.sources.versions import Versions
 from tests.support import assert_same_rows, rows_of
 

@@ -33,6 +33,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, explain):
     assert "ReadSchema: struct<category_key:bigint,rating_count:int>" in by_reviews
 
 
+@pytest.mark.parametrize("name", ["clean_listing_numbers", "quality_gate", "check_listing_rules", "table_summary"])
+def test_the_parse_reads_no_text_that_the_query_does_not_need(spark, data_dir, explain, name):
+    assert "img_link" not in explain(QUERIES[name](spark, data_dir), "formatted")
+
+
 def test_filtering_parses_nothing_twice(spark, data_dir, explain):
     data = DataFolder(spark, data_dir)
     assert explain(clean_listings(data.listings, WAREHOUSE_RULES)).count("regexp_extract(") == 5

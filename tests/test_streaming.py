@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from shelfline import schema
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import rejected, screen
-from shelfline.sources.tables import DataFolder, small_table
+from shelfline.runtime.local_rows import small_table
+from shelfline.sources.tables import DataFolder
 from shelfline.streaming.best_listing import BestListing
 from shelfline.streaming.category_activity import CategoryActivity
 from shelfline.streaming.current_segments import CurrentSegments

@@ -9,7 +9,7 @@ import pytest
 from shelfline import schema
 from shelfline.merchandising import queries
 from shelfline.merchandising.merges import merge_suggestions
-from shelfline.sources.tables import small_table
+from shelfline.runtime.local_rows import small_table
 from shelfline.sql_definitions import sql_definition
 from tests.support import assert_same_rows, categories, products, rows_of, run_sql
 
