@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import DataQualityError
@@ -191,16 +192,37 @@ def classify(spark: SparkSession, data_dir: str, model_dir: str, save_to: str |
 
 
 _COMMANDS: Sequence[Callable[..., None]] = (
-    *(query, sql, report, dashboard),
-    *(etl, gate, check, load, build, adopt, refresh, backfill, archive, export),
-    *(stream, train, classify),
+    query,
+    sql,
+    report,
+    dashboard,
+    etl,
+    gate,
+    check,
+    load,
+    build,
+    adopt,
+    refresh,
+    backfill,
+    archive,
+    export,
+    stream,
+    train,
+    classify,
 )
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfline", description="Product-catalog analytics on Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, else local)")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for command in _COMMANDS:
@@ -213,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data breaks a rule that the command enforces."""
+    """Run a command. The exit status is 1 if the data breaks an enforced rule, and 2 for a wrong argument."""
     arguments = vars(_parser().parse_args(argv))
     command, master, settings = (arguments.pop(name) for name in ("command", "master", "conf"))
     if command is None:
@@ -224,8 +246,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        command(build_session(master, dict(setting.split("=", 1) for setting in settings)), **arguments)
+        command(build_session(master, dict(settings)), **arguments)
     except DataQualityError as error:
         logger.error("%s", error)
         return 1
+    except (AnalysisException, FileNotFoundError) as error:
+        logger.error("%s", error)
+        return 2
     return 0

@@ -22,8 +22,8 @@ class Intake:
 
     @property
     def best(self) -> DataFrame:
-        """The best accepted listing of each product, cleaned and typed."""
-        return accepted(self.outcome.drop("listings"))
+        """The best accepted listing of each product, cleaned and typed, with its number of `listings`."""
+        return accepted(self.outcome)
 
     @property
     def rejected(self) -> DataFrame:

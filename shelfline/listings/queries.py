@@ -7,8 +7,8 @@ from shelfline.listings import sketches
 from shelfline.listings.dedupe import assert_unique_products, best_listings
 from shelfline.listings.parsing import parse_listings, published_paths, scraped, with_levels
 from shelfline.listings.repair import repairable_listings, split_by_identifiers
-from shelfline.runtime.scratch import scratch_folder
-from shelfline.schema import LEVEL_COLUMNS, LISTING_COLUMNS, MEASURES
+from shelfline.runtime.scratch import checkpoint, scratch_folder
+from shelfline.schema import LISTING_COLUMNS, MAX_LEVELS, MEASURES
 from shelfline.sources.tables import DataFolder, store
 
 
@@ -22,10 +22,14 @@ def clean_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(_parsed_feed(spark, data_dir).select("src_order", *MEASURES, "unreadable"))
 
 
-def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's category as level columns, leaf, depth and normalised path."""
-    levelled = with_levels(_parsed_feed(spark, data_dir))
-    return levelled.select("src_order", *LEVEL_COLUMNS, "cat_leaf", "cat_depth", "category_path")
+def category_hierarchy(spark: SparkSession, data_dir: str, levels: int | None = MAX_LEVELS) -> DataFrame:
+    """Every listing's category as level columns, leaf, depth and normalised path.
+
+    With `levels=None`, the deepest path sets the number of level columns.
+    """
+    described = ("cat_leaf", "cat_depth", "category_path")
+    levelled = with_levels(_parsed_feed(spark, data_dir).select("src_order", *described), levels)
+    return levelled.select(*levelled.drop(*described).columns, *described)
 
 
 def category_repeat_leaf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +41,7 @@ def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most reviewed listing of each product, as scraped and without any validation."""
     compared = ("product_id", "rating", "rating_count")
     columns = [name if name in compared else scraped(name) for name in LISTING_COLUMNS]
-    best = best_listings(_parsed_feed(spark, data_dir).select("src_order", *columns))
-    kept = store(best, scratch_folder(spark, "deduplicated"))
+    kept = checkpoint(best_listings(_parsed_feed(spark, data_dir).select("src_order", *columns)))
     assert_unique_products(kept)
     return kept
 

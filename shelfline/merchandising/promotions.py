@@ -1,25 +1,20 @@
-"""Choosing the deals and hidden gems to show in featured sections, on cart pages and in bundles."""
-
-from decimal import Decimal
+"""Choosing the deals and hidden gems to show in featured sections and on cart pages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, implied_discount, value_score
-from shelfline.merchandising.taxonomy import category_overlap
+from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, value_score
 from shelfline.operators.joins import attach
-from shelfline.operators.selection import first_per_group, top_per_group
-from shelfline.runtime.scratch import checkpoint
-from shelfline.sources.tables import Warehouse
+from shelfline.operators.selection import top_per_group
 from shelfline.warehouse.current import newest_facts, with_category
 
 
-def _scored(current: DataFrame, qualifies: Column) -> DataFrame:
+def with_value_score(current: DataFrame, qualifies: Column) -> DataFrame:
     """The qualifying products that cost something, with their `value_score`."""
     return current.where(qualifies & (F.col("discounted_price") > 0)).withColumn("value_score", value_score())
 
 
-def _best_value_first() -> list[Column]:
+def best_value_first() -> list[Column]:
     return [F.desc("value_score"), F.asc("product_id")]
 
 
@@ -27,8 +22,8 @@ def featured_deals(
     fact: DataFrame, products: DataFrame, categories: DataFrame, rule: DealRule = DEAL, limit: int = 3
 ) -> DataFrame:
     """The best deals of every category."""
-    deals = _scored(newest_facts(fact), rule.holds()).join(products, "product_id")
-    featured = top_per_group(deals, ["category_key"], _best_value_first(), limit)
+    deals = with_value_score(newest_facts(fact), rule.holds()).join(products, "product_id")
+    featured = top_per_group(deals, ["category_key"], best_value_first(), limit)
     return with_category(featured, categories, "category_path").select(
         "category_key",
         "position",
@@ -41,121 +36,29 @@ def featured_deals(
     )
 
 
-def _gems_next_door(gems: DataFrame, categories: DataFrame, per_category: int, limit: int) -> DataFrame:
+def gems_next_door(gems: DataFrame, categories: DataFrame, per_category: int, limit: int) -> DataFrame:
     """For each category, as `for_key`, the best gems of the other categories under its main category.
 
     No category offers more than `per_category` gems. So a shortlist that is longer than `limit` by that
     many serves every category of a main category, and products are never compared with one another.
     """
     shelves = categories.select("category_key", "cat_l1")
-    leaders = top_per_group(gems, ["category_key"], _best_value_first(), per_category)
+    leaders = top_per_group(gems, ["category_key"], best_value_first(), per_category)
     shortlist = top_per_group(
-        leaders.join(shelves, "category_key"), ["cat_l1"], _best_value_first(), limit + per_category
+        leaders.join(shelves, "category_key"), ["cat_l1"], best_value_first(), limit + per_category
     )
     candidates = shelves.withColumnRenamed("category_key", "for_key").join(shortlist, "cat_l1")
     foreign = candidates.where(F.col("for_key") != F.col("category_key")).drop("cat_l1")
-    return top_per_group(foreign, ["for_key"], _best_value_first(), limit)
+    return top_per_group(foreign, ["for_key"], best_value_first(), limit)
 
 
 def cross_sell_gems(fact: DataFrame, categories: DataFrame, rule: GemRule = GEM, limit: int = 3) -> DataFrame:
     """For every product, the best hidden gems from other categories under the same main category."""
     current = newest_facts(fact)
-    offers = _gems_next_door(_scored(current, rule.holds()), categories, limit, limit).select(
+    offers = gems_next_door(with_value_score(current, rule.holds()), categories, limit, limit).select(
         F.col("for_key").alias("category_key"),
         "position",
         F.col("product_id").alias("gem_id"),
         F.col("value_score").alias("value_index"),
     )
     return attach(current, offers, ["category_key"]).select("product_id", "position", "gem_id", "value_index")
-
-
-def _companions(gems: DataFrame, warehouse: Warehouse, limit: int) -> DataFrame:
-    """For each category, as `for_key`, the leading gem of each of its closest other categories."""
-    leaders = first_per_group(gems, ["category_key"], _best_value_first())
-    both_ways = F.inline(F.array(F.struct("key_a", "key_b"), F.expr("struct(key_b key_a, key_a key_b)")))
-    co_shelved = category_overlap(warehouse.bridge, warehouse.categories).select(
-        both_ways.alias("for_key", "category_key"), F.col("overlap").alias("affinity")
-    )
-    next_door = _gems_next_door(gems, warehouse.categories, 1, limit).drop("position")
-    candidates = (
-        co_shelved.join(leaders, "category_key")
-        .unionByName(next_door.withColumn("affinity", F.lit(0.0)))
-        .groupBy("for_key", *gems.columns)
-        .agg(F.max("affinity").alias("affinity"))
-    )
-    return top_per_group(candidates, ["for_key"], [F.desc("affinity"), *_best_value_first()], limit)
-
-
-def promotion_bundles(
-    warehouse: Warehouse,
-    deal: DealRule = DEAL,
-    gem: GemRule = GEM,
-    gems_per_bundle: int = 2,
-    banners_per_main_category: int = 3,
-) -> DataFrame:
-    """A bundle for every deal that has companions: one row per item, with the deal at `position` 0.
-
-    Each companion is the best hidden gem of a different category, so it adds to the deal instead of
-    competing with it. Categories that shelve the same products as the deal's come first, by that
-    `affinity`, and then others under the same main category. The best deals of each main category get the
-    `placement` 'banner' and the others 'checkout'.
-    """
-    current = with_category(newest_facts(warehouse.fact), warehouse.categories, "category_path")
-    offers = checkpoint(
-        _scored(current, deal.holds() | gem.holds())
-        .join(warehouse.products, "product_id")
-        .select(
-            "product_id",
-            "category_key",
-            "value_score",
-            deal.holds().alias("is_deal"),
-            gem.holds().alias("is_gem"),
-            F.struct(
-                "product_id",
-                "product_name",
-                "category_path",
-                "discounted_price",
-                F.greatest("actual_price", "discounted_price").alias("list_price"),
-            ).alias("item"),
-        )
-    )
-
-    def placed_item(position: Column, affinity: Column) -> Column:
-        return F.struct(position.alias("position"), affinity.cast("double").alias("affinity"), "item")
-
-    companions = (
-        _companions(offers.where("is_gem"), warehouse, gems_per_bundle)
-        .groupBy(F.col("for_key").alias("category_key"))
-        .agg(F.collect_list(placed_item(F.col("position"), F.col("affinity"))).alias("gems"))
-    )
-    deals = with_category(offers.where("is_deal"), warehouse.categories, "cat_l1")
-    bundles = attach(deals, checkpoint(companions), ["category_key"]).withColumn(
-        "items", F.array_prepend("gems", placed_item(F.lit(0), F.lit(None)))
-    )
-    banners = top_per_group(bundles, ["cat_l1"], _best_value_first(), banners_per_main_category)
-
-    def bundle_total(price: str) -> Column:
-        amount = "decimal(20,2)"
-        zero = F.lit(Decimal(0)).cast(amount)
-        return F.aggregate(f"items.item.{price}", zero, lambda total, each: (total + each).cast(amount))
-
-    return (
-        bundles.join(banners.select("product_id", F.lit("banner").alias("placement")), "product_id", "left")
-        .select(
-            F.col("product_id").alias("bundle_id"),
-            F.coalesce("placement", F.lit("checkout")).alias("placement"),
-            bundle_total("discounted_price").alias("bundle_price"),
-            bundle_total("list_price").alias("bundle_list_price"),
-            F.inline("items"),
-        )
-        .select(
-            "bundle_id",
-            "placement",
-            "position",
-            F.when(F.col("position") == 0, "deal").otherwise("gem").alias("role"),
-            "item.*",
-            "affinity",
-            "bundle_price",
-            implied_discount(F.col("bundle_price"), F.col("bundle_list_price")).alias("bundle_discount"),
-        )
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.rounding import as_doubles
 from shelfline.listings.rules import clean_listings
-from shelfline.merchandising import alternatives, attention, benchmarks, merges, promotions, taxonomy, variants
+from shelfline.merchandising import alternatives, attention, benchmarks, bundles, merges, promotions, taxonomy, variants
 from shelfline.sources.tables import DataFolder
 
 
@@ -40,7 +40,7 @@ def cross_sell_gems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles of a best deal and complementary hidden gems, for banners and checkout pages."""
-    return as_doubles(promotions.promotion_bundles(DataFolder(spark, data_dir).warehouse))
+    return as_doubles(bundles.promotion_bundles(DataFolder(spark, data_dir).warehouse))
 
 
 def upsell_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A window sends a whole group to one task. Here the ordered rows are cut into ran
 instead. Each range runs its own window and is then corrected by what came before the range.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from shelfline.operators.joins import attach
 from shelfline.runtime.scratch import checkpoint
 
+Order = Sequence[Column | str]
+
 _RANGE = "_range"
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 class Running(NamedTuple):
@@ -40,45 +43,49 @@ def running_max(value: Column) -> Running:
 
 
 def over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Running
+    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
 ) -> DataFrame:
     """Add each aggregate over the rows of the same group that come strictly before the row.
 
     Rows that tie in `order` follow one another in no set order.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     # Range bounds come from a sample, so the cut is stored before it is read twice.
-    return over_earlier_ranges(checkpoint(ranges), keys, _RANGE, order, **aggregates).drop(_RANGE)
+    ranges = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    if ranges.rdd.getNumPartitions() == 1:
+        return _within_ranges(ranges, keys, _RANGE, order, aggregates).drop(_RANGE)
+    return over_earlier_ranges(ranges, keys, _RANGE, order, **aggregates).drop(_RANGE)
 
 
 def over_earlier_ranges(
-    rows: DataFrame,
-    keys: Sequence[str],
-    range_column: str,
-    order: Sequence[Column | str],
-    **aggregates: Running,
+    rows: DataFrame, keys: Sequence[str], range_column: str, order: Order, **aggregates: Running
 ) -> DataFrame:
     """`over_earlier_rows` for groups that are already cut into ordered ranges, such as file blocks."""
-    before = (Window.unboundedPreceding, -1)
-    in_range = Window.partitionBy(*keys, range_column).orderBy(*order).rowsBetween(*before)
-    earlier_ranges = Window.partitionBy(*keys).orderBy(range_column).rowsBetween(*before)
-
-    subtotals, carries, local, merged = [], {}, {}, {}
+    earlier_ranges = Window.partitionBy(*keys).orderBy(range_column).rowsBetween(*_BEFORE)
+    subtotals, carries, merged = [], {}, {}
     for name, (value, aggregate, merge) in aggregates.items():
         carry = f"_carried_{name}"
         subtotals.append(aggregate(value).alias(carry))
         carries[carry] = aggregate(F.col(carry)).over(earlier_ranges)
-        local[name] = aggregate(value).over(in_range)
         merged[name] = merge(F.col(carry), F.col(name))
 
     carried = rows.groupBy(*keys, range_column).agg(*subtotals).withColumns(carries)
     # Only the first group of a range can have begun before it, so at most one row per range is left.
     carried = F.broadcast(carried.dropna(how="all", subset=list(carries)))
-    joined = attach(rows.withColumns(local), carried, [*keys, range_column], "left")
-    return joined.withColumns(merged).drop(*carries)
+    local = _within_ranges(rows, keys, range_column, order, aggregates)
+    return attach(local, carried, [*keys, range_column], "left").withColumns(merged).drop(*carries)
+
+
+def _within_ranges(
+    rows: DataFrame, keys: Sequence[str], range_column: str, order: Order, aggregates: Mapping[str, Running]
+) -> DataFrame:
+    window = Window.partitionBy(*keys, range_column).orderBy(*order).rowsBetween(*_BEFORE)
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {name: merge(nothing, aggregate(value).over(window)) for name, (value, aggregate, merge) in aggregates.items()}
+    )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps. `order` must have no ties for the numbers to be repeatable."""
     counted = over_earlier_rows(rows, [], order, **{name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + start)

@@ -54,5 +54,5 @@ def _judge_files(screened: DataFrame) -> DataFrame:
 
 
 def _judge_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    verdicts = [(name, 0, "header") for name in empty_file_names(folder)]
+    verdicts = [(name, 0, "header") for name in empty_file_names(spark, folder)]
     return small_table(spark, verdicts, "file_name string, records bigint, failed_check string")

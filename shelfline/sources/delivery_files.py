@@ -15,16 +15,19 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.sources.filesystem import qualified
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    uri = qualified(spark, folder)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 @contextmanager
@@ -38,7 +41,7 @@ def _new_file(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[pa
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write each row's `csv_text` to the folder as the UTF-8 file `listings_<file_id>.csv`."""
-    file_system, target = _locate(folder)
+    file_system, target = _locate(deliveries.sparkSession, folder)
     file_system.create_dir(target)
 
     def write(rows: Iterator[tuple[int, str]]) -> None:
@@ -51,8 +54,8 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
 
 def copy_deliveries(files: DataFrame, source_folder: str, target_folder: str) -> None:
     """Copy each `file_name` of the source folder, byte for byte, to its `subfolder` of the target."""
-    source_system, source = _locate(source_folder)
-    target_system, target = _locate(target_folder)
+    source_system, source = _locate(files.sparkSession, source_folder)
+    target_system, target = _locate(files.sparkSession, target_folder)
 
     def copy(rows: Iterator[tuple[str, str]]) -> None:
         for name, subfolder in rows:
@@ -66,9 +69,9 @@ def copy_deliveries(files: DataFrame, source_folder: str, target_folder: str) ->
     files.select("file_name", "subfolder").foreachPartition(copy)
 
 
-def empty_file_names(folder: str) -> list[str]:
+def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's zero-byte files, which a Spark scan passes over without a row."""
-    file_system, source = _locate(folder)
+    file_system, source = _locate(spark, folder)
     return [
         entry.base_name
         for entry in file_system.get_file_info(fs.FileSelector(source))

@@ -4,44 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.listings.dedupe import listing_rank
+from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
-from shelfline.listings.rules import accepted, rejected, screen
-from shelfline.schema import FACT, LISTINGS, MEASURES
-from shelfline.streaming.job import Flow, StreamJob
+from shelfline.runtime.actions import run_together
+from shelfline.schema import FACT, LISTINGS
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.tables import AppendTable, UpsertTable
+from shelfline.warehouse.star import with_stored_rating
 
+# The rating is stored unrounded, since later listings are compared with it.
 _PRODUCTS = (
     "product_id string, src_order bigint, product_name string, category_path string, "
-    f"{FACT.ddl_of(MEASURES)}, listings bigint"
+    f"{FACT.ddl_of(['discounted_price', 'actual_price', 'discount_percentage'])}, "
+    "rating double, rating_count int, listings bigint"
 )
 
 
 class BestListing(StreamJob):
-    """Upserts each product's best accepted listing into `products` and sends the rejected to `quarantine`.
-
-    The state is one listing and one count per product, however often the product is scraped.
-    """
+    """Upserts each product's best accepted listing into `products` and sends the rejected to `quarantine`."""
 
     source = LISTINGS
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.products = UpsertTable(spark, f"{output_dir}/products", _PRODUCTS, ["product_id"])
+        self.products = UpsertTable(spark, f"{output_dir}/products", _PRODUCTS, _keep_best)
         self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", f"{LISTINGS.ddl}, reject_reason string")
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        screened = screen(parse_listings(stream))
-        details = F.struct("src_order", "product_name", "category_path", *MEASURES)
-        best = (
-            accepted(screened)
-            .groupBy("product_id")
-            .agg(F.min_by(details, listing_rank()).alias("best"), F.count("*").alias("listings"))
-            .select("product_id", "best.*", "listings")
-        )
-        return {
-            "products": Flow(best, self.products.write),
-            "quarantine": Flow(rejected(screened), self.quarantine.write),
-        }
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return parse_listings(stream)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with take_in(rows) as intake:
+            run_together(
+                self.spark,
+                lambda: self.products.write(intake.best, batch_id),
+                lambda: self.quarantine.write(intake.rejected, batch_id),
+            )
 
     def result(self) -> DataFrame:
-        return self.products.read()
+        return with_stored_rating(self.products.read())
+
+
+def _keep_best(candidates: DataFrame) -> DataFrame:
+    listing = F.struct(*candidates.drop("listings").columns)
+    return (
+        candidates.groupBy("product_id")
+        .agg(F.min_by(listing, listing_rank()).alias("best"), F.sum("listings").alias("listings"))
+        .select("best.*", "listings")
+    )

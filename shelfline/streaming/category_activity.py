@@ -11,14 +11,14 @@ from shelfline.functions.rounding import rounded_ratio
 from shelfline.listings.parsing import TEXT_COLUMNS, parse_listings
 from shelfline.operators.selection import where_parsed
 from shelfline.schema import LISTINGS
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import TotalsTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import UpsertTable, combine
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
 _SLIDE_SECONDS = SLIDE_HOURS * 3600
-_KEY = ["window_start", "cat_l1"]
+_KEY = ("window_start", "cat_l1")
 _WINDOWS = (
     "window_start timestamp, cat_l1 string, listings bigint, products bigint, "
     "price_sum decimal(38,2), prices bigint, discount_sum decimal(38,2), discounts bigint"
@@ -36,24 +36,15 @@ class CategoryActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.windows = TotalsTable(spark, f"{output_dir}/windows", _WINDOWS, _KEY)
+        self.windows = UpsertTable(spark, f"{output_dir}/windows", _WINDOWS, combine("sum", *_KEY), compact_every=1)
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        return {"windows": Flow(_first_appearances(_things_to_count(stream)), self._add_to_windows)}
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _first_appearances(_things_to_count(stream))
 
-    def result(self) -> DataFrame:
-        return self.windows.read().select(
-            *_KEY,
-            "listings",
-            "products",
-            rounded_ratio(F.col("price_sum"), F.col("prices")).alias("avg_selling_price"),
-            rounded_ratio(F.col("discount_sum"), F.col("discounts")).alias("avg_discount"),
-        )
-
-    def _add_to_windows(self, fresh: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         slides = F.sequence("first_slide", "last_slide")
         additions = (
-            fresh.withColumn("slide", F.explode(slides))
+            rows.withColumn("slide", F.explode(slides))
             .groupBy(F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS).alias("window_start"), "cat_l1")
             .agg(
                 F.count("digest").alias("listings"),
@@ -66,6 +57,15 @@ class CategoryActivity(StreamJob):
         )
         self.windows.write(additions, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.windows.read().select(
+            *_KEY,
+            "listings",
+            "products",
+            rounded_ratio(F.col("price_sum"), F.col("prices")).alias("avg_selling_price"),
+            rounded_ratio(F.col("discount_sum"), F.col("discounts")).alias("avg_discount"),
+        )
+
 
 def _things_to_count(listings: DataFrame) -> DataFrame:
     """For each usable listing: one row with its `digest` for all its windows, and a `product_id` row for each.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfline.history.observations import latest_observations
 from shelfline.insights.platform import segment_figures, segment_subtotals
 from shelfline.schema import FACT, HISTORY
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import TotalsTable, UpsertTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import UpsertTable, combine, keep_newest
 
 
 class CurrentSegments(StreamJob):
@@ -21,18 +21,19 @@ class CurrentSegments(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.products = UpsertTable(spark, f"{output_dir}/products", FACT.ddl, ["product_id"])
+        self.products = UpsertTable(spark, f"{output_dir}/products", FACT.ddl, keep_newest("product_id"))
         columns = segment_subtotals(self.products.read(before=0)).schema.toNullable().toDDL()
-        self.segments = TotalsTable(spark, f"{output_dir}/segments", columns, ["price_segment"])
+        add_up = combine("sum", "price_segment")
+        self.segments = UpsertTable(spark, f"{output_dir}/segments", columns, add_up, compact_every=1)
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        return {"segments": Flow(latest_observations(stream), self._move_products)}
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return latest_observations(stream)
 
-    def result(self) -> DataFrame:
-        return segment_figures(self.segments.read().where(F.col("rows") > 0))
-
-    def _move_products(self, newest: DataFrame, batch_id: int) -> None:
-        written = self.products.write(newest, batch_id)
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        written = self.products.write(rows, batch_id)
         replaced = segment_subtotals(self.products.read(before=batch_id).join(written, "product_id", "left_semi"))
-        negated = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
+        negated = replaced.withColumns({name: -F.col(name) for name in replaced.drop("price_segment").columns})
         self.segments.write(segment_subtotals(written).unionByName(negated), batch_id)
+
+    def result(self) -> DataFrame:
+        return segment_figures(self.segments.read().where(F.col("rows") > 0))

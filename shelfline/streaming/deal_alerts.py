@@ -11,15 +11,16 @@ from shelfline.operators.selection import where_parsed
 from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import LISTINGS, PRICE_TYPE
 from shelfline.sources.tables import DataFolder
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import UpsertTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import UpsertTable, combine
 from shelfline.warehouse.current import newest_facts
 
-_KEY = ["product_id", "alert_date"]
+_KEY = ("product_id", "alert_date")
 _ALERTS = (
     f"product_id string, alert_date date, stored_price {PRICE_TYPE}, lowest_price {PRICE_TYPE}, "
     "first_seen_at timestamp"
 )
+_one_per_day = combine("min", *_KEY)
 
 
 class DealAlerts(StreamJob):
@@ -32,7 +33,7 @@ class DealAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, fact: DataFrame, rule: DealRule = DEAL) -> None:
         super().__init__(spark, output_dir)
-        self.alerts = UpsertTable(spark, f"{output_dir}/alerts", _ALERTS, _KEY)
+        self.alerts = UpsertTable(spark, f"{output_dir}/alerts", _ALERTS, _one_per_day)
         self._rule = rule
         self._stored_prices = checkpoint(
             newest_facts(fact).select("product_id", F.col("discounted_price").alias("stored_price"))
@@ -42,27 +43,19 @@ class DealAlerts(StreamJob):
     def for_folder(cls, data: DataFolder, output_dir: str) -> "DealAlerts":
         return cls(data.spark, output_dir, data.fact)
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+    def transform(self, stream: DataFrame) -> DataFrame:
         is_deal = self._rule.holds() & (F.col("discounted_price") > 0) & ~breaks("scrape_time", "rating_range")
-        deals = where_parsed(parse_listings(stream), is_deal).select(
+        return where_parsed(parse_listings(stream), is_deal).select(
             "product_id",
             utc_day(F.col("scraped_at")).alias("alert_date"),
             F.col("discounted_price").alias("lowest_price"),
             F.col("scraped_at").alias("first_seen_at"),
         )
-        return {"alerts": Flow(deals, self._raise_alerts)}
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _raise_alerts(self, deals: DataFrame, batch_id: int) -> None:
-        prices_seen = deals.groupBy(*_KEY, "lowest_price").agg(F.min("first_seen_at").alias("first_seen_at"))
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        prices_seen = rows.groupBy(*_KEY, "lowest_price").agg(F.min("first_seen_at").alias("first_seen_at"))
         undercutting = prices_seen.join(self._stored_prices, "product_id").where("lowest_price < stored_price")
-        raised = checkpoint(_one_per_day(undercutting))
-        standing = self.alerts.read(before=batch_id).join(raised, _KEY, "left_semi")
-        self.alerts.write(_one_per_day(raised.unionByName(standing)), batch_id)
+        self.alerts.write(_one_per_day(undercutting), batch_id)
 
-
-def _one_per_day(alerts: DataFrame) -> DataFrame:
-    lowest = (F.min(name).alias(name) for name in ("stored_price", "lowest_price", "first_seen_at"))
-    return alerts.groupBy(_KEY).agg(*lowest)
+    def result(self) -> DataFrame:
+        return self.alerts.read()

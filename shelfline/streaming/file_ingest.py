@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import accepted, rejected, screen
 from shelfline.runtime.actions import cached, run_together
+from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import DELIVERIES, FACT, LISTING_COLUMNS, LISTINGS, MEASURES, PRODUCTS
 from shelfline.sources.deliveries import listings_of, split_records
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import AppendTable, UpsertTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import AppendTable, UpsertTable, combine
 
 _PLACE = "digest string, file_id bigint, record_no bigint"
 _CLEANED = f"{_PLACE}, {PRODUCTS.ddl}, category_path string, cat_depth int, {FACT.ddl_of(MEASURES)}"
 _QUARANTINE = f"{_PLACE}, reject_reason string, {LISTINGS.ddl_of(LISTING_COLUMNS)}"
-_COUNTS = ("copies", "records", "accepted", "rejected")
-_LEDGER = "digest string, file_id bigint, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+_LEDGER = "digest string, file_id bigint, copies bigint, records bigint, accepted bigint, rejected bigint"
 
 
 class FileIngest(StreamJob):
@@ -31,39 +31,31 @@ class FileIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.cleaned = AppendTable(spark, f"{output_dir}/cleaned", _CLEANED)
         self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", _QUARANTINE)
-        self.ledger = UpsertTable(spark, f"{output_dir}/ledger", _LEDGER, ["digest"])
+        self.ledger = UpsertTable(spark, f"{output_dir}/ledger", _LEDGER, combine("sum", "digest", file_id="min"))
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        files = stream.select(F.sha2("csv_text", 256).alias("digest"), "file_id", "csv_text")
-        return {"ingest": Flow(files, self._ingest)}
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(F.sha2("csv_text", 256).alias("digest"), "file_id", "csv_text")
 
-    def result(self) -> DataFrame:
-        return self.ledger.read().drop("digest")
-
-    def _ingest(self, files: DataFrame, batch_id: int) -> None:
-        earlier = self.ledger.read(before=batch_id)
-        arrivals = files.groupBy("digest").agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
-        fresh = arrivals.join(earlier, "digest", "left_anti").join(files.drop("digest"), "file_id")
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        arrivals = checkpoint(
+            rows.groupBy("digest").agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
+        )
+        unseen = arrivals.join(self.ledger.read(before=batch_id), "digest", "left_anti")
         # Spreading the records keeps one very large delivery from being parsed by a single task.
-        records = split_records(fresh.drop("copies")).repartition("file_id", "record_no")
-        screened = screen(parse_listings(listings_of(records)))
+        records = split_records(rows.join(unseen, "file_id", "left_semi")).repartition("file_id", "record_no")
 
-        with cached(arrivals), cached(screened):
-            tallies = screened.groupBy("digest").agg(
-                F.count("*").alias("records"),
-                F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-                F.count("reject_reason").alias("rejected"),
-            )
-            entries = (
-                earlier.join(arrivals, "digest", "left_semi")
-                .unionByName(arrivals, allowMissingColumns=True)
-                .unionByName(tallies, allowMissingColumns=True)
-                .groupBy("digest")
-                .agg(F.min("file_id").alias("file_id"), *(F.zeroifnull(F.sum(n)).alias(n) for n in _COUNTS))
-            )
+        with cached(screen(parse_listings(listings_of(records)))) as screened:
             run_together(
                 self.spark,
                 lambda: self.cleaned.write(accepted(screened), batch_id),
                 lambda: self.quarantine.write(rejected(screened), batch_id),
             )
-            self.ledger.write(entries, batch_id)
+            tallies = screened.groupBy("digest").agg(
+                F.count("*").alias("records"),
+                F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+                F.count("reject_reason").alias("rejected"),
+            )
+            self.ledger.write(arrivals.join(tallies, "digest", "left").fillna(0), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.ledger.read().drop("digest")

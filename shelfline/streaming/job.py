@@ -1,8 +1,9 @@
 """What all streaming jobs have in common: starting, catching up and keeping their checkpoints."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +12,8 @@ from shelfline.schema import Table
 from shelfline.sources.tables import DataFolder
 
 
-class Flow(NamedTuple):
-    """A stream, and the function that takes each micro-batch of its new or updated rows with its id."""
-
-    rows: DataFrame
-    sink: Callable[[DataFrame, int], object]
-
-
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoints in `output_dir`."""
+    """A job over a stream of `source` rows that keeps its tables and its checkpoint in `output_dir`."""
 
     source: ClassVar[Table]
 
@@ -28,42 +22,37 @@ class StreamJob(ABC):
         self.output_dir = output_dir
 
     @classmethod
-    def for_folder(cls, data: DataFolder, output_dir: str) -> "StreamJob":
+    def for_folder(cls, data: DataFolder, output_dir: str) -> StreamJob:
         """The job, with any static tables that it needs taken from the folder."""
         return cls(data.spark, output_dir)
 
     @classmethod
     def run_over(cls, data: DataFolder, output_dir: str, interval: str | None = None) -> DataFrame:
-        """`run` the job over the files of its source table in the folder."""
-        return cls.for_folder(data, output_dir).run(data.stream(cls.source), interval)
+        """Start the job on the files of its source table in the folder, wait for its end and return its result."""
+        job = cls.for_folder(data, output_dir)
+        job.start(data.stream(cls.source), interval).awaitTermination()
+        return job.result()
 
-    @abstractmethod
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        """The job's streaming queries over a stream of `source` rows, by the name of their checkpoint."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's main table, as of the last finished micro-batch."""
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job. It looks for rows every `interval`, or without one ends when it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            flow.rows.writeStream.outputMode("update")
-            .foreachBatch(flow.sink)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoints/{name}")
+        return (
+            self.transform(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.write_batch)
+            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
             .trigger(**trigger)
             .start()
-            for name, flow in self.flows(stream).items()
-        ]
+        )
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch's new or updated rows to the tables. After a stop, a batch may come again."""
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
-        """Start the job, wait for its end and return its `result`. If one query fails, all are stopped."""
-        running = self.start(stream, interval)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
-        finally:
-            for query in running:
-                query.stop()
-        return self.result()
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table, as of the last finished micro-batch."""

@@ -8,8 +8,8 @@ from shelfline.operators.joins import attach
 from shelfline.operators.running import over_earlier_rows, running_max
 from shelfline.operators.selection import first_per_group, where_parsed
 from shelfline.schema import LISTINGS, PRICE_TYPE
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import AppendTable, UpsertTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import AppendTable, UpsertTable, keep_newest
 
 _TIME_ORDER = ("scraped_at", "src_order")
 _SIGHTINGS = f"product_id string, scraped_at timestamp, src_order bigint, discounted_price {PRICE_TYPE}"
@@ -31,18 +31,14 @@ class PriceChanges(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.sightings = AppendTable(spark, f"{output_dir}/sightings", _SIGHTINGS)
-        self.changes = UpsertTable(spark, f"{output_dir}/changes", _CHANGES, ["src_order"])
+        self.changes = UpsertTable(spark, f"{output_dir}/changes", _CHANGES, keep_newest("src_order"))
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+    def transform(self, stream: DataFrame) -> DataFrame:
         usable = F.expr("product_id IS NOT NULL AND scraped_at IS NOT NULL AND discounted_price > 0")
-        sightings = where_parsed(parse_listings(stream), usable)
-        return {"changes": Flow(sightings.select("product_id", *_TIME_ORDER, "discounted_price"), self._revise)}
+        return where_parsed(parse_listings(stream), usable).select("product_id", *_TIME_ORDER, "discounted_price")
 
-    def result(self) -> DataFrame:
-        return self.changes.read().where(_is_change())
-
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.sightings.write(batch, batch_id)
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        arrived = self.sightings.write(rows, batch_id)
         context = _context_of(arrived, self.sightings.read(before=batch_id))
         timeline = over_earlier_rows(
             arrived.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False))),
@@ -61,6 +57,9 @@ class PriceChanges(StreamJob):
         affected = F.when(F.col("is_new"), _is_change()).otherwise(F.col("previous.is_new"))
         self.changes.write(steps.where(affected), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.changes.read().where(_is_change())
+
 
 def _is_change() -> Column:
     return F.col("old_price") != F.col("new_price")

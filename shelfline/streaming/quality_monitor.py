@@ -9,8 +9,8 @@ from shelfline.functions.clock import period_start
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import breaks
 from shelfline.schema import LISTINGS
-from shelfline.streaming.job import Flow, StreamJob
-from shelfline.streaming.tables import UpsertTable
+from shelfline.streaming.job import StreamJob
+from shelfline.streaming.tables import UpsertTable, keep_newest
 
 _FAULTS = {
     "missing_identity": ("identity",),
@@ -30,10 +30,10 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.hours = UpsertTable(spark, f"{output_dir}/hours", _HOURS, ["hour_start"])
+        self.hours = UpsertTable(spark, f"{output_dir}/hours", _HOURS, keep_newest("hour_start"))
 
-    def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        counts = (
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
             parse_listings(stream)
             .groupBy(period_start(F.col("scraped_at"), hours=1).alias("hour_start"))
             .agg(
@@ -41,7 +41,9 @@ class QualityMonitor(StreamJob):
                 *(F.count_if(breaks(*rules)).alias(name) for name, rules in _COUNTERS.items()),
             )
         )
-        return {"hours": Flow(counts, self.hours.write)}
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.hours.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()

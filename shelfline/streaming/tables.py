@@ -5,95 +5,96 @@ earlier ones. A batch that is replayed after a stop therefore sees what it saw b
 the versions that it had not finished.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.operators.selection import first_per_group
 from shelfline.runtime.local_rows import small_table
 from shelfline.sources.tables import store
 from shelfline.sources.versions import Versions
 
+# Reduces the rows of several batches, each with the batch's number as `version`, to one row per key.
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def keep_newest(*keys: str) -> Merge:
+    """A later row replaces an earlier one with the same key."""
+    return lambda rows: first_per_group(rows, keys, [F.desc("version")])
+
+
+def combine(aggregate: str, *keys: str, **exceptions: str) -> Merge:
+    """Rows with the same key are combined column by column, with a SQL aggregate such as 'sum' or 'min'."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*keys, "version")]
+        combined = (F.expr(f"{exceptions.get(name, aggregate)}({name}) AS {name}") for name in values)
+        return rows.groupBy(*keys).agg(*combined)
+
+    return merge
+
 
 class AppendTable:
     """A table to which each micro-batch adds rows."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
+        self._spark = spark
         self._versions = Versions(spark, folder)
         self._ddl = ddl
-        self._empty = small_table(spark, [], ddl)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
         return self._read_versions(self._published(before)).drop("version")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows in the table's types, unless an earlier attempt has, and return them as written."""
+        """Store the batch's rows, unless an earlier attempt has, and return its version as written."""
         if batch_id in self._versions.published():
             # A stateful query saves its state only when its rows are consumed.
             rows.write.format("noop").mode("overwrite").save()
             return self._read_versions([batch_id]).drop("version")
-        typed = rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._empty.dtypes))
         with self._versions.publish(batch_id) as folder:
-            return store(typed, folder)
+            return store(self._typed(rows), folder)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self._ddl)
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
 
     def _published(self, before: int | None) -> list[int]:
         return [number for number in self._versions.published() if before is None or number < before]
 
     def _read_versions(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
-            return self._empty
-        reader = self._versions.spark.read.schema(f"{self._ddl}, version bigint")
+            return small_table(self._spark, [], self._ddl)
+        reader = self._spark.read.schema(f"{self._ddl}, version bigint")
         return reader.option("basePath", self._versions.folder).parquet(*map(self._versions.path, numbers))
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, in which a batch's rows replace earlier rows of the same key.
+    """A table with one row per key, into which each micro-batch merges its own, also one per key.
 
-    A batch writes only the rows that it changes, and readers take the newest of each key. Every
-    `compact_every` batches the whole table is written instead, and readers start from there.
+    A batch writes just its own rows, so it costs the same however large the table is, and `merge` is applied
+    on reading. Every `compact_every` batches the merged table is written whole, and readers start from there.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, ddl: str, keys: Sequence[str], compact_every: int = 20
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, merge: Merge, compact_every: int = 20) -> None:
         super().__init__(spark, folder, ddl)
-        self._keys = keys
+        self._merge = merge
         self._compact_every = compact_every
 
     def read(self, before: int | None = None) -> DataFrame:
         numbers = self._since_compaction(before)
         rows = self._read_versions(numbers)
-        return self._newest(rows) if len(numbers) > 1 else rows.drop("version")
+        return self._typed(self._merge(rows) if len(numbers) > 1 else rows)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if batch_id % self._compact_every == 0 and (earlier := self._since_compaction(batch_id)):
-            changes = rows.select(*self._empty.columns, F.lit(batch_id).alias("version"))
-            rows = self._newest(self._read_versions(earlier).unionByName(changes))
+            own = self._typed(rows).withColumn("version", F.lit(batch_id))
+            rows = self._merge(self._read_versions(earlier).unionByName(own))
         return super().write(rows, batch_id)
 
     def _since_compaction(self, before: int | None) -> list[int]:
         numbers = self._published(before)
         compacted = max((number for number in numbers if number % self._compact_every == 0), default=0)
         return [number for number in numbers if number >= compacted]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self._keys, [F.desc("version")]).drop("version")
-
-
-class TotalsTable(AppendTable):
-    """A small table of sums per key, to which each batch adds its own. Every version is complete."""
-
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, folder, ddl)
-        self._keys = keys
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._read_versions(self._published(before)[-1:]).drop("version")
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        standing = self.read(before=batch_id)
-        sums = (F.sum(name).alias(name) for name in standing.columns if name not in self._keys)
-        totals = standing.unionByName(rows.select(*standing.columns)).groupBy(*self._keys).agg(*sums)
-        return super().write(totals, batch_id)

@@ -19,9 +19,7 @@ def merge_categories(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """
     last_key = stored.agg(F.max("category_key")).first()[0] or 0
     first_seen = listings.groupBy("category_path").agg(F.min("src_order").alias("src_order"))
-    new_paths = first_seen.join(stored.select("category_path", "category_key"), "category_path", "left").where(
-        F.col("category_key").isNull()
-    )
+    new_paths = first_seen.join(stored, "category_path", "left_anti")
     inserted = key_categories(new_paths, by="src_order", first_key=last_key + 1)
     return stored.withColumn("action", F.lit("kept")).unionByName(
         inserted.withColumn("action", F.lit("inserted"))

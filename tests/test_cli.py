@@ -24,6 +24,13 @@ def test_list_describes_every_query(run):
     assert [name for name, _ in lines] == list(named_queries())
 
 
+def test_wrong_arguments_end_with_status_2(run, awkward_dir, tmp_path):
+    run("query", "kpi_trend", tmp_path, status=2)
+    run("refresh", awkward_dir, tmp_path / "never_built", status=2)
+    with pytest.raises(SystemExit, match="2"):
+        run("--conf", "oops", "list")
+
+
 def test_from_csv_files_to_the_report(run, spark, awkward_dir, tmp_path):
     delivered, exported, warehouse = tmp_path / "delivered", tmp_path / "exported", tmp_path / "warehouse"
     land_deliveries(DataFolder(spark, awkward_dir).deliveries, str(delivered))

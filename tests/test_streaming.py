@@ -19,7 +19,7 @@ from shelfline.streaming.deal_alerts import DealAlerts
 from shelfline.streaming.file_ingest import FileIngest
 from shelfline.streaming.price_changes import PriceChanges
 from shelfline.streaming.quality_monitor import QualityMonitor
-from shelfline.streaming.tables import UpsertTable
+from shelfline.streaming.tables import UpsertTable, combine, keep_newest
 from tests.awkward_data import awkward_tables, write_table
 from tests.support import SOUND_LISTING, assert_matches_definition, assert_same_rows, rows_of
 
@@ -37,16 +37,10 @@ JOBS = {
 def failing_after_its_writes(job_type):
     """The job, but killed when a batch has written its tables and Spark has not yet recorded that."""
 
-    def then_fail(sink):
-        def write(rows, batch_id):
-            sink(rows, batch_id)
-            raise OSError("killed for the test")
-
-        return write
-
     class Failing(job_type):
-        def flows(self, stream):
-            return {name: flow._replace(sink=then_fail(flow.sink)) for name, flow in super().flows(stream).items()}
+        def write_batch(self, rows, batch_id):
+            super().write_batch(rows, batch_id)
+            raise OSError("killed for the test")
 
     return Failing
 
@@ -128,7 +122,7 @@ def test_a_segment_goes_when_its_last_product_moves_out(spark, tmp_path):
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     write_table(tmp_path, schema.LISTINGS, [], "start.parquet")
     job = QualityMonitor(spark, f"{tmp_path}/out")
-    (query,) = job.start(DataFolder(spark, str(tmp_path)).stream(schema.LISTINGS), interval="100 milliseconds")
+    query = job.start(DataFolder(spark, str(tmp_path)).stream(schema.LISTINGS), interval="100 milliseconds")
     try:
         for number in (1, 2):
             write_table(tmp_path, schema.LISTINGS, [(number, *SOUND_LISTING.values())], "_unfinished")
@@ -141,10 +135,19 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
 
 def test_an_upsert_table_reads_only_from_its_last_compaction(spark, tmp_path):
     ddl = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), ddl, ["key"], compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), ddl, keep_newest("key"), compact_every=3)
     for batch_id, key in enumerate(["a", None, "b", "a", None]):
         table.write(small_table(spark, [(key, batch_id)], ddl), batch_id)
 
     assert_same_rows(rows_of(table.read()), [("a", 3), ("b", 2), (None, 4)])
     assert_same_rows(rows_of(table.read(before=3)), [("a", 0), ("b", 2), (None, 1)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=4"}
+
+
+def test_sums_survive_compaction_replays_and_an_unfinished_write(spark, tmp_path):
+    ddl = "key string, value int"
+    table = UpsertTable(spark, str(tmp_path), ddl, combine("sum", "key"), compact_every=2)
+    small_table(spark, [("left by a killed batch", 99)], ddl).write.parquet(f"{tmp_path}/version=3")
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        table.write(small_table(spark, [("a", 1)], ddl), batch_id)
+        assert rows_of(table.read()) == [("a", batch_id + 1)]
