@@ -1,0 +1,39 @@
+"""Storing the product-sized tables bucketed by product, for catalogs that are analysed many times over.
+
+Almost every large shuffle in this library is on `product_id`: finding a product's newest row, following it
+through the history, and joining it to its name or its categories. Over bucketed tables those shuffles go.
+"""
+
+from pyspark.sql import DataFrame
+
+from shelfline.history.observations import SNAPSHOT_KEY
+from shelfline.operators.selection import latest_per_group
+from shelfline.runtime.actions import map_together
+from shelfline.schema import FACT, HISTORY, Table
+from shelfline.sources.tables import DataFolder, Tables
+from shelfline.warehouse.current import newest_facts
+
+
+def colocate_by_product(tables: Tables, output: DataFolder, database: str, buckets: int) -> Tables:
+    """Write the tables to `output`, and return them from the existing `database` that records their bucketing.
+
+    A bucket is read by one task, so repeats must go first, lest one product fill it. The fact keeps each
+    product's newest row and the history the last load of each date. That is all that `merchandising`, `history`
+    and `models` use, but the report, which counts every fact row, may differ on these tables.
+    """
+
+    def write(table: Table) -> DataFrame:
+        rows = _without_repeats(table, tables[table]).select(*table.columns)
+        writer = rows.write
+        if "product_id" in table.columns:
+            writer = rows.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id")
+        writer.saveAsTable(f"{database}.{table.name}", format="parquet", mode="overwrite", path=output.path(table))
+        return output.spark.table(f"{database}.{table.name}")
+
+    return dict(zip(tables, map_together(output.spark, write, tables)))
+
+
+def _without_repeats(table: Table, rows: DataFrame) -> DataFrame:
+    if table is HISTORY:
+        return latest_per_group(rows, SNAPSHOT_KEY, by="loaded_at")
+    return newest_facts(rows) if table is FACT else rows

@@ -6,7 +6,7 @@ from shelfline.functions.rounding import as_doubles
 from shelfline.listings.parsing import parse_listings
 from shelfline.quality import exports, feed, star
 from shelfline.quality.profile import profile_columns
-from shelfline.schema import BRIDGE_EXPORT, CATEGORY_EXPORT, PRODUCT_EXPORT
+from shelfline.schema import BRIDGE_EXPORT, CATEGORY_EXPORT, LISTINGS, PRODUCT_EXPORT
 from shelfline.sources.tables import DataFolder
 
 
@@ -35,7 +35,7 @@ def stated_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, missing values and completeness of each column of the feed."""
-    return as_doubles(profile_columns(DataFolder(spark, data_dir).listings))
+    return as_doubles(profile_columns(DataFolder(spark, data_dir).read(LISTINGS)))
 
 
 def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

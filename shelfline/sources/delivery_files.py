@@ -5,7 +5,6 @@ knows (hdfs, s3, gs, abfs). A file appears under its name only when it is comple
 lost or run twice.
 """
 
-import os
 import shutil
 import sys
 from collections.abc import Iterator

@@ -81,7 +81,7 @@ class DataFolder:
 
     @property
     def listings(self) -> DataFrame:
-        """The feed. Parsing costs several times the scan, so a feed of a split or two is spread out first."""
+        """The feed, ready for parsing. That costs several times the scan, so one of few splits is spread out."""
         rows = self.read(schema.LISTINGS)
         size = size_up_to(self.spark, self.path(schema.LISTINGS), _SPREAD_BELOW_BYTES)
         tasks = min(size // _SPREAD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)

@@ -5,6 +5,7 @@ import pytest
 
 from shelfline.runtime.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.support import CLUSTER_LIKE_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -63,13 +64,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small data take the paths of large data: shuffled joins and many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(CLUSTER_LIKE_SETTINGS)
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])

@@ -12,6 +12,11 @@ from shelfline import schema
 from shelfline.runtime.local_rows import small_table
 from shelfline.sql_definitions import sql_definition
 
+# These make small data take the paths of large data: shuffled joins and many partitions.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 SOUND_LISTING = {
     "scraped_at": datetime(2024, 1, 20, 12, tzinfo=timezone.utc),
     "product_id": "P1",

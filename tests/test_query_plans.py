@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.history.prices import price_periods
 from shelfline.listings.rules import WAREHOUSE_RULES, clean_listings
+from shelfline.merchandising.promotions import featured_deals
 from shelfline.operators.joins import attach
+from shelfline.plans.colocate import colocate_by_product
 from shelfline.registry import named_queries
+from shelfline.schema import CATEGORIES, FACT, HISTORY, PRODUCTS
 from shelfline.sources.deliveries import listings_of, split_records
 from shelfline.sources.tables import DataFolder
+from tests.support import assert_matches_definition
 
 QUERIES = named_queries()
 JIT_LIMIT_BYTES = 8000
@@ -79,3 +84,16 @@ def test_a_hot_key_is_split_when_group_figures_are_attached(spark, explain, conf
     joined = attach(rows, rows.groupBy("key").agg(F.max("x")), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_colocated_tables_need_no_shuffle_by_product(spark, awkward_dir, explain, tmp_path):
+    source = {table: DataFolder(spark, awkward_dir).read(table) for table in (FACT, PRODUCTS, CATEGORIES, HISTORY)}
+    tables = colocate_by_product(source, DataFolder(spark, str(tmp_path)), "default", buckets=4)
+    results = {
+        "price_periods": price_periods(tables[HISTORY]),
+        "featured_deals_by_category": featured_deals(tables[FACT], tables[PRODUCTS], tables[CATEGORIES]),
+    }
+    for name, result in results.items():
+        assert "hashpartitioning(product_id" not in explain(result)
+        assert_matches_definition(result, name, awkward_dir)

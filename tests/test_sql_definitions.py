@@ -1,10 +1,12 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfline.registry import named_queries
 from shelfline.sql_definitions import defined_names
-from tests.support import assert_matches_definition
+from tests.support import CLUSTER_LIKE_SETTINGS, assert_matches_definition
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
@@ -22,23 +24,29 @@ ORDERED = {
     "top_categories_by_reviews",
     "weak_categories",
 }
+SETTINGS = {"data_dir": {}, "awkward_dir": CLUSTER_LIKE_SETTINGS, "empty_dir": {}}
 
 
-def check(spark, name, folder):
-    assert_matches_definition(QUERIES[name](spark, folder), name, folder, ordered=name in ORDERED)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started several at a time, since each alone leaves most cores idle."""
+    sessions = {catalog: spark.newSession() for catalog in SETTINGS}
+    for catalog, session in sessions.items():
+        for key, value in SETTINGS[catalog].items():
+            session.conf.set(key, value)
+    folders = {catalog: request.getfixturevalue(catalog) for catalog in SETTINGS}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_catalog(spark, data_dir, name):
-    check(spark, name, data_dir)
+    def compare(name: str, catalog: str) -> None:
+        result = QUERIES[name](sessions[catalog], folders[catalog])
+        assert_matches_definition(result, name, folders[catalog], ordered=name in ORDERED)
 
-
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["catalog"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("catalog", SETTINGS)
+def test_a_query_matches_its_definition(comparisons, name, catalog):
+    comparisons[name, catalog].result()
