@@ -15,6 +15,7 @@ def with_value_score(current: DataFrame, qualifies: Column) -> DataFrame:
 
 
 def best_value_first() -> list[Column]:
+    """The order in which promoted products are picked."""
     return [F.desc("value_score"), F.asc("product_id")]
 
 

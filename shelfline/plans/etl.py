@@ -35,7 +35,9 @@ def run_catalog_etl(
     `output_dir` gets a CSV folder for each star table, the rejected records in `quarantine` and the row
     and column counts in `summary`. A rerun replaces them all. With `repair`, faulty values are corrected
     before validation. With `strict`, one rejected record stops the job before any output is written.
-    With `repeat_leaf`, paths and depths are those of earlier reports. Returns the tables as read back from the export.
+    With `repeat_leaf`, paths and depths are those of earlier reports.
+
+    Returns the tables as read back from the export.
     """
     parsed = parse_listings(read_deliveries(spark, input_dir))
     if repair:

@@ -5,13 +5,13 @@ Deliveries differ in their columns and a record's place settles ties, so they ar
 up with patterns, inside the JVM.
 
 A file of ordinary size is one row and needs no shuffle. A large or compressed one is read line by line, in
-as many blocks as it splits into, and records that span lines are put together again afterwards. Such a
-file must be properly quoted.
+as many blocks as it splits into, and records that span lines are put together again afterwards.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.errors import DataQualityError
 from shelfline.functions.text import present
 from shelfline.operators.joins import attach
 from shelfline.operators.running import over_earlier_ranges, running_sum
@@ -20,16 +20,23 @@ from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import LISTING_COLUMNS
 
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
+# A longer record is taken for broken quoting, which would otherwise gather the rest of a file in one task.
+MAX_RECORD_BYTES = 64 * 2**20
 # The order in which records arrived. Files without a number in their name go by name.
 ARRIVAL_ORDER = ("file_id", "file_name", "record_no")
 
 _BYTE_ORDER_MARK = "\ufeff"
 # Repetitions are atomic, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:(?>[^"]+)|"")*+'
+# Text up to the next quote or line end, which is LF or CRLF.
+_OUTSIDE_QUOTES = r'(?>[^"\n]+(?!(?<=\r)\n))'
 # A quote opens a quoted field only at the start of a field. Anywhere else it is an ordinary character.
-_RECORD = rf'(?:(?>[^"\n]+(?!(?<=\r)\n))|(?<![^,\n])"{_INSIDE_QUOTES}"|")++'
+_RECORD = rf'(?:{_OUTSIDE_QUOTES}|(?<![^,\n])"{_INSIDE_QUOTES}"|")++'
 # A quoted field is captured with its opening quote, by which it is told from a plain one.
 _FIELD = rf'("{_INSIDE_QUOTES}|(?>[^,]*))(?>[^,]*),'
+# A quote that may open, close or escape. One in the middle of plain text, as in 12" pan, cannot.
+_MEANINGFUL_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+
 _COMPRESSED = r"\.(gz|bz2|zst)\z"
 _ONLY_NUMBER = r"\A\D*?((?:(?<=_)-)?\d+)\D*\z"
 
@@ -80,25 +87,39 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """What `split_records` gives, from the lines of files that were read in blocks.
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line its `record_no`, 0 for the header, and tell whether it `is_whole` record. Empty lines go.
 
     A line opens a record unless an odd number of quotes comes before it in its file.
     """
     place = (["file_name"], "block", ["line_no"])
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    opens_record = F.col("quotes_before") % 2 == 0
-    filled = over_earlier_ranges(lines, *place, quotes_before=running_sum(quotes)).where(
+    quotes, quotes_before = F.col("quotes"), F.col("quotes_before")
+    opens_record = quotes_before % 2 == 0
+    counted = lines.withColumn("quotes", F.regexp_count("line", F.lit(_MEANINGFUL_QUOTE)))
+    filled = over_earlier_ranges(counted, *place, quotes_before=running_sum(quotes)).where(
         ~(opens_record & F.col("line").isin("", "\r"))
     )
     numbered = over_earlier_ranges(checkpoint(filled), *place, opened=running_sum(opens_record.cast("int")))
+    return numbered.withColumns(
+        {
+            "record_no": F.when(opens_record, F.col("opened")).otherwise(F.col("opened") - 1),
+            "is_whole": opens_record & (quotes % 2 == 0),
+        }
+    )
 
-    record_no = F.when(opens_record, F.col("opened")).otherwise(F.col("opened") - 1)
-    own_lines = F.sort_array(F.collect_list(F.struct("block", "line_no", "line"))).getField("line")
-    records = checkpoint(
-        numbered.groupBy("file_name", record_no.alias("record_no")).agg(
-            F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("record")
-        )
+
+def _assemble_records(lines: DataFrame) -> DataFrame:
+    """What `split_records` gives, from the lines of files that were read in blocks."""
+    numbered = checkpoint(_number_records(lines))
+    parts = numbered.where("NOT is_whole").groupBy("file_name", "record_no")
+    sizes = parts.agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise DataQualityError(f"Record {runaway.record_no} of {runaway.file_name} has a quote that is not closed.")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line"))).getField("line")
+    joined = parts.agg(F.array_join(in_order, "\n").alias("line"))
+    records = joined.unionByName(numbered.where("is_whole").select(*joined.columns)).select(
+        "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
     )
     headers = _with_positions(records.where("record_no = 0"), F.col("record")).select("file_name", "positions")
     return attach(records, headers, ["file_name"]).withColumn("record_no", F.nullifzero("record_no"))

@@ -23,7 +23,7 @@ _ARROW_TYPES = {
     "decimal(5,2)": pa.decimal128(5, 2),
 }
 
-MISSING = [None, "", " ", "\t\xa0　\n", "NA", "N/A", "null", "nan"]
+MISSING = [None, "", " ", "\t\xa0\u3000\n", "NA", "N/A", "null", "nan"]
 ODD_NAMES = [
     'Lamp, 12" (Teal)',
     ' padded "name" ',
@@ -34,7 +34,7 @@ ODD_NAMES = [
     "lone\rreturn",
     "blank\n\nline\n",
     "#not a comment",
-    "﻿marked",
+    "\ufeffmarked",
     "軽量 नया 🌟",
     '"',
     '""',
@@ -122,7 +122,7 @@ def _listings(rng: random.Random) -> list[tuple]:
 
 def _deliveries(rng: random.Random) -> list[tuple]:
     header = ",".join(LISTING_COLUMNS)
-    texts = ["", "﻿", "\r\n\n", header, f"\n{header}\n \n,\n\"\"\n", "product_id,other\nP001,x"]
+    texts = ["", "\ufeff", "\r\n\n", header, f"\n{header}\n \n,\n\"\"\n", "product_id,other\nP001,x"]
     for _ in range(45):
         columns = rng.sample([*LISTING_COLUMNS, "shelf_note"], k=_pick(rng, [11], [9]))
         ending = rng.choice(["\n", "\r\n"])
@@ -131,7 +131,7 @@ def _deliveries(rng: random.Random) -> list[tuple]:
             listing = _listing(rng, odds=0.04) | {"product_name": rng.choice(ODD_NAMES)}
             fields = [*map(listing.get, columns), "9", "surplus"]
             lines += [_csv_line(rng, fields[: _pick(rng, [11, 12, 13], [4], 0.04)])] + _pick(rng, [[]], [[""]])
-        texts.append(rng.choice(["", "﻿"]) + ending.join(lines) + rng.choice(["", "\n", "\r\n"]))
+        texts.append(rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", "\n", "\r\n"]))
     texts += rng.choices(texts, k=12)
     rng.shuffle(texts)
     delivered = datetime(2024, 1, 20, tzinfo=timezone.utc)

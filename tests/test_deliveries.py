@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.errors import DataQualityError
 from shelfline.runtime.local_rows import small_table
 from shelfline.schema import LISTING_COLUMNS
 from shelfline.sources.deliveries import MAX_WHOLE_FILE_BYTES, file_id_of, read_deliveries
@@ -43,7 +44,7 @@ def test_what_a_csv_writer_wrote_is_read_back(read, tmp_path):
 
 
 def test_each_file_is_bound_by_its_own_header(read, tmp_path):
-    (tmp_path / "a 1+%.csv").write_bytes('﻿"rating",note,product_id,rating\r\n\r\n4,x,A,9,surplus\n5\r\n'.encode())
+    (tmp_path / "a 1+%.csv").write_bytes('\ufeff"rating",note,product_id,rating\r\n\r\n4,x,A,9,surplus\n5\r\n'.encode())
     (tmp_path / "b.csv").write_bytes(b'\nproduct_id, rating\n"NA",1\n \n B ,2')
     (tmp_path / "c.csv").write_bytes(b"product_id,rating\n")
     (tmp_path / "d.csv").write_bytes(b"")
@@ -61,10 +62,16 @@ def test_both_ways_of_reading_agree_with_the_definition(read, spark, awkward_dir
     assert_matches_definition(read(tmp_path).drop("file_name"), "csv_ingest", awkward_dir)
 
 
-def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
+def test_a_stray_quote_spoils_no_other_record(read, tmp_path):
     (tmp_path / "feed.csv").write_text('product_id,product_name\nA,12" pan\nB,"lid, 8"""\nC,"never closed\n')
-    names = rows_of(read_deliveries(spark, str(tmp_path)), "product_id", "product_name")
-    assert names[:2] == [("A", '12" pan'), ("B", 'lid, 8"')]
+    assert rows_of(read(tmp_path), "product_id", "product_name")[:2] == [("A", '12" pan'), ("B", 'lid, 8"')]
+
+
+def test_a_quote_that_swallows_a_large_file_stops_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfline.sources.deliveries.MAX_RECORD_BYTES", 100)
+    (tmp_path / "feed.csv").write_text('product_id\nA\n"never closed\n' + "B\n" * 100)
+    with pytest.raises(DataQualityError, match="Record 2 of feed.csv"):
+        read_deliveries(spark, str(tmp_path), max_whole_file_bytes=0)
 
 
 def test_a_huge_field_is_read_whole(spark, tmp_path):

@@ -26,7 +26,7 @@ def test_prices(spark):
         "-₹0.005": (-0.01, False),
         "99999999.994": (99999999.99, False),
         "0" * 60 + "1." + "4" * 60: (1.44, False),
-        **dict.fromkeys([None, "", "　\n", "N/A", "nan"], (None, False)),
+        **dict.fromkeys([None, "", "\u3000\n", "N/A", "nan"], (None, False)),
         **dict.fromkeys(["$5", "₹", "1e3", "5.", ".5", "+5", "1 000", "١٢", "NaN", " NA"], (None, True)),
         **dict.fromkeys(["99999999.995", "9" * 60], (None, True)),
     }

@@ -82,7 +82,7 @@ def test_the_evidence_for_merges(spark, any_dir):
     links = "SELECT category_key, product_id, product_name FROM bridge_product_category NATURAL LEFT JOIN dim_product"
     for key, product_id, name in set(run_sql(any_dir, links).fetchall()):
         members[key].add(product_id)
-        tokens = re.findall(r"(?:[^\W_]|[ऀ-ॿ])+", (name or "").lower())
+        tokens = re.findall(r"(?:[^\W_]|[\u0900-\u097f])+", (name or "").lower())
         usage.get(key, Counter()).update({token for token in tokens if re.fullmatch(r"\D{2,}", token)})
     spread = Counter(word for counts in usage.values() for word in counts)
 
