@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, value_score
+from shelfline.operators.selection import top_per_group
 from shelfline.schema import MEASURES
 
 
@@ -13,7 +14,9 @@ def _top_with_names(rows: DataFrame, products: DataFrame, score: str, limit: int
     Names are the widest column, so they are fetched for the winners only and never shuffled.
     """
     order = [F.desc_nulls_first(score), F.asc("product_id"), F.desc("ingestion_date")]
-    winners = rows.join(products, "product_id", "left_semi").orderBy(*order).limit(limit)
+    # Copies of a row compress so well that a join would not see their skew, so they are cut down first.
+    contenders = top_per_group(rows, ["product_id"], order, limit)
+    winners = contenders.join(products, "product_id", "left_semi").orderBy(*order).limit(limit)
     named = products.select("product_id", "product_name").join(winners, "product_id")
     return named.orderBy(*order).limit(limit)
 

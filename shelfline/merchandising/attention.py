@@ -55,10 +55,17 @@ def review_concentration(fact: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _correlation(one: str, other: str) -> Column:
-    """Pearson's r to six places; null if either column is constant."""
+    """Pearson's r over rows that each stand for some `products`, to six places; null if a column is constant."""
+    weight = F.col("products")
+
+    def co_moment(left: str, right: str) -> Column:
+        weighted_left, weighted_right = weight * F.col(left), weight * F.col(right)
+        joint = F.sum(weight) * F.sum(weighted_left * F.col(right))
+        return (joint - F.sum(weighted_left) * F.sum(weighted_right)).cast("double")
+
     varies = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
-    spread = F.stddev_pop(one) * F.stddev_pop(other)
-    return F.when(varies, F.round(F.try_divide(F.covar_pop(one, other), spread), 6))
+    spread = F.sqrt(co_moment(one, one) * co_moment(other, other))
+    return F.when(varies, F.round(F.try_divide(co_moment(one, other), spread), 6))
 
 
 def discount_effect(fact: DataFrame, categories: DataFrame, min_products: int = MIN_CATEGORY_SIZE) -> DataFrame:
@@ -67,23 +74,24 @@ def discount_effect(fact: DataFrame, categories: DataFrame, min_products: int =
     Review counts span orders of magnitude, so they are compared by rank (Spearman's correlation).
     """
     group, ranked_measures = ["cat_l1", "price_segment"], ["discount_percentage", "rating_count"]
-    products = checkpoint(
+    points = checkpoint(
         with_category(newest_facts(fact), categories, "cat_l1")
         .where("discount_percentage IS NOT NULL AND rating > 0 AND rating_count >= 0")
-        .select("cat_l1", price_segment(), "rating", *ranked_measures)
+        .groupBy("cat_l1", price_segment(), "rating", *ranked_measures)
+        .agg(F.count("*").alias("products"))
     )
-    values = products.unpivot(group, ranked_measures, "measure", "value")
-    counts = value_counts(values, [*group, "measure"], "value")
+    values = points.unpivot([*group, "products"], ranked_measures, "measure", "value")
+    counts = value_counts(values, [*group, "measure"], "value", weight="products")
     mean_rank = F.col("rows_before") + (F.col("occurrences") + 1) / 2
     for measure in ranked_measures:
         ranks = counts.where(F.col("measure") == measure).select(
             *group, F.col("value").alias(measure), mean_rank.alias(f"{measure}_rank")
         )
-        products = attach(products, ranks, [*group, measure])
+        points = attach(points, ranks, [*group, measure])
     return (
-        products.groupBy(*group)
+        points.groupBy(*group)
         .agg(
-            F.count("*").alias("product_count"),
+            F.sum("products").alias("product_count"),
             _correlation("discount_percentage", "rating").alias("corr_rating"),
             _correlation("discount_percentage_rank", "rating_count_rank").alias("corr_reviews"),
         )

@@ -18,14 +18,15 @@ def merge_suggestions(
     bridge: DataFrame,
     products: DataFrame,
     min_shared: float = 0.5,
-    min_similarity: float = 0.5,
+    min_similarity: float = 0.33,
 ) -> DataFrame:
     """For each category with a larger namesake, whether to 'merge' it into that or 'keep_separate'.
 
     Namesakes have the same leaf but for case, punctuation and a plural s. A category is compared with one
     only: the fullest in the closest circle that has a fuller one. They should merge if their whole paths
-    are spelled alike, if `min_shared` of its products are in both, or if they lie under one main category
-    and the names of their products have a TF-IDF cosine similarity of `min_similarity` or more.
+    are spelled alike or if `min_shared` of its products are in both. Under one main category it is also
+    enough that it has no products, or that the two categories' product names have a TF-IDF cosine similarity
+    of `min_similarity`. Unrelated categories with a generic leaf, such as Kits, rarely reach the default.
     """
     bridge = checkpoint(bridge.distinct())
     pairs = checkpoint(_namesakes(categories, bridge))
@@ -41,6 +42,7 @@ def merge_suggestions(
         {
             "spelling_variant": circle == "same_path",
             "shared_products": (shared > 1) & (shared >= min_shared * F.col("products")),
+            "unused_duplicate": (circle != "same_leaf") & (F.col("products") == 0),
             "similar_products": (circle != "same_leaf") & (F.col("name_similarity") >= min_similarity),
         }
     )

@@ -91,9 +91,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return counted.withColumn(name, F.col(name) + start)
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], column: str, descending: bool = False) -> DataFrame:
-    """One row per group and value: its `occurrences`, and the `rows_before` it in the value's order."""
-    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("occurrences"))
+def value_counts(
+    rows: DataFrame, keys: Sequence[str], column: str, descending: bool = False, weight: str | None = None
+) -> DataFrame:
+    """One row per group and value: its `occurrences`, and the `rows_before` it in the value's order.
+
+    With `weight`, each row stands for as many rows as that column says.
+    """
+    counts = rows.groupBy(*keys, column).agg((F.sum(weight) if weight else F.count("*")).alias("occurrences"))
     order = F.desc(column) if descending else F.asc(column)
     return over_earlier_rows(counts, keys, [order], rows_before=running_sum(F.col("occurrences")))
 

@@ -58,7 +58,9 @@ def test_the_parse_is_small_enough_for_the_jit_compiler(spark, data_dir, explain
         assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
-@pytest.mark.parametrize("name", ["build_dim_product", "featured_deals_by_category", "review_velocity"])
+@pytest.mark.parametrize(
+    "name", ["build_dim_product", "featured_deals_by_category", "review_velocity", "popular_products"]
+)
 def test_top_lists_are_cut_before_every_shuffle(spark, data_dir, explain, name):
     plan = explain(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0

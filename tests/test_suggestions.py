@@ -58,6 +58,7 @@ def test_each_reason_for_and_against_a_merge(spark):
         "Home & Garden|Police|Mugs": ["wanted poster"],
         "Camping|Mugs": ["stoneware coffee mug"],
         "Gifts|Mugs": [],
+        "Home & Garden|Attic|Mugs": [],
     }
     shelved = [(key, name) for key, names in enumerate(shelves.values(), start=1) for name in names]
     links = [(f"P{number}", key) for number, (key, _) in enumerate(shelved, start=1)] + [("P1", 7), ("P2", 7)]
@@ -72,6 +73,7 @@ def test_each_reason_for_and_against_a_merge(spark):
         (5, 1, "keep_separate", "different_products"),
         (6, 1, "keep_separate", "other_main_category"),
         (7, 1, "merge", "shared_products"),
+        (8, 1, "merge", "unused_duplicate"),
     ]
 
 
