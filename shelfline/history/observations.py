@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfline.operators.selection import latest_per_group
+from shelfline.operators.selection import first_per_group, latest_per_group
 from shelfline.schema import FACT, MEASURES
 
 SNAPSHOT_KEY = ("product_id", "ingestion_date")
@@ -18,9 +18,9 @@ def observations(history: DataFrame) -> DataFrame:
 
 
 def latest_observations(history: DataFrame) -> DataFrame:
-    """Each product's row of its latest date, in the columns of the fact. Works on a stream as well."""
-    newest = F.max_by(F.struct(*FACT.columns), F.struct("ingestion_date", "loaded_at"))
-    return history.groupBy("product_id").agg(newest.alias("newest")).select("newest.*")
+    """The last load of each product's latest date, in the columns of the fact."""
+    newest_first = [F.desc("ingestion_date"), F.desc("loaded_at")]
+    return first_per_group(history, ["product_id"], newest_first).select(*FACT.columns)
 
 
 def product_timeline() -> WindowSpec:

@@ -7,11 +7,13 @@ definition `a` stand in for the table `b` from there on.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.history.observations import latest_observations
 from shelfline.insights.platform import segment_figures, segment_subtotals
 from shelfline.schema import FACT, HISTORY
 from shelfline.streaming.job import StreamJob
@@ -27,7 +26,8 @@ class CurrentSegments(StreamJob):
         self.segments = UpsertTable(spark, f"{output_dir}/segments", columns, add_up, compact_every=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return latest_observations(stream)
+        newest = F.max_by(F.struct(*FACT.columns), F.struct("ingestion_date", "loaded_at"))
+        return stream.groupBy("product_id").agg(newest.alias("newest")).select("newest.*")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         written = self.products.write(rows, batch_id)

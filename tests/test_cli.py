@@ -1,5 +1,7 @@
 """The commands, chained as a user would chain them."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfline import cli
@@ -24,6 +26,11 @@ def test_list_describes_every_query(run):
     assert [name for name, _ in lines] == list(named_queries())
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"- `{name}`: " not in readme] == []
+
+
 def test_wrong_arguments_end_with_status_2(run, awkward_dir, tmp_path):
     run("query", "kpi_trend", tmp_path, status=2)
     run("refresh", awkward_dir, tmp_path / "never_built", status=2)
