@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.rounding import rounded_percent, rounded_ratio
 
+# The report's thresholds. Ratings count from the value on; discounts and reviews only above it.
 GOOD_RATING = 4.0
 EXCELLENT_RATING = 4.5
 DEEP_DISCOUNT = 50

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.words import words
-from shelfline.models.training import prepare_examples, training_rows
+from shelfline.models.training import prepare_examples, term_hasher, training_rows
 from shelfline.warehouse.current import newest_facts, with_category
 
 
 def _with_terms(named: DataFrame) -> DataFrame:
-    """Add the words of the name. Having none is a term too, so the vocabulary is never empty."""
-    found = F.nullif(words(F.col("product_name")), F.array())
-    return named.withColumn("terms", F.coalesce(found, F.lit(["#wordless"])))
+    return named.withColumn("terms", words(F.coalesce("product_name", F.lit(""))))
 
 
 def _train(training: DataFrame) -> list[Transformer]:
     """Naive Bayes over the words of the name, and the way back from its class numbers to labels."""
     indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(training)
     return [
-        NaiveBayes(labelCol="label_index", smoothing=0.5).fit(indexer.transform(training)),
+        # Most hashed features never occur, so the usual smoothing of 1 would drown the words that do.
+        NaiveBayes(labelCol="label_index", smoothing=0.02).fit(indexer.transform(training)),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
 
@@ -39,14 +38,14 @@ def classify_catalog(products: DataFrame, fact: DataFrame, categories: DataFrame
     nothing to learn from, no model is saved and predictions are null.
     """
     labels = with_category(newest_facts(fact), categories, "cat_l1").withColumnRenamed("cat_l1", "label")
-    labelled = _with_terms(products).join(labels, "product_id", "left").select("product_id", "label", "terms")
-    examples, vocabulary = prepare_examples(labelled)
+    labelled = _with_terms(products.join(labels, "product_id", "left")).select("product_id", "label", "terms")
+    examples = prepare_examples(labelled)
     if training_rows(examples).isEmpty():
         unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return examples.drop("features").withColumns(unknown)
 
     stages = _train(training_rows(examples))
-    PipelineModel([vocabulary, *stages]).write().overwrite().save(f"{model_dir}/category_classifier")
+    PipelineModel([term_hasher(), *stages]).write().overwrite().save(f"{model_dir}/category_classifier")
     return _predict(PipelineModel(stages), examples)
 
 

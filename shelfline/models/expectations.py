@@ -2,8 +2,7 @@
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ def expected_list_prices(
     """
     label = F.when(F.col("actual_price") > 0, F.log("actual_price")).alias("label")
     described = described_products(products, fact, categories)
-    examples, _ = prepare_examples(described.select("product_id", "actual_price", "terms", label))
+    examples = prepare_examples(described.select("product_id", "actual_price", "terms", label))
     training = training_rows(examples)
 
     if size := training.count():
@@ -64,15 +63,15 @@ def high_rating_chances(
         high_rated.cast("double").alias("label"),
         F.concat("terms", price_terms).alias("terms"),
     )
-    examples, vocabulary = prepare_examples(described)
+    examples = prepare_examples(described)
     training = training_rows(examples)
 
     if size := training.count():
         regression = LogisticRegression(family="binomial", regParam=shrinkage / size, **_FITTING)
         path = f"{model_dir}/high_rating"
-        PipelineModel([vocabulary, regression.fit(training)]).write().overwrite().save(path)
+        regression.fit(training).write().overwrite().save(path)
         # A freshly fitted model drags its training summary, and with it the session, into every task.
-        scored = PipelineModel.load(path).stages[-1].transform(examples)
+        scored = LogisticRegressionModel.load(path).transform(examples)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         scored, probability = examples, F.lit(0.5)

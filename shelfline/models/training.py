@@ -1,6 +1,6 @@
 """What the supervised models share: their inputs and the split into training and held-out products."""
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from shelfline.warehouse.current import newest_facts, with_category
 
 HELD_OUT_SHARE = 0.2
 # Bounds the size of a model, which every executor gets a copy of.
-MAX_TERMS = 2**16
+FEATURE_COUNT = 2**16
 
 
 def with_holdout(examples: DataFrame, share: float = HELD_OUT_SHARE) -> DataFrame:
@@ -40,12 +40,11 @@ def described_products(products: DataFrame, fact: DataFrame, categories: DataFra
     )
 
 
-def prepare_examples(labelled: DataFrame) -> tuple[DataFrame, CountVectorizerModel]:
-    """Split rows with a `label` and `terms`, and turn the terms into `features`, stored for repeated passes.
+def term_hasher() -> HashingTF:
+    """Turns `terms` into indicator `features`. Hashing needs no pass over the data to find a vocabulary."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
 
-    There is one indicator for each of the commonest terms of the training rows. Also returns that vocabulary.
-    """
-    examples = checkpoint(with_holdout(labelled))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
-    vocabulary = vectorizer.fit(training_rows(examples))
-    return checkpoint(vocabulary.transform(examples).drop("terms")), vocabulary
+
+def prepare_examples(labelled: DataFrame) -> DataFrame:
+    """Rows with a `label` and `terms` as examples with `held_out` and `features`, stored for repeated passes."""
+    return checkpoint(term_hasher().transform(with_holdout(labelled)).drop("terms"))

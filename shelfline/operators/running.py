@@ -42,9 +42,7 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
-) -> DataFrame:
+def over_earlier_rows(rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running) -> DataFrame:
     """Add each aggregate over the rows of the same group that come strictly before the row.
 
     Rows that tie in `order` follow one another in no set order.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.functions.rounding import as_doubles
 from shelfline.insights.categories import best_rated, scorecard
 from shelfline.listings.rules import ACCEPTANCE_RULES
-from shelfline.plans import refresh
+from shelfline.plans import dimensions, refresh
 from shelfline.plans.archive import SnapshotArchive
 from shelfline.plans.backfill import backfill_snapshots, read_daily_snapshots
 from shelfline.plans.etl import run_catalog_etl
@@ -86,15 +86,15 @@ def feed_to_best_categories(spark: SparkSession, data_dir: str, run_date: date =
 def merge_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the category dimension with the feed's new paths added and no key renumbered."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "categories")
-    refresh.import_dimension(CATEGORIES, data.categories, folder)
-    return refresh.refresh_categories(data.listings, folder)
+    dimensions.import_dimension(CATEGORIES, data.categories, folder)
+    return dimensions.refresh_categories(data.listings, folder)
 
 
 def merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the product dimension with the feed's best listings upserted, and what changed."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "products")
-    refresh.import_dimension(PRODUCTS, data.products, folder)
-    return refresh.refresh_products(data.listings, folder)
+    dimensions.import_dimension(PRODUCTS, data.products, folder)
+    return dimensions.refresh_products(data.listings, folder)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,7 +1,7 @@
 """Creating the warehouse from a listing feed and applying later scrapes to it.
 
-A warehouse folder holds numbered versions (see `shelfline.sources.versions`). Each job writes a new one,
-checks it, and only then publishes it, so readers never meet a half-merged or unsound table.
+A warehouse folder holds numbered versions (see `shelfline.sources.versions`). A build or refresh writes a
+new one, checks it, and only then publishes it, so readers never meet a half-merged or unsound table.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,18 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.listings.intake import Intake, take_in
 from shelfline.listings.parsing import parse_listings
-from shelfline.listings.rules import WAREHOUSE_RULES, clean_listings
+from shelfline.listings.rules import WAREHOUSE_RULES
 from shelfline.quality.star import assert_constraints
 from shelfline.runtime.actions import run_together
-from shelfline.schema import CATEGORIES, PRODUCTS, Table
-from shelfline.sources.tables import DataFolder, Tables, Warehouse, store
+from shelfline.sources.tables import DataFolder, Tables, Warehouse
 from shelfline.sources.versions import Versions
-from shelfline.warehouse.merge import merge_categories, merge_products, merge_scrape
+from shelfline.warehouse.merge import merge_scrape
 from shelfline.warehouse.star import build_star
 
-# A path can be stored whatever else is wrong with its listing.
-_PATH_RULES = ("depth", "path", "level_length")
-
 
 def published(spark: SparkSession, folder: str) -> DataFolder:
     """The tables of the folder's newest version."""
@@ -36,12 +32,6 @@ def import_warehouse(warehouse: Warehouse, warehouse_dir: str) -> None:
         DataFolder(spark, folder).write_warehouse(warehouse)
 
 
-def import_dimension(table: Table, rows: DataFrame, dimension_dir: str) -> None:
-    """Publish a copy of one dimension in a folder of its own, for later merges to work on."""
-    with Versions(rows.sparkSession, dimension_dir).publish() as folder:
-        DataFolder(rows.sparkSession, folder).write(table, rows)
-
-
 def build_warehouse(
     listings: DataFrame,
     warehouse_dir: str,
@@ -70,30 +60,3 @@ def _publish(
         )
         assert_constraints(written.tables, predecessor)
     return written
-
-
-def refresh_categories(listings: DataFrame, dimension_dir: str) -> DataFrame:
-    """Add the listings' new paths to the published category dimension; return it with each `action`."""
-    spark = listings.sparkSession
-    stored = published(spark, dimension_dir).categories
-    merged = merge_categories(stored, clean_listings(listings, _PATH_RULES))
-    with Versions(spark, dimension_dir).publish() as folder:
-        written = store(merged, DataFolder(spark, folder).path(CATEGORIES))
-        assert_constraints({CATEGORIES: written}, predecessor={CATEGORIES: stored})
-    return written
-
-
-def refresh_products(listings: DataFrame, dimension_dir: str) -> DataFrame:
-    """Upsert the best listings into the published product dimension; return it with each `action`."""
-    spark = listings.sparkSession
-    stored = published(spark, dimension_dir).products
-    with (
-        take_in(parse_listings(listings), WAREHOUSE_RULES) as intake,
-        Versions(spark, dimension_dir).publish() as folder,
-    ):
-        written, _ = run_together(
-            spark,
-            lambda: store(merge_products(stored, intake.best), DataFolder(spark, folder).path(PRODUCTS)),
-            lambda: intake.quarantine(folder),
-        )
-    return written

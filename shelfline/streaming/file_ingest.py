@@ -34,15 +34,14 @@ class FileIngest(StreamJob):
         self.ledger = UpsertTable(spark, f"{output_dir}/ledger", _LEDGER, combine("sum", "digest", file_id="min"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(F.sha2("csv_text", 256).alias("digest"), "file_id", "csv_text")
+        return stream.select("file_id", "csv_text")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        arrivals = checkpoint(
-            rows.groupBy("digest").agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
-        )
-        unseen = arrivals.join(self.ledger.read(before=batch_id), "digest", "left_anti")
+        by_content = rows.groupBy(F.sha2("csv_text", 256).alias("digest"))
+        arrivals = checkpoint(by_content.agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies")))
+        unseen = arrivals.join(self.ledger.read(before=batch_id), "digest", "left_anti").drop("copies")
         # Spreading the records keeps one very large delivery from being parsed by a single task.
-        records = split_records(rows.join(unseen, "file_id", "left_semi")).repartition("file_id", "record_no")
+        records = split_records(rows.join(unseen, "file_id")).repartition("file_id", "record_no")
 
         with cached(screen(parse_listings(listings_of(records)))) as screened:
             run_together(

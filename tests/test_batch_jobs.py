@@ -8,7 +8,7 @@ import pytest
 
 from shelfline import schema
 from shelfline.errors import DataQualityError
-from shelfline.plans import archive, backfill, export, refresh
+from shelfline.plans import archive, backfill, dimensions, export, refresh
 from shelfline.plans.etl import run_catalog_etl
 from shelfline.plans.gate import run_delivery_gate
 from shelfline.plans.load import load_warehouse
@@ -201,10 +201,10 @@ class TestRefresh:
             assert_constraints(doubled, predecessor=orphaned)
 
     def test_merging_a_dimension_again_changes_nothing(self, standing, feed, tmp_path):
-        merges = {schema.PRODUCTS: refresh.refresh_products, schema.CATEGORIES: refresh.refresh_categories}
+        merges = {schema.PRODUCTS: dimensions.refresh_products, schema.CATEGORIES: dimensions.refresh_categories}
+        folder = str(tmp_path)
         for table, merge in merges.items():
-            folder = f"{tmp_path}/{table.name}"
-            refresh.import_dimension(table, standing.tables[table], folder)
+            dimensions.import_dimension(table, standing.tables[table], folder)
             once, twice = merge(feed, folder), merge(feed, folder)
             assert once.where("action = 'inserted'").count() == 1
             assert twice.where("action IN ('inserted', 'updated')").isEmpty()

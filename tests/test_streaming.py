@@ -127,6 +127,8 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         for number in (1, 2):
             write_table(tmp_path, schema.LISTINGS, [(number, *SOUND_LISTING.values())], "_unfinished")
             (tmp_path / "raw_listings.parquet/_unfinished").rename(tmp_path / f"raw_listings.parquet/{number}.parquet")
+            # The first wait can end on a trigger that listed the folder just before the file came.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert rows_of(job.result(), "listings") == [(number,)]
     finally:
