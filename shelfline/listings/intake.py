@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.errors import DataQualityError
 from shelfline.listings.dedupe import FEED_ORDER, listing_rank
 from shelfline.listings.rules import ACCEPTANCE_RULES, accepted, rejected, screen
-from shelfline.runtime.actions import cached
+from shelfline.sources.staging import staged
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def take_in(
     """Screen and deduplicate parsed listings, for use inside the block. `arrival` must be unique.
 
     Each rejected listing is made a group of its own. So the feed is read and parsed once, and only the
-    much smaller outcome is cached. Partial aggregation thins out a hot product before the shuffle.
+    much smaller outcome is stored. Partial aggregation thins out a hot product before the shuffle.
     """
     is_rejected = F.col("reject_reason").isNotNull()
     screened = screen(parsed, rules)
@@ -68,5 +68,5 @@ def take_in(
         )
         .select("winner.*", "listings")
     )
-    with cached(outcome):
-        yield Intake(outcome, rules)
+    with staged(outcome) as kept:
+        yield Intake(kept, rules)

@@ -4,7 +4,7 @@ A warehouse folder holds numbered versions (see `shelfline.sources.versions`). A
 new one, checks it, and only then publishes it, so readers never meet a half-merged or unsound table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,23 +40,21 @@ def build_warehouse(
 ) -> Warehouse:
     """Publish a warehouse made from the raw listings alone, and return its written tables."""
     with take_in(parse_listings(listings), rules) as intake:
-        return _publish(lambda: build_star(intake.best, run_date), intake, warehouse_dir)
+        return _publish(build_star(intake.best, run_date), intake, warehouse_dir)
 
 
 def refresh_warehouse(listings: DataFrame, warehouse_dir: str, run_date: date | None = None) -> Warehouse:
     """Apply raw listings to the published warehouse, and return the written tables of the new version."""
     stored = published(listings.sparkSession, warehouse_dir).warehouse
     with take_in(parse_listings(listings), WAREHOUSE_RULES) as intake:
-        return _publish(lambda: merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored.tables)
+        return _publish(merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored.tables)
 
 
-def _publish(
-    model: Callable[[], Warehouse], intake: Intake, warehouse_dir: str, predecessor: Tables | None = None
-) -> Warehouse:
-    spark = intake.outcome.sparkSession
+def _publish(warehouse: Warehouse, intake: Intake, warehouse_dir: str, predecessor: Tables | None = None) -> Warehouse:
+    spark = warehouse.fact.sparkSession
     with Versions(spark, warehouse_dir).publish() as folder:
         written, _ = run_together(
-            spark, lambda: DataFolder(spark, folder).write_warehouse(model()), lambda: intake.quarantine(folder)
+            spark, lambda: DataFolder(spark, folder).write_warehouse(warehouse), lambda: intake.quarantine(folder)
         )
         assert_constraints(written.tables, predecessor)
     return written

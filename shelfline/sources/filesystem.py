@@ -1,28 +1,30 @@
 """Small operations on any file system that Spark can reach. A marker is an empty file that records progress."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark understands it: absolute, and with its file system's scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
     """The bytes in a file or folder, or `limit` if that is less. A large folder is not listed to its end."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     files, size = file_system.listFiles(location, True), 0
     while size < limit and files.hasNext():
         size += files.next().getLen()
@@ -31,13 +33,13 @@ def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
 
 def set_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create the marker, and the folder if need be. Setting a marker twice does no harm."""
-    file_system, location = _resolve(spark, f"{folder}/{name}")
+    file_system, location = locate(spark, f"{folder}/{name}")
     file_system.createNewFile(location)
 
 
 def markers(spark: SparkSession, folder: str) -> list[str]:
     """The names of the markers in the folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]

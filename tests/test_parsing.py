@@ -9,6 +9,7 @@ from shelfline.listings.parsing import as_scraped, parse_listings, published_pat
 from shelfline.listings.repair import repair_values, repairable_listings, split_by_identifiers
 from shelfline.listings.rules import WAREHOUSE_RULES, screen
 from shelfline.quality.feed import enforce_gate, gate_report
+from shelfline.sources.filesystem import exists
 from shelfline.sources.tables import DataFolder
 from tests.support import assert_same_rows, listings, rows_of
 
@@ -112,13 +113,14 @@ def test_the_best_listing_goes_by_reviews_then_rating_then_arrival(spark):
         assert_unique_products(parsed)
 
 
-def test_an_intake_accounts_for_every_listing(spark):
+def test_an_intake_accounts_for_every_listing_and_leaves_nothing_behind(spark):
     raw = listings(spark, {}, {"rating_count": "900"}, {"rating": "7"}, {"rating": "7"}, {"product_id": None})
     with take_in(parse_listings(raw)) as intake:
         assert rows_of(intake.best, "src_order") == [(2,)]
         assert intake.tally() == {None: 2, "rating_range": 2, "identity": 1}
         assert_same_rows(rows_of(intake.rejected, *raw.columns), rows_of(raw.where("src_order > 2")))
-    assert not intake.outcome.is_cached
+        working_files = intake.outcome.inputFiles()
+    assert working_files and not any(exists(spark, path) for path in working_files)
 
 
 def test_the_strict_gate_names_the_first_broken_rule_even_on_a_losing_duplicate(spark):
