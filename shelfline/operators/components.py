@@ -10,27 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
-from shelfline.runtime.local_rows import small_table
 from shelfline.runtime.scratch import checkpoint
 
-# What is left of a graph at this size is finished in memory, since more passes would be all overhead.
-MAX_REMAINING_EDGES = 100_000
+# Edges are mostly given as stars around a smallest node, which the nodes' own order folds in one pass.
+_PASSES_IN_OWN_ORDER = 3
 
 
-def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of an edge list, two bigint columns, to a `component` that is one of its nodes."""
-    edges = checkpoint(edges.toDF("one", "other").where("one != other").distinct())
+    edges = checkpoint(edges.toDF("one", "other").where("one != other"))
     contractions = []
-    while not contractions or edges.count() > max_remaining_edges:
-        groups = checkpoint(_join_first_neighbour(edges, seed=len(contractions)))
+    while not contractions or not edges.isEmpty():
+        groups = checkpoint(_join_first_neighbour(edges, earlier_passes=len(contractions)))
         contracted = relabel(relabel(edges, "one", groups), "other", groups).where("one != other")
         edges = checkpoint(contracted.selectExpr("least(one, other) one", "greatest(one, other) other").distinct())
         contractions.append(groups)
 
-    components = _finish_in_memory(edges)
+    components = contractions.pop()
     for groups in reversed(contractions):
-        components = checkpoint(relabel(groups, "component", components))
-    return components
+        components = relabel(groups, "component", components)
+    return checkpoint(components) if contractions else components
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -39,25 +38,13 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_component", column)).drop("_component")
 
 
-def _join_first_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    one, other = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
+def _join_first_neighbour(edges: DataFrame, earlier_passes: int) -> DataFrame:
+    one, other = F.col("one"), F.col("other")
+    if earlier_passes >= _PASSES_IN_OWN_ORDER:
+        one, other = (F.xxhash64(F.lit(earlier_passes), end) for end in (one, other))
     ends = edges.select(
         F.explode(F.array("one", "other")).alias("node"),
         F.when(one <= other, F.col("one")).otherwise(F.col("other")).alias("first_end"),
         F.least(one, other).alias("place"),
     )
     return ends.groupBy("node").agg(F.min_by("first_end", "place").alias("component"))
-
-
-def _finish_in_memory(edges: DataFrame) -> DataFrame:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for one, other in edges.collect():
-        parents[root(one)] = root(other)
-    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")

@@ -66,15 +66,14 @@ def test_attach_matches_null_keys(spark):
     assert_same_rows(rows_of(attach(rows, groups, ["key"], "left")), [("a", 1), (None, 2), ("b", None)])
 
 
-@pytest.mark.parametrize("max_remaining_edges", [0, 1000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_remaining_edges):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, leaf) for leaf in range(1001, 1300)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (-3, -3)]
     edges = small_table(spark, chain + star + ring, "one bigint, other bigint")
 
     members = defaultdict(list)
-    for node, component in connected_components(edges, max_remaining_edges).collect():
+    for node, component in connected_components(edges).collect():
         members[component].append(node)
     assert all(component in nodes for component, nodes in members.items())
     assert sorted(map(sorted, members.values())) == [[-3, -2, -1], list(range(201)), list(range(1000, 1300))]
