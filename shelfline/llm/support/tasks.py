@@ -36,12 +36,13 @@ def map_texts(
     ddl: str,
     also: Sequence[str] = (),
     slice_bytes: int = SLICE_BYTES,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Replace `text` and the columns `also` by the columns `ddl`, which `compute` makes from them.
 
-    `compute` gets about `slice_bytes` of whole texts at a time. A null text arrives empty, and broken UTF-8
-    in a string as U+FFFD. It returns one row per text, or else tells under `ROW` which text each row is
-    from. The other columns are carried along, unless a new one has the same name.
+    `compute` gets about `slice_bytes` of whole texts at a time. A null text arrives empty, unless `keep_nulls`,
+    and broken UTF-8 in a string as U+FFFD. It returns one row per text, or else tells under `ROW` which text
+    each row is from. The other columns are carried along, unless a new one has the same name.
     """
     made = StructType.fromDDL(ddl)
     made_schema = to_arrow_schema(made)
@@ -54,7 +55,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, slice_bytes):
-                result = compute(part["text"].fill_null(""), *(part[name] for name in also))
+                texts = part["text"] if keep_nulls else part["text"].fill_null("")
+                result = compute(texts, *(part[name] for name in also))
                 kept = part.drop_columns(consumed)
                 columns = [column.take(result[ROW]) if ROW in result else column for column in kept.columns]
                 yield pa.record_batch(columns + _arrays(result, made_schema), names=kept.schema.names + made.names)
