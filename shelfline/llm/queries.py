@@ -1,18 +1,25 @@
 """Each corpus operator with its production settings, over the whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.jaccard.join import near_duplicate_components
+from shelfline.llm.licenses.scan import scan_licenses
 from shelfline.llm.mixing import mix_sources
 from shelfline.llm.packing import pack_documents
+from shelfline.llm.pii.patterns import PATTERN_KINDS
+from shelfline.llm.pii.scan import find_personal_data
 from shelfline.llm.quality.rules import judge_quality
 from shelfline.llm.repeats.removal import remove_repeated_passages
-from shelfline.llm.tables import DOCUMENTS
+from shelfline.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
 from shelfline.llm.tokens.counts import count_tokens
+from shelfline.llm.urls.filtering import ALLOW, BLOCK, judge_urls
+from shelfline.llm.urls.outcomes import is_bad_page
+from shelfline.llm.vectors.dedup import near_duplicate_vectors
 from shelfline.sources.tables import DataFolder
 
 TOKEN_LIMIT = 512
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +30,29 @@ def _led_by(rows: DataFrame, *first: str) -> DataFrame:
     return rows.select(*first, *(name for name in rows.columns if name not in first))
 
 
+def _span_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of those that the patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_span_text(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its group, and whether it represents that group."""
+    return near_duplicate_vectors(DataFolder(spark, folder).read(EMBEDDINGS))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is over the limit of 512 tokens."""
     counts = count_tokens(_documents(spark, folder).select("doc_id", "text"))
@@ -51,12 +81,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_documents(spark, folder), keep_ids=False)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed: by rule, or else by what the content of its host's pages is like."""
+    pages = DataFolder(spark, folder).read(PAGES)
+    return judge_urls(pages, pages.select("url", is_bad_page(F.col("html")).alias("bad")), URL_RULES)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word and tokeniser measures, and whether the quality rules keep it."""
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return _led_by(judge_quality(_documents(spark, folder)), "doc_id", *base, "base_failed", "kept")
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, and how sure the best sign of one is."""
+    return scan_licenses(_documents(spark, folder)).drop("detections")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: five-word shingles with a Jaccard similarity of 0.8 or more."""
     return near_duplicate_components(_documents(spark, folder))
