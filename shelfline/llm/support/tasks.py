@@ -50,6 +50,9 @@ def map_texts(
     if rows.schema["text"].dataType != BinaryType():
         rows = rows.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     rows = rows.drop(*(name for name in made.names if name not in consumed))
+    names = [name for name in rows.columns if name not in consumed] + made.names
+    # Arrow tasks cannot be given columns whose names repeat or hold a dot.
+    rows = rows.toDF(*(name if name in consumed else f"carried_{n}" for n, name in enumerate(rows.columns)))
     carried = [field for field in rows.schema if field.name not in consumed]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,7 @@ def map_texts(
                 columns = [column.take(result[ROW]) if ROW in result else column for column in kept.columns]
                 yield pa.record_batch(columns + _arrays(result, made_schema), names=kept.schema.names + made.names)
 
-    return map_batches(rows, run, StructType(carried + made.fields))
+    return map_batches(rows, run, StructType(carried + made.fields)).toDF(*names)
 
 
 def map_batches(
