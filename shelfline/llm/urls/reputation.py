@@ -68,7 +68,7 @@ def host_reputation(
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
     """A lower quantile of the beta distribution, by Paulson's cube-root approximation.
 
-    That needs both parameters to be 1 or more. Below it, the answer errs towards 0.
+    At a probability of 0.05 it is within 0.01 if both parameters are 1 or more. Below that it errs towards 0.
     """
     z = NormalDist().inv_cdf(probability)
     beta = F.greatest(beta, F.lit(1.0))
