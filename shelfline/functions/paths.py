@@ -1,5 +1,7 @@
 """Category paths: level names from the top down, separated by pipes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ _TIDY_PATH = r"(?U)\A(?:(?!\s)(?>[^|]+)(?<!\s)\|?+)++(?<!\|)\z"
 _PADDED_SEPARATOR = r"(?U)(?<!\s)\s*+\|[\s|]*+"
 
 
-def normalise(category: Column) -> Column:
+def normalise(category: Column, missing_markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The path of scraped category text: levels stripped and empty ones dropped; '' if none is left."""
     separator = F.lit(SEPARATOR)
     enclosed = F.concat(separator, category, separator)
     rewritten = F.btrim(F.regexp_replace(enclosed, _PADDED_SEPARATOR, separator), separator)
     return (
-        F.when(category.isNull() | category.isin(*MISSING_MARKERS), "")
+        F.when(category.isNull() | category.isin(list(missing_markers)), "")
         # Nearly all text is tidy already, and telling so costs a third of rewriting it.
         .when(category.rlike(_TIDY_PATH), category)
         .otherwise(rewritten)

@@ -3,10 +3,13 @@
 White space is Unicode's throughout, no-break spaces included; the flag (?U) in a pattern sees to that.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.schema import PERCENT_TYPE, PRICE_TYPE
+from shelfline.schema import PERCENT_TYPE, PRICE_TYPE, UNROUNDED_RATING_TYPE
 
 # What scrapers write in place of a value that they did not find.
 MISSING_MARKERS = ("NA", "N/A", "null", "nan")
@@ -14,28 +17,28 @@ CURRENCY_SIGN = "₹"
 
 INTEGER_PATTERN = r"-?[0-9]++"
 DECIMAL_PATTERN = r"-?[0-9]++(?:\.[0-9]++)?"
-_MISSING_PATTERN = rf"(?U)\A(?:\s*+|{'|'.join(MISSING_MARKERS)})\z"
 
 
-def is_missing(text: Column) -> Column:
-    """Whether the text is null, blank or a missing-value marker."""
-    return text.isNull() | text.rlike(_MISSING_PATTERN)
+def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """Whether the text is null, blank or exactly one of the missing-value markers."""
+    return text.isNull() | text.rlike(rf"(?U)\A(?:\s*+|{'|'.join(map(re.escape, markers))})\z")
 
 
-def present(text: Column) -> Column:
+def present(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The text unchanged, or null where it is missing."""
-    return F.when(~is_missing(text), text)
-
+    return F.when(~is_missing(text, markers), text)
 
-def _number(text: Column, ignored: str, pattern: str, sql_type: str) -> Column:
-    """The number left once the `ignored` characters are removed; null if there is none that fits.
 
-    The pattern comes first because a bare cast also accepts forms such as '1e3', '4d' and 'NaN'.
-    """
+def _digits(text: Column, ignored: str, pattern: str) -> Column:
+    """The number left once the `ignored` characters are removed, as text; empty if there is none."""
     for character in ignored:
         text = F.replace(text, F.lit(character))
-    digits = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast(sql_type)
+    return F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+
+
+def _number(text: Column, ignored: str, pattern: str, sql_type: str) -> Column:
+    """Null if there is no number that fits. A bare cast would also accept forms such as '1e3', '4d' and 'NaN'."""
+    return F.nullif(_digits(text, ignored, pattern), F.lit("")).try_cast(sql_type)
 
 
 def parse_price(text: Column) -> Column:
@@ -48,11 +51,21 @@ def parse_percent(text: Column) -> Column:
     return _number(text, "%,", DECIMAL_PATTERN, PERCENT_TYPE)
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """'12,345' as an integer; 0 if missing and null if unreadable."""
-    return F.coalesce(_number(text, ",", INTEGER_PATTERN, "int"), F.when(is_missing(text), 0))
+    return F.coalesce(_number(text, ",", INTEGER_PATTERN, "int"), F.when(is_missing(text, markers), 0))
 
 
 def parse_rating(text: Column) -> Column:
     """Stars, unrounded so that 5.004 still fails a range check. No number means unrated, which is 0."""
-    return F.coalesce(_number(text, "", DECIMAL_PATTERN, "double"), F.lit(0.0))
+    return F.zeroifnull(rating_number(text))
+
+
+def rating_number(text: Column) -> Column:
+    """The number in a rating's text; null if there is none.
+
+    One that is too long for its type stays on the same side of every limit and rounding step: surplus places
+    leave a last digit of 1, and a surplus of whole digits gives the largest whole number.
+    """
+    digits = F.regexp_replace(_digits(text, "", DECIMAL_PATTERN), r"(\.[0-9]{19})0*+[0-9]++", "$11")
+    return F.regexp_replace(digits, r"\A(-?)0*+[0-9]{19}.*", "$1" + "9" * 18).try_cast(UNROUNDED_RATING_TYPE)

@@ -1,26 +1,24 @@
 """From the text of a scraped listing to typed columns."""
 
-from functools import cache, reduce
+from collections.abc import Sequence
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import paths
-from shelfline.functions.text import is_missing, parse_count, parse_percent, parse_price, parse_rating, present
+from shelfline.functions.text import (
+    MISSING_MARKERS,
+    is_missing,
+    parse_count,
+    parse_percent,
+    parse_price,
+    parse_rating,
+    present,
+)
 from shelfline.schema import LISTING_COLUMNS, MAX_LEVELS
 
-_PARSERS = {
-    "product_id": present,
-    "product_name": present,
-    "discounted_price": parse_price,
-    "actual_price": parse_price,
-    "discount_percentage": parse_percent,
-    "rating": parse_rating,
-    "rating_count": parse_count,
-    "img_link": present,
-    "product_link": present,
-}
 # A rating that is no number means unrated. In these columns, such text is a fault.
 _STRICT_NUMBERS = ("discounted_price", "actual_price", "discount_percentage", "rating_count")
 _DERIVED = ("category_path", "cat_leaf", "cat_depth", "unreadable")
@@ -33,31 +31,43 @@ def scraped(name: str) -> Column:
     return F.col(TEXT_COLUMNS[name]).alias(name)
 
 
-def parse_listings(listings: DataFrame) -> DataFrame:
+def parse_listings(listings: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Read the ten listing columns of a batch or a stream. Other columns pass through.
 
+    Text is missing if it is blank or exactly one of `missing_markers`.
     Missing ids, names and links become null and the five measures become numbers. `category` gives way
     to `category_path`, `cat_leaf` and `cat_depth`. `unreadable` marks a row where a price, the discount
     or the review count is there but is no number that fits. Nothing is repaired or dropped, and the
     original text is kept in `TEXT_COLUMNS`. Columns that a query does not use are neither read nor computed.
     """
-    return listings.withColumns(_values()).withColumns(_findings()).drop("category")
+    markers = tuple(missing_markers)
+    return listings.withColumns(_values(markers)).withColumns(_findings(markers)).drop("category")
 
 
 # Building these takes about a thousand calls into the JVM, so it is done once.
 @cache
-def _values() -> dict[str, Column]:
+def _values(markers: tuple[str, ...]) -> dict[str, Column]:
+    parsers = {
+        **dict.fromkeys(("product_id", "product_name", "img_link", "product_link"), partial(present, markers=markers)),
+        **dict.fromkeys(("discounted_price", "actual_price"), parse_price),
+        "discount_percentage": parse_percent,
+        "rating": parse_rating,
+        "rating_count": partial(parse_count, markers=markers),
+    }
+    # Any other marker reads as no number by itself.
+    numeric = [marker for marker in markers if any(map(str.isdigit, marker))]
+    texts = {name: F.when(~F.col(name).isin(numeric), F.col(name)) if numeric else F.col(name) for name in parsers}
     return {
-        **{name: parse(F.col(name)) for name, parse in _PARSERS.items()},
-        "category_path": paths.normalise(F.col("category")),
+        **{name: parse(texts[name]) for name, parse in parsers.items()},
+        "category_path": paths.normalise(F.col("category"), markers),
         **{text: F.col(name) for name, text in TEXT_COLUMNS.items()},
     }
 
 
 @cache
-def _findings() -> dict[str, Column]:
+def _findings(markers: tuple[str, ...]) -> dict[str, Column]:
     path = F.col("category_path")
-    failures = (F.col(name).isNull() & ~is_missing(F.col(TEXT_COLUMNS[name])) for name in _STRICT_NUMBERS)
+    failures = (F.col(name).isNull() & ~is_missing(F.col(TEXT_COLUMNS[name]), markers) for name in _STRICT_NUMBERS)
     return {"cat_leaf": paths.leaf(path), "cat_depth": paths.depth(path), "unreadable": reduce(or_, failures)}
 
 

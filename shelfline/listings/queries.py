@@ -8,7 +8,7 @@ from shelfline.listings.dedupe import assert_unique_products, best_listings
 from shelfline.listings.parsing import parse_listings, published_paths, scraped, with_levels
 from shelfline.listings.repair import repairable_listings, split_by_identifiers
 from shelfline.runtime.scratch import checkpoint, scratch_folder
-from shelfline.schema import LISTING_COLUMNS, LISTINGS, MAX_LEVELS, MEASURES
+from shelfline.schema import LISTING_COLUMNS, MAX_LEVELS, MEASURES
 from shelfline.sources.tables import DataFolder, store
 
 
@@ -43,12 +43,12 @@ def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [name if name in compared else scraped(name) for name in LISTING_COLUMNS]
     kept = checkpoint(best_listings(_parsed_feed(spark, data_dir).select("src_order", *columns)))
     assert_unique_products(kept)
-    return kept
+    return as_doubles(kept)
 
 
 def drop_missing_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listings with an id and a name. The others are written aside for the scraper's owner."""
-    kept, dropped = split_by_identifiers(DataFolder(spark, data_dir).read(LISTINGS))
+    kept, dropped = split_by_identifiers(DataFolder(spark, data_dir).listings)
     output_dir = output_dir or scratch_folder(spark, "identifiers")
     store(dropped, f"{output_dir}/dropped_listings")
     return kept
@@ -69,4 +69,4 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promoted products that flood the feed, with an estimate of their listings."""
-    return sketches.frequent_products(parse_listings(DataFolder(spark, data_dir).read(LISTINGS)))
+    return sketches.frequent_products(parse_listings(DataFolder(spark, data_dir).listings))

@@ -36,7 +36,7 @@ def repair_values(parsed: DataFrame) -> DataFrame:
                 "_as_read": values,
                 "discounted_price": F.least(selling, listed),
                 "actual_price": F.coalesce(listed, selling),
-                "rating": F.when(rating.between(0, 5), rating).otherwise(0.0),
+                "rating": F.when(rating.between(0, 5), rating).otherwise(0),
                 "unreadable": F.col("rating_count").isNull(),
             }
         )

@@ -12,6 +12,7 @@ from shelfline.schema import MAX_ID_LENGTH, MAX_LEVEL_LENGTH, MAX_LEVELS
 
 # When a parsed listing breaks each rule.
 _BROKEN_WHEN = {
+    "quoting": "broken_quoting",
     "scrape_time": "scraped_at IS NULL",
     "identity": "product_id IS NULL OR product_name IS NULL",
     "parse": "unreadable",
@@ -33,6 +34,11 @@ ACCEPTANCE_RULES = ("identity", *GATE_RULES)
 WAREHOUSE_RULES = (*ACCEPTANCE_RULES, "id_length", "level_length")
 
 
+def for_deliveries(rules: Sequence[str]) -> tuple[str, ...]:
+    """The rules, after the one that only a record of a CSV file can break."""
+    return ("quoting", *rules)
+
+
 def breaks(*rules: str) -> Column:
     """Whether a parsed listing breaks any of the rules."""
     return F.expr(" OR ".join(f"({_BROKEN_WHEN[rule]})" for rule in rules))
@@ -51,7 +57,7 @@ def screen(parsed: DataFrame, rules: Sequence[str] = ACCEPTANCE_RULES) -> DataFr
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened listings that break no rule, cleaned and typed."""
     sound = screened.where(F.col("reject_reason").isNull())
-    return sound.drop("reject_reason", "unreadable", *TEXT_COLUMNS.values())
+    return sound.drop("reject_reason", "unreadable", "broken_quoting", *TEXT_COLUMNS.values())
 
 
 def rejected(screened: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ MAX_LEVEL_LENGTH = 255
 PRICE_TYPE = "decimal(10,2)"
 PERCENT_TYPE = "decimal(5,2)"
 RATING_TYPE = "decimal(5,2)"
+UNROUNDED_RATING_TYPE = "decimal(38,20)"
 
 LEVEL_COLUMNS = tuple(f"cat_l{level}" for level in range(1, MAX_LEVELS + 1))
 MEASURES = ("discounted_price", "actual_price", "discount_percentage", "rating", "rating_count")

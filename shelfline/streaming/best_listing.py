@@ -7,7 +7,7 @@ from shelfline.listings.dedupe import listing_rank
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.runtime.actions import run_together
-from shelfline.schema import FACT, LISTINGS
+from shelfline.schema import FACT, LISTINGS, UNROUNDED_RATING_TYPE
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.tables import AppendTable, UpsertTable
 from shelfline.warehouse.star import with_stored_rating
@@ -16,7 +16,7 @@ from shelfline.warehouse.star import with_stored_rating
 _PRODUCTS = (
     "product_id string, src_order bigint, product_name string, category_path string, "
     f"{FACT.ddl_of(['discounted_price', 'actual_price', 'discount_percentage'])}, "
-    "rating double, rating_count int, listings bigint"
+    f"rating {UNROUNDED_RATING_TYPE}, rating_count int, listings bigint"
 )
 
 

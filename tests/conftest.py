@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample catalog."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -7,10 +7,11 @@ from shelfline.listings.dedupe import assert_unique_products, best_listings
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import as_scraped, parse_listings, published_paths, with_levels
 from shelfline.listings.repair import repair_values, repairable_listings, split_by_identifiers
-from shelfline.listings.rules import WAREHOUSE_RULES, screen
+from shelfline.listings.rules import WAREHOUSE_RULES, clean_listings, screen
 from shelfline.quality.feed import enforce_gate, gate_report
 from shelfline.sources.filesystem import exists
 from shelfline.sources.tables import DataFolder
+from shelfline.warehouse.star import with_stored_rating
 from tests.support import assert_same_rows, listings, rows_of
 
 
@@ -45,6 +46,23 @@ def test_ratings_are_unrounded_and_never_unreadable(spark):
     assert read(spark, "rating", expected, "rating", "unreadable") == expected
 
 
+def test_no_digit_of_a_rating_is_lost_before_it_is_checked_and_rounded(spark):
+    expected = {
+        **dict.fromkeys(["5.0000000000000001", "5." + "0" * 50 + "1", "-0." + "0" * 50 + "1", "9" * 50], None),
+        **{"4.12499999999999999": 4.12, "4.124" + "9" * 50: 4.12, "0" * 50 + "5." + "0" * 50: 5},
+    }
+    stored = with_stored_rating(clean_listings(listings(spark, *({"rating": text} for text in expected))))
+    found = dict(rows_of(stored, "src_order", "rating"))
+    assert [found.get(number + 1) for number in range(len(expected))] == list(expected.values())
+
+
+def test_the_missing_markers_can_be_chosen(spark):
+    changes = {"product_id": "NA", "product_name": "(?)", "category": "(?)", "rating_count": "NaN", "rating": "-1"}
+    parsed = parse_listings(listings(spark, changes), missing_markers=["NaN", "(?)", "-1"])
+    columns = ("product_id", "product_name", "cat_depth", "rating_count", "rating", "unreadable")
+    assert rows_of(parsed, *columns) == [("NA", None, 0, 0, 0, False)]
+
+
 def test_review_counts(spark):
     expected = {"1,07,687": (107687, False), None: (0, False), "N/A": (0, False)}
     expected |= dict.fromkeys(["many", "12.0", "2147483648", ","], (None, True))
