@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it has few enough.
+
+    Adaptive execution would learn its size only after it had shuffled the other side of the join.
+    """
+    rows = table.count()
+    if rows == 0:
+        # Once Spark knows this, it drops the join, and for an inner one the other side's scan as well.
+        return table.limit(0)
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
 
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `groups`, which has few rows per key, onto `rows`. A null key matches a null key.

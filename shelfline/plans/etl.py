@@ -1,14 +1,17 @@
 """The whole batch job, from delivered CSV listings to the four exported star tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from shelfline.functions.text import MISSING_MARKERS
 from shelfline.listings.dedupe import assert_unique_products
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.repair import repair_values
+from shelfline.listings.rules import ACCEPTANCE_RULES, for_deliveries
 from shelfline.plans.export import Export, export_warehouse
 from shelfline.runtime.actions import run_together
 from shelfline.runtime.local_rows import small_table
@@ -29,6 +32,7 @@ def run_catalog_etl(
     strict: bool = False,
     repair: bool = False,
     repeat_leaf: bool = False,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
 ) -> Warehouse:
     """Clean, validate and deduplicate the CSV files in `input_dir`, model them and export the tables.
 
@@ -39,11 +43,11 @@ def run_catalog_etl(
 
     Returns the tables as read back from the export.
     """
-    parsed = parse_listings(read_deliveries(spark, input_dir))
+    parsed = parse_listings(read_deliveries(spark, input_dir, missing_markers), missing_markers)
     if repair:
         parsed = repair_values(parsed).drop("repaired")
 
-    with take_in(parsed, arrival=ARRIVAL_ORDER) as intake:
+    with take_in(parsed, for_deliveries(ACCEPTANCE_RULES), ARRIVAL_ORDER) as intake:
         if strict:
             intake.assert_none_rejected()
         star, tally, _ = run_together(
@@ -58,6 +62,8 @@ def run_catalog_etl(
             spark, lambda: export_warehouse(star, output_dir), lambda: intake.quarantine(output_dir)
         )
 
+    if "quoting" in tally:
+        logger.warning("%d quarantined records have broken quoting and may have swallowed others.", tally["quoting"])
     _report_sizes(spark, tally, export, f"{output_dir}/summary")
     return export.warehouse
 

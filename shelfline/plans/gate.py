@@ -1,58 +1,64 @@
 """The strict gate for deliveries, where one bad record stops its whole file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.labels import first_label
+from shelfline.functions.text import MISSING_MARKERS
 from shelfline.listings.parsing import parse_listings
-from shelfline.listings.rules import GATE_RULES, accepted, screen
-from shelfline.runtime.actions import cached, run_together
-from shelfline.runtime.local_rows import small_table
-from shelfline.sources.deliveries import bind_columns, file_id_of, has_complete_header, read_records
-from shelfline.sources.delivery_files import copy_deliveries, empty_file_names
+from shelfline.listings.rules import GATE_RULES, accepted, for_deliveries, screen
+from shelfline.operators.joins import broadcast_if_small
+from shelfline.runtime.actions import run_together
+from shelfline.schema import LISTING_COLUMNS
+from shelfline.sources.csv_records import list_files, read_records
+from shelfline.sources.csv_syntax import has_complete_header
+from shelfline.sources.deliveries import bind_columns, with_file_identity
+from shelfline.sources.delivery_files import copy_deliveries
+from shelfline.sources.staging import staged
 from shelfline.sources.tables import store
+from shelfline.sources.versions import Versions
+
+_RULES = for_deliveries(GATE_RULES)
 
 
-def run_delivery_gate(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_delivery_gate(
+    spark: SparkSession, input_dir: str, output_dir: str, missing_markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Judge each CSV file in `input_dir`, and return a verdict per file that names its first failed check.
 
-    `output_dir` gets the `verdicts`, the `cleaned` records of the files that pass, and a copy of each
-    other file under `set_aside/<failed check>`.
+    Each run publishes a new version in `output_dir`, with the `verdicts`, the `cleaned` records of the files that
+    pass, and a copy of each other file under `set_aside/<failed check>`. Nothing of an earlier run is in it.
     """
-    records = read_records(spark, input_dir).withColumn("complete_header", has_complete_header())
-    screened = screen(parse_listings(bind_columns(records)), GATE_RULES)
-
-    with cached(screened):
-        judged = _judge_files(screened).unionByName(_judge_empty_files(spark, input_dir))
-        verdicts = store(
-            judged.select(
-                file_id_of(F.col("file_name")).alias("file_id"),
-                "file_name",
-                "records",
-                F.col("failed_check").isNull().alias("passed"),
-                "failed_check",
-            ),
-            f"{output_dir}/verdicts",
-        )
-        cleaned = accepted(screened).join(verdicts.where("passed"), "file_name", "left_semi")
-        failing = verdicts.where("NOT passed").withColumnRenamed("failed_check", "subfolder")
+    records = read_records(spark, input_dir, LISTING_COLUMNS).withColumn("complete_header", has_complete_header())
+    parsed = parse_listings(bind_columns(records, missing_markers), missing_markers)
+    versions = Versions(spark, output_dir)
+
+    with staged(screen(parsed, _RULES)) as screened, versions.publish(versions.unused_number()) as folder:
+        verdicts = store(_judge_files(list_files(spark, input_dir), screened), f"{folder}/verdicts")
+        failing = verdicts.where("NOT passed").select("file_path", F.col("failed_check").alias("subfolder"))
+        cleaned = accepted(screened).join(broadcast_if_small(failing), "file_path", "left_anti")
         run_together(
             spark,
-            lambda: store(cleaned.drop("complete_header"), f"{output_dir}/cleaned"),
-            lambda: copy_deliveries(failing, input_dir, f"{output_dir}/set_aside"),
+            lambda: store(with_file_identity(cleaned.drop("complete_header")), f"{folder}/cleaned"),
+            lambda: copy_deliveries(failing, input_dir, f"{folder}/set_aside"),
         )
     return verdicts
 
 
-def _judge_files(screened: DataFrame) -> DataFrame:
-    # The row that stands in for a file without records is screened too, but must not count.
-    reason = F.when(F.col("record_no").isNotNull(), F.col("reject_reason"))
-    failures = {"header": ~F.every("complete_header")} | {rule: F.some(reason == rule) for rule in GATE_RULES}
-    return screened.groupBy("file_name").agg(
-        F.count("record_no").alias("records"), first_label(failures).alias("failed_check")
+def _judge_files(files: DataFrame, screened: DataFrame) -> DataFrame:
+    # The row of a header is screened too, but only its quoting counts.
+    reason = F.expr("if(record_no IS NOT NULL OR reject_reason = 'quoting', reject_reason, NULL)")
+    failures = {"header": ~F.every("complete_header")} | {rule: F.some(reason == rule) for rule in _RULES}
+    judged = screened.groupBy("file_path").agg(
+        F.count("record_no").alias("records"), first_label(failures).alias("fault")
     )
-
-
-def _judge_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    verdicts = [(name, 0, "header") for name in empty_file_names(spark, folder)]
-    return small_table(spark, verdicts, "file_name string, records bigint, failed_check string")
+    failed_check = F.when(F.col("records").isNull(), "header").otherwise(F.col("fault"))
+    verdicts = files.join(judged, "file_path", "full").select(
+        "file_path",
+        F.zeroifnull("records").alias("records"),
+        failed_check.isNull().alias("passed"),
+        failed_check.alias("failed_check"),
+    )
+    return with_file_identity(verdicts)

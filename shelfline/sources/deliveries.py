@@ -1,83 +1,43 @@
-"""Reading delivered CSV files, each by its own header.
+"""Reading delivered CSV files as raw listings, each file by its own header."""
 
-Spark's CSV source binds all files of a folder to one column order and does not number their records.
-Deliveries differ in their columns and a record's place settles ties, so they are read as text and cut
-up with patterns, inside the JVM.
-
-A file of ordinary size is one row and needs no shuffle. A large or compressed one is read line by line, in
-as many blocks as it splits into, and records that span lines are put together again afterwards.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.errors import DataQualityError
-from shelfline.functions.text import present
-from shelfline.operators.joins import attach
-from shelfline.operators.running import over_earlier_ranges, running_sum
+from shelfline.functions.text import MISSING_MARKERS, present
 from shelfline.operators.selection import pinned
-from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import LISTING_COLUMNS
+from shelfline.sources.csv_records import read_records
+from shelfline.sources.csv_syntax import fields_of, has_broken_quoting, records_of, values_at_positions, with_positions
+
+# The order in which records arrived. Files without a number in their name go by path.
+ARRIVAL_ORDER = ("file_id", "file_path", "record_no")
 
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
-# A longer record is taken for broken quoting, which would otherwise gather the rest of a file in one task.
-MAX_RECORD_BYTES = 64 * 2**20
-# The order in which records arrived. Files without a number in their name go by name.
-ARRIVAL_ORDER = ("file_id", "file_name", "record_no")
-
-_BYTE_ORDER_MARK = "\ufeff"
-# Repetitions are atomic, so matching takes linear time and no stack however long a field is.
-_INSIDE_QUOTES = r'(?:(?>[^"]+)|"")*+'
-# Text up to the next quote or line end, which is LF or CRLF.
-_OUTSIDE_QUOTES = r'(?>[^"\n]+(?!(?<=\r)\n))'
-# A quote opens a quoted field only at the start of a field. Anywhere else it is an ordinary character.
-_RECORD = rf'(?:{_OUTSIDE_QUOTES}|(?<![^,\n])"{_INSIDE_QUOTES}"|")++'
-# A quoted field is captured with its opening quote, by which it is told from a plain one.
-_FIELD = rf'("{_INSIDE_QUOTES}|(?>[^,]*))(?>[^,]*),'
-# A quote that may open, close or escape. One in the middle of plain text, as in 12" pan, cannot.
-_MEANINGFUL_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
-
-_COMPRESSED = r"\.(gz|bz2|zst)\z"
 _ONLY_NUMBER = r"\A\D*?((?:(?<=_)-)?\d+)\D*\z"
 
 
 def file_id_of(file_name: Column) -> Column:
-    """The number in a name such as 'listings_0042.csv'; null unless the name holds exactly one."""
-    return F.nullif(F.regexp_extract(file_name, _ONLY_NUMBER, 1), F.lit("")).try_cast("bigint")
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unquote(field: Column) -> Column:
-    unescaped = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    """The number in a name such as 'listings_0042.csv' or its compressed form; null unless there is exactly one."""
+    digits = F.regexp_extract(F.replace(file_name, F.lit(".bz2")), _ONLY_NUMBER, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
-def _with_positions(files: DataFrame, header: Column) -> DataFrame:
-    """Add `positions`: where the header has each listing column, counted from 1; 0 for one that it lacks."""
-    positions = F.array(*(F.array_position("names", name) for name in LISTING_COLUMNS)).cast("array<int>")
-    names = F.transform(_fields(F.coalesce(header, F.lit(""))), _unquote)
-    return files.withColumn("names", names).withColumn("positions", positions).drop("names")
-
-
-def _file_name() -> Column:
-    """The scanned file's name. Spark reports it percent-encoded, but with plus signs left as they are."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def with_file_identity(rows: DataFrame) -> DataFrame:
+    """Put the `file_id` and `file_name` of each row's `file_path` before its columns."""
+    name = F.substring_index("file_path", "/", -1)
+    return rows.select(file_id_of(name).alias("file_id"), name.alias("file_name"), "*")
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` with a row per data record: `record_no`, `record` and the header's `positions`.
+    """Replace `csv_text`, a whole file, with a row per data record: `record_no`, `record` and `positions`.
 
     A file without data records keeps one row, with a null `record_no`.
     """
-    text = F.col("csv_text")
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     kept = [name for name in files.columns if name != "csv_text"]
     return (
-        files.select(*kept, F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("records"))
-        .transform(_with_positions, F.get("records", 0))
+        files.select(*kept, records_of(F.col("csv_text")).alias("records"))
+        .transform(with_positions, F.get("records", 0), LISTING_COLUMNS)
         .select(
             *kept,
             "positions",
@@ -87,92 +47,25 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line its `record_no`, 0 for the header, and tell whether it `is_whole` record. Empty lines go.
+def bind_columns(records: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Divide each record into the listing columns. They stay text, and missing values become null.
 
-    A line opens a record unless an odd number of quotes comes before it in its file.
+    `broken_quoting` marks a record that may have swallowed others, which the rule 'quoting' rejects.
     """
-    place = (["file_name"], "block", ["line_no"])
-    quotes, quotes_before = F.col("quotes"), F.col("quotes_before")
-    opens_record = quotes_before % 2 == 0
-    counted = lines.withColumn("quotes", F.regexp_count("line", F.lit(_MEANINGFUL_QUOTE)))
-    filled = over_earlier_ranges(counted, *place, quotes_before=running_sum(quotes)).where(
-        ~(opens_record & F.col("line").isin("", "\r"))
-    )
-    numbered = over_earlier_ranges(checkpoint(filled), *place, opened=running_sum(opens_record.cast("int")))
-    return numbered.withColumns(
-        {
-            "record_no": F.when(opens_record, F.col("opened")).otherwise(F.col("opened") - 1),
-            "is_whole": opens_record & (quotes % 2 == 0),
-        }
-    )
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """What `split_records` gives, from the lines of files that were read in blocks."""
-    numbered = checkpoint(_number_records(lines))
-    parts = numbered.where("NOT is_whole").groupBy("file_name", "record_no")
-    sizes = parts.agg(F.sum(F.octet_length("line") + 1).alias("size"))
-    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
-        raise DataQualityError(f"Record {runaway.record_no} of {runaway.file_name} has a quote that is not closed.")
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line"))).getField("line")
-    joined = parts.agg(F.array_join(in_order, "\n").alias("line"))
-    records = joined.unionByName(numbered.where("is_whole").select(*joined.columns)).select(
-        "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
-    )
-    headers = _with_positions(records.where("record_no = 0"), F.col("record")).select("file_name", "positions")
-    return attach(records, headers, ["file_name"]).withColumn("record_no", F.nullifzero("record_no"))
-
-
-def read_records(
-    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The still undivided records of the folder's files, as in `split_records`, with their file.
-
-    Rows with a null `record_no` stand for no record; they keep header-only files in sight.
-    """
-    is_small = (F.col("_metadata.file_size") <= max_whole_file_bytes) & ~_file_name().rlike(_COMPRESSED)
-    files = spark.read.format("binaryFile").load(folder)
-    texts = files.where(is_small).select(_file_name(), F.col("content").cast("string").alias("csv_text"))
-    records = split_records(texts)
-
-    if not files.where(~is_small).isEmpty():
-        large = spark.read.text(folder, lineSep="\n").where(~is_small)
-        lines = large.select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(_assemble_records(lines))
-    return records.select(file_id_of(F.col("file_name")).alias("file_id"), "*")
-
-
-def has_complete_header() -> Column:
-    """Whether the file of an undivided record has all the listing columns."""
-    return ~F.array_contains("positions", 0)
-
-
-def bind_columns(records: DataFrame) -> DataFrame:
-    """Divide each record into the listing columns. They stay text, and missing values become null."""
     kept = [name for name in records.columns if name not in ("record", "positions")]
-    picked = F.transform("positions", lambda position: _unquote(F.get("fields", position - 1)))
-    values = F.col("values")
+    values = F.transform(values_at_positions(F.col("fields")), lambda text: present(text, missing_markers))
     return (
-        records.withColumn("fields", pinned(_fields(F.col("record"))))
-        .withColumn("values", F.transform(picked, present))
-        .select(*kept, *(values[index].alias(name) for index, name in enumerate(LISTING_COLUMNS)))
+        records.withColumn("fields", pinned(fields_of(F.col("record"))))
+        .withColumns({"values": values, "broken_quoting": has_broken_quoting(F.col("record"))})
+        .select(*kept, *(F.col("values")[n].alias(name) for n, name in enumerate(LISTING_COLUMNS)), "broken_quoting")
     )
 
 
-def listings_of(records: DataFrame) -> DataFrame:
+def listings_of(records: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """One raw listing per data record."""
-    return bind_columns(records.where(F.col("record_no").isNotNull()))
+    return bind_columns(records.where(F.col("record_no").isNotNull()), missing_markers)
 
 
-def read_deliveries(
-    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The raw listings in a folder of CSV files, or in one file, with the columns of `ARRIVAL_ORDER`."""
-    return listings_of(read_records(spark, folder, max_whole_file_bytes))
+def read_deliveries(spark: SparkSession, folder: str, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The raw listings in a folder of CSV files, or in one file, with `file_name` and those of `ARRIVAL_ORDER`."""
+    return listings_of(with_file_identity(read_records(spark, folder, LISTING_COLUMNS)), missing_markers)

@@ -9,12 +9,14 @@ import shutil
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename, split
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.sources.filesystem import qualified
 
@@ -31,6 +33,7 @@ def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def _new_file(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    file_system.create_dir(folder)
     # Spark's readers skip names that start with a dot.
     unfinished = f"{folder}/.{uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
@@ -38,41 +41,35 @@ def _new_file(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[pa
     file_system.move(unfinished, f"{folder}/{name}")
 
 
-def land_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Write each row's `csv_text` to the folder as the UTF-8 file `listings_<file_id>.csv`."""
+def land_deliveries(deliveries: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write each row's `csv_text` to the folder, or its `subfolder`, as the UTF-8 file `listings_<file_id>.csv`."""
     file_system, target = _locate(deliveries.sparkSession, folder)
     file_system.create_dir(target)
 
-    def write(rows: Iterator[tuple[int, str]]) -> None:
-        for file_id, text in rows:
-            with _new_file(file_system, target, f"listings_{file_id}.csv") as stream:
+    def write(rows: Iterator[tuple[str, int, str]]) -> None:
+        for place, file_id, text in rows:
+            with _new_file(file_system, place, f"listings_{file_id}.csv") as stream:
                 stream.write(text.encode())
 
-    deliveries.select("file_id", "csv_text").foreachPartition(write)
+    place = F.lit(target) if subfolder is None else F.concat_ws("/", F.lit(target), subfolder)
+    deliveries.select(place, "file_id", "csv_text").foreachPartition(write)
 
 
 def copy_deliveries(files: DataFrame, source_folder: str, target_folder: str) -> None:
-    """Copy each `file_name` of the source folder, byte for byte, to its `subfolder` of the target."""
+    """Copy each `file_path`, byte for byte, to its `subfolder` of the target, under its path in the source folder."""
+    source_uri = qualified(files.sparkSession, source_folder)
     source_system, source = _locate(files.sparkSession, source_folder)
     target_system, target = _locate(files.sparkSession, target_folder)
+    scheme = source_uri.removesuffix(source)
 
     def copy(rows: Iterator[tuple[str, str]]) -> None:
-        for name, subfolder in rows:
-            target_system.create_dir(f"{target}/{subfolder}")
+        for path, subfolder in rows:
+            inside = path.removeprefix(f"{source_uri}/") if path.startswith(f"{source_uri}/") else basename(path)
+            folder, name = split(f"{target}/{subfolder}/{inside}")
             with (
-                source_system.open_input_stream(f"{source}/{name}", compression=None) as original,
-                _new_file(target_system, f"{target}/{subfolder}", name) as stream,
+                source_system.open_input_stream(path.removeprefix(scheme), compression=None) as original,
+                _new_file(target_system, folder, name) as stream,
             ):
                 shutil.copyfileobj(original, stream)
 
-    files.select("file_name", "subfolder").foreachPartition(copy)
-
-
-def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's zero-byte files, which a Spark scan passes over without a row."""
-    file_system, source = _locate(spark, folder)
-    return [
-        entry.base_name
-        for entry in file_system.get_file_info(fs.FileSelector(source))
-        if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
-    ]
+    files.select("file_path", "subfolder").foreachPartition(copy)

@@ -8,10 +8,11 @@ Published versions are never removed here; how long to keep them is the owner's
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
-from shelfline.sources.filesystem import markers, set_marker
+from shelfline.sources.filesystem import exists, markers, set_marker
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,15 @@ class Versions:
         """The numbers of the complete versions, oldest first."""
         return sorted(int(name) for name in markers(self.spark, f"{self.folder}/_published"))
 
+    def is_published(self, number: int) -> bool:
+        """Whether that version is complete. Unlike `published`, this lists nothing."""
+        return exists(self.spark, f"{self.folder}/_published/{number}")
+
+    def unused_number(self) -> int:
+        """The next number under which not even a stopped job has written anything."""
+        numbers = count(max(self.published(), default=0) + 1)
+        return next(number for number in numbers if not exists(self.spark, self.path(number)))
+
     def latest(self) -> str:
         """The folder of the newest complete version."""
         published = self.published()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.listings.parsing import parse_listings
-from shelfline.listings.rules import accepted, rejected, screen
+from shelfline.listings.rules import ACCEPTANCE_RULES, accepted, for_deliveries, rejected, screen
 from shelfline.runtime.actions import run_together
 from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import DELIVERIES, FACT, LISTING_COLUMNS, LISTINGS, MEASURES, PRODUCTS
@@ -44,7 +44,7 @@ class FileIngest(StreamJob):
         # Spreading the records keeps one very large delivery from being parsed by a single task.
         records = split_records(rows.join(unseen, "file_id")).repartition("file_id", "record_no")
 
-        with staged(screen(parse_listings(listings_of(records)))) as screened:
+        with staged(screen(parse_listings(listings_of(records)), for_deliveries(ACCEPTANCE_RULES))) as screened:
             run_together(
                 self.spark,
                 lambda: self.cleaned.write(accepted(screened), batch_id),

@@ -8,23 +8,26 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.errors import DataQualityError
 from shelfline.runtime.local_rows import small_table
 from shelfline.schema import LISTING_COLUMNS
-from shelfline.sources.deliveries import MAX_WHOLE_FILE_BYTES, file_id_of, read_deliveries
+from shelfline.sources.csv_records import read_records
+from shelfline.sources.deliveries import file_id_of, listings_of, read_deliveries, split_records
 from shelfline.sources.delivery_files import land_deliveries
 from shelfline.sources.tables import DataFolder
 from tests.awkward_data import ODD_NAMES
 from tests.support import assert_matches_definition, rows_of
 
 
+def blocks_of(size: int) -> dict[str, str]:
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+
+
 @pytest.fixture(params=["whole", "in blocks"])
 def read(request, spark, configure):
     """Each way of reading a folder. The blocks are so small that many records straddle two."""
     if request.param == "in blocks":
-        configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    limit = MAX_WHOLE_FILE_BYTES if request.param == "whole" else 0
-    return lambda folder: read_deliveries(spark, str(folder), limit).orderBy("file_name", "record_no")
+        configure(blocks_of(1500))
+    return lambda folder: read_deliveries(spark, str(folder)).orderBy("file_name", "record_no")
 
 
 def test_what_a_csv_writer_wrote_is_read_back(read, tmp_path):
@@ -59,19 +62,59 @@ def test_each_file_is_bound_by_its_own_header(read, tmp_path):
 
 def test_both_ways_of_reading_agree_with_the_definition(read, spark, awkward_dir, tmp_path):
     land_deliveries(DataFolder(spark, awkward_dir).deliveries, str(tmp_path))
-    assert_matches_definition(read(tmp_path).drop("file_name"), "csv_ingest", awkward_dir)
+    records = read(tmp_path).select("file_id", "record_no", *LISTING_COLUMNS)
+    assert_matches_definition(records, "csv_ingest", awkward_dir)
 
 
 def test_a_stray_quote_spoils_no_other_record(read, tmp_path):
-    (tmp_path / "feed.csv").write_text('product_id,product_name\nA,12" pan\nB,"lid, 8"""\nC,"never closed\n')
-    assert rows_of(read(tmp_path), "product_id", "product_name")[:2] == [("A", '12" pan'), ("B", 'lid, 8"')]
-
-
-def test_a_quote_that_swallows_a_large_file_stops_the_job(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfline.sources.deliveries.MAX_RECORD_BYTES", 100)
-    (tmp_path / "feed.csv").write_text('product_id\nA\n"never closed\n' + "B\n" * 100)
-    with pytest.raises(DataQualityError, match="Record 2 of feed.csv"):
-        read_deliveries(spark, str(tmp_path), max_whole_file_bytes=0)
+    text = 'product_name,product_id\n12" pan,A\nTV 32",B\n"lid, 8""",C\nrod,32"\n"6" pot,E\nlast,F\n'
+    (tmp_path / "feed.csv").write_text(text)
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    expected = [('12" pan', "A"), ('TV 32"', "B"), ('lid, 8"', "C"), ("rod", '32"'), ("6", "E"), ("last", "F")]
+    assert rows_of(read(tmp_path).where("NOT broken_quoting"), "product_name", "product_id") == expected * 2
+
+
+def test_the_same_bytes_give_the_same_records_however_they_are_read(spark, configure, tmp_path):
+    rng = random.Random(5)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é b"]
+    header = '\n"a\nnote",product_name,product_id\r\n'
+    texts = [header + "".join(rng.choices(parts, k=rng.randint(0, 400))) for _ in range(8)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"feed_{number}.csv").write_bytes(text.encode())
+        (tmp_path / f"feed_{number}.csv.gz").write_bytes(gzip.compress(text.encode()))
+
+    def records(listings):
+        values = (F.expr(f"if(broken_quoting, NULL, {name})") for name in ("product_id", "product_name"))
+        return sorted(rows_of(listings.select("file_id", "record_no", "broken_quoting", *values)), key=repr)
+
+    cells = small_table(spark, list(enumerate(texts)), "file_id int, csv_text string")
+    in_cells = records(listings_of(split_records(cells)))
+    by_python = [[row for row in csv.reader(io.StringIO(text, newline="")) if row][1:] for text in texts]
+    assert len(in_cells) == sum(map(len, by_python))
+    configure(blocks_of(90) | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert records(read_deliveries(spark, str(tmp_path))) == sorted(in_cells * 2, key=repr)
+
+
+def test_a_header_may_straddle_blocks(spark, configure, tmp_path):
+    (tmp_path / "feed.csv").write_text("\n" * 25 + '"a\nlong\nnote\non\nmany\nmany\nlines",product_id\nx,A\ny,B')
+    configure(blocks_of(10))
+    assert sorted(rows_of(read_deliveries(spark, str(tmp_path)), "record_no", "product_id")) == [(1, "A"), (2, "B")]
+
+
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
+    for day, text in (("a", b"product_id,rating\nA,1\n"), ("b", b"rating,product_id\n2,B\n")):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}/feed.csv.gz").write_bytes(gzip.compress(text))
+    found = rows_of(read_deliveries(spark, str(tmp_path)), "record_no", "product_id", "rating")
+    assert sorted(found) == [(1, "A", "1"), (1, "B", "2")]
+
+
+@pytest.mark.usefixtures("read")
+def test_a_quote_that_swallows_a_large_file_is_reported_and_other_files_go_on(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text('product_id\nA\n"never closed\n' + "B\n" * 3000)
+    (tmp_path / "good.csv").write_text("product_id\nC\n")
+    found = listings_of(read_records(spark, str(tmp_path), LISTING_COLUMNS, max_record_bytes=100))
+    assert dict(rows_of(found, "product_id", "broken_quoting")) == {"A": False, "C": False, "never closed": True}
 
 
 def test_a_huge_field_is_read_whole(spark, tmp_path):
