@@ -22,15 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in a file or folder, or `limit` if that is less. A large folder is not listed to its end."""
-    file_system, location = locate(spark, path)
-    files, size = file_system.listFiles(location, True), 0
-    while size < limit and files.hasNext():
-        size += files.next().getLen()
-    return min(size, limit)
-
-
 def set_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create the marker, and the folder if need be. Setting a marker twice does no harm."""
     file_system, location = locate(spark, f"{folder}/{name}")

@@ -10,11 +10,11 @@ from shelfline import schema
 from shelfline.runtime.actions import map_together
 from shelfline.runtime.local_rows import small_table
 from shelfline.schema import Table
-from shelfline.sources.filesystem import exists, size_up_to
+from shelfline.sources.filesystem import exists
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
-_SPREAD_BELOW_BYTES = 8 * 2**20
-_SPREAD_BYTES_PER_TASK = 2**18
+# By default a file stream ignores files dated a week before its newest, as moved or copied ones can be.
+_NEVER_TOO_OLD = "3650000d"
 
 # The rows of some tables, by their definitions.
 Tables = Mapping[Table, DataFrame]
@@ -58,7 +58,8 @@ class DataFolder:
 
     def stream(self, table: Table, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """The table as a stream of its files, those present and those added later."""
-        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.schema(table.ddl)
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_NEVER_TOO_OLD)
         # A file stream takes a directory or a pattern. Braces make a pattern, which matches a file too.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
@@ -81,11 +82,7 @@ class DataFolder:
 
     @property
     def listings(self) -> DataFrame:
-        """The feed, ready for parsing. That costs several times the scan, so one of few splits is spread out."""
-        rows = self.read(schema.LISTINGS)
-        size = size_up_to(self.spark, self.path(schema.LISTINGS), _SPREAD_BELOW_BYTES)
-        tasks = min(size // _SPREAD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "src_order") if size < _SPREAD_BELOW_BYTES and tasks > 1 else rows
+        return self.read(schema.LISTINGS)
 
     @property
     def deliveries(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.insights.platform import segment_figures, segment_subtotals
 from shelfline.schema import FACT, HISTORY
 from shelfline.streaming.job import StreamJob
-from shelfline.streaming.tables import UpsertTable, combine, keep_newest
+from shelfline.streaming.tables import ProductTable, UpsertTable, combine, keep_newest
 
 
 class CurrentSegments(StreamJob):
@@ -20,7 +20,7 @@ class CurrentSegments(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.products = UpsertTable(spark, f"{output_dir}/products", FACT.ddl, keep_newest("product_id"))
+        self.products = ProductTable(spark, f"{output_dir}/products", FACT.ddl, keep_newest("product_id"))
         columns = segment_subtotals(self.products.read(before=0)).schema.toNullable().toDDL()
         add_up = combine("sum", "price_segment")
         self.segments = UpsertTable(spark, f"{output_dir}/segments", columns, add_up, compact_every=1)
@@ -31,7 +31,8 @@ class CurrentSegments(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         written = self.products.write(rows, batch_id)
-        replaced = segment_subtotals(self.products.read(before=batch_id).join(written, "product_id", "left_semi"))
+        earlier = self.products.read_for(written, before=batch_id)
+        replaced = segment_subtotals(earlier.join(written, "product_id", "left_semi"))
         negated = replaced.withColumns({name: -F.col(name) for name in replaced.drop("price_segment").columns})
         self.segments.write(segment_subtotals(written).unionByName(negated), batch_id)
 

@@ -11,6 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.schema import Table
 from shelfline.sources.tables import DataFolder
 
+# No row is too late, so state is never evicted. RocksDB keeps it off the heap, and saves only what a batch changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job over a stream of `source` rows that keeps its tables and its checkpoint in `output_dir`."""
@@ -34,7 +42,12 @@ class StreamJob(ABC):
         return job.result()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for rows every `interval`, or without one ends when it has caught up."""
+        """Start the job. It looks for rows every `interval`, or without one ends when it has caught up.
+
+        The session gets those of the `STATE_SETTINGS` that it has no value for.
+        """
+        for key, value in STATE_SETTINGS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)

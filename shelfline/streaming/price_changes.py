@@ -9,7 +9,7 @@ from shelfline.operators.running import over_earlier_rows, running_max
 from shelfline.operators.selection import first_per_group, where_parsed
 from shelfline.schema import LISTINGS, PRICE_TYPE
 from shelfline.streaming.job import StreamJob
-from shelfline.streaming.tables import AppendTable, UpsertTable, keep_newest
+from shelfline.streaming.tables import ProductTable, UpsertTable, keep_all, keep_newest
 
 _TIME_ORDER = ("scraped_at", "src_order")
 _SIGHTINGS = f"product_id string, scraped_at timestamp, src_order bigint, discounted_price {PRICE_TYPE}"
@@ -30,7 +30,7 @@ class PriceChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.sightings = AppendTable(spark, f"{output_dir}/sightings", _SIGHTINGS)
+        self.sightings = ProductTable(spark, f"{output_dir}/sightings", _SIGHTINGS, keep_all)
         self.changes = UpsertTable(spark, f"{output_dir}/changes", _CHANGES, keep_newest("src_order"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class PriceChanges(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         arrived = self.sightings.write(rows, batch_id)
-        context = _context_of(arrived, self.sightings.read(before=batch_id))
+        context = _context_of(arrived, self.sightings.read_for(arrived, before=batch_id))
         timeline = over_earlier_rows(
             arrived.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False))),
             ["product_id"],

@@ -13,12 +13,20 @@ from pyspark.sql.types import StructType
 
 from shelfline.operators.selection import first_per_group
 from shelfline.runtime.local_rows import small_table
+from shelfline.runtime.scratch import checkpoint
 from shelfline.sources.tables import store
 from shelfline.sources.versions import Versions
 
 # Reduces the rows of several batches, each with the batch's number as `version`, to one row per key.
 Merge = Callable[[DataFrame], DataFrame]
 
+MAX_PRODUCTS_TO_SEEK = 10_000
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """No row replaces another."""
+    return rows
+
 
 def keep_newest(*keys: str) -> Merge:
     """A later row replaces an earlier one with the same key."""
@@ -42,40 +50,47 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
         self._spark = spark
         self._versions = Versions(spark, folder)
-        self._ddl = ddl
+        self._ddl = self._stored_ddl = ddl
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given batch."""
-        return self._read_versions(self._published(before)).drop("version")
+        return self._typed(self._read_versions(range(self._finished_batches(before))))
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's rows, unless an earlier attempt has, and return its version as written."""
-        if batch_id in self._versions.published():
+        if self._versions.is_published(batch_id):
             # A stateful query saves its state only when its rows are consumed.
             rows.write.format("noop").mode("overwrite").save()
-            return self._read_versions([batch_id]).drop("version")
-        with self._versions.publish(batch_id) as folder:
-            return store(self._typed(rows), folder)
+        else:
+            with self._versions.publish(batch_id) as folder:
+                store(self._version_for(self._typed(rows), batch_id), folder)
+        return self._typed(self._read_versions([batch_id]))
+
+    def _version_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self._ddl)
         return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
 
-    def _published(self, before: int | None) -> list[int]:
-        return [number for number in self._versions.published() if before is None or number < before]
+    def _finished_batches(self, before: int | None) -> int:
+        """Batches are numbered from 0 and finish in order, so a running one needs no listing to know the others."""
+        return max(self._versions.published(), default=-1) + 1 if before is None else before
 
     def _read_versions(self, numbers: Sequence[int]) -> DataFrame:
+        columns = f"{self._stored_ddl}, version bigint"
         if not numbers:
-            return small_table(self._spark, [], self._ddl)
-        reader = self._spark.read.schema(f"{self._ddl}, version bigint")
-        return reader.option("basePath", self._versions.folder).parquet(*map(self._versions.path, numbers))
+            return small_table(self._spark, [], columns)
+        reader = self._spark.read.schema(columns).option("basePath", self._versions.folder)
+        return reader.parquet(*map(self._versions.path, numbers))
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, into which each micro-batch merges its own, also one per key.
+    """A table into which each micro-batch merges its rows.
 
-    A batch writes just its own rows, so it costs the same however large the table is, and `merge` is applied
-    on reading. Every `compact_every` batches the merged table is written whole, and readers start from there.
+    A batch writes just its own rows, and `merge` is applied on reading. Every `compact_every` batches, a version
+    takes in those since the last such one; every `compact_every` of these, all those; and so on. Both the versions
+    to read and the times that a row is rewritten thus grow only with the logarithm of the number of batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str, merge: Merge, compact_every: int = 20) -> None:
@@ -84,17 +99,66 @@ class UpsertTable(AppendTable):
         self._compact_every = compact_every
 
     def read(self, before: int | None = None) -> DataFrame:
-        numbers = self._since_compaction(before)
-        rows = self._read_versions(numbers)
+        return self._read_where("true", before)
+
+    def _read_where(self, condition: str, before: int | None) -> DataFrame:
+        numbers = self._versions_between(0, self._finished_batches(before) - 1)
+        rows = self._read_versions(numbers).where(condition)
         return self._typed(self._merge(rows) if len(numbers) > 1 else rows)
 
+    def _version_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self._versions_between(self._first_batch_in(batch_id), batch_id - 1)
+        if not earlier:
+            return rows
+        own = rows.withColumn("version", F.lit(batch_id))
+        return self._typed(self._merge(self._read_versions(earlier).select(*own.columns).unionByName(own)))
+
+    def _versions_between(self, first_batch: int, last_batch: int) -> list[int]:
+        numbers = []
+        while last_batch >= first_batch:
+            numbers.append(last_batch)
+            last_batch = self._first_batch_in(last_batch) - 1
+        return numbers
+
+    def _first_batch_in(self, version: int) -> int:
+        if version == 0 or self._compact_every == 1:
+            return 0
+        batches = 1
+        while version % (batches * self._compact_every) == 0:
+            batches *= self._compact_every
+        return 0 if version == batches > 1 else version - batches + 1
+
+
+class ProductTable(UpsertTable):
+    """An `UpsertTable` in which a micro-batch looks up its own products.
+
+    Versions are sorted by a hash of `product_id`, so that Parquet's statistics let a lookup skip the other
+    products' files and pages. A batch with very many products would touch nearly all of them, and scans the table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, merge: Merge, compact_every: int = 20) -> None:
+        super().__init__(spark, folder, f"{ddl}, batch_id bigint", merge, compact_every)
+        self._stored_ddl += ", product_hash int"
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id % self._compact_every == 0 and (earlier := self._since_compaction(batch_id)):
-            own = self._typed(rows).withColumn("version", F.lit(batch_id))
-            rows = self._merge(self._read_versions(earlier).unionByName(own))
-        return super().write(rows, batch_id)
-
-    def _since_compaction(self, before: int | None) -> list[int]:
-        numbers = self._published(before)
-        compacted = max((number for number in numbers if number % self._compact_every == 0), default=0)
-        return [number for number in numbers if number >= compacted]
+        """Store the batch's rows, and return just those as written."""
+        written = super().write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        return written.where(F.col("batch_id") == batch_id)
+
+    def read_for(self, products: DataFrame, before: int) -> DataFrame:
+        """The rows from before a batch for these products, among which there may be some for others."""
+        if before == 0:
+            return self.read(before)
+        hashes = products.select(F.hash("product_id")).distinct().limit(MAX_PRODUCTS_TO_SEEK + 1).collect()
+        if len(hashes) > MAX_PRODUCTS_TO_SEEK:
+            return self.read(before)
+        return self._read_where(f"product_hash IN ({', '.join(str(row[0]) for row in hashes) or 'NULL'})", before)
+
+    def _version_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        compacts = self._first_batch_in(batch_id) < batch_id
+        # Ranges are found by sampling, which must not run a stateful query a second time.
+        version = super()._version_for(checkpoint(rows) if compacts else rows, batch_id)
+        version = version.withColumn("product_hash", F.hash("product_id"))
+        if compacts:
+            version = version.repartitionByRange("product_hash")
+        return version.sortWithinPartitions("product_hash")

@@ -1,8 +1,11 @@
 """The streaming jobs give the same tables for any arrival order and batching, and across failures."""
 
+import os
 import random
+import time
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +22,7 @@ from shelfline.streaming.deal_alerts import DealAlerts
 from shelfline.streaming.file_ingest import FileIngest
 from shelfline.streaming.price_changes import PriceChanges
 from shelfline.streaming.quality_monitor import QualityMonitor
-from shelfline.streaming.tables import UpsertTable, combine, keep_newest
+from shelfline.streaming.tables import ProductTable, UpsertTable, combine, keep_newest
 from tests.awkward_data import awkward_tables, write_table
 from tests.support import SOUND_LISTING, assert_matches_definition, assert_same_rows, rows_of
 
@@ -46,12 +49,18 @@ def failing_after_its_writes(job_type):
 
 
 def run_in_pieces(spark, job_type, tmp_path):
-    """Feed the awkward rows to a job in three shuffled parts, with a failure during the second."""
+    """Feed the awkward rows to a job in three shuffled parts, with a failure during the second.
+
+    The last part is dated 30 days back, as a file is after it was moved or copied with its times.
+    """
     tables, data, output_dir = awkward_tables(), DataFolder(spark, f"{tmp_path}/data"), f"{tmp_path}/out"
     rows = random.Random(2).sample(tables[job_type.source], len(tables[job_type.source]))
     write_table(data.folder, schema.FACT, tables[schema.FACT])
     for part in range(3):
         write_table(data.folder, job_type.source, rows[part::3], f"part-{part}.parquet")
+        if part == 2:
+            long_ago = time.time() - 30 * 86_400
+            os.utime(f"{data.path(job_type.source)}/part-2.parquet", (long_ago, long_ago))
         if part == 1:
             with pytest.raises(StreamingQueryException, match="killed for the test"):
                 failing_after_its_writes(job_type).run_over(data, output_dir)
@@ -79,6 +88,11 @@ def test_order_batches_and_failures_do_not_matter(finished, name):
     assert_matches_definition(job.result(), name, data.folder)
 
 
+def test_state_is_kept_in_rocksdb_with_changelogs(finished):
+    job, _ = finished(CategoryActivity)
+    assert any(Path(job.output_dir, "_checkpoint/state").rglob("*.changelog"))
+
+
 def test_each_rejected_listing_is_quarantined_once(finished):
     job, data = finished(BestListing)
     expected = rejected(screen(parse_listings(data.listings)))
@@ -146,6 +160,23 @@ def test_an_upsert_table_reads_only_from_its_last_compaction(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=4"}
 
 
+def test_compactions_grow_in_tiers(spark, tmp_path):
+    ddl = "key string, value int"
+    table = UpsertTable(spark, str(tmp_path), ddl, combine("sum", "key"), compact_every=2)
+    batches_in_version = [table.write(small_table(spark, [("a", 1)], ddl), n).first().value for n in range(8)]
+    assert batches_in_version == [1, 1, 3, 1, 5, 1, 2, 1]
+    assert rows_of(table.read()) == [("a", 8)]
+
+
+def test_a_small_batch_does_not_reread_the_stored_table(spark, tmp_path):
+    table = ProductTable(spark, str(tmp_path), "product_id string, price bigint", keep_newest("product_id"))
+    table.write(spark.range(400_000, numPartitions=1).selectExpr("'P' || id AS product_id", "id AS price"), 0)
+    found = table.read_for(small_table(spark, [("P7",)], "product_id string"), before=1)
+    assert [(row.product_id, row.price) for row in found.collect()] == [("P7", 7)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_sums_survive_compaction_replays_and_an_unfinished_write(spark, tmp_path):
     ddl = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), ddl, combine("sum", "key"), compact_every=2)
