@@ -1,17 +1,18 @@
 """Building one snapshot per scrape day from the feed, as daily runs would have."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import utc_day, utc_midnight
+from shelfline.functions.text import MISSING_MARKERS
 from shelfline.listings.intake import take_in
 from shelfline.listings.parsing import parse_listings
 from shelfline.listings.rules import ACCEPTANCE_RULES
 from shelfline.runtime.actions import run_together
-from shelfline.schema import FACT, MEASURES, Field, Table
+from shelfline.schema import FACT, LISTINGS, MEASURES, Field, Table
 from shelfline.sources.dated import DATE_COLUMN, replace_or_clear_dates
 from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import DataFolder
@@ -28,6 +29,7 @@ DAILY_SNAPSHOTS = Table(
     ),
 )
 _RULES = ("scrape_time", *ACCEPTANCE_RULES)
+_BEING_WRITTEN, _NO_LISTINGS = "started", "emptied"
 
 # A UTC scrape day. None stands for the listings without a scrape time, which can only be quarantined.
 Day = date | None
@@ -40,29 +42,31 @@ def backfill_snapshots(
     last_day: date | None = None,
     force: bool = False,
     days_per_step: int = 31,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
 ) -> list[Day]:
     """Write the snapshots of a range of UTC days, by default all, and return the days that were written.
 
-    Each day replaces only its own part of the snapshot table and of `quarantine`. Progress is recorded
-    after every `days_per_step` days. A day that is finished and has had no late listings since is skipped
-    unless `force` is set, so a restart does just what is left.
+    Each day replaces only its own part of the snapshot table and of `quarantine`, and a day that has lost all
+    its listings is emptied. Progress is recorded after every `days_per_step` days, with a checksum of each
+    day's listings. A day that is finished and unchanged is skipped unless `force` is set, so a restart does
+    just what is left.
     """
-    spark = listings.sparkSession
-    progress_dir = f"{output_dir}/_finished"
+    progress = _Progress(listings.sparkSession, f"{output_dir}/_finished")
     dated = listings.withColumn(DATE_COLUMN, utc_day(F.col("scraped_at")))
 
-    # One row per calendar day.
-    extents = _scraped_between(dated, first_day, last_day).groupBy(DATE_COLUMN)
-    extents = extents.agg(F.count("*"), F.max("src_order")).collect()
-    marker_of = {day: f"{day or 'undated'}_{rows}_{last}" for day, rows, last in extents}
-    finished = set() if force else set(markers(spark, progress_dir))
-    pending = sorted((day for day in marker_of if marker_of[day] not in finished), key=marker_of.get)
+    def in_range(day: Day) -> bool:
+        return (first_day or day) <= day <= (last_day or day) if day else not (first_day or last_day)
+
+    contents = {day: _NO_LISTINGS for day in progress.states if in_range(day)}
+    contents |= _checksums(_scraped_between(dated, first_day, last_day), missing_markers)
+    pending = [day for day, content in contents.items() if force or content != progress.states.get(day)]
+    pending.sort(key=lambda day: (day is None, day))
 
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
-        _write_days(dated, output_dir, days)
-        for day in days:
-            set_marker(spark, progress_dir, marker_of[day])
+        progress.record(dict.fromkeys(days, _BEING_WRITTEN))
+        _write_days(parse_listings(dated, missing_markers), output_dir, days)
+        progress.record({day: contents[day] for day in days})
     return pending
 
 
@@ -71,6 +75,28 @@ def read_daily_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     return DataFolder(spark, output_dir).read_or_empty(DAILY_SNAPSHOTS).select(*DAILY_SNAPSHOTS.columns)
 
 
+class _Progress:
+    """The last recorded state of each day, kept as markers called `<day>_<step>_<state>`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        entries = sorted((int(step), day, state) for day, step, state in (m.split("_") for m in markers(spark, folder)))
+        self._step = entries[-1][0] if entries else 0
+        self.states = {None if day == "undated" else date.fromisoformat(day): state for _, day, state in entries}
+
+    def record(self, states: Mapping[Day, str]) -> None:
+        self._step += 1
+        for day, state in states.items():
+            set_marker(self._spark, self._folder, f"{day or 'undated'}_{self._step}_{state}")
+
+
+def _checksums(dated: DataFrame, missing_markers: Sequence[str]) -> dict[Day, str]:
+    """One per calendar day, of its listings and of the markers that they are read with."""
+    nulls = (F.col(name).isNull() for name in LISTINGS.columns)
+    listing = F.xxhash64(F.lit(repr(sorted(missing_markers))), *LISTINGS.columns, *nulls)
+    return dict(dated.groupBy(DATE_COLUMN).agg(F.sum(listing.cast("decimal(28,0)")).cast("string")).collect())
+
+
 def _scraped_between(listings: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     if first_day:
         listings = listings.where(F.col("scraped_at") >= utc_midnight(first_day))
@@ -88,7 +114,7 @@ def _write_days(dated: DataFrame, output_dir: str, days: Sequence[Day]) -> None:
         chosen = chosen.unionByName(dated.where(F.col("scraped_at").isNull()))
 
     output = DataFolder(dated.sparkSession, output_dir)
-    with take_in(parse_listings(chosen), _RULES, per=("product_id", DATE_COLUMN)) as intake:
+    with take_in(chosen, _RULES, per=("product_id", DATE_COLUMN)) as intake:
         snapshots = with_stored_rating(intake.best).select(*DAILY_SNAPSHOTS.columns)
         run_together(
             output.spark,

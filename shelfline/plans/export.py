@@ -9,7 +9,7 @@ from shelfline.errors import DataQualityError
 from shelfline.operators.joins import attach
 from shelfline.runtime.actions import map_together, run_together
 from shelfline.schema import STAR_TABLES, Table
-from shelfline.sources.csv_tables import read_csv_table, write_csv_table
+from shelfline.sources.csv_tables import exporting, read_csv_table, write_csv_table
 from shelfline.sources.tables import Warehouse
 
 
@@ -33,7 +33,8 @@ def export_warehouse(warehouse: Warehouse, output_dir: str) -> Export:
             raise DataQualityError(f"The export of {table.name} holds {found} rows, not {expected}.")
         return read_back, found
 
-    tables, row_counts = zip(*map_together(spark, export, STAR_TABLES))
+    with exporting(spark, output_dir):
+        tables, row_counts = zip(*map_together(spark, export, STAR_TABLES))
     return Export(Warehouse(*tables), dict(zip(STAR_TABLES, row_counts)))
 
 
@@ -41,5 +42,10 @@ def flatten(warehouse: Warehouse) -> DataFrame:
     """Every fact row with its product, its category and the product's number of `bridge_rows`."""
     links = warehouse.bridge.groupBy("product_id").agg(F.count("*").alias("bridge_rows"))
     counted = attach(warehouse.fact, links, ["product_id"], "left").fillna(0, ["bridge_rows"])
-    named = attach(counted, warehouse.products.drop("cat_leaf"), ["product_id"], "left")
+    return with_dimensions(warehouse._replace(fact=counted))
+
+
+def with_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Every fact row with its product and its category, or nulls for those that are absent."""
+    named = attach(warehouse.fact, warehouse.products.drop("cat_leaf"), ["product_id"], "left")
     return named.join(warehouse.categories, "category_key", "left")

@@ -1,5 +1,8 @@
 """Loading text exports into typed warehouse tables, with the checks that a database would make."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +11,8 @@ from shelfline.functions.strict_types import type_problem, typed_value
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import pinned, union_all
 from shelfline.runtime.actions import map_together, run_together
-from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import EXPORTS, Table
+from shelfline.sources.staging import staged
 from shelfline.sources.tables import DataFolder, Tables, Warehouse, store
 from shelfline.sources.versions import Versions
 
@@ -22,27 +25,42 @@ def load_warehouse(exports: Tables, warehouse_dir: str) -> DataFrame:
     doubles nothing.
     """
     spark = exports[EXPORTS[0]].sparkSession
-    judged: dict[Table, DataFrame] = {}
-
-    def judge(export: Table) -> DataFrame:
-        parents = {column: _loaded(parent, judged[parent]) for column, parent in export.references.items()}
-        return store(judge_lines(export, exports[export], parents), scratch_folder(spark, export.name))
-
-    dimensions = [export for export in EXPORTS if not export.references]
-    dependants = [export for export in EXPORTS if export.references]
-    for tier in (dimensions, dependants):
-        judged.update(zip(tier, map_together(spark, judge, tier)))
-
-    outcomes = union_all(_with_line_as_map(export, judged[export]) for export in EXPORTS)
-    with Versions(spark, warehouse_dir).publish() as folder:
-        loaded = Warehouse(*(_loaded(export, judged[export]) for export in EXPORTS))
-        written, _ = run_together(
-            spark,
-            lambda: DataFolder(spark, folder).write_warehouse(loaded),
-            lambda: store(outcomes.where(F.col("outcome") != "loaded"), f"{folder}/quarantine"),
+    with judged_exports(exports) as judged, Versions(spark, warehouse_dir).publish() as folder:
+        loaded = Warehouse(*(loaded_lines(export, judged[export]) for export in EXPORTS))
+        written, outcomes = run_together(
+            spark, lambda: DataFolder(spark, folder).write_warehouse(loaded), lambda: record_outcomes(judged, folder)
         )
     written.register_views()
-    return outcomes.drop("line")
+    return outcomes
+
+
+@contextmanager
+def judged_exports(exports: Tables) -> Iterator[Tables]:
+    """The four exports with the `outcome` of `judge_lines`, held for the block. Dimensions are judged first."""
+    spark = exports[EXPORTS[0]].sparkSession
+    judged: dict[Table, DataFrame] = {}
+    with ExitStack() as held:
+
+        def judge(export: Table) -> DataFrame:
+            parents = {column: loaded_lines(parent, judged[parent]) for column, parent in export.references.items()}
+            return held.enter_context(staged(judge_lines(export, exports[export], parents)))
+
+        dimensions = [export for export in EXPORTS if not export.references]
+        dependants = [export for export in EXPORTS if export.references]
+        for tier in (dimensions, dependants):
+            judged.update(zip(tier, map_together(spark, judge, tier)))
+        yield judged
+
+
+def record_outcomes(judged: Tables, folder: str) -> DataFrame:
+    """Write the refused lines to `quarantine` and every line's outcome to `outcomes`, and return the latter."""
+    lines = union_all(_with_line_as_map(export, judged[export]) for export in EXPORTS)
+    outcomes, _ = run_together(
+        lines.sparkSession,
+        lambda: store(lines.drop("line"), f"{folder}/outcomes"),
+        lambda: store(lines.where(F.col("outcome") != "loaded"), f"{folder}/quarantine"),
+    )
+    return outcomes
 
 
 def judge_lines(export: Table, lines: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
@@ -77,9 +95,10 @@ def judge_lines(export: Table, lines: DataFrame, parents: dict[str, DataFrame])
     return marked.select(*lines.columns, F.coalesce("outcome", F.lit("loaded")).alias("outcome"))
 
 
-def _loaded(export: Table, judged: DataFrame) -> DataFrame:
+def loaded_lines(export: Table, judged: DataFrame) -> DataFrame:
+    """The 'loaded' lines in their target types, with their `line_no`."""
     values = (typed_value(field).alias(field.name) for field in export.fields)
-    return judged.where(F.col("outcome") == "loaded").select(*values)
+    return judged.where(F.col("outcome") == "loaded").select("line_no", *values)
 
 
 def _with_line_as_map(export: Table, judged: DataFrame) -> DataFrame:

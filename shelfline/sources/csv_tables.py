@@ -1,14 +1,24 @@
 """The star tables as headed UTF-8 CSV, one folder per table, in a dialect that loses nothing."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.running import number_rows
+from shelfline.errors import DataQualityError
+from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.selection import pinned
 from shelfline.runtime.actions import map_together
-from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import EXPORTS, STAR_TABLES, Table
+from shelfline.sources.csv_records import list_files, read_records
+from shelfline.sources.csv_syntax import fields_of, has_broken_quoting, has_complete_header, values_at_positions
+from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import Tables
 
+# The `line_no` of a table's second file goes on from here, that of its third from twice this, and so on.
+LINES_PER_FILE = 10**12
+
 # Quotes are doubled and a backslash is ordinary. A fixed line end keeps carriage returns as they are.
 _DIALECT = {
     "header": True,
@@ -33,16 +43,40 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))
 
 
+@contextmanager
+def exporting(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark the folder's tables as not belonging together until the block has succeeded."""
+    step = len(markers(spark, f"{folder}/_progress"))
+    set_marker(spark, f"{folder}/_progress", f"{step:09}_started")
+    yield
+    set_marker(spark, f"{folder}/_progress", f"{step + 1:09}_finished")
+
+
 def read_csv_exports(spark: SparkSession, folder: str) -> Tables:
     """The four tables as lines of text for `load_warehouse`, from `<table>` folders or `<table>.csv` files.
 
-    These may have been edited by hand, so the line ending is detected. `line_no` follows the files' order.
+    A large file is read by many tasks. `line_no` counts a file's records and follows the files' order. An export
+    that was stopped halfway, a file that lacks a column and one with broken quoting are refused.
     """
+    if max(markers(spark, f"{folder}/_progress"), default="").endswith("started"):
+        raise DataQualityError(f"The last export to {folder} did not finish, so its tables may be of different runs.")
 
     def lines(table: Table) -> DataFrame:
-        options = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
-        text = spark.read.options(**options, **_READING).csv(f"{folder}/{table.name}{{,.csv}}")
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
-        return number_rows(checkpoint(text.select(place, *table.columns)), ["place"], "line_no").drop("place")
+        path = f"{folder}/{table.name}{{,.csv}}"
+        records = read_records(spark, path, table.columns)
+        unsound = records.where(~has_complete_header() | has_broken_quoting(F.col("record")))
+        if faulty_file := unsound.agg(F.min("file_path")).first()[0]:
+            raise DataQualityError(f"{faulty_file} lacks a column of {table.name} or has broken quoting.")
+        values = F.col("values")
+        return (
+            records.where("record_no IS NOT NULL")
+            .join(broadcast_if_small(list_files(spark, path)), "file_path")
+            .withColumn("fields", pinned(fields_of(F.col("record"))))
+            .withColumn("values", pinned(values_at_positions(F.col("fields"))))
+            .select(
+                (F.col("file_no") * LINES_PER_FILE + F.col("record_no")).alias("line_no"),
+                *(F.nullif(values[index], F.lit("")).alias(name) for index, name in enumerate(table.columns)),
+            )
+        )
 
     return dict(zip(EXPORTS, map_together(spark, lines, STAR_TABLES)))
