@@ -7,6 +7,8 @@ from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, value_score
 from shelfline.operators.selection import top_per_group
 from shelfline.schema import MEASURES
 
+_LEADERS_PER_PLACE = 20
+
 
 def _top_with_names(rows: DataFrame, products: DataFrame, score: str, limit: int) -> DataFrame:
     """The rows of known products with the highest score, null being highest, and their names.
@@ -45,6 +47,15 @@ def hidden_gems(
 
 
 def most_reviewed(fact: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
-    """The products with the most reviews."""
-    top = _top_with_names(fact, products, "rating_count", limit)
+    """The products with the most reviews, an unknown number counting as the most.
+
+    A first look at the leaders, without a shuffle, tells how many reviews it takes to be in the list. Only the
+    rows that have them are joined. Should too few leaders have a product, all rows are.
+    """
+    order = [F.desc_nulls_first("rating_count"), F.asc("product_id"), F.desc("ingestion_date")]
+    leaders = F.broadcast(fact.orderBy(*order).limit(_LEADERS_PER_PLACE * limit))
+    known = products.join(leaders, "product_id").orderBy(*order).limit(limit).select("rating_count").collect()
+    if known and len(known) == limit:
+        fact = fact.where(F.col("rating_count").isNull() | (F.col("rating_count") >= F.lit(known[-1][0])))
+    top = top_per_group(fact, ["product_id"], order, limit).join(products, "product_id").orderBy(*order).limit(limit)
     return top.select("product_id", "product_name", "rating_count", "rating", "discounted_price")

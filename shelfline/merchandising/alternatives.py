@@ -15,8 +15,6 @@ from shelfline.warehouse.current import newest_facts
 
 _CENT = Decimal("0.01")
 _PRICE_CEILING = 10**8
-# Enough bits for any stored rating, counted in hundredths of a star.
-_RATING_BITS = 17
 
 
 def _price_band(price: Column, markup: Decimal) -> Column:
@@ -80,7 +78,8 @@ def price_rating_frontier(fact: DataFrame) -> DataFrame:
     """The products that no other of their category beats on price, rating and reviews together."""
     point = ["category_key", "discounted_price", "rating", "rating_count"]
     products = newest_facts(fact).where("discounted_price > 0 AND rating > 0 AND rating_count > 0")
-    frontier = _unbeaten_from_above(_unbeaten_among_equally_rated(products), point)
+    rating_bits = max(1, int(100 * (fact.agg(F.max("rating")).first()[0] or 0))).bit_length()
+    frontier = _unbeaten_from_above(_unbeaten_among_equally_rated(products), point, rating_bits)
     return attach(products, frontier, point, "left_semi").select("product_id", *point)
 
 
@@ -97,14 +96,14 @@ def _unbeaten_among_equally_rated(products: DataFrame) -> DataFrame:
     return swept.where(reviews > F.zeroifnull("to_beat")).drop("to_beat")
 
 
-def _unbeaten_from_above(points: DataFrame, point: list[str]) -> DataFrame:
+def _unbeaten_from_above(points: DataFrame, point: list[str], rating_bits: int) -> DataFrame:
     """The points with more reviews than all that are better rated and cost no more.
 
     One rating is above another exactly if, at some bit, it has a 1, the other has a 0, and their higher
     bits agree. So one sweep per bit and run of higher bits brings each point all its better-rated rivals.
     """
     hundredths = (F.col("rating") * 100).cast("int")
-    lanes = points.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_RATING_BITS - 1)))).withColumns(
+    lanes = points.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(rating_bits - 1)))).withColumns(
         {
             "higher_bits": F.call_function("shiftright", hundredths, F.col("bit") + 1),
             "is_rival": F.getbit(hundredths, F.col("bit")) == 1,

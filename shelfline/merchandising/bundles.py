@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, implied_discount
 from shelfline.merchandising.promotions import best_value_first, gems_next_door, with_value_score
-from shelfline.merchandising.taxonomy import category_overlap
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import first_per_group, top_per_group
 from shelfline.runtime.scratch import checkpoint
@@ -30,7 +29,7 @@ def promotion_bundles(
     `placement` 'banner' and the others 'checkout'.
     """
     offers = checkpoint(_deals_and_gems(warehouse, deal, gem))
-    companions = checkpoint(_companions(offers.where("is_gem"), warehouse, gems_per_bundle))
+    companions = checkpoint(_companions(offers, warehouse, gems_per_bundle))
     deals = with_category(offers.where("is_deal"), warehouse.categories, "cat_l1")
     bundles = attach(deals, companions, ["category_key"])
 
@@ -61,14 +60,34 @@ def _slot(position: Column, affinity: Column) -> Column:
     return F.struct(position.alias("position"), affinity.cast("double").alias("affinity"), "item")
 
 
-def _companions(gems: DataFrame, warehouse: Warehouse, limit: int) -> DataFrame:
-    """For each category, an array of the leading `gems` of its `limit` closest other categories."""
-    both_ways = F.stack(F.lit(2), "key_a", "key_b", "key_b", "key_a").alias("for_key", "category_key")
-    co_shelved = (
-        category_overlap(warehouse.bridge, warehouse.categories)
-        .select(both_ways, F.col("overlap").alias("affinity"))
-        .join(first_per_group(gems, ["category_key"], best_value_first()), "category_key")
+def _affinities(offers: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The Jaccard overlap of the products of each category with a deal, `for_key`, and each other with a gem."""
+    roles = offers.groupBy("category_key").agg(F.some("is_deal").alias("has_deal"), F.some("is_gem").alias("has_gem"))
+    shelvings = checkpoint(bridge.join(roles, "category_key").distinct())
+    keys = (F.expr(f"sort_array(collect_set(if(has_{it}, category_key, NULL))) AS {it}s") for it in ("deal", "gem"))
+    pairs = (
+        shelvings.groupBy("product_id")
+        .agg(*keys)
+        .groupBy("deals", "gems")
+        .count()
+        .select(F.explode("deals").alias("for_key"), "gems", "count")
+        # Spreads the expansion of one very long set over many tasks.
+        .hint("rebalance", "for_key")
+        .withColumn("category_key", F.explode("gems"))
+        .where("for_key != category_key")
+        .groupBy("for_key", "category_key")
+        .agg(F.sum("count").alias("shared"))
     )
+    sizes = shelvings.groupBy("category_key").count()
+    sized = pairs.join(sizes.toDF("for_key", "own"), "for_key").join(sizes, "category_key")
+    return sized.selectExpr("for_key", "category_key", "shared / (own + count - shared) AS affinity")
+
+
+def _companions(offers: DataFrame, warehouse: Warehouse, limit: int) -> DataFrame:
+    """For each category with a deal, an array of the leading `gems` of its `limit` closest other categories."""
+    gems = offers.where("is_gem")
+    leading = first_per_group(gems, ["category_key"], best_value_first())
+    co_shelved = _affinities(offers, warehouse.bridge).join(leading, "category_key")
     next_door = gems_next_door(gems, warehouse.categories, per_category=1, limit=limit).drop("position")
     candidates = (
         co_shelved.unionByName(next_door.withColumn("affinity", F.lit(0.0)))

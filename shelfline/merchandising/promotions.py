@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.retail import DEAL, GEM, DealRule, GemRule, value_score
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import top_per_group
+from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 
@@ -55,7 +56,7 @@ def gems_next_door(gems: DataFrame, categories: DataFrame, per_category: int, li
 
 def cross_sell_gems(fact: DataFrame, categories: DataFrame, rule: GemRule = GEM, limit: int = 3) -> DataFrame:
     """For every product, the best hidden gems from other categories under the same main category."""
-    current = newest_facts(fact)
+    current = checkpoint(newest_facts(fact).drop("ingestion_date", "actual_price"))
     offers = gems_next_door(with_value_score(current, rule.holds()), categories, limit, limit).select(
         F.col("for_key").alias("category_key"),
         "position",

@@ -11,9 +11,11 @@ from shelfline.runtime.scratch import checkpoint
 
 def _with_smallest(rows: DataFrame, value: str, sharing: str, name: str) -> DataFrame:
     """Add the smallest `value` among the rows with the same non-null `sharing`, or else the row's own."""
-    groups = rows.groupBy(sharing).agg(F.min(value).alias(name), F.count(sharing).alias("sharers"))
-    shared = groups.where("sharers > 1").drop("sharers")
-    return attach(rows, shared, [sharing], "left").withColumn(name, F.coalesce(name, value)).drop(sharing)
+    sharers, loners = rows.where(F.col(sharing).isNotNull()), rows.where(F.col(sharing).isNull())
+    groups = sharers.groupBy(sharing).agg(F.min(value).alias(name), F.count("*").alias("sharers"))
+    linked = attach(sharers, groups.where("sharers > 1").drop("sharers"), [sharing], "left")
+    everyone = linked.unionByName(loners, allowMissingColumns=True)
+    return everyone.withColumn(name, F.coalesce(name, value)).drop(sharing)
 
 
 def variant_families(products: DataFrame) -> DataFrame:

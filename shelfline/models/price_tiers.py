@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.retail import PRICE_SEGMENTS, Bands
 from shelfline.operators.joins import attach
+from shelfline.runtime.actions import cached
 from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
 _TIERS = Bands(PRICE_SEGMENTS.limits, tuple(range(1, len(PRICE_SEGMENTS.labels) + 1)))
 _MAX_CATEGORIES_TO_BROADCAST = 100_000
+_ITERATIONS_PER_CHECKPOINT = 2
 # Distances this close are equal but for floating-point rounding.
 _TIE_MARGIN = 1e-13
 
@@ -25,14 +27,17 @@ def fit_price_tiers(fact: DataFrame, categories: DataFrame, iterations: int = 20
         .groupBy("cat_l1", price)
         .agg(F.count("*").alias("products"), F.log(price).alias("log_price"))
     )
-    few_categories = points.select("cat_l1").distinct().count() <= _MAX_CATEGORIES_TO_BROADCAST
     means = [_mean_log_price(F.col("tier") == tier).alias(f"centre_{tier}") for tier in _TIERS.labels]
     reassigned = [*map(F.col, points.columns), _nearest_tier().alias("tier")]
 
-    tiered = points.withColumn("tier", _TIERS.of(price))
-    for _ in range(iterations):
-        centres = checkpoint(tiered.groupBy("cat_l1").agg(*means))
-        tiered = attach(points, F.broadcast(centres) if few_categories else centres, ["cat_l1"]).select(reassigned)
+    with cached(points):
+        few_categories = points.select("cat_l1").distinct().count() <= _MAX_CATEGORIES_TO_BROADCAST
+        tiered = points.withColumn("tier", _TIERS.of(price))
+        for left in reversed(range(iterations)):
+            centres = tiered.groupBy("cat_l1").agg(*means)
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                centres = checkpoint(centres)
+            tiered = attach(points, F.broadcast(centres) if few_categories else centres, ["cat_l1"]).select(reassigned)
 
     return tiered.groupBy("cat_l1", "tier").agg(
         F.sum("products").alias("product_count"),

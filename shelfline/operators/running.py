@@ -49,16 +49,11 @@ def over_earlier_rows(rows: DataFrame, keys: Sequence[str], order: Order, **aggr
     """
     # Range bounds come from a sample, so the cut is stored before it is read twice.
     ranges = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
-    if ranges.rdd.getNumPartitions() == 1:
-        return _within_ranges(ranges, keys, _RANGE, order, aggregates).drop(_RANGE)
-    return over_earlier_ranges(ranges, keys, _RANGE, order, **aggregates).drop(_RANGE)
+    n_ranges, local = ranges.rdd.getNumPartitions(), _within_ranges(ranges, keys, order, aggregates)
+    if n_ranges == 1:
+        return local.drop(_RANGE)
 
-
-def over_earlier_ranges(
-    rows: DataFrame, keys: Sequence[str], range_column: str, order: Order, **aggregates: Running
-) -> DataFrame:
-    """`over_earlier_rows` for groups that are already cut into ordered ranges, such as file blocks."""
-    earlier_ranges = Window.partitionBy(*keys).orderBy(range_column).rowsBetween(*_BEFORE)
+    earlier_ranges = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(*_BEFORE)
     subtotals, carries, merged = [], {}, {}
     for name, (value, aggregate, merge) in aggregates.items():
         carry = f"_carried_{name}"
@@ -66,17 +61,15 @@ def over_earlier_ranges(
         carries[carry] = aggregate(F.col(carry)).over(earlier_ranges)
         merged[name] = merge(F.col(carry), F.col(name))
 
-    carried = rows.groupBy(*keys, range_column).agg(*subtotals).withColumns(carries)
-    # Only the first group of a range can have begun before it, so at most one row per range is left.
-    carried = F.broadcast(carried.dropna(how="all", subset=list(carries)))
-    local = _within_ranges(rows, keys, range_column, order, aggregates)
-    return attach(local, carried, [*keys, range_column], "left").withColumns(merged).drop(*carries)
+    carried = ranges.groupBy(*keys, _RANGE).agg(*subtotals).withColumns(carries)
+    # Only the first group of a range can have begun before it, so at most one row per range is left. The limit
+    # drops none of them. It tells Spark their size, which then decides on a broadcast by its own threshold.
+    carried = carried.dropna(how="all", subset=list(carries)).limit(n_ranges)
+    return attach(local, carried, [*keys, _RANGE], "left").withColumns(merged).drop(_RANGE, *carries)
 
 
-def _within_ranges(
-    rows: DataFrame, keys: Sequence[str], range_column: str, order: Order, aggregates: Mapping[str, Running]
-) -> DataFrame:
-    window = Window.partitionBy(*keys, range_column).orderBy(*order).rowsBetween(*_BEFORE)
+def _within_ranges(rows: DataFrame, keys: Sequence[str], order: Order, aggregates: Mapping[str, Running]) -> DataFrame:
+    window = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(*_BEFORE)
     nothing = F.lit(None)
     return rows.withColumns(
         {name: merge(nothing, aggregate(value).over(window)) for name, (value, aggregate, merge) in aggregates.items()}

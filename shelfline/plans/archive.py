@@ -19,12 +19,15 @@ _HISTORY_MARKER = "history"
 
 
 def settle_history(history: DataFrame) -> DataFrame:
-    """The last load of each product and date, with the number of different loads that it `superseded`."""
-    loads = history.distinct()
-    return loads.groupBy(*SNAPSHOT_KEY).agg(
+    """The last load of each product and date, with the number of different loads that it `superseded`.
+
+    Rows of one load are copies, so loads are told apart by their time. That takes one shuffle, and a set no
+    larger than the number of times that the date was loaded.
+    """
+    return history.groupBy(*SNAPSHOT_KEY).agg(
         *(F.max_by(name, "loaded_at").alias(name) for name in _VALUES),
         F.lit("archive").alias("source"),
-        (F.count("*") - 1).alias("superseded"),
+        (F.size(F.collect_set("loaded_at")) - 1).cast("bigint").alias("superseded"),
     )
 
 

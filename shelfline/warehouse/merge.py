@@ -1,26 +1,38 @@
 """Merging a new scrape into the standing star schema. Merging the same scrape twice changes nothing."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.runtime.scratch import checkpoint
-from shelfline.schema import BRIDGE, PRODUCTS
+from shelfline.schema import PRODUCTS
 from shelfline.sources.tables import Warehouse
 from shelfline.warehouse.current import newest_facts
 from shelfline.warehouse.star import build_fact, key_categories
 
 
-def merge_categories(stored: DataFrame, listings: DataFrame) -> DataFrame:
+def next_category_key(stored: DataFrame) -> int:
+    """The key after the largest, or 1."""
+    return (stored.agg(F.max("category_key")).first()[0] or 0) + 1
+
+
+def with_missing_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The stored rows as they are, and the offered ones whose `key`, by default the whole row, is not among them."""
+    missing = offered.join(stored, list(key or stored.columns), "left_anti")
+    return stored.unionByName(missing.select(*stored.columns))
+
+
+def merge_categories(stored: DataFrame, listings: DataFrame, by: str = "src_order") -> DataFrame:
     """The stored categories, 'kept', and the listings' new paths, 'inserted', as told by `action`.
 
-    Stored keys never change, since facts use them. New ones go on from the largest, in order of arrival.
+    Stored keys never change, since facts use them. New ones go on from the largest, in the order of
+    their smallest `by`, which by default is that of arrival.
     """
-    last_key = stored.agg(F.max("category_key")).first()[0] or 0
-    first_seen = listings.groupBy("category_path").agg(F.min("src_order").alias("src_order"))
+    first_seen = listings.groupBy("category_path").agg(F.min(by).alias(by))
     new_paths = first_seen.join(stored, "category_path", "left_anti")
-    inserted = key_categories(new_paths, by="src_order", first_key=last_key + 1)
+    inserted = key_categories(new_paths, by, first_key=next_category_key(stored))
     return stored.withColumn("action", F.lit("kept")).unionByName(
         inserted.withColumn("action", F.lit("inserted"))
     )
@@ -47,17 +59,19 @@ def merge_products(stored: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-def merge_scrape(stored: Warehouse, best: DataFrame, run_date: date | None = None) -> Warehouse:
+def merge_scrape(
+    stored: Warehouse, best: DataFrame, run_date: date | None = None, key_paths_by: str = "src_order"
+) -> Warehouse:
     """The warehouse after a scrape, with one fact row per product. Cache or store `best` first.
 
     A scraped product's new row replaces all its stored ones; any other product keeps its newest.
     """
-    categories = checkpoint(merge_categories(stored.categories, best).drop("action"))
+    categories = checkpoint(merge_categories(stored.categories, best, key_paths_by).drop("action"))
     scraped = build_fact(best, categories, run_date)
     not_scraped = newest_facts(stored.fact).join(best.select("product_id"), "product_id", "left_anti")
     return Warehouse(
         products=merge_products(stored.products, best).drop("action"),
         categories=categories,
-        bridge=stored.bridge.unionByName(scraped.select(*BRIDGE.columns)).distinct(),
+        bridge=with_missing_rows(stored.bridge, scraped),
         fact=scraped.unionByName(not_scraped),
     )

@@ -62,11 +62,10 @@ def build_fact(best: DataFrame, categories: DataFrame, run_date: date | None = N
 
 
 def build_star(best: DataFrame, run_date: date | None = None) -> Warehouse:
-    """All four tables of deduplicated listings. Each reads `best`, so cache or store that first."""
+    """All four tables of deduplicated listings. Three read `best`, so cache or store that first."""
     categories = checkpoint(build_categories(best))
-    return Warehouse(
-        build_products(best), categories, build_bridge(best, categories), build_fact(best, categories, run_date)
-    )
+    fact = checkpoint(build_fact(best, categories, run_date))
+    return Warehouse(build_products(best), categories, fact.select(*BRIDGE.columns), fact)
 
 
 def multi_category_bridge(cleaned: DataFrame) -> DataFrame:

@@ -5,16 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.history.prices import price_periods
 from shelfline.listings.rules import WAREHOUSE_RULES, clean_listings
-from shelfline.merchandising.promotions import featured_deals
 from shelfline.operators.joins import attach
-from shelfline.plans.colocate import colocate_by_product
+from shelfline.plans.archive import settle_history
 from shelfline.registry import named_queries
-from shelfline.schema import CATEGORIES, FACT, HISTORY, PRODUCTS
-from shelfline.sources.deliveries import listings_of, split_records
+from shelfline.sources.deliveries import listings_of, read_deliveries, split_records
 from shelfline.sources.tables import DataFolder
-from tests.support import assert_matches_definition
+from shelfline.warehouse.merge import with_missing_rows
 
 QUERIES = named_queries()
 JIT_LIMIT_BYTES = 8000
@@ -88,14 +85,30 @@ def test_a_hot_key_is_split_when_group_figures_are_attached(spark, explain, conf
     assert "skew=true" in explain(joined)
 
 
+def test_only_the_rows_that_can_be_most_reviewed_are_read(spark, data_dir, explain):
+    plan = explain(QUERIES["popular_products"](spark, data_dir), "formatted")
+    assert re.search(r"PushedFilters: .*IsNull\(rating_count\)", plan)
+    assert plan.count("dim_product.parquet") == 1
+
+
+def test_the_history_is_settled_in_one_shuffle(spark, data_dir, explain):
+    assert explain(settle_history(DataFolder(spark, data_dir).history)).count("Exchange") == 1
+
+
+def test_a_refresh_neither_aggregates_the_bridge_nor_reads_it_for_its_result(spark, awkward_dir, explain):
+    data = DataFolder(spark, awkward_dir)
+    assert "Aggregate" not in explain(with_missing_rows(data.bridge, data.fact))
+    assert "bridge" not in explain(QUERIES["warehouse_refresh"](spark, awkward_dir), "formatted")
+
+
+def test_the_feed_is_parsed_where_it_is_read(spark, data_dir, explain):
+    assert "Exchange" not in explain(QUERIES["clean_listing_numbers"](spark, data_dir))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_colocated_tables_need_no_shuffle_by_product(spark, awkward_dir, explain, tmp_path):
-    source = {table: DataFolder(spark, awkward_dir).read(table) for table in (FACT, PRODUCTS, CATEGORIES, HISTORY)}
-    tables = colocate_by_product(source, DataFolder(spark, str(tmp_path)), "default", buckets=4)
-    results = {
-        "price_periods": price_periods(tables[HISTORY]),
-        "featured_deals_by_category": featured_deals(tables[FACT], tables[PRODUCTS], tables[CATEGORIES]),
-    }
-    for name, result in results.items():
-        assert "hashpartitioning(product_id" not in explain(result)
-        assert_matches_definition(result, name, awkward_dir)
+def test_the_lines_of_a_large_csv_file_are_not_shuffled(spark, explain, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "feed.csv").write_text("product_id,product_name\n" + 'A,"two\nlines"\n' * 300)
+    plan = explain(read_deliveries(spark, str(tmp_path)))
+    assert plan.count("FileScan text") == 1
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
