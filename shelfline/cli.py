@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import DataQualityError
+from shelfline.functions.text import MISSING_MARKERS
 from shelfline.listings.parsing import parse_listings
 from shelfline.models.category_classifier import classify_catalog, classify_names
 from shelfline.plans.archive import SnapshotArchive
@@ -19,7 +20,14 @@ from shelfline.plans.export import export_warehouse
 from shelfline.plans.gate import run_delivery_gate
 from shelfline.plans.load import load_warehouse
 from shelfline.plans.publish import as_markdown, publish_report, refresh_dashboard
-from shelfline.plans.refresh import build_warehouse, import_warehouse, refresh_warehouse
+from shelfline.plans.refresh import (
+    apply_daily_deliveries,
+    apply_deliveries,
+    build_warehouse,
+    import_warehouse,
+    refresh_warehouse,
+)
+from shelfline.plans.storefront import merge_storefront
 from shelfline.quality.feed import enforce_gate, gate_report
 from shelfline.registry import named_queries
 from shelfline.runtime.actions import cached
@@ -53,6 +61,7 @@ _ARGUMENTS = {
     "job": {"choices": list(_STREAM_JOBS)},
     "statement": {"help": "Spark SQL over the four star tables"},
     "csv_dir": {"help": "folder of CSV files"},
+    "days_dir": {"help": "folder with a folder of CSV files per day, named like 2024-01-31"},
     "data_dir": {"help": "folder of Parquet tables, or a warehouse folder"},
     "warehouse_dir": {"help": "folder that keeps the versions of the warehouse"},
     "model_dir": {"help": "folder of saved models"},
@@ -64,6 +73,12 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail if any listing breaks a rule"},
     "--repair": {"action": "store_true", "help": "correct faulty prices, discounts and ratings first"},
     "--repeat-leaf": {"action": "store_true", "help": "repeat the leaf in paths, as earlier reports did"},
+    "--missing": {
+        "nargs": "*",
+        "default": MISSING_MARKERS,
+        "metavar": "TEXT",
+        "help": f"the texts that stand for a missing value (default: {' '.join(MISSING_MARKERS)})",
+    },
     "--force": {"action": "store_true", "help": "also rewrite days that are finished"},
     "--interval": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "--save-to": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -102,19 +117,21 @@ def etl(
     strict: bool,
     repair: bool,
     repeat_leaf: bool,
+    missing: Sequence[str],
 ) -> None:
     """Turn CSV listings into the four star tables, exported as CSV."""
-    run_catalog_etl(spark, csv_dir, output_dir, run_date, strict=strict, repair=repair, repeat_leaf=repeat_leaf)
+    options = {"strict": strict, "repair": repair, "repeat_leaf": repeat_leaf, "missing_markers": missing}
+    run_catalog_etl(spark, csv_dir, output_dir, run_date, **options)
 
 
-def gate(spark: SparkSession, csv_dir: str, output_dir: str) -> None:
+def gate(spark: SparkSession, csv_dir: str, output_dir: str, missing: Sequence[str]) -> None:
     """Pass or set aside each delivered CSV file."""
-    run_delivery_gate(spark, csv_dir, output_dir).groupBy("passed", "failed_check").count().show()
+    run_delivery_gate(spark, csv_dir, output_dir, missing).groupBy("passed", "failed_check").count().show()
 
 
-def check(spark: SparkSession, data_dir: str, strict: bool) -> None:
+def check(spark: SparkSession, data_dir: str, strict: bool, missing: Sequence[str]) -> None:
     """Count the feed's violations of each quality rule."""
-    with cached(gate_report(parse_listings(_open(spark, data_dir).listings))) as counts:
+    with cached(gate_report(parse_listings(_open(spark, data_dir).listings, missing))) as counts:
         counts.show()
         if strict:
             enforce_gate(counts)
@@ -126,9 +143,11 @@ def load(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> None:
     outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
 
 
-def build(spark: SparkSession, data_dir: str, warehouse_dir: str, run_date: date | None) -> None:
+def build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, run_date: date | None, missing: Sequence[str]
+) -> None:
     """Make a warehouse from the listing feed alone."""
-    build_warehouse(_open(spark, data_dir).listings, warehouse_dir, run_date)
+    build_warehouse(_open(spark, data_dir).listings, warehouse_dir, run_date, missing_markers=missing)
 
 
 def adopt(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
@@ -136,16 +155,40 @@ def adopt(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     import_warehouse(_open(spark, data_dir).warehouse, warehouse_dir)
 
 
-def refresh(spark: SparkSession, data_dir: str, warehouse_dir: str, run_date: date | None) -> None:
+def refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, run_date: date | None, missing: Sequence[str]
+) -> None:
     """Apply the listing feed to the warehouse."""
-    refresh_warehouse(_open(spark, data_dir).listings, warehouse_dir, run_date)
+    refresh_warehouse(_open(spark, data_dir).listings, warehouse_dir, run_date, missing)
+
+
+def apply(spark: SparkSession, csv_dir: str, warehouse_dir: str, run_date: date | None, missing: Sequence[str]) -> None:
+    """Apply one day's CSV listings to the warehouse."""
+    apply_deliveries(spark, csv_dir, warehouse_dir, run_date, missing)
+
+
+def daily(spark: SparkSession, days_dir: str, warehouse_dir: str, missing: Sequence[str]) -> None:
+    """Apply the CSV listings of every day that the warehouse has not had yet."""
+    logger.info("Applied %d days.", len(apply_daily_deliveries(spark, days_dir, warehouse_dir, missing)))
+
+
+def merge(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> None:
+    """Merge another storefront's CSV exports of the star tables into the warehouse."""
+    merge_storefront(read_csv_exports(spark, csv_dir), warehouse_dir)
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, output_dir: str, first_day: date | None, last_day: date | None, force: bool
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    first_day: date | None,
+    last_day: date | None,
+    force: bool,
+    missing: Sequence[str],
 ) -> None:
     """Build one snapshot per scrape day."""
-    days = backfill_snapshots(_open(spark, data_dir).listings, output_dir, first_day, last_day, force)
+    feed = _open(spark, data_dir).listings
+    days = backfill_snapshots(feed, output_dir, first_day, last_day, force, missing_markers=missing)
     logger.info("Wrote %d days.", sum(day is not None for day in days))
 
 
@@ -203,6 +246,9 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     build,
     adopt,
     refresh,
+    apply,
+    daily,
+    merge,
     backfill,
     archive,
     export,

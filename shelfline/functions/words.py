@@ -16,3 +16,9 @@ def stem(name: Column) -> Column:
     """A name without its bracketed variant, lower-cased and evenly spaced; null if nothing is left."""
     spaced = F.regexp_replace(F.lower(F.substring_index(name, "(", 1)), r"(?U)\s+", " ")
     return F.nullif(F.trim(spaced), F.lit(""))
+
+
+def stem_words(name: Column) -> Column:
+    """The distinct runs of letters and numbers in a lower-cased name before its bracketed variant, sorted."""
+    runs = F.regexp_extract_all(F.lower(F.substring_index(name, "(", 1)), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    return F.sort_array(F.array_distinct(runs))

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.rounding import as_doubles
 from shelfline.listings.rules import clean_listings
-from shelfline.merchandising import alternatives, attention, benchmarks, bundles, merges, promotions, taxonomy, variants
+from shelfline.merchandising import (
+    alternatives,
+    attention,
+    benchmarks,
+    bundles,
+    merges,
+    promotions,
+    similar,
+    taxonomy,
+    variants,
+)
 from shelfline.sources.tables import DataFolder
 
 
@@ -83,6 +93,12 @@ def discount_effect_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return attention.discount_effect(data.fact, data.categories)
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product's page, five products of its main category with alike names, without its own variants."""
+    data = DataFolder(spark, data_dir)
+    return similar.similar_products(data.fact, data.products, data.categories)
+
+
 def variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour and size variants of a product, grouped into families."""
     return variants.variant_families(DataFolder(spark, data_dir).products)

@@ -7,7 +7,9 @@ choose the place, call the job itself or use the command line.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.functions.clock import utc_day
 from shelfline.functions.rounding import as_doubles
 from shelfline.insights.categories import best_rated, scorecard
 from shelfline.listings.rules import ACCEPTANCE_RULES
@@ -15,15 +17,16 @@ from shelfline.plans import dimensions, refresh
 from shelfline.plans.archive import SnapshotArchive
 from shelfline.plans.backfill import backfill_snapshots, read_daily_snapshots
 from shelfline.plans.etl import run_catalog_etl
-from shelfline.plans.export import export_warehouse, flatten
+from shelfline.plans.export import export_warehouse, flatten, with_dimensions
 from shelfline.plans.gate import run_delivery_gate
 from shelfline.plans.load import load_warehouse
 from shelfline.plans.publish import publish_report, refresh_dashboard, report_digest
+from shelfline.plans.storefront import merge_storefront
 from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import CATEGORIES, LISTING_COLUMNS, MEASURES, PRODUCTS
 from shelfline.sources.deliveries import read_deliveries
 from shelfline.sources.delivery_files import land_deliveries
-from shelfline.sources.tables import DataFolder, store
+from shelfline.sources.tables import DataFolder, Warehouse, store
 
 # The jobs date their facts today. Named queries default to a fixed day, so that their results repeat.
 RUN_DATE = date(2024, 1, 31)
@@ -48,7 +51,7 @@ def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each delivered file, where one bad record stops the whole file."""
     verdicts = run_delivery_gate(spark, _landed_deliveries(spark, data_dir), scratch_folder(spark, "gate"))
     delivered_names = DataFolder(spark, data_dir).deliveries.select("file_id", "file_name")
-    return delivered_names.join(verdicts.drop("file_name"), "file_id")
+    return delivered_names.join(verdicts.drop("file_name", "file_path"), "file_id")
 
 
 def catalog_etl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -101,10 +104,35 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     """Each product's latest snapshot once the feed has been applied to a copy of the warehouse."""
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "warehouse")
     refresh.import_warehouse(data.warehouse, folder)
-    refreshed = flatten(refresh.refresh_warehouse(data.listings, folder, run_date))
+    refreshed = with_dimensions(refresh.refresh_warehouse(data.listings, folder, run_date))
     return as_doubles(refreshed.select("product_id", "product_name", "category_path", *_SNAPSHOT))
 
 
+def _with_bridge_pairs(warehouse: Warehouse) -> DataFrame:
+    pairs = warehouse.bridge.groupBy("product_id").agg(F.count_distinct("category_key").alias("bridge_pairs"))
+    return as_doubles(with_dimensions(warehouse).join(pairs, "product_id", "left").fillna(0, ["bridge_pairs"]))
+
+
+def daily_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's latest snapshot once every day's CSV deliveries have been applied to a copy of the warehouse."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "warehouse")
+    days_dir = scratch_folder(spark, "days")
+    land_deliveries(data.deliveries, days_dir, subfolder=utc_day(F.col("delivered_at")))
+    refresh.import_warehouse(data.warehouse, folder)
+    refresh.apply_daily_deliveries(spark, days_dir, folder)
+    columns = ("product_id", "product_name", "category_key", "category_path", *_SNAPSHOT, "bridge_pairs")
+    return _with_bridge_pairs(refresh.published(spark, folder).warehouse).select(*columns)
+
+
+def storefront_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's latest snapshot once another storefront's exports are merged into a copy of the warehouse."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "warehouse")
+    refresh.import_warehouse(data.warehouse, folder)
+    merged, exported_facts = merge_storefront(data.exports(), folder)
+    columns = ("product_id", "product_name", "category_key", "export_key", "category_path", *_SNAPSHOT, "bridge_pairs")
+    return _with_bridge_pairs(merged).join(exported_facts, "product_id", "left").select(*columns)
+
+
 def backfill_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per product and scrape day, as scheduled daily runs would have built them."""
     folder = scratch_folder(spark, "daily")

@@ -4,16 +4,21 @@ A warehouse folder holds numbered versions (see `shelfline.sources.versions`). A
 new one, checks it, and only then publishes it, so readers never meet a half-merged or unsound table.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.text import MISSING_MARKERS
 from shelfline.listings.intake import Intake, take_in
 from shelfline.listings.parsing import parse_listings
-from shelfline.listings.rules import WAREHOUSE_RULES
+from shelfline.listings.rules import WAREHOUSE_RULES, for_deliveries
 from shelfline.quality.star import assert_constraints
 from shelfline.runtime.actions import run_together
+from shelfline.sources.deliveries import ARRIVAL_ORDER, read_deliveries
+from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import DataFolder, Tables, Warehouse
 from shelfline.sources.versions import Versions
 from shelfline.warehouse.merge import merge_scrape
@@ -37,19 +42,62 @@ def build_warehouse(
     warehouse_dir: str,
     run_date: date | None = None,
     rules: Sequence[str] = WAREHOUSE_RULES,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
 ) -> Warehouse:
     """Publish a warehouse made from the raw listings alone, and return its written tables."""
-    with take_in(parse_listings(listings), rules) as intake:
+    with take_in(parse_listings(listings, missing_markers), rules) as intake:
         return _publish(build_star(intake.best, run_date), intake, warehouse_dir)
 
 
-def refresh_warehouse(listings: DataFrame, warehouse_dir: str, run_date: date | None = None) -> Warehouse:
+def refresh_warehouse(
+    listings: DataFrame,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+) -> Warehouse:
     """Apply raw listings to the published warehouse, and return the written tables of the new version."""
     stored = published(listings.sparkSession, warehouse_dir).warehouse
-    with take_in(parse_listings(listings), WAREHOUSE_RULES) as intake:
+    with take_in(parse_listings(listings, missing_markers), WAREHOUSE_RULES) as intake:
         return _publish(merge_scrape(stored, intake.best, run_date), intake, warehouse_dir, stored.tables)
 
 
+def apply_deliveries(
+    spark: SparkSession,
+    csv_dir: str,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+) -> Warehouse:
+    """`refresh_warehouse` for a folder of CSV files. As in the ETL, new paths are keyed by their smallest product."""
+    stored = published(spark, warehouse_dir).warehouse
+    parsed = parse_listings(read_deliveries(spark, csv_dir, missing_markers), missing_markers)
+    with take_in(parsed, for_deliveries(WAREHOUSE_RULES), ARRIVAL_ORDER) as intake:
+        merged = merge_scrape(stored, intake.best, run_date, key_paths_by="product_id")
+        return _publish(merged, intake, warehouse_dir, stored.tables)
+
+
+def apply_daily_deliveries(
+    spark: SparkSession, days_dir: str, warehouse_dir: str, missing_markers: Sequence[str] = MISSING_MARKERS
+) -> list[date]:
+    """Apply the folders of `days_dir` that are named like 2024-01-31 in order, and return their days.
+
+    It starts at the first day that is not recorded as applied. Later days win, so if that one came late, those
+    after it are applied again.
+    """
+    progress_dir = f"{warehouse_dir}/_applied_days"
+    applied = set(markers(spark, progress_dir))
+    days = sorted(name for name in markers(spark, days_dir) if re.fullmatch(r"\d{4}-\d\d-\d\d", name))
+    pending = [date.fromisoformat(day) for day in dropwhile(lambda day: day in applied, days)]
+    for day in pending:
+        apply_deliveries(spark, f"{days_dir}/{day}", warehouse_dir, day, missing_markers)
+        # A late day counts as applied only once the days after it have been applied again.
+        if str(day) >= max(applied, default=""):
+            for finished in {str(earlier) for earlier in pending if earlier <= day} - applied:
+                set_marker(spark, progress_dir, finished)
+                applied.add(finished)
+    return pending
+
+
 def _publish(warehouse: Warehouse, intake: Intake, warehouse_dir: str, predecessor: Tables | None = None) -> Warehouse:
     spark = warehouse.fact.sparkSession
     with Versions(spark, warehouse_dir).publish() as folder:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.rounding import as_doubles
+from shelfline.listings.dedupe import best_listings
 from shelfline.listings.parsing import parse_listings
-from shelfline.quality import exports, feed, star
+from shelfline.listings.rules import clean_listings
+from shelfline.quality import drift, exports, feed, markers, star
 from shelfline.quality.profile import profile_columns
-from shelfline.schema import BRIDGE_EXPORT, CATEGORY_EXPORT, LISTINGS, PRODUCT_EXPORT
+from shelfline.schema import BRIDGE_EXPORT, CATEGORY_EXPORT, PRODUCT_EXPORT
 from shelfline.sources.tables import DataFolder
 
 
@@ -33,9 +35,20 @@ def stated_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(feed.misstated_discounts(parse_listings(DataFolder(spark, data_dir).listings)))
 
 
+def missing_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listings a longer list of missing-value markers would rescue, and what junk text would remain."""
+    return markers.audit_missing_markers(DataFolder(spark, data_dir).listings)
+
+
+def feed_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each measure of each main category is distributed differently in the feed and in the warehouse."""
+    data = DataFolder(spark, data_dir)
+    return drift.feed_drift(best_listings(clean_listings(data.listings)), data.fact, data.categories)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, missing values and completeness of each column of the feed."""
-    return as_doubles(profile_columns(DataFolder(spark, data_dir).read(LISTINGS)))
+    return as_doubles(profile_columns(DataFolder(spark, data_dir).listings))
 
 
 def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,13 @@ from shelfline.plans.etl import run_catalog_etl
 from shelfline.plans.gate import run_delivery_gate
 from shelfline.plans.load import load_warehouse
 from shelfline.plans.publish import REPORT_SECTIONS, as_markdown, publish_report, refresh_dashboard
+from shelfline.plans.storefront import merge_storefront
 from shelfline.quality.star import assert_constraints, constraint_violations
+from shelfline.runtime.scratch import scratch_folder
 from shelfline.schema import LISTING_COLUMNS
 from shelfline.sources.csv_tables import read_csv_exports
 from shelfline.sources.tables import DataFolder, Warehouse
+from shelfline.sources.versions import Versions
 from tests.support import SOUND_LISTING, assert_same_rows, categories, facts, listings, products, rows_of
 
 RUN_DATE = date(2024, 3, 1)
@@ -31,7 +34,7 @@ def stop(*_):
 
 
 def deliver(path: Path, *changes: dict) -> None:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, LISTING_COLUMNS, extrasaction="ignore")
         writer.writeheader()
@@ -108,10 +111,34 @@ def test_the_gate_cleans_passing_files_and_sets_the_others_aside_whole(spark, tm
         ("empty.csv", 0, "header"),
         ("good.csv", 2, None),
     ]
-    cleaned = spark.read.parquet(f"{tmp_path}/out/cleaned")
-    assert rows_of(cleaned, "file_name", "discounted_price") == [("good.csv", 100)] * 2
+    output = tmp_path / "out/version=1"
+    assert rows_of(spark.read.parquet(f"{output}/cleaned"), "file_name", "discounted_price") == [("good.csv", 100)] * 2
     for copy in ("rating_range/bad one.csv", "header/empty.csv"):
-        assert (tmp_path / "out/set_aside" / copy).read_bytes() == (tmp_path / "in" / Path(copy).name).read_bytes()
+        assert (output / "set_aside" / copy).read_bytes() == (tmp_path / "in" / Path(copy).name).read_bytes()
+
+
+def test_a_corrected_file_is_no_longer_set_aside(spark, tmp_path):
+    def set_aside() -> list[str]:
+        run_delivery_gate(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        folder = Path(Versions(spark, f"{tmp_path}/out").latest(), "set_aside")
+        return [str(path.relative_to(folder)) for path in folder.rglob("*.csv")]
+
+    deliver(tmp_path / "in/day=a/feed.csv", {})
+    deliver(tmp_path / "in/day=b/feed.csv", {"rating": "7"})
+    assert set_aside() == ["rating_range/day=b/feed.csv"]
+    deliver(tmp_path / "in/day=b/feed.csv", {})
+    deliver(tmp_path / "out/version=2/set_aside/left_by_a_stopped_run.csv")
+    assert set_aside() == []
+
+
+def test_swallowed_records_pass_neither_the_gate_nor_strict_mode(spark, tmp_path):
+    for name, later_link in (("open_to_the_end.csv", "p/2"), ("closed_by_chance.csv", "p,2")):
+        path = tmp_path / "in" / name
+        deliver(path, {"product_link": "QUOTE"}, {"product_id": "P2", "product_link": later_link})
+        path.write_text(path.read_text(encoding="utf-8").replace("QUOTE", '"p/1'), encoding="utf-8")
+    assert rows_of(run_delivery_gate(spark, f"{tmp_path}/in", f"{tmp_path}/gate"), "failed_check") == [("quoting",)] * 2
+    with pytest.raises(DataQualityError, match="2 listings break the rule 'quoting'"):
+        run_catalog_etl(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True)
 
 
 class TestExportAndLoad:
@@ -135,6 +162,36 @@ class TestExportAndLoad:
         load_warehouse(read_csv_exports(spark, f"{tmp_path}/csv"), f"{tmp_path}/warehouse")
         assert_same_tables(refresh.published(spark, f"{tmp_path}/warehouse").warehouse, standing)
 
+    def test_an_export_that_stopped_between_two_tables_does_not_load(self, spark, standing, tmp_path, monkeypatch):
+        export.export_warehouse(standing, str(tmp_path))
+        write = export.write_csv_table
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(export, "write_csv_table", lambda *given: write(*given) if schema.FACT in given else stop())
+            export.export_warehouse(standing, str(tmp_path))
+        with pytest.raises(DataQualityError, match="did not finish"):
+            read_csv_exports(spark, str(tmp_path))
+
+    def test_one_large_file_is_read_by_several_tasks(self, spark, configure, tmp_path):
+        lines = [(number, f"P{number}", f"name\n{number}") for number in range(1, 301)]
+        for table in schema.STAR_TABLES:
+            with (tmp_path / f"{table.name}.csv").open("w", newline="") as file:
+                csv.writer(file).writerows([table.columns, *(line[1:] for line in lines if table is schema.PRODUCTS)])
+        configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+        exported = read_csv_exports(spark, str(tmp_path))[schema.PRODUCT_EXPORT]
+        found = sorted(rows_of(exported.selectExpr("line_no", "product_id", "product_name", "spark_partition_id()")))
+        assert [line[:3] for line in found] == lines
+        assert len({line[3] for line in found}) > 4
+
+        (tmp_path / "dim_product.csv").write_text("product_id,product_name\n")
+        with pytest.raises(DataQualityError, match="lacks a column"):
+            read_csv_exports(spark, str(tmp_path))
+
+    def test_a_load_leaves_no_copy_of_the_exports_behind(self, spark, empty_dir, tmp_path):
+        scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+        before = set(scratch.rglob("*.parquet"))
+        load_warehouse(DataFolder(spark, empty_dir).exports(), str(tmp_path))
+        assert set(scratch.rglob("*.parquet")) == before
+
     def test_single_files_load_by_column_name(self, spark, tmp_path):
         lines = {
             schema.PRODUCTS: [{"product_id": "P1", "product_name": name} for name in ("first", "second")],
@@ -192,6 +249,35 @@ class TestRefresh:
         refresh.refresh_warehouse(feed, str(tmp_path), RUN_DATE)
         assert [table.count() for table in refresh.published(spark, str(tmp_path)).warehouse] == [3, 3, 4, 3]
 
+    def test_daily_csv_files_keep_the_stored_keys_and_resume_after_a_stop(self, spark, standing, tmp_path, monkeypatch):
+        days, folder = tmp_path / "days", f"{tmp_path}/warehouse"
+
+        def catch_up():
+            return [day.day for day in refresh.apply_daily_deliveries(spark, str(days), folder, missing_markers=["?"])]
+
+        refresh.import_warehouse(standing, folder)
+        deliver(days / "2024-03-02/feed.csv", {"category": "Z", "rating_count": "?"})
+        assert catch_up() == [2]
+        deliver(days / "2024-03-01/feed.csv", {"product_id": "P3", "category": "A"}, {"category": "B"})
+        apply = refresh.apply_deliveries
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(refresh, "apply_deliveries", lambda *given: apply(*given) if RUN_DATE in given else stop())
+            catch_up()
+        assert (catch_up(), catch_up()) == ([1, 2], [])
+
+        star = refresh.published(spark, folder).warehouse
+        keys = dict(rows_of(star.categories, "cat_leaf", "category_key"))
+        assert keys == {"Pans": 1, "Mugs": 2, "Z": 3, "B": 4, "A": 5}
+        found = sorted(rows_of(star.fact, "product_id", "category_key", "rating_count"))
+        assert found == [("P1", 3, 0), ("P2", 1, 600), ("P3", 5, 150)]
+
+    def test_merging_a_storefront_again_changes_nothing(self, spark, awkward_dir, standing, tmp_path):
+        refresh.import_warehouse(standing, str(tmp_path))
+        exports = DataFolder(spark, awkward_dir).exports()
+        (once, exported), (twice, _) = (merge_storefront(exports, str(tmp_path)) for _ in range(2))
+        assert once.fact.count() == standing.fact.count() + exported.count() > 2
+        assert_same_tables(twice, once)
+
     def test_only_new_faults_block_publishing(self, spark, standing):
         orphaned = standing.tables | {schema.PRODUCTS: products(spark, "Only the first")}
         assert constraint_violations(orphaned).count() == 2
@@ -232,6 +318,17 @@ class TestBackfill:
         reasons = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "ingestion_date", "reject_reason")
         assert dict(reasons) == {None: "scrape_time", third: "rating_range"}
 
+    def test_a_corrected_day_is_rewritten_and_an_emptied_day_is_cleared(self, spark, tmp_path):
+        first, second, _ = self.DAYS
+        for rating in (4, 5, 4):
+            assert backfill.backfill_snapshots(listings(spark, {"rating": str(rating)}), str(tmp_path)) == [first]
+            assert self.ratings(spark, tmp_path) == {first: rating}
+
+        moved = listings(spark, {"scraped_at": datetime(2024, 1, 21, tzinfo=timezone.utc)})
+        assert backfill.backfill_snapshots(moved, str(tmp_path)) == [first, second]
+        assert self.ratings(spark, tmp_path) == {second: 4.2}
+        assert backfill.backfill_snapshots(moved, str(tmp_path)) == []
+
     def test_a_restart_does_the_unfinished_days_and_those_with_late_listings(self, spark, tmp_path, monkeypatch):
         write_days = backfill._write_days
 
