@@ -43,7 +43,7 @@ el los las y en del se con por para no una su al es
 """.split()
 _LABELS = {
     **dict.fromkeys(["first", "last", "full", "folded_name", "shouted_name"], "name"),
-    **dict.fromkeys(["number", "code", "ssn", "iban", "long_number", "grouped_number", "phone", "handle"], "identifier"),
+    **dict.fromkeys("number code ssn iban long_number grouped_number phone handle".split(), "identifier"),
     **dict.fromkeys(["password", "key", "prefixed_key"], "secret"),
 }
 

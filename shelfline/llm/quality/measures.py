@@ -9,7 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.llm.support.arrays import count_marked, offsets_of, opens_run, owners, ranges, run_offsets, sums, unpack_lists
+from shelfline.llm.support.arrays import (
+    count_marked,
+    offsets_of,
+    opens_run,
+    owners,
+    ranges,
+    run_offsets,
+    sums,
+    unpack_lists,
+)
 from shelfline.llm.support.tasks import Columns, map_texts
 from shelfline.llm.support.text import byte_classes, numbered, split_words, utf8_bytes
 from shelfline.llm.tokens.vocabulary import (

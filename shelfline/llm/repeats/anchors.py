@@ -57,7 +57,8 @@ def _with_bytes(window: int, texts: pa.Array, runs: Columns) -> Columns:
 
 def _runs(window: int, gram: int, texts: pa.Array) -> Columns:
     data, offsets = utf8_bytes(texts)
-    grams = _scrambled(_slide(data.astype(np.uint64) + np.uint64(1), gram, lambda left, right: _scrambled(left) + right))
+    letters = data.astype(np.uint64) + np.uint64(1)
+    grams = _scrambled(_slide(letters, gram, lambda left, right: _scrambled(left) + right))
     anchors = _slide(grams, window - gram + 1, np.minimum)
 
     opens = opens_run(anchors)

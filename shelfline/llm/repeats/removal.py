@@ -100,7 +100,8 @@ def _search_shard(window: int, segments: pa.RecordBatch) -> Columns:
     occurrences[ranges(offsets[:-1], n_windows)] = np.repeat(np.minimum(segments["copies"].to_numpy(), 2), n_windows)
     starts = repeated_windows(data, occurrences, window)
     segment = np.searchsorted(offsets, starts, side="right") - 1
-    segment, first, beyond = _merge_within(offsets, segment, starts - offsets[segment], starts - offsets[segment] + window)
+    starts -= offsets[segment]
+    segment, first, beyond = _merge_within(offsets, segment, starts, starts + window)
     return {**{name: segments[name].take(segment) for name in _SEGMENT}, "first": first, "beyond": beyond}
 
 

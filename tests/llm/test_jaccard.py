@@ -56,7 +56,8 @@ def test_dense_random_sets_with_many_pairs_near_the_threshold(spark):
     rows = [(doc_id, prose(rng, rng.randint(5, 14), vocabulary=20)) for doc_id in range(500)]
     expected = all_pairs(rows, width=1, percent=60)
     assert 50 < len({component for _, _, component in expected}) < 450
-    assert_same_rows(rows_of(near_duplicate_components(documents(spark, rows), 1, 60, shingles_per_group=4096)), expected)
+    found = near_duplicate_components(documents(spark, rows), width=1, percent=60, shingles_per_group=4096)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_no_rows(spark):

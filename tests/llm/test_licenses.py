@@ -13,6 +13,11 @@ from tests.llm.support import documents, with_odd_rows
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
 
 
+def contains(one, other):
+    """Of two detections with the same words, that of the earlier rule contains the other."""
+    return one[0] <= other[0] and other[1] <= one[1] and (one[:2] != other[:2] or one[2] < other[2])
+
+
 def plain_detections(text):
     """Every rule on every text, and every pair of detections."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -22,7 +27,7 @@ def plain_detections(text):
         for priority, rule in enumerate(default_signatures())
         for match in re.finditer(f" (?:{rule.pattern})(?= )", reduced)
     ]
-    outer = [a for a in found if not any(b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2]) for b in found)]
+    outer = [a for a in found if not any(contains(b, a) for b in found)]
     winners = [a for a in outer if not any(b[0] < a[1] and a[0] < b[1] and b[2] < a[2] for b in outer)]
     return len(words), sorted((start, end, label) for start, end, _, label in winners if label)
 
@@ -46,7 +51,8 @@ def test_gates_and_suppression_lose_nothing_against_trying_all_rules(spark):
             assert set(rule.keywords) & set(text.split()), text
             phrases.append(text)
     rng = random.Random(1)
-    overlapping = [" ".join(rng.choices("mit apache license under the 2 gpl cc by nc sa not".split(), k=30)) for _ in range(150)]
+    telling = "mit apache license under the 2 gpl cc by nc sa not".split()
+    overlapping = [" ".join(rng.choices(telling, k=30)) for _ in range(150)]
     rows = with_odd_rows([*(", ".join(rng.sample(phrases, 6)).title() for _ in range(300)), *overlapping])
     found = rows_of(scan_licenses(documents(spark, rows)), "doc_id", "n_words", "detections")
     assert_same_rows(found, [(doc_id, *plain_detections(text)) for doc_id, text in rows])
@@ -55,7 +61,8 @@ def test_gates_and_suppression_lose_nothing_against_trying_all_rules(spark):
 def test_worked_examples(spark):
     expected = {
         "Released UNDER the\n * MIT-License.": (1, 1, 1, "mit", "mit", 0.9),
-        "CC BY-NC-SA 4.0; Apache License, Version 2.0": (2, 0, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc,cc-by-nc-sa", 0.9),
+        "CC BY-NC-SA 4.0": (1, 0, 0, "cc-by-nc", "cc-by-nc,cc-by-nc-sa", 0.9),
+        "cc_by_nc; Apache License, Version 2.0": (2, 0, 3, "apache-2,cc-by-nc", "apache-2,cc-by-nc", 0.9),
         "the GNU Lesser General Public License, version 3": (0, None, None, "", "lgpl-3", 0.9),
         "// SPDX-License-Identifier: MIT-0": (0, None, None, "", "mit-0", 1.0),
         "It is not licensed under the GPL.": (0, None, None, "", "", 0.0),

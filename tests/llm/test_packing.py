@@ -50,7 +50,8 @@ def test_odd_rows_round_trip_whatever_the_partitioning(spark):
     packed = pack_documents(docs, sequence_length=32, documents_per_shard=25)
     pieces = packed.collect()
     assert_packed(pieces, rows, 32)
-    assert Counter(pack_documents(docs.coalesce(1), sequence_length=32, documents_per_shard=25).collect()) == Counter(pieces)
+    in_one_partition = pack_documents(docs.coalesce(1), sequence_length=32, documents_per_shard=25)
+    assert Counter(in_one_partition.collect()) == Counter(pieces)
 
     expected = defaultdict(lambda: np.full(32, 7, "<u4"))
     for piece in pieces:

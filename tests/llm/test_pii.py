@@ -81,7 +81,7 @@ def test_redaction_and_odd_rows(spark):
     filler = "nothing is said here. " * 100_000
     redacted = {
         "Écrire à 🌟 ann@example.org or +1 (555) 010-9999": "Écrire à 🌟 [EMAIL] or [PHONE]",
-        "Okafor left Berlin. We met Dr. Okafor. OKAFOR likes Berlin.": "[NAME] left Berlin. We met Dr. [NAME]. [NAME] likes Berlin.",
+        "Okafor left Rome. Ask Dr. Okafor. OKAFOR likes Rome.": "[NAME] left Rome. Ask Dr. [NAME]. [NAME] likes Rome.",
         "Okafor left Berlin in 2019, version 2.0.": "Okafor left Berlin in 2019, version 2.0.",
         f"Mrs. Lindqvist came. {filler} Then Lindqvist went.": f"Mrs. [NAME] came. {filler} Then [NAME] went.",
         'at 10.0.0.1 token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"': 'at [IP] token = "[SECRET]"',

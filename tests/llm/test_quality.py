@@ -61,9 +61,10 @@ def test_the_sample_corpus_keeps_clean_documents_and_loses_junk(spark, data_dir)
 
 def test_bands_go_by_language_and_a_flood_of_copies_does_not_move_them(spark, data_dir):
     sample = [row for row in sample_rows(data_dir, "documents", "text", "lang") if len(row[0]) > 2000]
-    english, spanish = ([text for text, lang in sample if lang == wanted and not set(text) & set("|!*")] for wanted in ("en", "es"))
+    sample = [(text, lang) for text, lang in sample if not set(text) & set("|!*")]
+    english, spanish = ([text for text, lang in sample if lang == wanted] for wanted in ("en", "es"))
     junk = " | ".join(words_of(english[0]))
-    texts = [(spanish[0], "en"), *[(junk, "en")] * 200, *((t, "en") for t in english[:60]), *((t, "es") for t in spanish)]
+    texts = [(text, "en") for text in (spanish[0], *[junk] * 200, *english[:60])] + [(text, "es") for text in spanish]
     rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
     kept = set(rows_of(drop_low_quality(documents(spark, rows, COLUMNS)), "text", "lang"))
     assert {(english[0], "en"), (spanish[0], "es")} <= kept

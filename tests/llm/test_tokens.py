@@ -12,18 +12,24 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfline.llm import queries
 from shelfline.llm.tokens.counts import count_tokens
-from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, SENTENCEPIECE_VOCABULARY, encoder_for, load_vocabulary
+from shelfline.llm.tokens.vocabulary import (
+    BYTE_LEVEL_VOCABULARY,
+    SENTENCEPIECE_VOCABULARY,
+    encoder_for,
+    load_vocabulary,
+)
 from tests.llm.support import documents, library_ids, sample_rows, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
-TRICKY = [*"  \n\t\xa0 \x1c\x85''stlda1²!É中🌟▁\0́", "re", "ll", "<|endoftext|>", "<|", "<s>", "<0x41>"]
+TRICKY = [*"  \n\t\xa0 \x1c\x85''stlda1²!É中🌟▁\0\u0301", "re", "ll", "<|endoftext|>", "<|", "<s>", "<0x41>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1, max_size=30)
 
 
 @pytest.fixture(scope="module")
 def libraries():
     pieces = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_VOCABULARY)))
-    return {load_vocabulary(BYTE_LEVEL_VOCABULARY): library_ids, load_vocabulary(SENTENCEPIECE_VOCABULARY): pieces.encode}
+    encoders = {BYTE_LEVEL_VOCABULARY: library_ids, SENTENCEPIECE_VOCABULARY: pieces.encode}
+    return {load_vocabulary(name): encode for name, encode in encoders.items()}
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
