@@ -4,6 +4,7 @@ A text is read once. Its words are intersected with the rules' keywords, and onl
 run their expression. From there on only narrow rows are left, one per detection or else one per document.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfline.llm.licenses.rules import Signature, default_signatures
 from shelfline.llm.support.frames import ascii_lower
 from shelfline.operators.selection import pinned
-from shelfline.runtime.local_rows import small_table
 
 # The rules are broadcast.
 MAX_SIGNATURES = 100_000
@@ -21,7 +21,12 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Rows are dealt by their content, so that a retried task deals them alike. `row` only tells repeated ones apart.
 _CONTENT = ["doc_id", "text_hash"]
 _DOCUMENT = [*_CONTENT, "row", "n_words"]
-_DETECTION = ["start", "end", "priority", "label", "confidence", "base"]
+_RULE = ["priority", "label", "confidence", "base"]
+_DETECTION = ["start", "end", *_RULE]
+_GATES = (
+    "array<struct<keyword: string, earlier: array<string>, pattern: string, "
+    "priority: int, label: string, confidence: double, base: boolean>>"
+)
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
@@ -38,7 +43,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     A null or empty text has no words and no labels, and a long one is scanned whole. Repeated rows stay repeated.
     A null `doc_id` is carried along and other columns are ignored. No rows give no rows.
     """
-    judged = _suppress(_detect(docs, default_signatures() if signatures is None else signatures))
+    judged = _suppress(_detect(_gated_rules(docs, default_signatures() if signatures is None else signatures)))
     base, stands = F.col("base"), F.col("survives") & F.col("label").isNotNull()
 
     def labels_where(condition: Column) -> Column:
@@ -59,49 +64,49 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     )
 
 
-def _detect(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    """Each match of each rule, from word `start` up to `end`. A document without one has a row of nulls."""
+def _gated_rules(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
+    """Each document with each rule whose keyword it has, or else with nulls. `text` is reduced to its words."""
     if len(signatures) > MAX_SIGNATURES:
         raise ValueError(f"At most {MAX_SIGNATURES} signatures are supported.")
     gates = [
-        (keyword, rule.keywords[:place], f" (?:{rule.pattern})(?= )", priority, rule.label, rule.confidence, rule.base)
+        {**rule._asdict(), "priority": priority, "keyword": keyword, "earlier": rule.keywords[:place]}
         for priority, rule in enumerate(signatures)
         for place, keyword in enumerate(rule.keywords)
     ]
-    columns = "keyword string, earlier array<string>, pattern string, priority int, label string, confidence double"
-    rules = F.broadcast(small_table(docs.sparkSession, gates, f"{columns}, base boolean"))
-    keywords = F.split(F.lit(" ".join(sorted({gate[0] for gate in gates}))), " ")
+    rules = docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(gates)), _GATES)))
+    keywords = F.from_json(F.lit(json.dumps(sorted({gate["keyword"] for gate in gates}))), "array<string>")
 
     text = F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" "))
-    texts = docs.select("doc_id", F.hash("text").alias("text_hash"), text.alias("text"))
-    texts = texts.withColumn("row", F.monotonically_increasing_id())
-    # The prefilter may take the quicker Unicode lower case, which finds every keyword that the exact one would.
-    texts = texts.withColumn("words", pinned(F.split(F.lower("text"), _BETWEEN_WORDS)))
-    texts = texts.withColumn("n_words", F.size("words").cast("bigint") - 2)
-    texts = texts.withColumn("found", pinned(F.array_intersect("words", keywords)))
-    reduced = F.when(F.size("found") > 0, F.regexp_replace(ascii_lower(F.col("text")), _BETWEEN_WORDS, " "))
-    gated = texts.withColumn("text", pinned(reduced)).withColumn("word", F.explode_outer("found"))
-    first_keyword = (F.col("word") == F.col("keyword")) & ~F.arrays_overlap("earlier", "found")
-    tried = gated.join(rules, first_keyword, "left")
-
-    # Every word follows a space, so the spaces before a match tell where it is.
-    matches = F.regexp_extract_all("text", F.col("pattern"), 0)
-    stretches = F.zip_with(
-        F.split("text", F.col("pattern")),
-        matches,
-        lambda gap, match: F.struct(_spaces(gap).alias("skipped"), _spaces(match).alias("matched")),
+    reduced = F.regexp_replace(ascii_lower(F.col("text")), _BETWEEN_WORDS, " ")
+    gated = (
+        docs.select("doc_id", F.hash("text").alias("text_hash"), text.alias("text"))
+        .withColumn("row", F.monotonically_increasing_id())
+        # The prefilter may take the quicker Unicode lower case, which finds every keyword that the exact one would.
+        .withColumn("words", pinned(F.split(F.lower("text"), _BETWEEN_WORDS)))
+        .withColumn("n_words", F.size("words").cast("bigint") - 2)
+        .withColumn("found", pinned(F.array_intersect("words", keywords)))
+        .withColumn("text", pinned(F.when(F.size("found") > 0, reduced)))
+        .withColumn("word", F.explode_outer("found"))
     )
-    found = F.posexplode_outer(F.when(F.rlike("text", "pattern"), stretches)).alias("place", "stretch")
-    rows = tried.select(*_DOCUMENT, *_DETECTION[2:], found).repartition(*_CONTENT)
-    so_far = Window.partitionBy(*_DOCUMENT, "priority").orderBy("place")
-    end = F.sum(F.col("stretch.skipped") + F.col("stretch.matched")).over(so_far)
-    rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("stretch.matched"))
-    matched = F.col("start").isNotNull()
-    return rows.select(*_DOCUMENT, *(F.when(matched, F.col(name)).alias(name) for name in _DETECTION)).distinct()
+    first_keyword = (F.col("word") == F.col("keyword")) & ~F.arrays_overlap("earlier", "found")
+    return gated.join(F.broadcast(rules), first_keyword, "left")
 
 
-def _spaces(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+def _detect(gated: DataFrame) -> DataFrame:
+    """Each match of each rule, from word `start` up to `end`. A document without one has a row of nulls.
+
+    Every word follows a space. So with the matches fenced off and all but the spaces removed, the stretches
+    between the fences are as long as the words skipped and the words matched, in turn.
+    """
+    pattern = F.concat(F.lit(" (?:"), "pattern", F.lit(")(?= )"))
+    fenced = F.regexp_replace(F.regexp_replace("text", pattern, F.lit("|$0|")), "[^ |]++", "")
+    stretches = F.posexplode_outer(F.when(F.rlike("text", pattern), F.split(fenced, "[|]")))
+    rows = gated.select(*_DOCUMENT, *_RULE, stretches.alias("place", "stretch"))
+    rows = rows.withColumn("stretch", F.length("stretch")).repartition(*_CONTENT)
+    end = F.sum("stretch").over(Window.partitionBy(*_DOCUMENT, "priority").orderBy("place"))
+    rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("stretch"))
+    is_match = F.col("place") % 2 == 1
+    return rows.select(*_DOCUMENT, *(F.when(is_match, F.col(name)).alias(name) for name in _DETECTION)).distinct()
 
 
 def _suppress(detections: DataFrame) -> DataFrame:
