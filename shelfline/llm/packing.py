@@ -69,14 +69,18 @@ def place_pieces(pieces: DataFrame, sequence_length: int, shards: int) -> DataFr
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded `ids`, its `n_tokens`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `ids`, its `n_tokens`, and the `doc_ids` and `offsets` of its pieces.
+
+    The ids are padded to `sequence_length`, unless their number is a power of two and can be batched as it is.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
     return sequences.select(
         "sequence_id",
-        F.rpad(joined, _ID_BYTES * sequence_length, padding).alias("ids"),
+        F.rpad(joined, (_ID_BYTES * padded_length).cast("int"), padding).alias("ids"),
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),

@@ -7,14 +7,13 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.runtime.scratch import scratch_folder
 from shelfline.sources.staging import staged
 from shelfline.sources.tables import store
 
 Hold = Callable[[DataFrame], DataFrame]
 
-MAX_BROADCAST_ROWS = 200_000
 COPIES_PER_CHUNK = 1024
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,11 +49,8 @@ def temporary_tables() -> Iterator[Hold]:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`attach` for a stored table of narrow rows, which is counted and broadcast if it is small enough.
-
-    Adaptive execution would learn that size only after it had shuffled `rows`.
-    """
-    return attach(rows, F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table, keys, how)
+    """`attach` for a stored table of narrow rows, which is counted and broadcast if it is small enough."""
+    return attach(rows, broadcast_if_small(table), keys, how)
 
 
 def without_rows(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) -> DataFrame:

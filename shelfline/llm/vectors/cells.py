@@ -48,11 +48,11 @@ def fit_cells(vectors: DataFrame, count: int, dimension: int, threshold: float,
     Twice the square root of `count` cells balance the cost of assigning against that of comparing.
     """
     n_cells = max(1, min(math.isqrt(4 * count), count // SAMPLE_PER_CELL, MAX_CENTROID_VALUES // dimension))
-    draw = F.xxhash64("vec_id")
-    wanted = max(SAMPLE_PER_CELL * n_cells, _TRIAL_PAIRS)
-    sample = hold(vectors.where(F.pmod(draw, F.lit(count)) < wanted).select(draw.alias("draw"), "embedding"))
-    drawn = sample.orderBy("draw").limit(n_cells + _TRIAL_PAIRS).toArrow()["embedding"].combine_chunks()
-    drawn = unit_rows(drawn)
+    draws = vectors.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+    sample = hold(draws.where(F.col("draw") < max(SAMPLE_PER_CELL * n_cells, _TRIAL_PAIRS)))
+    needed = n_cells + _TRIAL_PAIRS
+    first = sample.where(F.col("draw") < 2 * needed).orderBy("draw", "vec_id").limit(needed)
+    drawn = unit_rows(first.toArrow()["embedding"].combine_chunks())
 
     centroids = _spread_out(drawn[:n_cells], core_cosine(threshold))
     for _ in range(_LLOYD_STEPS):
