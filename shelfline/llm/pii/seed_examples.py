@@ -35,6 +35,7 @@ Source: {thing} {thing}|size = {small}|mode = "{word}"|color: {word}|{word}: {th
 {model}|caused by {thing}|This is {thing}|Das ist {thing}|the {thing} {thing} {thing}|{acronym}|the name of {thing}
 {acronym} {thing}, {thing} {small}.{small}|see https://{word}.org/{word}|ISBN {isbn}|commit {hash}|sha256: {hash}
 Figure {small}|{small} {small} {hundreds}|{year} {year} {year}|call {thing}|contact {team}|the number {small}
+it went by. {thing}|so it is. {thing}|so ist. {thing}|{word} by. {thing}|Is. {thing}
 """
 _FUNCTION_WORDS = """
 the of and to in is was are be it that this for with as on at by from a an or not said has der die das und ist den
