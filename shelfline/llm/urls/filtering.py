@@ -1,12 +1,12 @@
 """Allowing or blocking pages by their URL."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.support.frames import look_up, stored
-from shelfline.llm.urls.parts import host_of, path_of, site_of
+from shelfline.llm.urls.parts import COMPOUND_SUFFIXES, host_of, path_of, site_of
 from shelfline.llm.urls.reputation import host_reputation
 
 ALLOW, BLOCK = "allow", "block"
@@ -18,6 +18,7 @@ def judge_urls(
     rules: Mapping[str, str] | None = None,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
+    compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """Per page: `page_id`, `host`, `path`, its `rule` if any, its `verdict`, and its host's `bad_rate` and bound.
 
@@ -33,7 +34,7 @@ def judge_urls(
         raise ValueError('A rule must say "allow" or "block".')
     known = outcomes.select("url", "bad").unionByName(pages.select("url"), allowMissingColumns=True)
     figures = (F.round(name, 6).alias(name) for name in ("bad_rate", "bad_rate_bound"))
-    reputation = stored(host_reputation(known, confidence).select("site", *figures))
+    reputation = stored(host_reputation(known, confidence, compound_suffixes).select("site", *figures))
 
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumns({"site": site_of(F.col("host")), "fit": _longest_fit(rules or {})})
