@@ -1,10 +1,11 @@
-"""The token-group matrix: which groups of similar sets hold which shingles, and which groups a query must open.
+"""Groups of similar shingle sets, and opening one for a batch of queries.
 
-A set here has a `doc_id`, its full `size`, and the shingles that it has in common with any other set as
+A set here has a `component`, its full `size`, and the shingles that it has in common with any other set as
 `shared`, the rarest first. With a threshold of `percent`, two sets link when
 `overlap * (100 + percent) >= percent * (size + other size)`.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,126 +13,100 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.support.arrays import offsets_of, owners, unpack_lists
-from shelfline.llm.support.frames import Hold, look_up
+from shelfline.llm.support.arrays import as_lists, offsets_of, opens_run, owners, unpack_lists
 from shelfline.llm.support.links import as_stars
-from shelfline.llm.support.tasks import Columns, map_groups
-from shelfline.operators.joins import attach
+from shelfline.llm.support.tasks import Columns, map_batches
 
-# A group holds about this many shingles, and a batch of queries twice as many. Small sets are counted as
-# larger than they are, which bounds their number too.
+# A group holds at most this many shingles, unless it is one set. Small sets are counted as larger than they
+# are, which bounds their number too.
 SHINGLES_PER_GROUP = 2**17
-_LEAST_LOAD = 512
-
-
-def likeness(percent: int) -> Column:
-    """A key that similar sets are likely to share: the smallest hash among all but their rarest shingles."""
-    common = F.ceil(F.col("size") * percent / 100).cast("int")
-    return F.array_min(F.slice("shared", -common, common))
-
-
-def build_groups(sets: DataFrame, family: Column, shingles_per_group: int, hold: Hold) -> DataFrame:
-    """Store each `group` with its `members` and the sorted `union` of their shingles.
-
-    The members of a group are of one `family` and of like size. A large family is dealt into several groups.
-    """
-    keyed = sets.withColumn("family", F.xxhash64(family, F.floor(F.log(4.0, "size"))))
-    dealt = _deal(keyed.withColumn("load", _load()), "family", shingles_per_group, hold)
-    members = F.collect_list(F.struct("doc_id", "component", "size", "shared")).alias("members")
-    groups = dealt.groupBy(F.xxhash64("family", "part").alias("group")).agg(members)
-    return hold(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.shared")))))
+LINKS = "one bigint, other bigint"
 
+_LEAST_LOAD = 512
+_MEMBER = ["doc_id", "component", "size", "shared"]
 
-def likeliest_groups(groups: DataFrame, percent: int) -> DataFrame:
-    """Requests for a first look: for each rare shingle of a set, only the group most likely to hold a partner."""
-    entries = _entries(groups, percent)
-    promise = F.struct(F.col("reach") - F.col("size"), F.col("group"))
-    likeliest = entries.where("reach >= size").groupBy("shingle").agg(F.max(promise)["group"].alias("group"))
-    return attach(entries.select("doc_id", "load", "shingle"), likeliest, ["shingle"])
 
+def load() -> Column:
+    """What a set counts towards `SHINGLES_PER_GROUP`."""
+    return F.greatest(F.size("shared"), F.lit(_LEAST_LOAD))
 
-def possible_groups(groups: DataFrame, percent: int, hold: Hold) -> DataFrame:
-    """Requests for every group in which a set may have a partner that is no larger and in another component.
 
-    A row of the matrix is read in two steps, first by component. The groups of a query's own component, of which
-    a flood of near copies has very many, are thus passed over together.
-    """
-    entries = _entries(groups, percent)
-    sole_component = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole_component")
-    cells = hold(
-        entries.where("reach >= size")
-        .groupBy("shingle", "group")
-        .agg(sole_component, F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
-    )
-    by_component = cells.groupBy("shingle", "sole_component").agg(
-        F.min("smallest").alias("smallest"), F.max("farthest").alias("farthest")
-    )
-    sizes_fit = "smallest <= least(size, reach) AND size <= farthest"
-    foreign = attach(entries.drop("group"), by_component, ["shingle"]).where("NOT (component <=> sole_component)")
-    foreign = foreign.where(sizes_fit).drop("smallest", "farthest")
-    return attach(foreign, cells, ["shingle", "sole_component"]).where(sizes_fit)
-
-
-def open_groups(
-    requests: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, shingles_per_group: int, hold: Hold
-) -> DataFrame:
-    """Links that connect each requesting set with all its partners in the requested groups.
-
-    The requests for a popular group are dealt into batches, each of which meets a copy of the group.
-    """
-    requests = hold(requests.groupBy("group", "doc_id").agg(F.max("load").alias("load")))
-    requests = _deal(requests, "group", 2 * shingles_per_group, hold).drop("load")
-    queries = requests.join(sets.select("doc_id", "size", "shared"), "doc_id")
-    copies = attach(requests.select("group", "part").distinct(), groups, ["group"])
-    batches = queries.unionByName(copies, allowMissingColumns=True)
-    return map_groups(batches, ["group", "part"], partial(_link_batch, percent), "one bigint, other bigint")
+def likenesses(percent: int) -> Column:
+    """Two keys that similar sets are likely to share: the extreme hashes among all but their rarest shingles."""
+    n_common = F.ceil(F.col("size") * percent / 100).cast("int")
+    common = F.slice("shared", -n_common, n_common)
+    return F.array(F.array_min(common), F.array_max(common))
 
 
-def _load() -> Column:
-    return F.greatest(F.size("shared"), F.lit(_LEAST_LOAD))
+def build_groups(sets: DataFrame, shingles_per_group: int) -> DataFrame:
+    """Each group's `members`, all of one `family`, and the sorted `union` of their shingles."""
+    columns = f"members array<{sets.select(_MEMBER).schema.simpleString()}>, union array<bigint>"
+    return map_batches(_by_family(sets), partial(_describe_groups, shingles_per_group), columns)
 
 
-def _deal(rows: DataFrame, key: str, load_per_part: int, hold: Hold) -> DataFrame:
-    """Add a `part` that cuts the rows of each key into parts of about that total `load`."""
-    crowded = rows.groupBy(key).agg(F.ceil(F.sum("load") / load_per_part).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64(key, "doc_id"), F.coalesce("parts", F.lit(1)))
-    return look_up(rows, hold(crowded), [key], "left").withColumn("part", part).drop("parts")
+def links_within_groups(sets: DataFrame, percent: int, shingles_per_group: int) -> DataFrame:
+    """The links between components that the members of each group of one `family` give."""
+    return map_batches(_by_family(sets), partial(_link_members, percent, shingles_per_group), LINKS)
 
 
-def _entries(groups: DataFrame, percent: int) -> DataFrame:
-    """The shingles that can be the rarest one which a set has in common with a partner.
+def open_group(percent: int, union: np.ndarray, members: pa.StructArray, queries: pa.StructArray) -> Columns:
+    """Links that connect the queries' components with those of their partners among the members.
 
-    The overlap is then at most the number of shingles from this one on, which allows a partner's size to be
-    `reach` at most. Only these rows of the matrix need to be read, and they are its sparsest.
+    A query is compared with the members only if its overlap with their union is enough.
     """
-    needed = F.ceil(F.col("size") * percent / 100)
-    rarest = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
-    members = groups.select("group", F.inline("members"))
-    members = members.withColumns({"n_shared": F.size("shared"), "load": _load(), "shared": rarest})
-    entries = members.select("*", F.posexplode("shared").alias("place", "shingle"))
-    reach = F.expr(f"bigint(n_shared - place) * {100 + percent} DIV {percent} - size")
-    return entries.select("shingle", "group", "doc_id", "component", "size", "load", reach.alias("reach"))
-
-
-def _link_batch(percent: int, rows: pa.RecordBatch) -> Columns:
-    """Bound each query's overlap by the group's union, and compare it with the members only if that is enough."""
-    group, queries = rows.filter(rows["union"].is_valid()), rows.filter(rows["union"].is_null())
-    union, members = group["union"].flatten().to_numpy(), group["members"].flatten()
-    member_ids, member_sizes = members.field("doc_id").to_numpy(), members.field("size").to_numpy()
-    query_ids, query_sizes = queries["doc_id"].to_numpy(), queries["size"].to_numpy()
-
-    shingles, offsets = unpack_lists(queries["shared"])
+    shingles, offsets = unpack_lists(queries.field("shared"))
     places = np.minimum(np.searchsorted(union, shingles.to_numpy()), len(union) - 1)
     in_union = union[places] == shingles.to_numpy()
     places, offsets = places[in_union], offsets_of(in_union)[offsets]
+    query_sizes = queries.field("size").to_numpy()
     qualifying = np.flatnonzero(100 * np.diff(offsets) >= percent * query_sizes)
     if not len(qualifying):
-        return {"one": [], "other": []}
+        return {"one": qualifying, "other": qualifying}
 
     member_shingles, member_offsets = unpack_lists(members.field("shared"))
     holds = np.zeros((len(union), len(members)), np.uint8)
     holds[np.searchsorted(union, member_shingles.to_numpy()), owners(member_offsets)] = 1
     overlaps = np.array([holds[places[offsets[query] : offsets[query + 1]]].sum(0, np.int64) for query in qualifying])
-    query, member = np.nonzero(overlaps * (100 + percent) >= percent * (query_sizes[qualifying, None] + member_sizes))
-    ids, roots = as_stars(query_ids[qualifying[query]], member_ids[member])
-    return {"one": ids[ids != roots], "other": roots[ids != roots]}
+    sizes = query_sizes[qualifying, None] + members.field("size").to_numpy()
+    query, member = np.nonzero(overlaps * (100 + percent) >= percent * sizes)
+    ends = queries.field("component").to_numpy()[qualifying[query]], members.field("component").to_numpy()[member]
+    linked, roots = as_stars(*ends)
+    return {"one": linked[linked != roots], "other": roots[linked != roots]}
+
+
+def _by_family(sets: DataFrame) -> DataFrame:
+    """Sorted into ranges of even size, so that a large family is spread over tasks."""
+    order = ["family", F.xxhash64("family", "doc_id")]
+    ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select("family", load().alias("load"), F.struct(*_MEMBER).alias("member"))
+
+
+def _groups(shingles_per_group: int, sets: pa.RecordBatch) -> list[pa.StructArray]:
+    starts, current_family, filled = [], None, 0
+    for row, (family, weight) in enumerate(zip(sets["family"].to_pylist(), sets["load"].to_pylist())):
+        if family != current_family or filled + weight > shingles_per_group:
+            starts.append(row)
+            current_family, filled = family, 0
+        filled += weight
+    return [sets["member"][start:end] for start, end in zip(starts, [*starts[1:], len(sets)])]
+
+
+def _union(members: pa.StructArray) -> np.ndarray:
+    shingles = np.sort(members.field("shared").flatten().to_numpy())
+    return shingles[opens_run(shingles)]
+
+
+def _describe_groups(shingles_per_group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = _groups(shingles_per_group, batch)
+        unions = list(map(_union, groups))
+        members = as_lists(batch["member"], offsets_of(list(map(len, groups))))
+        union_lists = as_lists(np.concatenate(unions), offsets_of(list(map(len, unions))))
+        yield pa.record_batch({"members": members, "union": union_lists})
+
+
+def _link_members(percent: int, shingles_per_group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = (members for members in _groups(shingles_per_group, batch) if len(members) > 1)
+        if links := [pa.record_batch(open_group(percent, _union(members), members, members)) for members in groups]:
+            yield pa.concat_batches(links)

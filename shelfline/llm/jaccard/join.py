@@ -6,14 +6,15 @@ bound reaches the threshold are opened. Which sets share a group affects the cos
 
 1. A set that shares too little with all others together has no partner. Most documents end here.
 2. Equal sets are linked to one representative, and shingles that only one representative has are dropped.
-3. Each representative opens its likeliest groups, which connects most of any flood of near copies.
+3. Representatives are compared within their own groups, which connects most of any flood of near copies.
 4. Large components become groups of their own, and each set opens every group that could still add a link.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.jaccard import groups as matrix
+from shelfline.llm.jaccard.groups import SHINGLES_PER_GROUP, build_groups, likenesses, links_within_groups
+from shelfline.llm.jaccard.matrix import open_groups, possible_groups
 from shelfline.llm.jaccard.shingles import count_shared_shingles, shingle_sets
 from shelfline.llm.support.frames import Hold, id_and_text, look_up, stored, temporary_tables, without_rows
 from shelfline.llm.support.links import smallest_reachable
@@ -25,7 +26,7 @@ _LARGE_COMPONENT = 16
 
 
 def near_duplicate_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, shingles_per_group: int = matrix.SHINGLES_PER_GROUP
+    docs: DataFrame, width: int = 5, percent: int = 80, shingles_per_group: int = SHINGLES_PER_GROUP
 ) -> DataFrame:
     """Per `doc_id`: its `n_shingles`, and as `component_id` the smallest id that links lead to, its own included.
 
@@ -44,14 +45,14 @@ def near_duplicate_components(
         hopeful = tallies.where(f"doc_id IS NOT NULL AND 100 * n_shared >= {percent} * fewest_shingles")
         sets = hold(shingle_sets(look_up(docs, hopeful.select("doc_id"), ["doc_id"], "left_semi"), width))
 
-        representatives = sets.groupBy("digest").agg(F.min("doc_id").alias("other"))
-        equal = attach(sets.select("digest", F.col("doc_id").alias("one")), representatives, ["digest"]).drop("digest")
+        equal = hold(_link_equal_sets(sets))
         distinct = hold(_rarest_first(first_per_group(sets, ["digest"], ["doc_id"]), percent, hold))
-        components = _link(distinct, equal, percent, shingles_per_group, hold)
-        sizes = tallies.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        for labels in components:
-            sizes = relabel(sizes, "component_id", labels)
-        return stored(sizes)
+        first = smallest_reachable(_link_likely_sets(distinct, percent, shingles_per_group).unionByName(equal), hold)
+        second = smallest_reachable(_link_components(distinct, first, percent, shingles_per_group, hold), hold)
+        named = tallies.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        for components in (first, second):
+            named = relabel(named, "component_id", components.drop("nodes"))
+        return stored(named)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -60,6 +61,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return without_rows(docs, components.where("doc_id != component_id").select("doc_id"), {"doc_id": F.col("doc_id")})
 
 
+def _link_equal_sets(sets: DataFrame) -> DataFrame:
+    representatives = sets.groupBy("digest").agg(F.min("doc_id").alias("other"))
+    return attach(sets.select("digest", F.col("doc_id").alias("one")), representatives, ["digest"]).drop("digest")
+
+
 def _rarest_first(sets: DataFrame, percent: int, hold: Hold) -> DataFrame:
     """The sets that share enough with the others, each with its `size` and its `shared` shingles."""
     # The second key tells apart different texts under one id.
@@ -72,17 +78,19 @@ def _rarest_first(sets: DataFrame, percent: int, hold: Hold) -> DataFrame:
     return shared.where(f"100L * size(shared) >= {percent} * size")
 
 
-def _link(sets: DataFrame, equal: DataFrame, percent: int, shingles_per_group: int, hold: Hold) -> list[DataFrame]:
-    """The components after the first look, and then the components of those."""
-    alone = sets.withColumn("component", F.col("doc_id"))
-    groups = matrix.build_groups(alone, matrix.likeness(percent), shingles_per_group, hold)
-    links = matrix.open_groups(matrix.likeliest_groups(groups, percent), sets, groups, percent, shingles_per_group, hold)
-    first = hold(smallest_reachable(links.unionByName(equal)))
-
-    labelled = hold(relabel(alone, "component", first))
-    large = labelled.groupBy("component").agg((F.count("*") >= _LARGE_COMPONENT).alias("large")).where("large")
-    family = F.when(F.col("large"), F.col("component")).otherwise(matrix.likeness(percent))
-    groups = matrix.build_groups(look_up(labelled, hold(large), ["component"], "left"), family, shingles_per_group, hold)
-    requests = matrix.possible_groups(groups, percent, hold)
-    links = matrix.open_groups(requests, sets, groups, percent, shingles_per_group, hold)
-    return [first, smallest_reachable(relabel(relabel(links, "one", first), "other", first))]
+def _link_likely_sets(sets: DataFrame, percent: int, shingles_per_group: int) -> DataFrame:
+    """Each set is put in two groups by different keys, which ties the many groups of a large family together."""
+    placed = sets.withColumn("component", F.col("doc_id")).withColumn("family", F.explode(likenesses(percent)))
+    return links_within_groups(placed, percent, shingles_per_group)
+
+
+def _link_components(sets: DataFrame, known: DataFrame, percent: int, shingles_per_group: int, hold: Hold) -> DataFrame:
+    """Links between the `known` components that leave no pair of partners unconnected."""
+    labelled = sets.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumns(
+        {
+            "component": F.coalesce("component", "doc_id"),
+            "family": F.when(F.col("nodes") >= _LARGE_COMPONENT, F.col("component")).otherwise(likenesses(percent)[0]),
+        }
+    )
+    groups = hold(build_groups(labelled, shingles_per_group).withColumn("group", F.monotonically_increasing_id()))
+    return open_groups(hold(possible_groups(groups, percent)), groups, percent, 2 * shingles_per_group)

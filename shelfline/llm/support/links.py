@@ -1,12 +1,17 @@
 """Turning links between ids into groups that are named after their smallest id."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.support.frames import Hold
+from shelfline.llm.support.tasks import Columns, map_groups
 from shelfline.operators.components import connected_components
 from shelfline.operators.joins import attach
 
+LINKS_PER_TASK = 1_000_000
+
 
 def as_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids in one task's links, in order, and for each the smallest id that those links connect it to.
@@ -25,8 +30,24 @@ def as_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids, ids[root]
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each `node` that has a link, two bigint columns, with the smallest node it can reach as its `component`."""
-    components = connected_components(links)
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    return attach(components, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
+def smallest_reachable(links: DataFrame, hold: Hold, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each `node` of the links, two bigint columns, with the smallest it can reach as `component`, of so many `nodes`.
+
+    The links are dealt into parts of bounded size, and each part is reduced to stars. Where there are several
+    parts, their stars are then contracted across the cluster.
+    """
+    links = hold(links.toDF("one", "other").where("one != other"))
+    parts = links.count() // links_per_task + 1
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("one", "other"), F.lit(parts)))
+    stars = map_groups(dealt, ["part"], _stars_of_part, "node bigint, component bigint, nodes bigint")
+    if parts == 1:
+        return hold(stars)
+    labels = connected_components(stars.drop("nodes")).toDF("node", "label")
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("nodes"))
+    return hold(attach(labels, components, ["label"]).drop("label"))
+
+
+def _stars_of_part(links: pa.RecordBatch) -> Columns:
+    nodes, roots = as_stars(links["one"].to_numpy(), links["other"].to_numpy())
+    _, star, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    return {"node": nodes, "component": roots, "nodes": sizes[star]}

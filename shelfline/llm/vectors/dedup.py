@@ -45,7 +45,7 @@ def near_duplicate_vectors(
         links = hold(_links(vectors.where("embedding IS NOT NULL"), threshold, recall, max_block_rows, hold))
         degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         linked = attach(vectors.select("vec_id"), degrees, ["vec_id"], "left").fillna(0, ["n_links"])
-        components = smallest_reachable(links.select("vec_id", "root"))
+        components = smallest_reachable(links.select("vec_id", "root"), hold).drop("nodes")
         named = relabel(linked.withColumn("component_id", F.col("vec_id")), "component_id", components)
         return stored(named.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
