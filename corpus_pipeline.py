@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that its predecessor kept and the corpus folder. All but the last
 return the columns of `documents`, so a stage can be rerun or inspected on its own.
+
+Every stage ignores extra columns and turns no rows into no rows. Texts are used whole, however long, and a null
+`doc_id`, `lang`, `source` or `n_chars` never costs a document its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,40 @@ from shelfline.sources.tables import DataFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that the quality rules reject."""
+    """Without the documents that the quality rules reject, null and empty texts among them. Repeats stay."""
     return drop_low_quality(docs.select(*DOCUMENTS.columns))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, only the document with the smallest id."""
+    """Of each group of exact and near copies, only the document with the smallest id, once.
+
+    A row without an id or without words is a copy of nothing, and stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENTS.columns))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with placeholders for its personal data and with `n_chars` counted anew."""
+    """Every document, with placeholders for its personal data and with `n_chars` counted anew.
+
+    A null text stays null, with a null `n_chars`, and repeated rows stay repeated.
+    """
     redacted = redact_personal_data(docs.select(*DOCUMENTS.columns))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch with the sources at their target weights. The copies of a document keep its id."""
+    """One shuffled epoch with the sources at their target weights. The copies of a document keep its id.
+
+    Null is a source of its own, a null or empty text weighs one character, and repeated rows draw alike.
+    """
     return mix_sources(docs.select(*DOCUMENTS.columns)).select(*DOCUMENTS.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with the piece's place in a sequence of 2048."""
+    """The token ids of every piece of every document, with the piece's place in a sequence of 2048.
+
+    A null or empty text is one end token, and each copy of a document is packed.
+    """
     return pack_documents(docs)
 
 

@@ -56,9 +56,17 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its component or null."""
-    components = near_duplicate_components(docs, width, percent)
-    return without_rows(docs, components.where("doc_id != component_id").select("doc_id"), {"doc_id": F.col("doc_id")})
+    """One row of each component, with all its columns: that with the smallest id. Rows without an id all stay.
+
+    If several rows have that id, the first by its values stays. Only these are shuffled to choose it.
+    """
+    key = {"doc_id": F.col("doc_id")}
+    copies = near_duplicate_components(docs, width, percent).where("doc_id != component_id").select("doc_id")
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").drop("rows"))
+    representatives = without_rows(docs, copies, key)
+    rivals = look_up(representatives.select("doc_id", F.struct("*").alias("row")), repeated, ["doc_id"], "left_semi")
+    chosen = first_per_group(rivals, ["doc_id"], [F.to_json("row")]).select("row.*")
+    return without_rows(representatives, repeated, key).union(chosen)
 
 
 def _link_equal_sets(sets: DataFrame) -> DataFrame:

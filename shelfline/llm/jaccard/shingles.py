@@ -95,18 +95,20 @@ def _deal_shingles(width: int, buckets: int, texts: pa.Array, doc_ids: pa.Array)
         "marks": as_lists(distinct.astype(np.int32), cuts),
         "holders": as_lists(doc_ids.take(pa.array(holder[runs[:-1]], mask=copies > 1)), cuts),
     }
-    tallies = {
-        "doc_id": doc_ids,
-        "n_shingles": np.diff(offsets),
-        "n_shared": np.bincount(holder[np.repeat(copies > 1, copies)], minlength=len(texts)),
-    }
-    tallies = pa.table(tallies).group_by(["doc_id", "n_shingles"], use_threads=False).aggregate([("n_shared", "sum")])
-    home = pd.util.hash_array(tallies["doc_id"].fill_null(0).to_numpy()) % np.uint64(buckets)
-    tallies = tallies.rename_columns({"n_shared_sum": "n_shared"}).append_column("bucket", [home.astype(np.int64)])
+    n_shared = np.bincount(holder[np.repeat(copies > 1, copies)], minlength=len(texts))
+    tallies = _first_tallies(doc_ids, np.diff(offsets), n_shared, buckets)
     rows = pa.concat_tables([pa.table(parcels), tallies], promote_options="default")
     return {name: rows[name].combine_chunks() for name in rows.column_names}
 
 
+def _first_tallies(doc_ids: pa.Array, n_shingles: np.ndarray, n_shared: np.ndarray, buckets: int) -> pa.Table:
+    """These only pass through a bucket, which saves reading the texts again. Repeated rows are added up first."""
+    per_row = pa.table({"doc_id": doc_ids, "n_shingles": n_shingles, "n_shared": n_shared})
+    summed = per_row.group_by(["doc_id", "n_shingles"], use_threads=False).aggregate([("n_shared", "sum")])
+    bucket = pd.util.hash_array(summed["doc_id"].fill_null(0).to_numpy()) % np.uint64(buckets)
+    return summed.rename_columns({"n_shared_sum": "n_shared"}).append_column("bucket", [bucket.astype(np.int64)])
+
+
 def _tally_bucket(rows: pa.RecordBatch) -> Columns:
     shared = pd.Index(rows["marks"].flatten().to_numpy()).duplicated(keep=False)
     found = pc.value_counts(rows["holders"].flatten().filter(shared).drop_null())

@@ -48,9 +48,9 @@ def pack_documents(
         raise ValueError("sequence_length must be positive.")
     cut = partial(_cut_into_pieces, load_vocabulary(vocabulary), sequence_length, end_id)
     pieces = map_texts(id_and_text(docs), cut, "start bigint, length bigint, doc_tokens bigint, ids binary")
-    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
     shards = max(1, math.ceil(docs.count() / documents_per_shard))
-    return place_pieces(pieces.select(*columns, *["ids"] * keep_ids), sequence_length, shards)
+    return place_pieces(pieces if keep_ids else pieces.drop("ids"), sequence_length, shards)
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int, shards: int) -> DataFrame:

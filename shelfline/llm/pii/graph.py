@@ -76,9 +76,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     data, offsets = utf8_bytes(texts)
     classes = byte_classes(data, _character_class)
     in_word = classes & _IN_WORD > 0
-    in_word[offsets[offsets > 0] - 1] = False
-    hyphens = 1 + np.flatnonzero((data[1:-1] == ord("-")) & in_word[:-2] & (classes[2:] & _IN_WORD > 0))
-    classes[hyphens[~np.isin(hyphens + 1, offsets)]] = _JOINER
+    hyphens = 1 + np.flatnonzero((data[1:-1] == ord("-")) & in_word[:-2] & in_word[2:])
+    classes[np.setdiff1d(hyphens, [offsets, offsets - 1])] = _JOINER
 
     cuts = opens_run(np.where(classes & _IN_WORD > 0, np.uint8(_IN_WORD), classes))
     cuts |= (classes == _SIGN) & opens_run(data) & (data & 0xC0 != 0x80)
@@ -123,13 +122,15 @@ def build_graph(tokens: Tokens, lexicon: pa.Array) -> Graph:
         shape = form + _FORMS * length
         return np.where(there, form, _BEYOND_TEXT), shape * there, word_of[tokens.numbers[at]] * there
 
+    # Each template is a value per variable, and the number of values that it can take.
     words = len(lexicon) + 1
     own_form, own_shape, own_word = neighbours(0)
     templates = [(own_form, _FORMS), (own_shape, _SHAPES), (own_word, words), (np.sign(own_word), 2)]
     for offset in _CONTEXT:
         _, shape, word = neighbours(offset)
         templates += [(word, words), (word * _FORMS + own_form, words * _FORMS)]
-        templates += [(shape * _SHAPES + own_shape, _SHAPES**2)] * (abs(offset) <= 2)
+        if abs(offset) <= 2:
+            templates.append((shape * _SHAPES + own_shape, _SHAPES**2))
     firsts = np.cumsum([0, *(size for _, size in templates)])
     features = np.array([first + values for first, (values, _) in zip(firsts, templates)])
 

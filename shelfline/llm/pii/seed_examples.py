@@ -56,7 +56,9 @@ def seed_examples(count: int = 500, seed: int = 0) -> Iterator[tuple[str, list[S
     for _ in range(count):
         phrases = rng.choices(harmless, k=3) + rng.choices(details, k=2) + ["{thing}"] * 2
         phrases += rng.choices(["{place}", "{place}", "{place}", "{shouted_place}"], k=rng.choice([0, 2, 3, 4, 8, 16]))
-        phrases += ["{place} " * rng.randint(2, 9) + "{place}"] * (rng.random() < 0.1)
+        stutter = " ".join(["{place}"] * rng.randint(3, 10))
+        if rng.random() < 0.1:
+            phrases.append(stutter)
         if rng.random() < 0.8:
             introduction = rng.choice(introductions)
             known = [name for name in ("{first}", "{last}") if name in introduction]

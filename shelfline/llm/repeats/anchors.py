@@ -5,6 +5,7 @@ alone, so equal windows have equal anchors. Neighbouring windows mostly have the
 as a run: `n_windows` windows from `start`.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -81,7 +82,7 @@ def _runs(window: int, gram: int, texts: pa.Array) -> Columns:
     }
 
 
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every `width` neighbours, by doubling the span that each value stands for."""
     span = 1
     while span < width:

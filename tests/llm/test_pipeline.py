@@ -2,26 +2,45 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfline.llm.support.frames import stored
 from shelfline.llm.tables import DOCUMENTS
 from shelfline.sources.tables import DataFolder
+from tests.awkward_data import write_table
+from tests.llm.support import documents, sample_rows
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_packing import assert_packed
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality import plain_base
 
+ODD_ROWS = [(1, None, None, None, None), (2, "", "en", None, 0), *[(3, "twice", None, None, 5)] * 2, (None,) * 5]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, name, stage):
+    ids = Counter(row.doc_id for row in stage(spark, documents(spark, ODD_ROWS, DOCUMENTS.ddl), "").collect())
+    given = Counter(row[0] for row in ODD_ROWS)
+    if name == "source_mixing":
+        assert set(ids) <= set(given) and ids[3] % 2 == 0
+    else:
+        assert ids == {"quality_rules": {}, "near_duplicates": dict.fromkeys(given, 1)}.get(name, given)
+    assert stage(spark, documents(spark, [], DOCUMENTS.ddl), "").isEmpty()
+
 
-def test_the_stages_take_effect(spark, small_corpus, monkeypatch):
-    results = [DataFolder(spark, small_corpus).read(DOCUMENTS)]
+def test_the_stages_take_effect(spark, small_corpus, monkeypatch, tmp_path):
+    rows = sample_rows(small_corpus, "documents", *DOCUMENTS.columns)
+    write_table(tmp_path, DOCUMENTS, [*rows, *rows[:10], *((*row[:2], None, None, None) for row in rows[10:20])])
+    results = [DataFolder(spark, str(tmp_path)).read(DOCUMENTS)]
     monkeypatch.setattr(corpus_pipeline, "stored", lambda rows: results.append(stored(rows)) or results[-1])
-    assert corpus_pipeline.run(spark, small_corpus) is results[-1]
+    assert corpus_pipeline.run(spark, str(tmp_path)) is results[-1]
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     raw, sound, distinct, redacted, mixed, pieces = (result.collect() for result in results)
 
     assert set(sound) < set(raw) and min(plain_base(row.text)[0] for row in sound) >= 50
     representatives = {component for _, _, component in all_pairs([row[:2] for row in sound])}
-    assert Counter(distinct) == Counter(row for row in sound if row.doc_id in representatives) != Counter(sound)
+    assert set(distinct) < set(sound) and Counter(row.doc_id for row in distinct) == Counter(representatives)
     assert Counter(row.doc_id for row in redacted) == Counter(representatives)
     assert any(plain_spans(row.text) for row in distinct) and not any(plain_spans(row.text) for row in redacted)
     assert all(row.n_chars == len(row.text) for row in redacted)
