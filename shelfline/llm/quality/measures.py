@@ -19,7 +19,7 @@ from shelfline.llm.support.arrays import (
     sums,
     unpack_lists,
 )
-from shelfline.llm.support.tasks import Columns, map_texts
+from shelfline.llm.support.tasks import SLICE_BYTES, Columns, map_texts
 from shelfline.llm.support.text import byte_classes, numbered, split_words, utf8_bytes
 from shelfline.llm.tokens.vocabulary import (
     BYTE_LEVEL_VOCABULARY,
@@ -64,7 +64,9 @@ def measure_texts(
     pieces = load_vocabulary(piece_vocabulary)
     if pieces.suffix != ".model":
         raise ValueError("Byte fallback is measured with a sentencepiece model.")
-    return map_texts(docs, partial(_measure, load_vocabulary(vocabulary), pieces), _MEASURES)
+    measure = partial(_measure, load_vocabulary(vocabulary), pieces)
+    # A slice is held in two encodings at once.
+    return map_texts(docs, measure, _MEASURES, slice_bytes=SLICE_BYTES // 2)
 
 
 def _measure(vocabulary: Vocabulary, piece_vocabulary: Vocabulary, texts: pa.Array) -> Columns:

@@ -63,6 +63,7 @@ def map_texts(
                 kept = part.drop_columns(consumed)
                 columns = [column.take(result[ROW]) if ROW in result else column for column in kept.columns]
                 yield pa.record_batch(columns + _arrays(result, made_schema), names=kept.schema.names + made.names)
+            pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, StructType(carried + made.fields)).toDF(*names)
 

@@ -26,6 +26,7 @@ SENTENCEPIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # A vocabulary travels with the job, so executors need not have its file.
 MAX_VOCABULARY_BYTES = 64 * 2**20
+# What the encoders of one process may remember together.
 _REMEMBERED_BYTES = 48 * 2**20
 _BYTES_PER_ENTRY = 120
 
@@ -86,7 +87,7 @@ class Encoded(NamedTuple):
         return self.id_pool[ranges(self.starts[self.pretokens], lengths)], offsets_of(lengths)[self.text_offsets]
 
 
-class Encoder:
+class _Encoder:
     """Encodes columns of texts, and remembers a bounded number of merged pre-tokens between them."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -109,7 +110,7 @@ class Encoder:
         return Encoded(numbers, text_offsets, ~rest, starts, lengths, id_pool)
 
     def _merged(self, pretokens: list[str]) -> list[bytes]:
-        if self._remembered_bytes > _REMEMBERED_BYTES:
+        if self._remembered_bytes * encoder_for.cache_info().currsize > _REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
         remembered = self._remembered
         unseen = [pretoken for pretoken in pretokens if pretoken not in remembered]
@@ -120,6 +121,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
+def encoder_for(vocabulary: Vocabulary) -> _Encoder:
     """This process's encoder for the vocabulary, which outlives a task."""
-    return Encoder(vocabulary)
+    return _Encoder(vocabulary)
