@@ -18,6 +18,8 @@ WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
 _SLIDE_SECONDS = SLIDE_HOURS * 3600
+_WINDOWS_PER_LISTING = WINDOW_HOURS // SLIDE_HOURS
+_WINDOWS_PER_KEY = 2 * _WINDOWS_PER_LISTING
 _KEY = ("window_start", "cat_l1")
 _WINDOWS = (
     "window_start timestamp, cat_l1 string, listings bigint, products bigint, "
@@ -28,8 +30,8 @@ _WINDOWS = (
 class CategoryActivity(StreamJob):
     """Keeps the listings, distinct products and mean price and discount of each window and main category.
 
-    Two things must count once: a listing, however often it is resent, and a product within a window. Each
-    is a key in the state store, and adds to its windows in the micro-batch in which it first appears.
+    Two things must count once: a listing, however often it is resent, and a product within a window. A key
+    in the state store stands for either in a stretch of windows, and adds to each when it first appears there.
     """
 
     source = LISTINGS
@@ -42,9 +44,8 @@ class CategoryActivity(StreamJob):
         return _first_appearances(_things_to_count(stream))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        slides = F.sequence("first_slide", "last_slide")
         additions = (
-            rows.withColumn("slide", F.explode(slides))
+            rows.withColumn("slide", F.explode("new_slides"))
             .groupBy(F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS).alias("window_start"), "cat_l1")
             .agg(
                 F.count("digest").alias("listings"),
@@ -68,9 +69,10 @@ class CategoryActivity(StreamJob):
 
 
 def _things_to_count(listings: DataFrame) -> DataFrame:
-    """For each usable listing: one row with its `digest` for all its windows, and a `product_id` row for each.
+    """For each usable listing: a row with its `digest`, and a `product_id` row for each stretch that it falls in.
 
-    A window is known here by its slide: the number of slides from 1970 to its start.
+    A window is known here by its slide: the number of slides from 1970 to its start. A row's stretch begins at
+    `origin`, and the listing's windows at `first_slide`.
     """
     usable = F.expr("product_id IS NOT NULL AND scraped_at IS NOT NULL AND category_path != ''")
     slide_start = F.unix_seconds(period_start(F.col("scraped_at"), SLIDE_HOURS))
@@ -78,12 +80,13 @@ def _things_to_count(listings: DataFrame) -> DataFrame:
         {"cat_l1": paths.level(F.col("category_path"), 1), "slide": (slide_start / _SLIDE_SECONDS).cast("bigint")}
     )
 
-    slides, nothing = [F.col("slide") - back for back in range(WINDOW_HOURS // SLIDE_HOURS)], F.lit(None)
-    rows = [(slides[-1], slides[0], nothing, _digest(), F.col("discounted_price"), F.col("discount_percentage"))]
-    rows += [(slide, slide, F.col("product_id"), nothing, nothing, nothing) for slide in slides]
-    things = F.stack(F.lit(len(rows)), *chain(*rows))
-    columns = ("first_slide", "last_slide", "product_id", "digest", "price", "discount")
-    return sightings.select("cat_l1", things.alias(*columns))
+    last, nothing = F.col("slide"), F.lit(None)
+    first = last - _WINDOWS_PER_LISTING + 1
+    rows = [(first, nothing, _digest(), F.col("discounted_price"), F.col("discount_percentage"))]
+    for slide in (first, last):
+        rows.append((slide - F.pmod(slide, _WINDOWS_PER_KEY), F.col("product_id"), nothing, nothing, nothing))
+    things = F.stack(F.lit(len(rows)), *chain(*rows)).alias("origin", "product_id", "digest", "price", "discount")
+    return sightings.select("cat_l1", things, first.alias("first_slide"))
 
 
 def _digest() -> Column:
@@ -93,11 +96,17 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(",", F.unix_micros("scraped_at"), *lengths, *texts), 256))
 
 
-def _first_appearances(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the micro-batch in which it first appears.
+def _first_appearances(things: DataFrame) -> DataFrame:
+    """Each key of a micro-batch, with the `new_slides` in which no earlier one had it.
 
     Unlike `dropDuplicates` on a stream, an aggregate combines copies before the shuffle. The time is that
     of the micro-batch, which Spark records and uses again on a replay.
     """
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+    def if_new(slide: Column) -> Column:
+        inside = (slide - F.col("first_slide")).between(0, _WINDOWS_PER_LISTING - 1)
+        return F.when(F.min(F.when(inside, F.col("batch_time"))) == F.max("batch_time"), slide)
+
+    new_slides = F.array_compact(F.array(*(if_new(F.col("origin") + step) for step in range(_WINDOWS_PER_KEY))))
+    seen = things.withColumn("batch_time", F.current_timestamp()).groupBy(*things.drop("first_slide").columns)
+    return seen.agg(new_slides.alias("new_slides"))
