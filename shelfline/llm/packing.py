@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 from shelfline.llm.support.arrays import offsets_of, ranges
 from shelfline.llm.support.frames import id_and_text, replicate
 from shelfline.llm.support.tasks import ROW, Columns, map_batches, map_texts
-from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, Vocabulary, encoder_for, load_vocabulary
+from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, Encoder, load_vocabulary
 
 SEQUENCE_LENGTH = 2048
 DOCUMENTS_PER_SHARD = 8192
 _ID_BYTES = 4
+_PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 
 
 def pack_documents(
@@ -46,25 +47,38 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")
-    cut = partial(_cut_into_pieces, load_vocabulary(vocabulary), sequence_length, end_id)
-    pieces = map_texts(id_and_text(docs), cut, "start bigint, length bigint, doc_tokens bigint, ids binary")
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
     shards = max(1, math.ceil(docs.count() / documents_per_shard))
-    return place_pieces(pieces if keep_ids else pieces.drop("ids"), sequence_length, shards)
+    cut = partial(_cut_into_pieces, Encoder(load_vocabulary(vocabulary)), sequence_length, end_id)
+
+    def pieces_of(texts: DataFrame) -> DataFrame:
+        pieces = map_texts(texts, cut, "start bigint, length bigint, doc_tokens bigint, ids binary")
+        return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+    # Copies are numbered where the rows are narrowest: as texts if the ids go along, else as pieces.
+    texts = id_and_text(docs)
+    if keep_ids:
+        pieces = pieces_of(number_copies(texts)).select(*_PIECE, "ids", "copy")
+    else:
+        pieces = number_copies(pieces_of(texts).select(*_PIECE))
+    return place_pieces(pieces, sequence_length, shards)
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add a `copy` number that tells equal rows apart."""
+    return replicate(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies", "copy")
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int, shards: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces that have a `doc_id`, a `start` and a `length` that fits."""
-    counted = pieces.groupBy(*pieces.columns).agg(F.count("*").alias("copies"))
+    """Replace the `copy` number of pieces, whose `length` must fit, by their `sequence_id` and `offset`."""
+    described = pieces.drop("copy").schema
     dealt = (
-        replicate(counted, "copies", "copy")
-        .withColumn("draw", F.xxhash64(*(name for name in pieces.columns if name != "ids"), "copy"))
+        pieces.withColumn("draw", F.xxhash64(*pieces.drop("ids").columns))
         .withColumn("shard", F.pmod("draw", F.lit(shards)))
         .repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "draw")
         .drop("copy", "draw")
     )
-    placed = StructType(pieces.schema.fields + StructType.fromDDL("sequence_id bigint, offset bigint").fields)
+    placed = StructType(described.fields + StructType.fromDDL("sequence_id bigint, offset bigint").fields)
     return map_batches(dealt, partial(_place, sequence_length, shards), placed)
 
 
@@ -127,8 +141,8 @@ class OpenSequences:
             self._largest_room[node] = max(self._largest_room[2 * node], self._largest_room[2 * node + 1])
 
 
-def _cut_into_pieces(vocabulary: Vocabulary, sequence_length: int, end_id: int, texts: pa.Array) -> Columns:
-    ids, offsets = encoder_for(vocabulary).encode(texts).ids()
+def _cut_into_pieces(encoder: Encoder, sequence_length: int, end_id: int, texts: pa.Array) -> Columns:
+    ids, offsets = encoder.encode(texts).ids()
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     doc_tokens = np.diff(offsets) + 1
     n_pieces = -(-doc_tokens // sequence_length)

@@ -14,6 +14,9 @@ from shelfline.llm.pii.tagger import Tagger, default_tagger
 from shelfline.llm.support.arrays import merge_intervals
 from shelfline.llm.support.tasks import Columns, map_texts
 
+_SLICE_BYTES = 2**20
+_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
+
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """Replace each row's `text` by its `spans`, each with a `kind` and a `start` and `end` in code points.
@@ -23,8 +26,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     a long one is one graph. Repeated rows stay repeated. Other columns stay, null or not, unless they are called
     `spans`. No rows give no rows.
     """
-    spans = partial(_span_lists, tagger or default_tagger())
-    return map_texts(docs, spans, "spans array<struct<kind: string, start: bigint, end: bigint>>")
+    return map_texts(docs, partial(_span_lists, tagger or default_tagger()), _SPANS, slice_bytes=_SLICE_BYTES)
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataF
     Spans that overlap are replaced together, under the kind of the one that starts first, or the longest of those.
     A text without spans, a null text and all other columns stay as they are.
     """
-    redacted = map_texts(docs, partial(_redacted_texts, tagger or default_tagger()), "text string", keep_nulls=True)
+    redact = partial(_redacted_texts, tagger or default_tagger())
+    redacted = map_texts(docs, redact, "text string", slice_bytes=_SLICE_BYTES, keep_nulls=True)
     return redacted.select(*(redacted["`" + name.replace("`", "``") + "`"] for name in docs.columns))
 
 

@@ -23,9 +23,9 @@ from shelfline.llm.support.tasks import SLICE_BYTES, Columns, map_texts
 from shelfline.llm.support.text import byte_classes, numbered, split_words, utf8_bytes
 from shelfline.llm.tokens.vocabulary import (
     BYTE_LEVEL_VOCABULARY,
+    MEMORY_BYTES,
     SENTENCEPIECE_VOCABULARY,
-    Vocabulary,
-    encoder_for,
+    Encoder,
     load_vocabulary,
 )
 
@@ -64,17 +64,16 @@ def measure_texts(
     pieces = load_vocabulary(piece_vocabulary)
     if pieces.suffix != ".model":
         raise ValueError("Byte fallback is measured with a sentencepiece model.")
-    measure = partial(_measure, load_vocabulary(vocabulary), pieces)
-    # A slice is held in two encodings at once.
-    return map_texts(docs, measure, _MEASURES, slice_bytes=SLICE_BYTES // 2)
+    # A task holds two encoders, and its slice in both encodings.
+    encoders = (Encoder(each, MEMORY_BYTES // 2) for each in (load_vocabulary(vocabulary), pieces))
+    return map_texts(docs, partial(_measure, *encoders), _MEASURES, slice_bytes=SLICE_BYTES // 2)
 
 
-def _measure(vocabulary: Vocabulary, piece_vocabulary: Vocabulary, texts: pa.Array) -> Columns:
+def _measure(encoder: Encoder, piece_encoder: Encoder, texts: pa.Array) -> Columns:
     data, byte_offsets = utf8_bytes(texts)
     words, word_offsets = split_words(texts)
     n_chars = pc.utf8_length(texts).to_numpy()
-    tokens, token_offsets = encoder_for(vocabulary).encode(texts).ids()
-    piece_encoder = encoder_for(piece_vocabulary)
+    tokens, token_offsets = encoder.encode(texts).ids()
     pieces, piece_offsets = piece_encoder.encode(texts).ids()
     n_fallbacks = count_marked(np.isin(pieces, piece_encoder.scheme.fallback_ids()), piece_offsets)
     return {

@@ -26,6 +26,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 2 * 2**20
 ROW = "input row"
 
+# Spark's default of 64 MB is held several times over, by the JVM and by Python, though tasks need only a slice.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _shipped_to = WeakSet()
 _shipping = Lock()
 
@@ -63,7 +66,7 @@ def map_texts(
                 kept = part.drop_columns(consumed)
                 columns = [column.take(result[ROW]) if ROW in result else column for column in kept.columns]
                 yield pa.record_batch(columns + _arrays(result, made_schema), names=kept.schema.names + made.names)
-            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, StructType(carried + made.fields)).toDF(*names)
 
@@ -72,7 +75,7 @@ def map_batches(
     rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -80,7 +83,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], ddl: str
 ) -> DataFrame:
     """The columns `ddl` that `compute` makes from each group. The caller must have bounded the groups' size."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(group: pa.Table) -> pa.Table:
@@ -103,6 +106,11 @@ def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]
     return (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def _prepare(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors through the shared folder, once, unless it came as an archive."""
     package = Path(shelfline.__file__).parent

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfline.llm.support.tasks import Columns, map_texts
-from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, Vocabulary, encoder_for, load_vocabulary
+from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, Encoder, load_vocabulary
 
 
 def count_tokens(docs: DataFrame, vocabulary: str = BYTE_LEVEL_VOCABULARY) -> DataFrame:
@@ -19,12 +19,12 @@ def count_tokens(docs: DataFrame, vocabulary: str = BYTE_LEVEL_VOCABULARY) -> Da
     is counted whole. Repeated rows stay repeated. Other columns stay, null or not, unless they have one of
     these four names. No rows give no rows.
     """
-    count = partial(_count, load_vocabulary(vocabulary))
+    count = partial(_count, Encoder(load_vocabulary(vocabulary)))
     return map_texts(docs, count, "n_bytes bigint, n_tokens bigint, n_pretokens bigint, n_whole_tokens bigint")
 
 
-def _count(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
-    encoded = encoder_for(vocabulary).encode(texts)
+def _count(encoder: Encoder, texts: pa.Array) -> Columns:
+    encoded = encoder.encode(texts)
     return {
         "n_bytes": pc.binary_length(texts),
         "n_tokens": encoded.n_tokens(),

@@ -5,11 +5,9 @@ Many pre-tokens are entries of the vocabulary. Being an entry does not prove tha
 against these in bulk, and run the merges only for the rest, once per distinct pre-token.
 """
 
-import hashlib
 import os
 from array import array
-from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,27 +17,25 @@ import pyarrow.compute as pc
 
 from shelfline.llm.support.arrays import offsets_of, ranges, sums
 from shelfline.llm.support.text import numbered
-from shelfline.llm.tokens.schemes import SCHEMES
+from shelfline.llm.tokens.schemes import SCHEMES, ByteLevelScheme, SentencePieceScheme
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 SENTENCEPIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # A vocabulary travels with the job, so executors need not have its file.
 MAX_VOCABULARY_BYTES = 64 * 2**20
-# What the encoders of one process may remember together.
-_REMEMBERED_BYTES = 48 * 2**20
+MEMORY_BYTES = 56 * 2**20
+
 _BYTES_PER_ENTRY = 120
 
 
-@dataclass(frozen=True)
-class Vocabulary:
+class Vocabulary(NamedTuple):
     """A tokenizer file, with the strings that are proven to encode alone as one token, and their ids."""
 
-    digest: str
     suffix: str
-    content: bytes = field(compare=False, repr=False)
-    whole_tokens: pa.Array = field(compare=False, repr=False)
-    whole_ids: np.ndarray = field(compare=False, repr=False)
+    content: bytes
+    whole_tokens: pa.Array
+    whole_ids: np.ndarray
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
@@ -60,7 +56,7 @@ def _prove_whole_tokens(suffix: str, content: bytes) -> Vocabulary:
     entries = scheme.strings()
     proven = {entry: ids[0] for entry, ids in zip(entries, scheme.merge(entries)) if len(ids) == 1}
     strings, ids = pa.array(list(proven), pa.large_string()), np.array(list(proven.values()), np.uint32)
-    return Vocabulary(hashlib.sha256(content).hexdigest(), suffix, content, strings, ids)
+    return Vocabulary(suffix, content, strings, ids)
 
 
 class Encoded(NamedTuple):
@@ -87,15 +83,22 @@ class Encoded(NamedTuple):
         return self.id_pool[ranges(self.starts[self.pretokens], lengths)], offsets_of(lengths)[self.text_offsets]
 
 
-class _Encoder:
-    """Encodes columns of texts, and remembers a bounded number of merged pre-tokens between them."""
+class Encoder:
+    """Encodes columns of texts, and remembers about `memory_bytes` of merged pre-tokens between them.
+
+    It is set up on first use. So each task gets a fresh one, and what that holds goes when the task ends.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.scheme = SCHEMES[vocabulary.suffix](vocabulary.content)
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES):
         self._vocabulary = vocabulary
+        self._memory_bytes = memory_bytes
         self._remembered: dict[str, bytes] = {}
         self._remembered_bytes = 0
 
+    @cached_property
+    def scheme(self) -> ByteLevelScheme | SentencePieceScheme:
+        return SCHEMES[self._vocabulary.suffix](self._vocabulary.content)
+
     def encode(self, texts: pa.Array) -> Encoded:
         pretokens, text_offsets = self.scheme.split(texts)
         numbers, distinct = numbered(pretokens)
@@ -110,7 +113,7 @@ class _Encoder:
         return Encoded(numbers, text_offsets, ~rest, starts, lengths, id_pool)
 
     def _merged(self, pretokens: list[str]) -> list[bytes]:
-        if self._remembered_bytes * encoder_for.cache_info().currsize > _REMEMBERED_BYTES:
+        if self._remembered_bytes > self._memory_bytes:
             self._remembered, self._remembered_bytes = {}, 0
         remembered = self._remembered
         unseen = [pretoken for pretoken in pretokens if pretoken not in remembered]
@@ -118,9 +121,3 @@ class _Encoder:
         remembered.update(zip(unseen, packed))
         self._remembered_bytes += _BYTES_PER_ENTRY * len(packed) + sum(map(len, packed))
         return [remembered[pretoken] for pretoken in pretokens]
-
-
-@lru_cache(maxsize=2)
-def encoder_for(vocabulary: Vocabulary) -> _Encoder:
-    """This process's encoder for the vocabulary, which outlives a task."""
-    return _Encoder(vocabulary)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from shelfline.llm import queries
-from shelfline.llm.packing import OpenSequences, assemble_sequences, pack_documents, place_pieces
+from shelfline.llm.packing import OpenSequences, assemble_sequences, number_copies, pack_documents, place_pieces
 from tests.llm.support import documents, library_ids, prose, sample_rows, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -66,7 +66,7 @@ def test_odd_rows_round_trip_whatever_the_partitioning(spark):
 
 def test_a_flood_of_one_piece_is_dealt_over_all_shards(spark):
     flood = spark.range(4000).selectExpr("1L AS doc_id", "0L AS start", "3L AS length")
-    per_shard = Counter(row.sequence_id % 4 for row in place_pieces(flood, 10, shards=4).collect())
+    per_shard = Counter(row.sequence_id % 4 for row in place_pieces(number_copies(flood), 10, shards=4).collect())
     assert per_shard.total() == 4000 and max(per_shard.values()) < 1150
 
 

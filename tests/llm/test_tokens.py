@@ -12,12 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfline.llm import queries
 from shelfline.llm.tokens.counts import count_tokens
-from shelfline.llm.tokens.vocabulary import (
-    BYTE_LEVEL_VOCABULARY,
-    SENTENCEPIECE_VOCABULARY,
-    encoder_for,
-    load_vocabulary,
-)
+from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, SENTENCEPIECE_VOCABULARY, Encoder, load_vocabulary
 from tests.llm.support import documents, library_ids, sample_rows, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -29,14 +24,14 @@ TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | s
 def libraries():
     pieces = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_VOCABULARY)))
     encoders = {BYTE_LEVEL_VOCABULARY: library_ids, SENTENCEPIECE_VOCABULARY: pieces.encode}
-    return {load_vocabulary(name): encode for name, encode in encoders.items()}
+    return {Encoder(load_vocabulary(name), memory_bytes=10_000): encode for name, encode in encoders.items()}
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
 @given(texts=TEXTS)
 def test_ids_equal_the_librarys(libraries, texts):
-    for vocabulary, encode in libraries.items():
-        ids, offsets = encoder_for(vocabulary).encode(pa.array(texts)).ids()
+    for encoder, encode in libraries.items():
+        ids, offsets = encoder.encode(pa.array(texts)).ids()
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(encode, texts))
 
 
@@ -47,7 +42,7 @@ def test_an_entry_that_the_merges_do_not_reach_is_no_whole_token(tmp_path):
     (tmp_path / "tiny.json").write_text(json.dumps(tokenizer | {"added_tokens": []}))
     vocabulary = load_vocabulary(tmp_path / "tiny.json")
     assert sorted(vocabulary.whole_tokens.to_pylist()) == ["a", "ab", "b", "bc", "c"]
-    encoded = encoder_for(vocabulary).encode(pa.array(["abc", "bc"]))
+    encoded = Encoder(vocabulary).encode(pa.array(["abc", "bc"]))
     assert (encoded.n_tokens().tolist(), encoded.n_whole_tokens().tolist()) == ([2, 1], [0, 1])
 
 
