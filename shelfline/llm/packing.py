@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.llm.support.arrays import offsets_of, ranges
-from shelfline.llm.support.frames import id_and_text, replicate
+from shelfline.llm.support.frames import id_and_text, replicate, stored
 from shelfline.llm.support.tasks import ROW, Columns, map_batches, map_texts
 from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, Encoder, load_vocabulary
 
@@ -65,7 +65,8 @@ def pack_documents(
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add a `copy` number that tells equal rows apart."""
-    return replicate(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies", "copy")
+    counted = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    return replicate(counted, "copies", "copy")
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int, shards: int) -> DataFrame:

@@ -62,7 +62,8 @@ def without_rows(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column
 def replicate(rows: DataFrame, copies: str, number: str, at_most: float = float("inf")) -> DataFrame:
     """Repeat each row as often as its column `copies` says, which gives way to `number`, counted from 0.
 
-    Unless `at_most` rules them out, rows with very many copies are first spread over tasks in chunks.
+    Unless `at_most` rules them out, rows with very many copies are first spread over tasks in chunks. That reads
+    the rows twice, so store them first if they are costly.
     """
     last = F.col(copies).cast("bigint") - 1
     few = rows.where(F.col(copies).between(1, COPIES_PER_CHUNK)).withColumn(number, F.lit(0).cast("bigint"))
