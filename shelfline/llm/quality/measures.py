@@ -21,13 +21,7 @@ from shelfline.llm.support.arrays import (
 )
 from shelfline.llm.support.tasks import SLICE_BYTES, Columns, map_texts
 from shelfline.llm.support.text import byte_classes, numbered, split_words, utf8_bytes
-from shelfline.llm.tokens.vocabulary import (
-    BYTE_LEVEL_VOCABULARY,
-    MEMORY_BYTES,
-    SENTENCEPIECE_VOCABULARY,
-    Encoder,
-    load_vocabulary,
-)
+from shelfline.llm.tokens.vocabulary import BYTE_LEVEL_VOCABULARY, SENTENCEPIECE_VOCABULARY, Encoder, load_vocabulary
 
 ENTROPY_WINDOW = 64
 
@@ -64,8 +58,8 @@ def measure_texts(
     pieces = load_vocabulary(piece_vocabulary)
     if pieces.suffix != ".model":
         raise ValueError("Byte fallback is measured with a sentencepiece model.")
-    # A task holds two encoders, and its slice in both encodings.
-    encoders = (Encoder(each, MEMORY_BYTES // 2) for each in (load_vocabulary(vocabulary), pieces))
+    encoders = Encoder(load_vocabulary(vocabulary)), Encoder(pieces)
+    # A task holds its slice in both encodings.
     return map_texts(docs, partial(_measure, *encoders), _MEASURES, slice_bytes=SLICE_BYTES // 2)
 
 

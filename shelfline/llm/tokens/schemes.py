@@ -1,11 +1,12 @@
 """The two kinds of BPE vocabulary: how each cuts texts into pre-tokens, and how it merges one.
 
-No token spans two pre-tokens, so a text's tokens are those of its pre-tokens, each encoded alone. The
-merging is left to the vocabulary's own library.
+No token spans two pre-tokens, so a text's tokens are those of its pre-tokens, each encoded alone. A scheme
+can have the vocabulary's own library merge a pre-token, and gives the `symbols` and `rules` to do so in bulk.
 """
 
 import json
 import re
+import sys
 from collections.abc import Sequence
 from contextlib import suppress
 from functools import cache
@@ -17,7 +18,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfline.llm.support.arrays import offsets_of
 from shelfline.llm.support.text import byte_classes, cut_at, utf8_bytes
+from shelfline.llm.tokens.merges import NO_SYMBOL
 
 _LETTER, _NUMBER, _SIGN, _WHITE_SPACE = range(4)
 _SPACE, _APOSTROPHE = b" '"
@@ -57,25 +60,37 @@ class ByteLevelScheme:
         # The vocabulary spells a printable byte as itself, and the others in order as the characters from 256.
         printable = {ord(character) for character in ByteLevel.alphabet()}
         self._spelling = dict(zip((byte for byte in range(256) if byte not in printable), range(256, 512)))
+        byte_ids = (self._tokenizer.model.token_to_id(chr(byte).translate(self._spelling)) for byte in range(256))
+        self._byte_ids = np.array([NO_SYMBOL if number is None else number for number in byte_ids], np.int32)
+
+    def specials(self) -> dict[str, int]:
+        """The strings that are one token without any merge, and their ids."""
+        return self._special_ids
 
     def strings(self) -> list[str]:
-        """The vocabulary's entries, without those that are only part of a character."""
+        """The vocabulary's entries, without the special ones and those that are only part of a character."""
         unspell = {character: byte for byte, character in self._spelling.items()}
-        found = list(self._special_ids)
+        found = []
         for entry in self._tokenizer.get_vocab(with_added_tokens=False):
             with suppress(UnicodeError):
                 found.append(entry.translate(unspell).encode("latin-1").decode())
-        return found
+        return [entry for entry in found if entry not in self._special_ids]
+
+    def rules(self) -> list[tuple[int, int, int, int]]:
+        """The rules for `Merges`, ranked as the file lists them."""
+        model = json.loads(self._tokenizer.to_str())["model"]
+        ids = model["vocab"]
+        return [(ids[left], ids[right], ids[left + right], rank) for rank, (left, right) in enumerate(model["merges"])]
+
+    def symbols(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The id of every byte, and each pre-token's offsets in them."""
+        data, offsets = utf8_bytes(pretokens)
+        return self._byte_ids[data], offsets
 
     def merge(self, pretokens: Sequence[str]) -> list[list[int]]:
-        """The ids of each pre-token."""
-        tokenize, special = self._tokenizer.model.tokenize, self._special_ids
-        return [
-            [special[pretoken]]
-            if pretoken in special
-            else [token.id for token in tokenize(pretoken.encode().decode("latin-1").translate(self._spelling))]
-            for pretoken in pretokens
-        ]
+        """The ids of each pre-token that is not special."""
+        spelt = (pretoken.encode().decode("latin-1").translate(self._spelling) for pretoken in pretokens)
+        return [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelt)]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens and each text's offsets in them: runs of one class, led by at most one space."""
@@ -120,10 +135,34 @@ class SentencePieceScheme:
         unchanged = self._model.normalize(" Ａ  b\n ") == "  Ａ  b\n ".replace(" ", _WORD_MARK)
         if not unchanged or any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in self._pieces):
             raise ValueError("A .model vocabulary must neither normalise texts nor have pieces that span words.")
+        self._character_ids = np.full(sys.maxunicode + 1, NO_SYMBOL, np.int32)
+        for number, piece in enumerate(self._pieces):
+            if len(piece) == 1:
+                self._character_ids[ord(piece.replace(_WORD_MARK, " "))] = number
+
+    def specials(self) -> dict[str, int]:
+        """None: the library reads the strings of its control tokens as ordinary text."""
+        return {}
 
     def strings(self) -> list[str]:
-        """The vocabulary's entries that can be a whole pre-token."""
-        return [piece.replace(_WORD_MARK, " ") for piece in self._pieces if piece.startswith(_WORD_MARK)]
+        """Each entry of the vocabulary as a pre-token, which starts with a space."""
+        return [" " + piece.removeprefix(_WORD_MARK).replace(_WORD_MARK, " ") for piece in self._pieces]
+
+    def rules(self) -> list[tuple[int, int, int, int]]:
+        """The rules for `Merges`: any two pieces that spell a third, ranked by its score from the highest down."""
+        ids = {piece: number for number, piece in enumerate(self._pieces)}
+        _, ranks = np.unique([-self._model.get_score(number) for number in ids.values()], return_inverse=True)
+        return [
+            (ids[piece[:cut]], ids[piece[cut:]], number, ranks[number])
+            for piece, number in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        ]
+
+    def symbols(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The id of every character, or `NO_SYMBOL` if it has no piece, and each pre-token's offsets in them."""
+        points = np.frombuffer(utf8_bytes(pretokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        return self._character_ids[points], offsets_of(pc.utf8_length(pretokens).to_numpy())
 
     def fallback_ids(self) -> list[int]:
         """The ids that spell out a character which has no piece. Line breaks and tabs don't count as such."""

@@ -3,11 +3,15 @@
 Many pre-tokens are entries of the vocabulary. Being an entry does not prove that the merges arrive at it, so
 `load_vocabulary` encodes every entry once and keeps those that come out as one token. Tasks match pre-tokens
 against these in bulk, and run the merges only for the rest, once per distinct pre-token.
+
+Short pre-tokens are merged together, as arrays. Long ones, and those with a character that has no token, are left
+to the vocabulary's own library. So are all, if the two ways disagree on any entry of the vocabulary.
 """
 
 import os
-from array import array
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfline.llm.support.arrays import offsets_of, ranges, sums
+from shelfline.llm.support.arrays import count_marked, offsets_of, ranges, sums
 from shelfline.llm.support.text import numbered
+from shelfline.llm.tokens.merges import NO_SYMBOL, Merges
 from shelfline.llm.tokens.schemes import SCHEMES, ByteLevelScheme, SentencePieceScheme
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -24,18 +29,21 @@ SENTENCEPIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # A vocabulary travels with the job, so executors need not have its file.
 MAX_VOCABULARY_BYTES = 64 * 2**20
-MEMORY_BYTES = 56 * 2**20
-
-_BYTES_PER_ENTRY = 120
+BULK_SYMBOLS = 32
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer file, with the strings that are proven to encode alone as one token, and their ids."""
+    """A tokenizer file, with the strings that are proven to encode alone as one token, and their ids.
+
+    Its merge `rules` are applied to pre-tokens of at most `bulk_symbols` symbols.
+    """
 
     suffix: str
     content: bytes
     whole_tokens: pa.Array
     whole_ids: np.ndarray
+    rules: np.ndarray
+    bulk_symbols: int
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
@@ -54,9 +62,14 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
 def _prove_whole_tokens(suffix: str, content: bytes) -> Vocabulary:
     scheme = SCHEMES[suffix](content)
     entries = scheme.strings()
-    proven = {entry: ids[0] for entry, ids in zip(entries, scheme.merge(entries)) if len(ids) == 1}
+    encoded = scheme.merge(entries)
+    proven = {entry: ids[0] for entry, ids in zip(entries, encoded) if len(ids) == 1} | scheme.specials()
     strings, ids = pa.array(list(proven), pa.large_string()), np.array(list(proven.values()), np.uint32)
-    return Vocabulary(suffix, content, strings, ids)
+
+    rules = np.array(scheme.rules(), np.int32).reshape(-1, 4)
+    in_bulk = Merges(rules).apply(*scheme.symbols(pa.array(entries, pa.large_string())))
+    agree = all(map(np.array_equal, in_bulk, _flattened(encoded)))
+    return Vocabulary(suffix, content, strings, ids, rules, BULK_SYMBOLS if agree else 0)
 
 
 class Encoded(NamedTuple):
@@ -84,40 +97,39 @@ class Encoded(NamedTuple):
 
 
 class Encoder:
-    """Encodes columns of texts, and remembers about `memory_bytes` of merged pre-tokens between them.
-
-    It is set up on first use. So each task gets a fresh one, and what that holds goes when the task ends.
-    """
+    """Encodes columns of texts. It is set up on first use, in the task, and keeps nothing of the texts."""
 
-    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES):
+    def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._memory_bytes = memory_bytes
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
 
     @cached_property
     def scheme(self) -> ByteLevelScheme | SentencePieceScheme:
         return SCHEMES[self._vocabulary.suffix](self._vocabulary.content)
 
+    @cached_property
+    def _merges(self) -> Merges:
+        return Merges(self._vocabulary.rules)
+
     def encode(self, texts: pa.Array) -> Encoded:
         pretokens, text_offsets = self.scheme.split(texts)
         numbers, distinct = numbered(pretokens)
         starts = pc.index_in(distinct, self._vocabulary.whole_tokens).fill_null(-1).to_numpy().astype(np.int64)
-        rest = starts < 0
-
-        merged = self._merged(distinct.filter(rest).to_numpy(zero_copy_only=False).tolist())
-        lengths = np.ones(len(distinct), np.int64)
-        lengths[rest] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
-        starts[rest] = len(self._vocabulary.whole_ids) + offsets_of(lengths[rest])[:-1]
-        id_pool = np.concatenate([self._vocabulary.whole_ids, np.frombuffer(b"".join(merged), np.uint32)])
-        return Encoded(numbers, text_offsets, ~rest, starts, lengths, id_pool)
-
-    def _merged(self, pretokens: list[str]) -> list[bytes]:
-        if self._remembered_bytes > self._memory_bytes:
-            self._remembered, self._remembered_bytes = {}, 0
-        remembered = self._remembered
-        unseen = [pretoken for pretoken in pretokens if pretoken not in remembered]
-        packed = [array("I", ids).tobytes() for ids in self.scheme.merge(unseen)]
-        remembered.update(zip(unseen, packed))
-        self._remembered_bytes += _BYTES_PER_ENTRY * len(packed) + sum(map(len, packed))
-        return [remembered[pretoken] for pretoken in pretokens]
+        is_whole, lengths, id_pool = starts >= 0, np.ones(len(distinct), np.int64), self._vocabulary.whole_ids
+
+        rest = np.flatnonzero(~is_whole)
+        for chosen, (ids, offsets) in self._merged(distinct.take(rest)):
+            starts[rest[chosen]], lengths[rest[chosen]] = len(id_pool) + offsets[:-1], np.diff(offsets)
+            id_pool = np.concatenate([id_pool, ids])
+        return Encoded(numbers, text_offsets, is_whole, starts, lengths, id_pool)
+
+    def _merged(self, pretokens: pa.Array) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+        """Which pre-tokens were merged in bulk, with their ids; then the same for those left to the library."""
+        symbols, offsets = self.scheme.symbols(pretokens)
+        sizes = np.diff(offsets)
+        in_bulk = (sizes <= self._vocabulary.bulk_symbols) & (count_marked(symbols == NO_SYMBOL, offsets) == 0)
+        yield in_bulk, self._merges.apply(symbols[np.repeat(in_bulk, sizes)], offsets_of(sizes[in_bulk]))
+        yield ~in_bulk, _flattened(self.scheme.merge(pretokens.filter(~in_bulk).to_pylist()))
+
+
+def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,23 +25,45 @@ TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | s
 def libraries():
     pieces = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_VOCABULARY)))
     encoders = {BYTE_LEVEL_VOCABULARY: library_ids, SENTENCEPIECE_VOCABULARY: pieces.encode}
-    return {Encoder(load_vocabulary(name), memory_bytes=10_000): encode for name, encode in encoders.items()}
+    return {Encoder(load_vocabulary(name)): encode for name, encode in encoders.items()}
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
 @given(texts=TEXTS)
 def test_ids_equal_the_librarys(libraries, texts):
+    assert_same_ids(libraries, texts)
+
+
+def test_many_blocks_of_words_full_of_tied_pairs_on_both_sides_of_the_bulk_limit(libraries):
+    assert all(load_vocabulary(name).bulk_symbols for name in (BYTE_LEVEL_VOCABULARY, SENTENCEPIECE_VOCABULARY))
+    rng = random.Random(1)
+    alphabets = ["a", "ab", "elnrst", "-=.", "01", "éюж", " a"] * 2000
+    assert_same_ids(libraries, ["".join(rng.choices(letters, k=rng.randint(1, 40))) for letters in alphabets])
+
+
+def assert_same_ids(libraries, texts):
     for encoder, encode in libraries.items():
         ids, offsets = encoder.encode(pa.array(texts)).ids()
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(encode, texts))
 
 
-def test_an_entry_that_the_merges_do_not_reach_is_no_whole_token(tmp_path):
+def tiny_vocabulary(folder, **model):
     tokenizer = json.loads(Path(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_VOCABULARY).read_bytes())
     entries = ["a", "b", "c", "ab", "bc", "abc"]
     tokenizer["model"] |= {"vocab": dict(zip(entries, range(6))), "merges": [["a", "b"], ["b", "c"], ["a", "bc"]]}
-    (tmp_path / "tiny.json").write_text(json.dumps(tokenizer | {"added_tokens": []}))
-    vocabulary = load_vocabulary(tmp_path / "tiny.json")
+    tokenizer["model"] |= model
+    (folder / "tiny.json").write_text(json.dumps(tokenizer | {"added_tokens": []}))
+    return load_vocabulary(folder / "tiny.json")
+
+
+def test_a_vocabulary_that_departs_from_its_merges_is_left_to_the_library(tmp_path):
+    vocabulary = tiny_vocabulary(tmp_path, ignore_merges=True)
+    assert vocabulary.bulk_symbols == 0
+    assert Encoder(vocabulary).encode(pa.array(["abc", "abca"])).n_tokens().tolist() == [1, 3]
+
+
+def test_an_entry_that_the_merges_do_not_reach_is_no_whole_token(tmp_path):
+    vocabulary = tiny_vocabulary(tmp_path)
     assert sorted(vocabulary.whole_tokens.to_pylist()) == ["a", "ab", "b", "bc", "c"]
     encoded = Encoder(vocabulary).encode(pa.array(["abc", "bc"]))
     assert (encoded.n_tokens().tolist(), encoded.n_whole_tokens().tolist()) == ([2, 1], [0, 1])
