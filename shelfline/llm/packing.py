@@ -7,7 +7,7 @@ them; a shard is packed in one streaming pass and wastes about one sequence more
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -41,9 +41,9 @@ def pack_documents(
     `start`, as little-endian 32-bit integers in `ids`, whose checksum is `ids_crc32`. Without `keep_ids`,
     only the layout is shuffled and returned. Sequence ids are unique but have gaps.
 
-    A null or empty text is just `end_id`. A repeated row is packed as often as it occurs, and its copies are
-    dealt apart. A null `doc_id` is carried along, and other columns are ignored. Equally long pieces go in
-    the order of a hash, so the result does not depend on partitioning. No rows give no rows.
+    A null or empty text is just `end_id`. A repeated row is packed as often as it occurs; its copies are dealt
+    apart, and numbered from 0 in `copy`. A null `doc_id` is carried along, and other columns are ignored. Equally
+    long pieces go in the order of a hash, so the result does not depend on partitioning. No rows give no rows.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")
@@ -57,29 +57,29 @@ def pack_documents(
     # Copies are numbered where the rows are narrowest: as texts if the ids go along, else as pieces.
     texts = id_and_text(docs)
     if keep_ids:
-        pieces = pieces_of(number_copies(texts)).select(*_PIECE, "ids", "copy")
+        pieces = number_copies(texts, pieces_of).select(*_PIECE, "copy", "ids")
     else:
         pieces = number_copies(pieces_of(texts).select(*_PIECE))
-    return place_pieces(pieces, sequence_length, shards)
+    placed = place_pieces(pieces, sequence_length, shards)
+    return placed.select(*_PIECE, "sequence_id", "offset", *pieces.drop(*_PIECE).columns)
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add a `copy` number that tells equal rows apart."""
+def number_copies(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Add a `copy` number that tells equal rows apart. They share the work of `prepare`, as in `replicate`."""
     counted = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    return replicate(counted, "copies", "copy")
+    return replicate(counted, "copies", "copy", prepare=prepare)
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int, shards: int) -> DataFrame:
-    """Replace the `copy` number of pieces, whose `length` must fit, by their `sequence_id` and `offset`."""
-    described = pieces.drop("copy").schema
+    """Add a `sequence_id` and an `offset` to pieces whose `length` fits. Equal pieces must have been numbered."""
     dealt = (
         pieces.withColumn("draw", F.xxhash64(*pieces.drop("ids").columns))
         .withColumn("shard", F.pmod("draw", F.lit(shards)))
         .repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "draw")
-        .drop("copy", "draw")
+        .drop("draw")
     )
-    placed = StructType(described.fields + StructType.fromDDL("sequence_id bigint, offset bigint").fields)
+    placed = StructType(pieces.schema.fields + StructType.fromDDL("sequence_id bigint, offset bigint").fields)
     return map_batches(dealt, partial(_place, sequence_length, shards), placed)
 
 

@@ -59,11 +59,18 @@ def without_rows(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column
     return look_up(wrapped, unwanted, list(keys), "left_anti").select("whole_row.*")
 
 
-def replicate(rows: DataFrame, copies: str, number: str, at_most: float = float("inf")) -> DataFrame:
+def replicate(
+    rows: DataFrame,
+    copies: str,
+    number: str,
+    at_most: float = float("inf"),
+    prepare: Callable[[DataFrame], DataFrame] = lambda chunks: chunks,
+) -> DataFrame:
     """Repeat each row as often as its column `copies` says, which gives way to `number`, counted from 0.
 
     Unless `at_most` rules them out, rows with very many copies are first spread over tasks in chunks. That reads
-    the rows twice, so store them first if they are costly.
+    the rows twice, so store them first if they are costly. `prepare` does work that is the same for all copies,
+    once per chunk, and must carry the two columns along.
     """
     last = F.col(copies).cast("bigint") - 1
     few = rows.where(F.col(copies).between(1, COPIES_PER_CHUNK)).withColumn(number, F.lit(0).cast("bigint"))
@@ -73,7 +80,7 @@ def replicate(rows: DataFrame, copies: str, number: str, at_most: float = float(
         many = rows.where(F.col(copies) > COPIES_PER_CHUNK).withColumn(number, firsts)
         chunks = few.unionByName(many.repartition(copies, number))
     numbers = F.sequence(F.col(number), F.least(F.col(number) + COPIES_PER_CHUNK - 1, last))
-    return chunks.withColumn(number, F.explode(numbers)).drop(copies)
+    return prepare(chunks).withColumn(number, F.explode(numbers)).drop(copies)
 
 
 def ascii_lower(text: Column) -> Column:

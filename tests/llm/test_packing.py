@@ -5,9 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from shelfline.llm import queries
 from shelfline.llm.packing import OpenSequences, assemble_sequences, number_copies, pack_documents, place_pieces
+from shelfline.llm.support.frames import COPIES_PER_CHUNK
 from tests.llm.support import documents, library_ids, prose, sample_rows, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -64,6 +66,14 @@ def test_odd_rows_round_trip_whatever_the_partitioning(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("keep_ids", [True, False])
+def test_each_copy_of_a_document_has_all_its_pieces(spark, keep_ids):
+    copies = {(1, "a b c d e f"): COPIES_PER_CHUNK + 2, (2, "a b c d e f"): 2, (3, None): 1}
+    packed = pack_documents(documents(spark, list(Counter(copies).elements())), sequence_length=4, keep_ids=keep_ids)
+    expected = [(*piece, copy) for row, n in copies.items() for piece in pieces_of([row], 4) for copy in range(n)]
+    assert_same_rows([(*piece[:5], piece.copy) for piece in packed.collect()], expected)
+
+
 def test_a_flood_of_one_piece_is_dealt_over_all_shards(spark):
     flood = spark.range(4000).selectExpr("1L AS doc_id", "0L AS start", "3L AS length")
     per_shard = Counter(row.sequence_id % 4 for row in place_pieces(number_copies(flood), 10, shards=4).collect())
