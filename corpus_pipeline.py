@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with the piece's place in a sequence of 2048.
 
-    A null or empty text is one end token, and each copy of a document is packed.
+    A null or empty text is one end token, and each copy of a document is packed under its own `copy` number.
     """
     return pack_documents(docs)
 
