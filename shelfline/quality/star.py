@@ -1,8 +1,12 @@
 """Checks of the typed star schema."""
 
 import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.errors import DataQualityError
@@ -16,22 +20,39 @@ logger = logging.getLogger(__name__)
 def constraint_violations(tables: Tables) -> DataFrame:
     """One row per unique or foreign key and `key_value` that breaks it.
 
-    A unique key is broken by a value that repeats or has a null in it.
+    A unique key is broken by a value that repeats or has a null in it. All constraints on the same columns share
+    one aggregation, which counts each value's rows in every table. So nothing is joined, and a hot key is thinned
+    out before the shuffle.
     """
-    faults = {}
+    holders, faults = defaultdict(dict), defaultdict(dict)
     for table, rows in tables.items():
+        count = F.col(table.name)
         for constraint, columns in table.keys.items():
-            unsound = F.greatest(F.col("count") > 1, *(F.col(name).isNull() for name in columns))
-            faults[constraint] = rows.groupBy(*columns).count().where(unsound).drop("count")
+            holders[columns][table.name] = rows
+            faults[columns][constraint] = (count > 1) | ((count > 0) & _has_null(columns))
         for column, parent in table.references.items():
-            used = rows.select(column).distinct()
-            faults[f"fk_{table.name}_{column}"] = used.join(tables[parent], column, "left_anti")
+            columns = (column,)
+            holders[columns] |= {table.name: rows, parent.name: tables[parent]}
+            dangling = (F.col(parent.name) == 0) | _has_null(columns)
+            faults[columns][f"fk_{table.name}_{column}"] = (count > 0) & dangling
     return union_all(
-        values.select(F.lit(name).alias("constraint_name"), F.to_json(F.struct("*")).alias("key_value"))
-        for name, values in faults.items()
+        _rows_per_table(holders[columns], columns)
+        .where(reduce(or_, conditions.values()))
+        .select(each_label(conditions).alias("constraint_name"), F.to_json(F.struct(*columns)).alias("key_value"))
+        for columns, conditions in faults.items()
     )
 
 
+def _has_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
+def _rows_per_table(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Each value of the columns, with its number of rows in each table under that table's name."""
+    mentions = union_all(rows.select(*columns, F.lit(name).alias("holder")) for name, rows in tables.items())
+    return mentions.groupBy(*columns).agg(*(F.count_if(F.col("holder") == name).alias(name) for name in tables))
+
+
 def assert_constraints(tables: Tables, predecessor: Tables | None = None) -> None:
     """Raise unless all keys are unique and all references resolve.
 

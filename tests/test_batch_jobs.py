@@ -286,6 +286,13 @@ class TestRefresh:
         with pytest.raises(DataQualityError, match=r": pk_category \(2\), uq_category_path \(2\)\."):
             assert_constraints(doubled, predecessor=orphaned)
 
+    def test_a_null_key_is_neither_unique_nor_a_parent(self, standing):
+        tables = {table: rows.replace("P1", None) for table, rows in standing.tables.items()}
+        holders = (schema.PRODUCTS, schema.BRIDGE, schema.FACT)
+        expected = [name for table in holders for name in table.keys]
+        expected += [f"fk_{table.name}_product_id" for table in holders[1:]]
+        assert sorted(row.constraint_name for row in constraint_violations(tables).collect()) == sorted(expected)
+
     def test_merging_a_dimension_again_changes_nothing(self, standing, feed, tmp_path):
         merges = {schema.PRODUCTS: dimensions.refresh_products, schema.CATEGORIES: dimensions.refresh_categories}
         folder = str(tmp_path)
