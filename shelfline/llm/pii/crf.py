@@ -1,13 +1,13 @@
 """A skip-chain conditional random field, after Sutton and McCallum (2004).
 
-Besides neighbouring tokens, edges join distant mentions of one word, so that a mention with a telling context
-("Dr. Okafor") labels those without one. These edges close loops, and so marginals come from loopy belief
-propagation, both when tagging and for the gradient of the likelihood. Scores are arrays of labels by variables,
-and label 0 is "no entity".
+Besides neighbouring tokens, edges join all mentions of one word through a hub variable, so that a mention with a
+telling context ("Dr. Okafor") labels those without one, however many they are. These edges close loops, and so
+marginals come from loopy belief propagation, both when tagging and for the gradient of the likelihood. Scores are
+arrays of labels by variables, the hubs last, and label 0 is "no entity".
 
 How often a word is repeated should neither make it an entity nor outvote its one telling mention. Therefore the
 mentions of a word share one prior against entities, features can only add evidence for one (their sum goes through
-a softplus), and edges can only penalise disagreement.
+a softplus), edges can only penalise disagreement, and the messages to a hub are tempered (see `_votes`).
 """
 
 from typing import NamedTuple
@@ -16,12 +16,15 @@ import numpy as np
 
 from shelfline.llm.pii.graph import EDGE_KINDS, Graph
 
-# A fixed number, so that a text's labels don't depend on the texts that share its batch.
-SWEEPS = 16
+# A text has converged once a sweep moves none of its log messages by more than this.
+_TOLERANCE = 1e-3
+# Later sweeps take ever shorter steps, which settles messages that swing around a loop.
+_UNDAMPED_SWEEPS = 50
 
-# The log odds against an entity, and the least part of them that one mention carries.
+# The log odds against an entity. A mention carries its share of them, and hears the others' shares from its hub.
 _PRIOR = 4.0
-_LEAST_PRIOR = 0.25
+# Weak cues add up among about so many mentions of a word. Among more they count by their mean.
+_FEW_MENTIONS = 16
 # Where the sum of a token's features starts, so that a context which training never saw is no evidence.
 _NO_EVIDENCE = -6.0
 
@@ -34,33 +37,64 @@ class Weights(NamedTuple):
 
 
 def most_likely_labels(graph: Graph, weights: Weights) -> np.ndarray:
-    """The label with the highest marginal for each variable. Of equally likely labels, the first wins."""
-    return propagate(graph, _node_scores(graph, _evidence(graph, weights)), weights.edges)[0].argmax(axis=0)
+    """The label with the highest marginal for each token variable. Of equally likely labels, the first wins."""
+    beliefs, _ = propagate(graph, _node_scores(graph, _evidence(graph, weights)), weights.edges)
+    return beliefs[:, : len(graph.variables)].argmax(axis=0)
 
 
 def propagate(graph: Graph, node_scores: np.ndarray, edge_scores: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Log beliefs and log messages, where messages `2k` and `2k + 1` run along and against edges of kind `k`."""
+    """Log beliefs and log messages, where messages `2k` and `2k + 1` run along and against edges of kind `k`.
+
+    Each text is swept until it has converged and no longer, so its labels don't depend on the texts beside it.
+    """
     beliefs = node_scores.copy()
+    text = np.broadcast_to(graph.text, beliefs.shape[1])
     routes = [
         route
         for (one, other), potential in zip(graph.edges, np.exp(edge_scores))
         for route in ((one, other, potential.T), (other, one, potential))
     ]
     messages = [np.zeros((len(beliefs), len(source)), beliefs.dtype) for source, _, _ in routes]
-    for _ in range(SWEEPS):
-        for number, (source, target, potential) in enumerate(routes):
-            message = np.log(potential @ _softmax(beliefs.take(source, axis=1) - messages[number ^ 1]))
-            change, messages[number] = message - messages[number], message
-            for belief, label_change in zip(beliefs, change):
-                belief[target] += label_change
+    unsettled = [np.arange(len(one)) for one, _ in graph.edges]
+    # The hubs speak first, since their mentions have no prior until then, and listen last.
+    from_hubs, to_hubs = range(3, len(routes), 2), range(2, len(routes), 2)
+    sweep = 0
+    while any(map(len, unsettled)):
+        sweep += 1
+        moved = np.zeros(text.max() + 1, bool)
+        for number in (*from_hubs, 0, 1, *to_hubs):
+            (source, target, potential), edges = routes[number], unsettled[number // 2]
+            source, target = source[edges], target[edges]
+            heard = beliefs.take(source, axis=1) - messages[number ^ 1].take(edges, axis=1)
+            if (target >= len(graph.variables)).any():
+                message = _votes(heard, potential, node_scores.take(source, axis=1), graph.mentions[source])
+            else:
+                message = np.log(potential @ _softmax(heard))
+            change = (message - messages[number].take(edges, axis=1)) * min(1, _UNDAMPED_SWEEPS / sweep)
+            for belief, sent, label_change in zip(beliefs, messages[number], change):
+                sent[edges] += label_change
+                np.add.at(belief, target, label_change)
+            moved[text[target[np.abs(change).max(axis=0) > _TOLERANCE]]] = True
+        unsettled = [edges[moved[text[one[edges]]]] for edges, (one, _) in zip(unsettled, graph.edges)]
     return beliefs, messages
 
 
+def _votes(heard: np.ndarray, potential: np.ndarray, cues: np.ndarray, mentions: np.ndarray) -> np.ndarray:
+    """The messages of mentions to their hubs: without the prior, and for each entity but never against one.
+
+    A mention whose own cue beats the prior has a full say. Those without a cue have one say between them.
+    """
+    share = (1 / mentions).astype(heard.dtype)
+    message = np.log(potential @ _softmax(np.vstack([heard[0] - _PRIOR * share, heard[1:]])))
+    say = np.clip(np.maximum(cues + 1 - _PRIOR, cues * _FEW_MENTIONS * share), share, 1)
+    return say * np.maximum(message - message[0], 0)
+
+
 def fit_weights(graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 50, penalty: float = 0.03) -> Weights:
     """Maximise the labels' likelihood, less `penalty` times half the squared weights, by Adam."""
     used, features = np.unique(graph.features, return_inverse=True)
     compact = graph._replace(features=features.reshape(graph.features.shape))
-    truth = np.eye(n_labels, dtype=np.float32)[:, labels]
+    truth = np.eye(n_labels, dtype=np.float32)[:, _with_hub_labels(graph, labels, n_labels)]
     disagree = 1 - np.eye(n_labels, dtype=np.float32)
 
     weights = Weights(np.zeros((n_labels - 1, len(used)), np.float32), np.array([-2 * disagree] * len(EDGE_KINDS)))
@@ -78,11 +112,20 @@ def fit_weights(graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 50
     return weights._replace(features=all_features)
 
 
+def _with_hub_labels(graph: Graph, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """The tokens' labels, and after them for each hub the commonest label of its mentions."""
+    counts = np.zeros((n_labels, graph.hubs), np.int64)
+    for mention, hub in graph.edges[1:]:
+        np.add.at(counts, (labels[mention], hub - len(labels)), 1)
+    return np.append(labels, counts.argmax(axis=0))
+
+
 def _slopes(graph: Graph, weights: Weights, truth: np.ndarray) -> Weights:
     """The gradient of the log likelihood: what the true labels count, less what the marginals do."""
     evidence = _evidence(graph, weights)
     beliefs, messages = propagate(graph, _node_scores(graph, evidence), weights.edges)
-    errors = np.tile((truth - _softmax(beliefs))[1:] * -np.expm1(-evidence), len(graph.features))
+    missed = (truth - _softmax(beliefs))[1:, : len(graph.variables)]
+    errors = np.tile(missed * -np.expm1(-evidence), len(graph.features))
     features = [np.bincount(graph.features.ravel(), error, weights.features.shape[1]) for error in errors]
     edges = []
     for kind, ((one, other), potential) in enumerate(zip(graph.edges, np.exp(weights.edges))):
@@ -99,7 +142,11 @@ def _evidence(graph: Graph, weights: Weights) -> np.ndarray:
 
 
 def _node_scores(graph: Graph, evidence: np.ndarray) -> np.ndarray:
-    return np.vstack([np.maximum(_PRIOR / graph.mentions, _LEAST_PRIOR).astype(evidence.dtype), evidence])
+    scores = np.pad(evidence, ((1, 0), (0, graph.hubs)))
+    scores[0, : len(graph.variables)] = _PRIOR / graph.mentions
+    for mention, hub in graph.edges[1:]:
+        scores[0, hub] = _PRIOR - scores[0, mention]
+    return scores
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

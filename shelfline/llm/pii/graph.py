@@ -50,7 +50,8 @@ class Tokens(NamedTuple):
 class Graph(NamedTuple):
     """The tokens that are `variables`, one row of `features` per template, and the two ends of each kind of edge.
 
-    `mentions` is the number of variables that skip edges join each one to, itself included.
+    Skip edges lead from the mentions of a repeated word to one of the `hubs`, which are numbered after the tokens.
+    `mentions` is how often each token's word is mentioned, and `text` tells the text of each token and hub.
     """
 
     variables: np.ndarray
@@ -58,6 +59,8 @@ class Graph(NamedTuple):
     n_features: int
     edges: list[tuple[np.ndarray, np.ndarray]]
     mentions: np.ndarray
+    hubs: int = 0
+    text: np.ndarray | int = 0
 
 
 @cache
@@ -140,8 +143,9 @@ def build_graph(tokens: Tokens, lexicon: pa.Array) -> Graph:
     # A common word is no mention, and nor is one that only stutters its neighbour.
     is_mention = own_word == 0
     is_mention[chained + 1] &= spelling[chained + 1] != spelling[chained]
-    skips, mentions = _skip_edges(text, spelling, folded, is_mention)
-    return Graph(variables, features, int(firsts[-1]), [(chained, chained + 1), *skips], mentions)
+    skips, mentions, hub_text = _skip_edges(text, spelling, folded, is_mention)
+    edges = [(chained, chained + 1), *skips]
+    return Graph(variables, features, int(firsts[-1]), edges, mentions, len(hub_text), np.append(text, hub_text))
 
 
 def _variables(tokens: Tokens) -> np.ndarray:
@@ -158,10 +162,11 @@ def _variables(tokens: Tokens) -> np.ndarray:
 
 def _skip_edges(
     text: np.ndarray, spelling: np.ndarray, folded: pa.Array, is_mention: np.ndarray
-) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """Tie each mention to the next one in its text that is the same, or differs only in case or trailing digits.
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Tie the mentions in a text that are the same, or differ only in case or trailing digits, to one hub.
 
-    Messages pass along these chains to all mentions, and their number grows no faster than the text.
+    Any two are then two edges apart, and the edges grow no faster than the text. A hub is spelt as its first mention.
+    Besides the edges, this gives each variable's number of mentions and each hub's text.
     """
     used, spelling = np.unique(spelling, return_inverse=True)
     folded = folded.take(used)
@@ -171,11 +176,11 @@ def _skip_edges(
 
     mentions = np.flatnonzero(is_mention & long_enough[spelling])
     keys = text[mentions] * len(used) + numbered(stems)[0][spelling[mentions]]
-    order = np.argsort(keys, kind="stable")
-    opens_chain = opens_run(keys[order])
-    follows = np.flatnonzero(~opens_chain)
-    earlier, later = mentions[order[follows - 1]], mentions[order[follows]]
-    same = spelling[earlier] == spelling[later]
-    lengths, chain_length = np.diff(run_offsets(opens_chain)), np.ones(len(text))
-    chain_length[mentions[order]] = np.repeat(lengths, lengths)
-    return [(earlier[same], later[same]), (earlier[~same], later[~same])], chain_length
+    _, first, word, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    first, repeated = mentions[first], counts > 1
+    hub = (len(text) + np.cumsum(repeated) - 1)[word]
+    same = spelling[mentions] == spelling[first[word]]
+    times_mentioned = np.ones(len(text))
+    times_mentioned[mentions] = counts[word]
+    edges = [(mentions[tied], hub[tied]) for tied in (same & repeated[word], ~same)]
+    return edges, times_mentioned, text[first[repeated]]

@@ -77,6 +77,31 @@ def test_held_out_accuracy_depends_on_the_skip_edges():
     assert len(by_chain & wanted) < 0.7 * len(wanted)
 
 
+def tagged_words(text, tagger=None):
+    return [(kind, text[start:end]) for _, (kind, start, end) in (tagger or default_tagger()).spans(pa.array([text]))]
+
+
+@pytest.mark.parametrize("repeats", [20, 400, 20_000])
+@pytest.mark.parametrize("bare", ["and then Okafor left. ", "Okafor came. ", "Then Okafor went. ", "OKAFOR spoke. "])
+def test_one_cue_labels_every_mention_and_repeats_alone_label_none(bare, repeats):
+    for before in (0, repeats // 2, repeats):
+        text = f"{bare * before}We met Dr. Okafor today. {bare * (repeats - before)}"
+        assert [(kind, word.title()) for kind, word in tagged_words(text)] == [("name", "Okafor")] * (repeats + 1)
+    assert tagged_words(bare * repeats) == []
+
+
+def test_each_text_is_swept_until_it_converges_whatever_is_beside_it():
+    def beliefs(*lengths):
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        chained, none = np.flatnonzero(np.diff(text) == 0), np.arange(0)
+        edges = [(chained, chained + 1), (none, none), (none, none)]
+        nodes = np.array([np.zeros(len(text)), 5 * np.diff(text, prepend=-1)])
+        return propagate(Graph(text, None, 0, edges, None, text=text), nodes, np.array([9 * np.eye(2) - 9] * 3))[0]
+
+    assert beliefs(200).argmax(axis=0).all()
+    assert beliefs(5, 200) == pytest.approx(np.hstack([beliefs(5), beliefs(200)]), abs=1e-9)
+
+
 def test_redaction_and_odd_rows(spark):
     filler = "nothing is said here. " * 100_000
     redacted = {
