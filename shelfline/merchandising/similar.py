@@ -1,11 +1,12 @@
 """Recommending the products whose names are most alike.
 
-Comparing all products of a main category would be quadratic. Instead the names are sorted several times, each time
-by their words in another random order, as in the LSH forest of Bawa et al. (2005). The more words two names share,
-the closer they tend to come, so each is compared only with its next few neighbours.
+The search is exact, in two steps. First the names are sorted several times, each time by their words in another random
+order, as in the LSH forest of Bawa et al. (2005). Alike names tend to come close, so a name's neighbours set a bar
+that its best matches must reach. Then all names that reach the bar are found by prefix and position filtering, after
+Xiao et al. (2008): with the rarest words first, such a name must share one of the first few.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.words import stem_words
@@ -14,6 +15,8 @@ from shelfline.operators.selection import pinned, top_per_group
 from shelfline.runtime.scratch import checkpoint
 from shelfline.warehouse.current import newest_facts, with_category
 
+NAMES_PER_BLOCK = 500
+
 
 def similar_products(
     fact: DataFrame,
@@ -24,10 +27,10 @@ def similar_products(
     sortings: int = 12,
     neighbours: int = 6,
 ) -> DataFrame:
-    """For every product, the most alike of its main category that were found, by the share of words in common.
+    """For every product, the most alike of its main category that have words in common, by the share of those.
 
     Products with the same words are variants. They are not suggested to one another, and only their smallest id
-    is suggested to others. Each similarity is exact; more `sortings` and `neighbours` miss fewer good ones.
+    is suggested to others. Ties go to the smaller id. `sortings` and `neighbours` change the work, not the result.
     """
     shelved = with_category(newest_facts(fact), categories.where("cat_l1 IS NOT NULL"), "cat_l1")
     words = pinned(stem_words(F.col("product_name"))).alias("words")
@@ -35,14 +38,65 @@ def similar_products(
     named = checkpoint(named.where("size(words) > 0"))
     leads = checkpoint(named.groupBy("cat_l1", "words").agg(F.min("product_id").alias("lead_id")))
 
-    pairs = _neighbouring_pairs(leads, sortings, neighbours).where(F.col("similarity") >= min_similarity)
-    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("lead_id", "similar_id")
-    candidates = pairs.distinct().select(both_ways, "similarity")
+    bars = _bars(_neighbouring_pairs(leads, sortings, neighbours).where(F.col("similarity") > min_similarity), limit)
+    names = _rarest_words_first(leads).join(bars, "lead_id", "left")
+    names = checkpoint(names.withColumn("bar", F.coalesce("bar", F.lit(min_similarity))))
+    candidates = _matches_reaching_the_bar(names, min_similarity)
     best = top_per_group(candidates, ["lead_id"], [F.desc("similarity"), "similar_id"], limit)
     suggested = attach(attach(named, leads, ["cat_l1", "words"]), best, ["lead_id"])
     return suggested.select("product_id", "position", "similar_id", "similarity")
 
 
+def _bars(pairs: DataFrame, limit: int) -> DataFrame:
+    """For each name with `limit` matches among the pairs, the similarity that so many of them reach."""
+    both_ways = pairs.distinct().select(F.explode(F.array("one", "other")).alias("lead_id"), "similarity")
+    best = top_per_group(both_ways, ["lead_id"], [F.desc("similarity")], limit)
+    return best.where(F.col("position") == limit).selectExpr("lead_id", "similarity AS bar")
+
+
+def _rarest_words_first(leads: DataFrame) -> DataFrame:
+    """Each name's `ranked` words, each a `word` with its `uses` in the main category."""
+    used = leads.select("lead_id", "cat_l1", F.explode("words").alias("word"))
+    counted = attach(used, used.groupBy("cat_l1", "word").agg(F.count("*").alias("uses")), ["cat_l1", "word"])
+    ranked = F.sort_array(F.collect_list(F.struct("uses", "word")))
+    return counted.groupBy("lead_id", "cat_l1").agg(ranked.alias("ranked"))
+
+
+def _matches_reaching_the_bar(names: DataFrame, min_similarity: float) -> DataFrame:
+    """Each name's matches that are at least as similar as its `bar`, each found once, at the rarest word they share.
+
+    The names with one word are dealt into blocks, and each pair of blocks is a join key of its own, so a crowded
+    category or word is spread over tasks.
+    """
+    entries = names.select("*", F.posexplode("ranked").alias("place", "entry")).where("entry.uses > 1")
+    entries = entries.selectExpr(
+        "cat_l1",
+        "entry.word",
+        f"ceil(entry.uses / {NAMES_PER_BLOCK}) AS blocks",
+        "struct(lead_id, bar, ranked.word AS words, place, size(ranked) - place AS rest) AS name",
+    )
+
+    def side(alias: str, least: Column, own_block: str, their_block: str) -> DataFrame:
+        prefixes = entries.where(F.col("name.rest") / F.size("name.words") >= least)
+        own = F.pmod(F.xxhash64("name.lead_id"), "blocks").alias(own_block)
+        theirs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(their_block)
+        return prefixes.select("cat_l1", "word", own, theirs, F.col("name").alias(alias))
+
+    def similarity(shared: Column) -> Column:
+        return shared / (F.size("one.words") + F.size("other.words") - shared)
+
+    seeking, offered = side("one", F.col("name.bar"), "i", "j"), side("other", F.lit(min_similarity), "j", "i")
+    return (
+        seeking.join(offered.hint("merge"), ["cat_l1", "word", "i", "j"])
+        .where(similarity(F.least("one.rest", "other.rest")) >= F.col("one.bar"))
+        .where("one.lead_id != other.lead_id")
+        .withColumn("shared", pinned(F.size(F.array_intersect("one.words", "other.words"))))
+        .withColumn("similarity", similarity(F.col("shared")))
+        .where("similarity >= one.bar AND NOT arrays_overlap(slice(one.words, 1, one.place), other.words)")
+        .selectExpr("one.lead_id", "other.lead_id AS similar_id", "similarity")
+    )
+
+
 def _neighbouring_pairs(leads: DataFrame, sortings: int, neighbours: int) -> DataFrame:
     """The sorted names are cut into ranges of even size, so a crowded category or word is spread over tasks."""
     order = ["sorting", "cat_l1", "words"]

@@ -1,5 +1,6 @@
 """Similar products against the similarities of all pairs."""
 
+import random
 import unicodedata
 from collections import defaultdict
 
@@ -35,6 +36,23 @@ def test_nearly_all_of_the_best_similarity_is_found(spark, data_dir):
     assert -sum(negated for pairs in found.values() for negated, _ in pairs) >= 0.95 * best_total > 0
 
 
+def test_a_crowded_category_gets_exactly_its_best_matches(spark):
+    rng = random.Random(1)
+    vocabulary = [f"w{number}" for number in range(14)]
+    names = [" ".join(rng.sample(vocabulary, rng.randint(3, 10))) for _ in range(1400)]
+    # Two names whose only match is each other, exactly at the least similarity.
+    names += ["a b c d e f", "a b c g h i j"]
+    words = {f"P{number}": words_of(name) for number, name in enumerate(names, 1)}
+    leads = {own: product for product, own in sorted(words.items(), reverse=True)}
+    expected = []
+    for product, own in words.items():
+        alike = ((-len(own & theirs) / len(own | theirs), lead) for theirs, lead in leads.items())
+        best = sorted(pair for pair in alike if 0.3 <= -pair[0] < 1)[:5]
+        expected += [(product, position, lead, -negated) for position, (negated, lead) in enumerate(best, 1)]
+    result = similar_products(facts(spark, *[{}] * len(names)), products(spark, *names), categories(spark, "A"))
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_variants_share_their_suggestions_and_are_suggested_once(spark):
     names = products(spark, "Steel mug (Red)", "MUG, steel", "steel mug 2", "steel pan", "(no words)", "steel mug 3")
     result = similar_products(facts(spark, *[{}] * 5, {"category_key": 2}), names, categories(spark, "A", "B"))
