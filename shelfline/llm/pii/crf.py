@@ -138,7 +138,7 @@ def _slopes(graph: Graph, weights: Weights, truth: np.ndarray) -> Weights:
 
 def _evidence(graph: Graph, weights: Weights) -> np.ndarray:
     total = sum((weights.features.take(template, axis=1) for template in graph.features), _NO_EVIDENCE)
-    return np.logaddexp(0, total)
+    return np.where(graph.only_repeats, 0, np.logaddexp(0, total))
 
 
 def _node_scores(graph: Graph, evidence: np.ndarray) -> np.ndarray:

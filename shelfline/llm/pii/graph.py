@@ -1,7 +1,7 @@
 """The skip-chain graph of some texts: which tokens get a label, their features, and the edges between them.
 
 Ordinary lower-case words and signs are fixed to "no entity". That cuts the chain there, so they only count
-as the context of the tokens that are left.
+as the context of the tokens that are left. A word that repeats one of those tokens can take its label.
 """
 
 import unicodedata
@@ -52,6 +52,7 @@ class Graph(NamedTuple):
 
     Skip edges lead from the mentions of a repeated word to one of the `hubs`, which are numbered after the tokens.
     `mentions` is how often each token's word is mentioned, and `text` tells the text of each token and hub.
+    Tokens that are `only_repeats` take their label over the edges, and their features are no evidence.
     """
 
     variables: np.ndarray
@@ -61,6 +62,7 @@ class Graph(NamedTuple):
     mentions: np.ndarray
     hubs: int = 0
     text: np.ndarray | int = 0
+    only_repeats: np.ndarray | bool = False
 
 
 @cache
@@ -109,11 +111,15 @@ def _form_table() -> np.ndarray:
     return np.array([[form(found, capital) for capital in (False, True)] for found in range(2 * _LINE_BREAK)])
 
 
-def build_graph(tokens: Tokens, lexicon: pa.Array) -> Graph:
-    """The graph over the tokens. Words of the `lexicon`, which is in lower case, are features of their neighbours."""
+def build_graph(tokens: Tokens, lexicon: pa.Array, every_word: bool = False) -> Graph:
+    """The graph over the tokens. Words of the `lexicon`, which is in lower case, are features of their neighbours.
+
+    With `every_word`, ordinary words are variables like any other.
+    """
     folded = pc.utf8_lower(tokens.spellings)
     word_of = pc.index_in(folded, lexicon).fill_null(-1).to_numpy().astype(np.int64) + 1
-    variables = _variables(tokens)
+    is_candidate = tokens.forms >= _PLAIN if every_word else _candidates(tokens)
+    variables = _with_plain_repeats(tokens, is_candidate, folded, word_of == 0)
 
     def neighbours(offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The form, shape and lexicon word of the token that many places on."""
@@ -145,11 +151,17 @@ def build_graph(tokens: Tokens, lexicon: pa.Array) -> Graph:
     is_mention[chained + 1] &= spelling[chained + 1] != spelling[chained]
     skips, mentions, hub_text = _skip_edges(text, spelling, folded, is_mention)
     edges = [(chained, chained + 1), *skips]
-    return Graph(variables, features, int(firsts[-1]), edges, mentions, len(hub_text), np.append(text, hub_text))
+    text = np.append(text, hub_text)
+    return Graph(variables, features, int(firsts[-1]), edges, mentions, len(hub_text), text, ~is_candidate[variables])
+
 
+def needs_every_word(tokens: Tokens, labelled: np.ndarray) -> bool:
+    """Whether some of the `labelled` tokens are ordinary words."""
+    return bool((labelled & (tokens.forms == _PLAIN) & ~_candidates(tokens)).any())
 
-def _variables(tokens: Tokens) -> np.ndarray:
-    """Tokens with a capital or a digit, and plain words that are given as a value or are part of an address."""
+
+def _candidates(tokens: Tokens) -> np.ndarray:
+    """Marks tokens with a capital or a digit, and plain words that are given as a value or are part of an address."""
     is_variable = tokens.forms > _PLAIN
     for signs, offsets in (([":", "="], (1, 2)), (["@"], (-3, -1, 1))):
         is_sign = pc.is_in(tokens.spellings, pa.array(signs, pa.large_string())).to_numpy(zero_copy_only=False)
@@ -157,9 +169,28 @@ def _variables(tokens: Tokens) -> np.ndarray:
         for offset in offsets:
             near = np.clip(places + offset, 0, len(is_variable) - 1)
             is_variable[near[(tokens.forms[near] == _PLAIN) & (tokens.text[near] == tokens.text[places])]] = True
+    return is_variable
+
+
+def _with_plain_repeats(tokens: Tokens, is_candidate: np.ndarray, folded: pa.Array, uncommon: np.ndarray) -> np.ndarray:
+    """The candidates, and the plain words that repeat one with an `uncommon` spelling in the same text."""
+    stem, long_enough = _stems(folded)
+    is_mention = (uncommon & long_enough)[tokens.numbers]
+    known = np.flatnonzero(is_mention & is_candidate)
+    plain = np.flatnonzero(is_mention & ~is_candidate & (tokens.forms == _PLAIN))
+    keys = (pa.array(tokens.text[at] * len(stem) + stem[tokens.numbers[at]]) for at in (plain, known))
+    is_variable = is_candidate.copy()
+    is_variable[plain] = pc.is_in(*keys).to_numpy(zero_copy_only=False)
     return np.flatnonzero(is_variable)
 
 
+def _stems(folded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each spelling without its trailing digits, and whether that is long enough to be a mention."""
+    trimmed = pc.utf8_rtrim(folded, "0123456789_-")
+    stems = pc.if_else(pc.greater_equal(pc.binary_length(trimmed), _MIN_REPEATED_BYTES), trimmed, folded)
+    return numbered(stems)[0], pc.binary_length(stems).to_numpy() >= _MIN_REPEATED_BYTES
+
+
 def _skip_edges(
     text: np.ndarray, spelling: np.ndarray, folded: pa.Array, is_mention: np.ndarray
 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
@@ -169,13 +200,10 @@ def _skip_edges(
     Besides the edges, this gives each variable's number of mentions and each hub's text.
     """
     used, spelling = np.unique(spelling, return_inverse=True)
-    folded = folded.take(used)
-    trimmed = pc.utf8_rtrim(folded, "0123456789_-")
-    stems = pc.if_else(pc.greater_equal(pc.binary_length(trimmed), _MIN_REPEATED_BYTES), trimmed, folded)
-    long_enough = pc.binary_length(stems).to_numpy() >= _MIN_REPEATED_BYTES
+    stem, long_enough = _stems(folded.take(used))
 
     mentions = np.flatnonzero(is_mention & long_enough[spelling])
-    keys = text[mentions] * len(used) + numbered(stems)[0][spelling[mentions]]
+    keys = text[mentions] * len(used) + stem[spelling[mentions]]
     _, first, word, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     first, repeated = mentions[first], counts > 1
     hub = (len(text) + np.cumsum(repeated) - 1)[word]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.pii.crf import Weights, fit_weights, most_likely_labels
-from shelfline.llm.pii.graph import Tokens, build_graph, tokenize
+from shelfline.llm.pii.graph import Tokens, build_graph, needs_every_word, tokenize
 from shelfline.llm.pii.patterns import PATTERN_KINDS, Span
 from shelfline.llm.pii.seed_examples import seed_examples
 from shelfline.llm.support.arrays import opens_run, run_offsets
@@ -24,16 +24,20 @@ _MIN_TEXTS_PER_WORD = 4
 
 @dataclass(frozen=True, eq=False)
 class Tagger:
-    """A trained model. Label 0 is "no entity", and label `n` is `kinds[n - 1]`."""
+    """A trained model. Label 0 is "no entity", and label `n` is `kinds[n - 1]`.
+
+    With `every_word` it also labels ordinary lower-case and uncased words, which takes longer.
+    """
 
     kinds: tuple[str, ...]
     lexicon: pa.Array
     weights: Weights
+    every_word: bool = False
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """Each run of neighbouring tokens with one label, with the number of its text, in order."""
         tokens = tokenize(texts)
-        graph = build_graph(tokens, self.lexicon)
+        graph = build_graph(tokens, self.lexicon, self.every_word)
         labels = most_likely_labels(graph, self.weights)
         tagged, labels = graph.variables[labels > 0], labels[labels > 0]
         bounds = run_offsets(
@@ -50,7 +54,8 @@ def fit_tagger(annotated: DataFrame, max_texts: int = 2000) -> Tagger:
     """Train on rows with a `text` and its `spans`, as `find_personal_data` returns them.
 
     At most `max_texts` rows are used, chosen by a hash. Rows without a text are ignored, null spans are none,
-    and so are the spans of kinds that the patterns find.
+    and so are the spans of kinds that the patterns find. If a span holds an ordinary lower-case or uncased word,
+    the tagger weighs every word.
     """
     chosen = annotated.where("text IS NOT NULL").select("text", "spans").orderBy(F.xxhash64("text")).limit(max_texts)
     return train([(text, [Span(*span) for span in spans or ()]) for text, spans in chosen.collect()])
@@ -59,11 +64,11 @@ def fit_tagger(annotated: DataFrame, max_texts: int = 2000) -> Tagger:
 @cache
 def default_tagger() -> Tagger:
     """A tagger of names, identifiers and secrets that knows common cues in English, German, French and Spanish."""
-    return train(list(seed_examples()))
+    return train(list(seed_examples()), every_word=False)
 
 
-def train(examples: Sequence[tuple[str, Iterable[Span]]]) -> Tagger:
-    """Train on texts and their spans in memory."""
+def train(examples: Sequence[tuple[str, Iterable[Span]]], every_word: bool | None = None) -> Tagger:
+    """Train on texts and their spans in memory. Unless `every_word` is given, the spans decide it."""
     tokens = tokenize(pa.array([text for text, _ in examples], pa.string()))
     spans = [(n, span) for n, (_, found) in enumerate(examples) for span in found if span.kind not in PATTERN_KINDS]
     kinds = tuple(sorted({span.kind for _, span in spans}))
@@ -74,8 +79,10 @@ def train(examples: Sequence[tuple[str, Iterable[Span]]]) -> Tagger:
         labels[first:beyond] = kinds.index(span.kind) + 1
 
     lexicon = _lexicon(tokens, labels == 0)
-    graph = build_graph(tokens, lexicon)
-    return Tagger(kinds, lexicon, fit_weights(graph, labels[graph.variables], len(kinds) + 1))
+    if every_word is None:
+        every_word = needs_every_word(tokens, labels > 0)
+    graph = build_graph(tokens, lexicon, every_word)
+    return Tagger(kinds, lexicon, fit_weights(graph, labels[graph.variables], len(kinds) + 1), every_word)
 
 
 def _lexicon(tokens: Tokens, outside_entities: np.ndarray) -> pa.Array:

@@ -12,10 +12,10 @@ import pytest
 from shelfline.llm import queries
 from shelfline.llm.pii.crf import propagate
 from shelfline.llm.pii.graph import Graph
-from shelfline.llm.pii.patterns import pattern_spans
+from shelfline.llm.pii.patterns import Span, pattern_spans
 from shelfline.llm.pii.scan import find_personal_data, redact_personal_data
 from shelfline.llm.pii.seed_examples import seed_examples
-from shelfline.llm.pii.tagger import Tagger, default_tagger, fit_tagger
+from shelfline.llm.pii.tagger import Tagger, default_tagger, fit_tagger, train
 from shelfline.runtime.local_rows import small_table
 from tests.llm.support import documents, sample_rows, with_odd_rows
 from tests.support import assert_same_rows, rows_of
@@ -90,6 +90,31 @@ def test_one_cue_labels_every_mention_and_repeats_alone_label_none(bare, repeats
     assert tagged_words(bare * repeats) == []
 
 
+@pytest.mark.parametrize(
+    ("cue", "kind", "word"),
+    [("username: ", "identifier", "bodaku"), ("password: ", "secret", "bodaku"), ("Ask Dr. ", "name", "Okafor")],
+)
+def test_lower_case_repeats_are_labelled_in_the_text_with_the_cue(cue, kind, word):
+    repeats = f"We saw {word.lower()} there. " * 300
+    assert tagged_words(f"{repeats}{cue}{word}\n{repeats}") == [
+        (kind, spelt) for spelt in [word.lower()] * 300 + [word] + [word.lower()] * 300
+    ]
+    assert [number for number, _ in default_tagger().spans(pa.array([f"{cue}{word}\n", repeats]))] == [0]
+
+
+@pytest.mark.parametrize("repeat", ["We like the river. ", "It is wide. river fish swim. ", "river. "])
+def test_lower_case_repeats_without_a_cue_are_left_alone(repeat):
+    assert tagged_words("River water is cold. " + repeat * 300) == []
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnop", "אבגדהוזחטיכלמנסע"])
+def test_labels_on_lower_case_and_uncased_words_are_learnt(letters):
+    rng = random.Random(1)
+    texts = ["the guest {} took a {} home".format(*("".join(rng.sample(letters, 6)) for _ in "ab")) for _ in range(41)]
+    tagger = train([(text, [Span("guest", 10, 16)]) for text in texts[1:]])
+    assert tagged_words(texts[0], tagger) == [("guest", texts[0][10:16])]
+
+
 def test_each_text_is_swept_until_it_converges_whatever_is_beside_it():
     def beliefs(*lengths):
         text = np.repeat(np.arange(len(lengths)), lengths)
