@@ -33,21 +33,18 @@ def as_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def smallest_reachable(links: DataFrame, hold: Hold, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `node` of the links, two bigint columns, with the smallest it can reach as `component`, of so many `nodes`.
 
-    The links are dealt into parts of bounded size, and each part is reduced to stars. Where there are several
-    parts, their stars are then contracted across the cluster.
+    The links are dealt into parts of bounded size, and each part is reduced to stars. The stars are then
+    contracted across the cluster.
     """
     links = hold(links.toDF("one", "other").where("one != other"))
     parts = links.count() // links_per_task + 1
     dealt = links.withColumn("part", F.pmod(F.xxhash64("one", "other"), F.lit(parts)))
-    stars = map_groups(dealt, ["part"], _stars_of_part, "node bigint, component bigint, nodes bigint")
-    if parts == 1:
-        return hold(stars)
-    labels = connected_components(stars.drop("nodes")).toDF("node", "label")
+    stars = map_groups(dealt, ["part"], _stars_of_part, "node bigint, root bigint")
+    labels = connected_components(stars).toDF("node", "label")
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("nodes"))
     return hold(attach(labels, components, ["label"]).drop("label"))
 
 
 def _stars_of_part(links: pa.RecordBatch) -> Columns:
     nodes, roots = as_stars(links["one"].to_numpy(), links["other"].to_numpy())
-    _, star, sizes = np.unique(roots, return_inverse=True, return_counts=True)
-    return {"node": nodes, "component": roots, "nodes": sizes[star]}
+    return {"node": nodes, "root": roots}

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from shelfline.llm.support.frames import temporary_tables
 from shelfline.llm.support.links import smallest_reachable
+from shelfline.operators.components import connected_components
 from shelfline.runtime.local_rows import small_table
 from shelfline.sources.filesystem import exists
 from tests.llm.support import smallest_linked
@@ -24,3 +26,11 @@ def test_a_chain_a_star_and_random_links(spark, links_per_task):
         found = smallest_reachable(small_table(spark, [*links, (500, 500)], "a bigint, b bigint"), hold, links_per_task)
         assert_same_rows(rows_of(found), [(node, root, sizes[root]) for node, root in expected.items()])
     assert not any(exists(spark, path) for path in found.inputFiles())
+
+
+@pytest.mark.parametrize(("links", "expected"), [([], []), ([(3, 2), (2, 1)], [(1, 1, 3), (2, 1, 3), (3, 1, 3)])])
+def test_few_links_are_contracted_across_the_cluster_too(spark, links, expected):
+    watched = patch("shelfline.llm.support.links.connected_components", wraps=connected_components)
+    with watched as contraction, temporary_tables() as hold:
+        assert_same_rows(rows_of(smallest_reachable(small_table(spark, links, "a bigint, b bigint"), hold)), expected)
+    contraction.assert_called_once()
