@@ -1,117 +1,234 @@
 """Recommending the products whose names are most alike.
 
-The search is exact, in two steps. First the names are sorted several times, each time by their words in another random
-order, as in the LSH forest of Bawa et al. (2005). Alike names tend to come close, so a name's neighbours set a bar
-that its best matches must reach. Then all names that reach the bar are found by prefix and position filtering, after
-Xiao et al. (2008): with the rarest words first, such a name must share one of the first few.
+The search is exact, in two steps. First the names are sorted by their words in a random order, as in the LSH forest of
+Bawa et al. (2005). Alike names tend to come close, so a name's neighbours set a bar that its best matches must reach.
+Then the best names that reach the bar are found by prefix and position filtering, after Xiao et al. (2008): with the
+rarest words first, such a name must share one of the first few.
+
+A name is shuffled once per word of that prefix. The pairs of a crowded word are counted inside the task that gets its
+names, and only each name's best leave it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.words import stem_words
 from shelfline.operators.joins import attach
 from shelfline.operators.selection import pinned, top_per_group
-from shelfline.runtime.scratch import checkpoint
+from shelfline.runtime.scratch import scratch_folder
+from shelfline.sources.staging import staged
+from shelfline.sources.tables import store
 from shelfline.warehouse.current import newest_facts, with_category
 
-NAMES_PER_BLOCK = 500
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The names of a word with no more uses are simply joined.
+RARE_USES = 32
+# A task holds at most two blocks of a word's names, and counts shared words for a tile of them at a time.
+NAMES_PER_BLOCK = 100_000
+TILE_ROWS, TILE_COLUMNS = 120, 1024
 
 
 def similar_products(
-    fact: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    limit: int = 5,
-    min_similarity: float = 0.3,
-    sortings: int = 12,
-    neighbours: int = 6,
+    fact: DataFrame, products: DataFrame, categories: DataFrame, limit: int = 5, min_similarity: float = 0.3
 ) -> DataFrame:
     """For every product, the most alike of its main category that have words in common, by the share of those.
 
     Products with the same words are variants. They are not suggested to one another, and only their smallest id
-    is suggested to others. Ties go to the smaller id. `sortings` and `neighbours` change the work, not the result.
+    is suggested to others. Ties go to the smaller id.
     """
     shelved = with_category(newest_facts(fact), categories.where("cat_l1 IS NOT NULL"), "cat_l1")
     words = pinned(stem_words(F.col("product_name"))).alias("words")
-    named = shelved.join(products, "product_id").select("product_id", "cat_l1", words)
-    named = checkpoint(named.where("size(words) > 0"))
-    leads = checkpoint(named.groupBy("cat_l1", "words").agg(F.min("product_id").alias("lead_id")))
+    worded = shelved.join(products, "product_id").select("product_id", "cat_l1", words).where("size(words) > 0")
+    with (
+        staged(worded) as named,
+        staged(named.groupBy("cat_l1", "words").agg(F.min("product_id").alias("lead_id"))) as leads,
+        staged(_rarest_words_first(leads)) as ranked,
+        staged(_with_bars(ranked, limit, min_similarity)) as names,
+    ):
+        entries = _prefix_entries(names, min_similarity)
+        matches = _matches_by_rare_words(entries).unionByName(_matches_by_crowded_words(entries, limit))
+        # A pair is counted from the word at which it is met, so its rarest shared word gives the full similarity.
+        pairs = matches.repartition("lead_id").groupBy("lead_id", "similar_id")
+        candidates = pairs.agg(F.max("similarity").alias("similarity"))
+        best = top_per_group(candidates, ["lead_id"], [F.desc("similarity"), "similar_id"], limit)
+        suggested = attach(attach(named, leads, ["cat_l1", "words"]), best, ["lead_id"])
+        suggested = suggested.select("product_id", "position", "similar_id", "similarity")
+        return store(suggested, scratch_folder(fact.sparkSession, "similar"))
+
+
+def _rarest_words_first(leads: DataFrame) -> DataFrame:
+    """Each name's `size`, those of its `words` that others in its main category have too, and their `uses` there."""
+    used = leads.select("lead_id", "cat_l1", F.size("words").alias("size"), F.explode("words").alias("word"))
+    shared = used.groupBy("cat_l1", "word").agg(F.count("*").alias("uses")).where("uses > 1")
+    return (
+        attach(used, shared, ["cat_l1", "word"])
+        .repartition("lead_id")
+        .groupBy("lead_id", "cat_l1", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
+        .selectExpr("lead_id", "cat_l1", "size", "ranked.word AS words", "ranked.uses AS uses")
+    )
 
-    bars = _bars(_neighbouring_pairs(leads, sortings, neighbours).where(F.col("similarity") > min_similarity), limit)
-    names = _rarest_words_first(leads).join(bars, "lead_id", "left")
-    names = checkpoint(names.withColumn("bar", F.coalesce("bar", F.lit(min_similarity))))
-    candidates = _matches_reaching_the_bar(names, min_similarity)
-    best = top_per_group(candidates, ["lead_id"], [F.desc("similarity"), "similar_id"], limit)
-    suggested = attach(attach(named, leads, ["cat_l1", "words"]), best, ["lead_id"])
-    return suggested.select("product_id", "position", "similar_id", "similarity")
 
+def _with_bars(names: DataFrame, limit: int, min_similarity: float) -> DataFrame:
+    """Add each name's `bar`: the similarity that `limit` of its neighbours reach, and `min_similarity` at least.
 
-def _bars(pairs: DataFrame, limit: int) -> DataFrame:
-    """For each name with `limit` matches among the pairs, the similarity that so many of them reach."""
-    both_ways = pairs.distinct().select(F.explode(F.array("one", "other")).alias("lead_id"), "similarity")
-    best = top_per_group(both_ways, ["lead_id"], [F.desc("similarity")], limit)
-    return best.where(F.col("position") == limit).selectExpr("lead_id", "similarity AS bar")
+    The sorted names are cut into ranges of even size, so a crowded category or word is spread over tasks.
+    """
+    order = ["cat_l1", F.sort_array(F.transform("words", lambda word: F.hash(word)))]
+    ranges = names.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = ranges.withColumn("bar", F.lit(float(min_similarity)))
 
+    def raise_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in _runs(np.asarray(batch["cat_l1"].dictionary_encode().indices)):
+                run, everyone = batch[start:end], np.arange(end - start)
+                sizes, bars = np.asarray(run["size"]), np.asarray(run["bar"]).copy()
+                for rows, columns, shared in _shared_words(run, everyone, everyone, bars):
+                    if len(columns) > limit:
+                        similarities = shared / (sizes[rows, None] + sizes[columns] - shared)
+                        similarities[rows[:, None] == columns] = 0
+                        bars[rows] = np.maximum(bars[rows], np.partition(similarities, -limit)[:, -limit])
+                yield run.drop_columns("bar").append_column("bar", pa.array(bars))
 
-def _rarest_words_first(leads: DataFrame) -> DataFrame:
-    """Each name's `ranked` words, each a `word` with its `uses` in the main category."""
-    used = leads.select("lead_id", "cat_l1", F.explode("words").alias("word"))
-    counted = attach(used, used.groupBy("cat_l1", "word").agg(F.count("*").alias("uses")), ["cat_l1", "word"])
-    ranked = F.sort_array(F.collect_list(F.struct("uses", "word")))
-    return counted.groupBy("lead_id", "cat_l1").agg(ranked.alias("ranked"))
+    return ranges.mapInArrow(raise_bars, ranges.schema)
 
 
-def _matches_reaching_the_bar(names: DataFrame, min_similarity: float) -> DataFrame:
-    """Each name's matches that are at least as similar as its `bar`, each found once, at the rarest word they share.
+def _prefix_entries(names: DataFrame, min_similarity: float) -> DataFrame:
+    """A row per name and `word` that can be the rarest it shares with a match, with its `words` from there on.
 
-    The names with one word are dealt into blocks, and each pair of blocks is a join key of its own, so a crowded
-    category or word is spread over tasks.
+    The name `seeks` there if those are enough to reach its own bar. It is offered to other names in any case.
     """
-    entries = names.select("*", F.posexplode("ranked").alias("place", "entry")).where("entry.uses > 1")
-    entries = entries.selectExpr(
-        "cat_l1",
-        "entry.word",
-        f"ceil(entry.uses / {NAMES_PER_BLOCK}) AS blocks",
-        "struct(lead_id, bar, ranked.word AS words, place, size(ranked) - place AS rest) AS name",
-    )
-
-    def side(alias: str, least: Column, own_block: str, their_block: str) -> DataFrame:
-        prefixes = entries.where(F.col("name.rest") / F.size("name.words") >= least)
-        own = F.pmod(F.xxhash64("name.lead_id"), "blocks").alias(own_block)
-        theirs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(their_block)
-        return prefixes.select("cat_l1", "word", own, theirs, F.col("name").alias(alias))
+    entries = names.select("*", F.posexplode("words").alias("place", "word"))
+    entries = entries.withColumns({"uses": F.get("uses", "place"), "words": F.expr("slice(words, place + 1, size)")})
+    reach = F.size("words") / F.col("size")
+    return entries.where(reach >= min_similarity).withColumn("seeks", reach >= F.col("bar")).drop("place")
 
-    def similarity(shared: Column) -> Column:
-        return shared / (F.size("one.words") + F.size("other.words") - shared)
 
-    seeking, offered = side("one", F.col("name.bar"), "i", "j"), side("other", F.lit(min_similarity), "j", "i")
+def _matches_by_rare_words(entries: DataFrame) -> DataFrame:
+    rare = entries.where(F.col("uses") <= RARE_USES)
     return (
-        seeking.join(offered.hint("merge"), ["cat_l1", "word", "i", "j"])
-        .where(similarity(F.least("one.rest", "other.rest")) >= F.col("one.bar"))
+        rare.where("seeks")
+        .alias("one")
+        .join(rare.alias("other").hint("merge"), ["cat_l1", "word"])
         .where("one.lead_id != other.lead_id")
         .withColumn("shared", pinned(F.size(F.array_intersect("one.words", "other.words"))))
-        .withColumn("similarity", similarity(F.col("shared")))
-        .where("similarity >= one.bar AND NOT arrays_overlap(slice(one.words, 1, one.place), other.words)")
+        .withColumn("similarity", F.expr("shared / (one.size + other.size - shared)"))
+        .where("similarity >= one.bar")
         .selectExpr("one.lead_id", "other.lead_id AS similar_id", "similarity")
     )
 
 
-def _neighbouring_pairs(leads: DataFrame, sortings: int, neighbours: int) -> DataFrame:
-    """The sorted names are cut into ranges of even size, so a crowded category or word is spread over tasks."""
-    order = ["sorting", "cat_l1", "words"]
-    shuffled_words = F.sort_array(F.transform("words", lambda word: F.xxhash64("sorting", word)))
-    keyed = leads.withColumn("sorting", F.explode(F.sequence(F.lit(1), F.lit(sortings))))
-    ranges = keyed.withColumn("words", shuffled_words).repartitionByRange(*order)
-    following = Window.partitionBy("range", "sorting", "cat_l1").orderBy("words").rowsBetween(1, neighbours)
-    paired = (
-        ranges.withColumn("range", F.spark_partition_id())
-        .withColumn("next", F.collect_list(F.struct("lead_id", "words")).over(following))
-        .withColumn("next", F.explode("next"))
-        .withColumn("shared", pinned(F.size(F.array_intersect("words", "next.words"))))
-    )
-    return paired.selectExpr(
-        "least(lead_id, next.lead_id) AS one",
-        "greatest(lead_id, next.lead_id) AS other",
-        "shared / (size(words) + size(next.words) - shared) AS similarity",
+def _matches_by_crowded_words(entries: DataFrame, limit: int) -> DataFrame:
+    """Each name's best matches per word. The names of a very crowded word are dealt into blocks that meet in pairs."""
+    blocks = F.ceil(F.col("uses") / NAMES_PER_BLOCK)
+    own, theirs = F.pmod(F.xxhash64("lead_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def match(group: pa.Table) -> pa.Table:
+        (names,) = group.sort_by("lead_id").combine_chunks().to_batches()
+        ids, block, seeks = names["lead_id"], np.asarray(names["block"]), np.asarray(names["seeks"])
+        low, high, found = names["low"][0].as_py(), names["high"][0].as_py(), []
+        for own, theirs in {(low, high), (high, low)}:
+            seekers, offered = np.flatnonzero(seeks & (block == own)), np.flatnonzero(block == theirs)
+            similarities, partners = _best_matches(names, seekers, offered, limit)
+            filled = partners < len(names)
+            columns = [ids.take(filled.nonzero()[0]), ids.take(partners[filled]), similarities[filled]]
+            found.append(pa.table(columns, ["lead_id", "similar_id", "similarity"]))
+        return pa.concat_tables(found)
+
+    return (
+        entries.where(F.col("uses") > RARE_USES)
+        .withColumn("theirs", theirs)
+        .withColumns({"low": F.least(own, "theirs"), "high": F.greatest(own, "theirs"), "block": own})
+        .drop("uses", "theirs")
+        .groupBy("cat_l1", "word", "low", "high")
+        .applyInArrow(match, "lead_id string, similar_id string, similarity double")
     )
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of equal values. A run that is wider than a tile is cut into even parts."""
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]):
+        parts = -((start - end) // TILE_COLUMNS)
+        yield from pairwise(start + (end - start) * part // parts for part in range(parts + 1))
+
+
+def _best_matches(
+    names: pa.RecordBatch, seekers: np.ndarray, offered: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of `names`, the similarities and rows of its best matches that reach its `bar`. Earlier rows win ties.
+
+    A place that stays empty holds the bar and the number of rows.
+    """
+    sizes, places = np.asarray(names["size"]), np.arange(max(limit, 1))
+    similarities = np.repeat(np.asarray(names["bar"])[:, None], len(places), axis=1)
+    partners = np.full(similarities.shape, len(names))
+    bars = similarities[:, -1]
+    for rows, columns, shared in _shared_words(names, seekers, offered, bars):
+        runs, hits = list(_runs(sizes[columns])), np.empty(shared.shape, bool)
+        totals = sizes[rows, None] + sizes[columns[[start for start, _ in runs]]]
+        # Where no column could win a tie, the bar must be passed and not only reached.
+        margin = np.where(partners[rows, -1:] < columns.min(), 1e-9, -1e-9)
+        needed = np.ceil(totals * bars[rows, None] / (1 + bars[rows, None]) + margin)
+        needed = needed.clip(1, np.iinfo(shared.dtype).max).astype(shared.dtype)
+        for run, (start, end) in enumerate(runs):
+            np.greater_equal(shared[:, start:end], needed[:, run, None], out=hits[:, start:end])
+        row, column = np.divmod(np.flatnonzero(hits), len(columns))
+        one, other, count = rows[row], columns[column], shared[row, column]
+        score = np.where(one == other, -np.inf, count / (sizes[one] + sizes[other] - count))
+
+        changed = np.unique(one)
+        one = np.concatenate([one, changed.repeat(len(places))])
+        other, score = np.append(other, partners[changed]), np.append(score, similarities[changed])
+        order = np.lexsort((other, -score, one))
+        best = order[np.searchsorted(one[order], changed)[:, None] + places]
+        similarities[changed], partners[changed] = score[best], other[best]
+    return similarities, partners
+
+
+def _shared_words(
+    names: pa.RecordBatch, seekers: np.ndarray, offered: np.ndarray, bars: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tiles of seekers by offered names, the latter in order of size, with the number of words that each two share.
+
+    Seekers that cannot reach their bar in a tile are left out of it. The `bars` may rise between tiles.
+    """
+    words = names["words"].flatten().dictionary_encode()
+    codes, sizes, lengths = map(np.asarray, (words.indices, names["size"], pc.list_value_length(names["words"])))
+    starts, padding = np.cumsum(lengths) - lengths, len(words.dictionary)
+
+    def codes_by_place(rows: np.ndarray) -> np.ndarray:
+        places = np.arange(lengths[rows].max())[:, None]
+        return np.where(places < lengths[rows], codes.take(starts[rows] + places, mode="clip"), padding)
+
+    seekers = seekers[np.argsort(lengths[seekers])]
+    offered = offered[np.lexsort((-lengths[offered], sizes[offered]))]
+    for start in range(0, len(offered), TILE_COLUMNS):
+        columns = offered[start : start + TILE_COLUMNS]
+        longest = lengths[columns].max()
+        most = np.minimum(lengths[seekers], longest)
+        hopeful = seekers[most / (sizes[seekers] + np.maximum(sizes[columns[0]] - most, 0)) >= bars[seekers]]
+        if not len(hopeful):
+            continue
+        held = codes_by_place(columns)
+        known = np.flatnonzero(np.bincount(held.ravel())[:padding])
+        # Line 0 stands for the padding and for the words that no column has.
+        lines = np.zeros(padding + 1, np.intp)
+        lines[known] = np.arange(1, len(known) + 1)
+        holders = np.zeros((len(known) + 1, len(columns)), np.uint8)
+        holders[lines[held], np.arange(len(columns))] = held != padding
+        for first in range(0, len(hopeful), TILE_ROWS):
+            rows = hopeful[first : first + TILE_ROWS]
+            shared = np.zeros((len(rows), len(columns)), np.min_scalar_type(longest))
+            for sought in lines[codes_by_place(rows)]:
+                shared += holders.take(sought, axis=0)
+            yield rows, columns, shared

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +92,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in frame.select(*columns or ["*"]).collect()]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return how much its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB, with a view for each table in the folder."""
     connection = duckdb.connect()

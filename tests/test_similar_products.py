@@ -4,9 +4,9 @@ import random
 import unicodedata
 from collections import defaultdict
 
-from shelfline.merchandising import queries
+from shelfline.merchandising import queries, similar
 from shelfline.merchandising.similar import similar_products
-from tests.support import assert_same_rows, categories, facts, products, rows_of, run_sql
+from tests.support import assert_same_rows, categories, facts, products, rows_of, run_sql, shuffled_bytes
 
 
 def words_of(name: str) -> frozenset[str]:
@@ -58,3 +58,30 @@ def test_variants_share_their_suggestions_and_are_suggested_once(spark):
     result = similar_products(facts(spark, *[{}] * 5, {"category_key": 2}), names, categories(spark, "A", "B"))
     for_mugs = [(product, *place) for product in ("P1", "P2") for place in ((1, "P3", 2 / 3), (2, "P4", 1 / 3))]
     assert_same_rows(rows_of(result), [*for_mugs, ("P3", 1, "P1", 2 / 3), ("P4", 1, "P1", 1 / 3)])
+
+
+def test_blocks_tiles_ties_and_long_names_lose_no_match(spark, monkeypatch):
+    for setting, value in {"NAMES_PER_BLOCK": 90, "TILE_ROWS": 7, "TILE_COLUMNS": 11}.items():
+        monkeypatch.setattr(similar, setting, value)
+    rng = random.Random(2)
+    vocabulary = [f"w{number}" for number in range(300)]
+    names = [" ".join([f"brand{n % 40}", *rng.sample(vocabulary[:12], rng.randint(1, 8))]) for n in range(300)]
+    names += [f"plain steel mug model{number}" for number in range(120)]
+    names += [" ".join(rng.sample(vocabulary, 290)) for _ in range(7)]
+    words = {f"P{number}": words_of(name) for number, name in enumerate(names, 1)}
+    leads = {own: product for product, own in sorted(words.items(), reverse=True)}
+    expected = []
+    for product, own in words.items():
+        alike = ((-len(own & theirs) / len(own | theirs), lead) for theirs, lead in leads.items())
+        best = sorted(pair for pair in alike if 0.3 <= -pair[0] < 1)[:5]
+        expected += [(product, position, lead, -negated) for position, (negated, lead) in enumerate(best, 1)]
+    result = similar_products(facts(spark, *[{}] * len(names)), products(spark, *names), categories(spark, "A"))
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_a_crowded_category_shuffles_little_per_name(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{number}" for number in range(24)]
+    names = [" ".join(rng.sample(vocabulary, 8)) for _ in range(5000)]
+    tables = facts(spark, *[{}] * len(names)), products(spark, *names), categories(spark, "A")
+    assert 0 < shuffled_bytes(spark, lambda: similar_products(*tables).collect()) < 1500 * len(names)
