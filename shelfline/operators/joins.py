@@ -1,4 +1,4 @@
-"""Joining per-group figures back onto the rows of the group."""
+"""Joins that neither shuffle more rows than they must nor send a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -20,6 +20,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `wanted`, and those whose key is certainly not, without a shuffle of `rows`.
+
+    The keys, which must have the same types on both sides, are broadcast as a Bloom filter of `MAX_BROADCAST_ROWS`
+    words at most. The more there are, the more other rows land in the first part, so follow it with an exact join.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    slot = F.expr(f"pmod(shiftright({hashed}, 18), {MAX_BROADCAST_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6, 12)))
+    bloom = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), slot == F.col("_slot"), "left")
+    found = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(found).drop(*bloom.columns), probed.where(~found).drop(*bloom.columns)
+
+
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `groups`, which has few rows per key, onto `rows`. A null key matches a null key.
 

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import split_by_keys
+from shelfline.operators.selection import union_all
 from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import PRODUCTS
 from shelfline.sources.tables import Warehouse
@@ -64,14 +66,19 @@ def merge_scrape(
 ) -> Warehouse:
     """The warehouse after a scrape, with one fact row per product. Cache or store `best` first.
 
-    A scraped product's new row replaces all its stored ones; any other product keeps its newest.
+    A scraped product's new row replaces all its stored ones; any other product keeps its newest. Stored rows
+    that cannot change are passed on as they are read, so the joins grow with the scrape and not with the warehouse.
     """
     categories = checkpoint(merge_categories(stored.categories, best, key_paths_by).drop("action"))
-    scraped = build_fact(best, categories, run_date)
-    not_scraped = newest_facts(stored.fact).join(best.select("product_id"), "product_id", "left_anti")
+    scraped, scraped_ids = build_fact(best, categories, run_date), best.select("product_id")
+    repeated_ids = stored.fact.groupBy("product_id").count().where("count > 1").drop("count")
+    products, other_products = split_by_keys(stored.products.select(*PRODUCTS.columns), scraped_ids, ["product_id"])
+    pairs, other_pairs = split_by_keys(stored.bridge, scraped_ids, ["product_id"])
+    facts, other_facts = split_by_keys(stored.fact, scraped_ids.union(repeated_ids), ["product_id"])
+    not_scraped = newest_facts(facts).join(scraped_ids, "product_id", "left_anti")
     return Warehouse(
-        products=merge_products(stored.products, best).drop("action"),
+        products=merge_products(products, best).drop("action").unionByName(other_products),
         categories=categories,
-        bridge=with_missing_rows(stored.bridge, scraped),
-        fact=scraped.unionByName(not_scraped),
+        bridge=with_missing_rows(pairs, scraped).unionByName(other_pairs),
+        fact=union_all([scraped, not_scraped, other_facts]),
     )

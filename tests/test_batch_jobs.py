@@ -20,7 +20,16 @@ from shelfline.schema import LISTING_COLUMNS
 from shelfline.sources.csv_tables import read_csv_exports
 from shelfline.sources.tables import DataFolder, Warehouse
 from shelfline.sources.versions import Versions
-from tests.support import SOUND_LISTING, assert_same_rows, categories, facts, listings, products, rows_of
+from tests.support import (
+    SOUND_LISTING,
+    assert_same_rows,
+    categories,
+    facts,
+    listings,
+    products,
+    rows_of,
+    shuffled_bytes,
+)
 
 RUN_DATE = date(2024, 3, 1)
 
@@ -271,6 +280,21 @@ class TestRefresh:
         found = sorted(rows_of(star.fact, "product_id", "category_key", "rating_count"))
         assert found == [("P1", 3, 0), ("P2", 1, 600), ("P3", 5, 150)]
 
+    @pytest.mark.usefixtures("as_on_a_cluster")
+    def test_a_small_delivery_does_not_shuffle_the_stored_products(self, spark, standing, tmp_path):
+        long_name = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)), ' ')"
+        others = spark.range(3, 2003).selectExpr("concat('P', id) AS product_id", f"{long_name} AS product_name")
+        stored = standing._replace(products=standing.products.unionByName(others, allowMissingColumns=True))
+        folder, name_bytes = f"{tmp_path}/warehouse", 2000 * 8 * 128
+        refresh.import_warehouse(stored, folder)
+        deliver(tmp_path / "day/feed.csv", {}, {"product_id": "P3"}, {"product_id": "New"})
+
+        shuffled = shuffled_bytes(spark, lambda: refresh.apply_deliveries(spark, f"{tmp_path}/day", folder, RUN_DATE))
+        assert 0 < shuffled < name_bytes / 10
+        names = dict(rows_of(stored.products, "product_id", "product_name")) | dict.fromkeys(["P1", "P3", "New"], "Mug")
+        merged = refresh.published(spark, folder).products
+        assert_same_rows(rows_of(merged, "product_id", "product_name"), list(names.items()))
+
     def test_merging_a_storefront_again_changes_nothing(self, spark, awkward_dir, standing, tmp_path):
         refresh.import_warehouse(standing, str(tmp_path))
         exports = DataFolder(spark, awkward_dir).exports()

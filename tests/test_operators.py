@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.rounding import rounded_ratio
 from shelfline.operators.components import connected_components
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, split_by_keys
 from shelfline.operators.running import medians, number_rows, over_earlier_rows, running_max, running_sum
 from shelfline.runtime.actions import run_together
 from shelfline.runtime.local_rows import small_table
@@ -123,3 +123,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize("words, most_candidates", [(200_000, 320), (2, 3000)])
+def test_a_split_keeps_every_row_and_misses_no_wanted_key(spark, monkeypatch, words, most_candidates):
+    monkeypatch.setattr("shelfline.operators.joins.MAX_BROADCAST_ROWS", words)
+    rows = spark.range(3000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")
+    candidates, others = map(rows_of, split_by_keys(rows, rows.where("id < 100"), ["key"]))
+    assert_same_rows(candidates + others, rows_of(rows))
+    assert all(number % 1000 >= 100 for _, number in others)
+    assert 300 <= len(candidates) <= most_candidates
