@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
@@ -20,16 +20,31 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _slot_and_bits(keys: Sequence[str]) -> tuple[Column, Column]:
+    hashed = f"xxhash64({', '.join(keys)})"
+    slot = F.expr(f"pmod(shiftright({hashed}, 18), {MAX_BROADCAST_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6, 12)))
+    return slot, bits
+
+
+def bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys as a Bloom filter for `split_by_keys`, with a row per word."""
+    slot, bits = _slot_and_bits(keys)
+    return wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], bloom: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in `wanted`, and those whose key is certainly not, without a shuffle of `rows`.
 
     The keys, which must have the same types on both sides, are broadcast as a Bloom filter of `MAX_BROADCAST_ROWS`
     words at most. The more there are, the more other rows land in the first part, so follow it with an exact join.
+    To split several tables by the same keys, store their `bloom_filter` and pass it as `bloom`.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
-    slot = F.expr(f"pmod(shiftright({hashed}, 18), {MAX_BROADCAST_ROWS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6, 12)))
-    bloom = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    if bloom is None:
+        bloom = bloom_filter(wanted, keys)
+    slot, bits = _slot_and_bits(keys)
     probed = rows.join(F.broadcast(bloom), slot == F.col("_slot"), "left")
     found = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
     return probed.where(found).drop(*bloom.columns), probed.where(~found).drop(*bloom.columns)

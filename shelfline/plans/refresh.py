@@ -21,7 +21,7 @@ from shelfline.sources.deliveries import ARRIVAL_ORDER, read_deliveries
 from shelfline.sources.filesystem import markers, set_marker
 from shelfline.sources.tables import DataFolder, Tables, Warehouse
 from shelfline.sources.versions import Versions
-from shelfline.warehouse.merge import merge_scrape
+from shelfline.warehouse.merge import merge_scrape, repeated_values
 from shelfline.warehouse.star import build_star
 
 
@@ -67,12 +67,16 @@ def apply_deliveries(
     warehouse_dir: str,
     run_date: date | None = None,
     missing_markers: Sequence[str] = MISSING_MARKERS,
+    facts_may_repeat: bool = True,
 ) -> Warehouse:
-    """`refresh_warehouse` for a folder of CSV files. As in the ETL, new paths are keyed by their smallest product."""
+    """`refresh_warehouse` for a folder of CSV files. As in the ETL, new paths are keyed by their smallest product.
+
+    See `merge_scrape` for `facts_may_repeat`.
+    """
     stored = published(spark, warehouse_dir).warehouse
     parsed = parse_listings(read_deliveries(spark, csv_dir, missing_markers), missing_markers)
     with take_in(parsed, for_deliveries(WAREHOUSE_RULES), ARRIVAL_ORDER) as intake:
-        merged = merge_scrape(stored, intake.best, run_date, key_paths_by="product_id")
+        merged = merge_scrape(stored, intake.best, run_date, "product_id", facts_may_repeat)
         return _publish(merged, intake, warehouse_dir, stored.tables)
 
 
@@ -88,13 +92,17 @@ def apply_daily_deliveries(
     applied = set(markers(spark, progress_dir))
     days = sorted(name for name in markers(spark, days_dir) if re.fullmatch(r"\d{4}-\d\d-\d\d", name))
     pending = [date.fromisoformat(day) for day in dropwhile(lambda day: day in applied, days)]
+    facts_may_repeat = True
     for day in pending:
-        apply_deliveries(spark, f"{days_dir}/{day}", warehouse_dir, day, missing_markers)
+        merged = apply_deliveries(spark, f"{days_dir}/{day}", warehouse_dir, day, missing_markers, facts_may_repeat)
         # A late day counts as applied only once the days after it have been applied again.
         if str(day) >= max(applied, default=""):
             for finished in {str(earlier) for earlier in pending if earlier <= day} - applied:
                 set_marker(spark, progress_dir, finished)
                 applied.add(finished)
+        # A merge leaves a product one fact row, unless its path has several keys, and it gives no path a second key.
+        if facts_may_repeat and day != pending[-1]:
+            facts_may_repeat = not repeated_values(merged.categories, "category_path").isEmpty()
     return pending
 
 

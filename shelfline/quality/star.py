@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,9 +20,9 @@ logger = logging.getLogger(__name__)
 def constraint_violations(tables: Tables) -> DataFrame:
     """One row per unique or foreign key and `key_value` that breaks it.
 
-    A unique key is broken by a value that repeats or has a null in it. All constraints on the same columns share
-    one aggregation, which counts each value's rows in every table. So nothing is joined, and a hot key is thinned
-    out before the shuffle.
+    A unique key is broken by a value that repeats or has a null in it. An aggregation counts each value's rows in
+    every table, so nothing is joined, and a hot key is thinned out before the shuffle. All single-column keys share
+    one scan of each table. A compound key has its own, or a task would hold its values besides those of its columns.
     """
     holders, faults = defaultdict(dict), defaultdict(dict)
     for table, rows in tables.items():
@@ -35,11 +35,17 @@ def constraint_violations(tables: Tables) -> DataFrame:
             holders[columns] |= {table.name: rows, parent.name: tables[parent]}
             dangling = (F.col(parent.name) == 0) | _has_null(columns)
             faults[columns][f"fk_{table.name}_{column}"] = (count > 0) & dangling
-    return union_all(
-        _rows_per_table(holders[columns], columns)
-        .where(reduce(or_, conditions.values()))
-        .select(each_label(conditions).alias("constraint_name"), F.to_json(F.struct(*columns)).alias("key_value"))
-        for columns, conditions in faults.items()
+
+    counted, conditions, values = _count_single_columns(tables, holders), {}, []
+    for number, columns in enumerate(holders):
+        if len(columns) > 1:
+            compound = _rows_per_table(holders[columns], columns).withColumn("key_no", F.lit(number))
+            counted = counted.unionByName(compound, allowMissingColumns=True)
+        is_key = F.col("key_no") == number
+        conditions |= {constraint: is_key & broken for constraint, broken in faults[columns].items()}
+        values.append(F.when(is_key, F.to_json(F.struct(*columns))))
+    return counted.where(reduce(or_, conditions.values())).select(
+        each_label(conditions).alias("constraint_name"), F.coalesce(*values).alias("key_value")
     )
 
 
@@ -53,6 +59,22 @@ def _rows_per_table(tables: Mapping[str, DataFrame], columns: Sequence[str]) ->
     return mentions.groupBy(*columns).agg(*(F.count_if(F.col("holder") == name).alias(name) for name in tables))
 
 
+def _count_single_columns(tables: Tables, holders: Mapping[tuple[str, ...], Container[str]]) -> DataFrame:
+    """`_rows_per_table` for all single-column keys at once. `key_no` is the place of a row's key in `holders`."""
+    keys = {number: columns[0] for number, columns in enumerate(holders) if len(columns) == 1}
+    stacked = {}
+    for table, rows in tables.items():
+        own = {number: column for number, column in keys.items() if table.name in holders[(column,)]}
+        if own:
+            cells = ", ".join(f"{number}, string({column})" for number, column in own.items())
+            stacked[table.name] = rows.selectExpr(f"stack({len(own)}, {cells}) AS (key_no, value)")
+    types = {field.name: field.sql_type for table in tables for field in table.fields}
+    typed = {
+        column: F.when(F.col("key_no") == number, F.col("value")).cast(types[column]) for number, column in keys.items()
+    }
+    return _rows_per_table(stacked, ["key_no", "value"]).withColumns(typed)
+
+
 def assert_constraints(tables: Tables, predecessor: Tables | None = None) -> None:
     """Raise unless all keys are unique and all references resolve.
 

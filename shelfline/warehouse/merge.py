@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import split_by_keys
+from shelfline.operators.joins import bloom_filter, split_by_keys
 from shelfline.operators.selection import union_all
 from shelfline.runtime.scratch import checkpoint
 from shelfline.schema import PRODUCTS
@@ -20,9 +20,19 @@ def next_category_key(stored: DataFrame) -> int:
     return (stored.agg(F.max("category_key")).first()[0] or 0) + 1
 
 
-def with_missing_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """The stored rows as they are, and the offered ones whose `key`, by default the whole row, is not among them."""
-    missing = offered.join(stored, list(key or stored.columns), "left_anti")
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values of the column that are on more than one row."""
+    return rows.groupBy(column).count().where("count > 1").drop("count")
+
+
+def with_missing_rows(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str] | None = None, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows as they are, and the offered ones whose `key`, by default the whole row, is not among them.
+
+    If only some stored rows can match an offered one, pass them as `candidates`, and no others are joined.
+    """
+    missing = offered.join(stored if candidates is None else candidates, list(key or stored.columns), "left_anti")
     return stored.unionByName(missing.select(*stored.columns))
 
 
@@ -62,23 +72,33 @@ def merge_products(stored: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def merge_scrape(
-    stored: Warehouse, best: DataFrame, run_date: date | None = None, key_paths_by: str = "src_order"
+    stored: Warehouse,
+    best: DataFrame,
+    run_date: date | None = None,
+    key_paths_by: str = "src_order",
+    facts_may_repeat: bool = True,
 ) -> Warehouse:
     """The warehouse after a scrape, with one fact row per product. Cache or store `best` first.
 
     A scraped product's new row replaces all its stored ones; any other product keeps its newest. Stored rows
     that cannot change are passed on as they are read, so the joins grow with the scrape and not with the warehouse.
+    Where the stored fact is known to hold each product once, `facts_may_repeat=False` saves a pass over it.
     """
     categories = checkpoint(merge_categories(stored.categories, best, key_paths_by).drop("action"))
     scraped, scraped_ids = build_fact(best, categories, run_date), best.select("product_id")
-    repeated_ids = stored.fact.groupBy("product_id").count().where("count > 1").drop("count")
-    products, other_products = split_by_keys(stored.products.select(*PRODUCTS.columns), scraped_ids, ["product_id"])
-    pairs, other_pairs = split_by_keys(stored.bridge, scraped_ids, ["product_id"])
-    facts, other_facts = split_by_keys(stored.fact, scraped_ids.union(repeated_ids), ["product_id"])
+    key = ["product_id"]
+    bloom = checkpoint(bloom_filter(scraped_ids, key))
+    products, other_products = split_by_keys(stored.products.select(*PRODUCTS.columns), scraped_ids, key, bloom)
+    pairs, _ = split_by_keys(stored.bridge, scraped_ids, key, bloom)
+    if facts_may_repeat:
+        repeated_ids = repeated_values(stored.fact, "product_id")
+        facts, other_facts = split_by_keys(stored.fact, scraped_ids.union(repeated_ids), key)
+    else:
+        facts, other_facts = split_by_keys(stored.fact, scraped_ids, key, bloom)
     not_scraped = newest_facts(facts).join(scraped_ids, "product_id", "left_anti")
     return Warehouse(
         products=merge_products(products, best).drop("action").unionByName(other_products),
         categories=categories,
-        bridge=with_missing_rows(pairs, scraped).unionByName(other_pairs),
+        bridge=with_missing_rows(stored.bridge, scraped, candidates=pairs),
         fact=union_all([scraped, not_scraped, other_facts]),
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,20 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return how many rows its jobs read from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB, with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -28,6 +28,7 @@ from tests.support import (
     listings,
     products,
     rows_of,
+    rows_read,
     shuffled_bytes,
 )
 
@@ -295,6 +296,35 @@ class TestRefresh:
         merged = refresh.published(spark, folder).products
         assert_same_rows(rows_of(merged, "product_id", "product_name"), list(names.items()))
 
+    def test_the_stored_tables_are_read_no_more_often_than_each_day_needs(self, spark, standing, tmp_path):
+        size, folder = 5000, f"{tmp_path}/warehouse"
+        fact = facts(spark, *[{}] * size)
+        bridge = fact.select(*schema.BRIDGE.columns)
+        refresh.import_warehouse(Warehouse(products(spark, *["Pan"] * size), standing.categories, bridge, fact), folder)
+        for day in (1, 2):
+            deliver(tmp_path / f"days/2024-03-0{day}/feed.csv", {"product_id": f"P{day}"})
+
+        read = rows_read(spark, lambda: refresh.apply_daily_deliveries(spark, f"{tmp_path}/days", folder))
+        scans_to_merge, scans_to_check, scans_for_repeats = 6, 4, 1
+        assert 0 < read // size <= 2 * (scans_to_merge + scans_to_check) + scans_for_repeats
+
+    @pytest.mark.parametrize("paths", [("Home|Mugs",), ("Home|Mugs", "Home|Mugs")])
+    def test_stored_faults_are_kept_and_repeated_facts_are_settled_day_after_day(self, spark, tmp_path, paths):
+        older = {"rating": 1, "ingestion_date": date(2024, 1, 1)}
+        fact = facts(spark, *({"product_id": product} | row for product in ("P1", None) for row in ({}, {}, older)))
+        bridge = facts(spark, *({"product_id": product} for product in ("P2", "P2", None)), table=schema.BRIDGE)
+        stored = Warehouse(products(spark, "Pan", "Cup"), categories(spark, *paths), bridge, fact)
+        folder = f"{tmp_path}/warehouse"
+        refresh.import_warehouse(stored, folder)
+        deliver(tmp_path / "days/2024-03-01/feed.csv")
+        deliver(tmp_path / "days/2024-03-02/feed.csv", {"product_id": "P2"})
+        deliver(tmp_path / "days/2024-03-03/feed.csv", {"product_id": ""})
+        refresh.apply_daily_deliveries(spark, f"{tmp_path}/days", folder)
+
+        star = refresh.published(spark, folder).warehouse
+        assert_same_rows(rows_of(star.fact, "product_id", "rating"), [("P1", 4.5), ("P2", 4.2), (None, 4.5)])
+        assert_same_rows(rows_of(star.bridge), rows_of(bridge) + [("P2", 2)] * (len(paths) - 1))
+
     def test_merging_a_storefront_again_changes_nothing(self, spark, awkward_dir, standing, tmp_path):
         refresh.import_warehouse(standing, str(tmp_path))
         exports = DataFolder(spark, awkward_dir).exports()
@@ -317,6 +347,16 @@ class TestRefresh:
         expected += [f"fk_{table.name}_product_id" for table in holders[1:]]
         assert sorted(row.constraint_name for row in constraint_violations(tables).collect()) == sorted(expected)
 
+    def test_equal_values_of_different_keys_are_kept_apart(self, spark):
+        fact = facts(spark, {"product_id": "1", "category_key": 2}, {"product_id": "2", "category_key": None})
+        named = products(spark, "Mug").replace("P1", "2")
+        star = Warehouse(named, categories(spark, "1"), fact.select(*schema.BRIDGE.columns), fact)
+        dangling = [("product_id", '{"product_id":"1"}'), ("category_key", '{"category_key":2}')]
+        dangling += [("category_key", "{}")]
+        holders = (schema.BRIDGE, schema.FACT)
+        expected = [(f"fk_{table.name}_{column}", value) for table in holders for column, value in dangling]
+        assert_same_rows(rows_of(constraint_violations(star.tables)), [*expected, ("pk_bridge", '{"product_id":"2"}')])
+
     def test_merging_a_dimension_again_changes_nothing(self, standing, feed, tmp_path):
         merges = {schema.PRODUCTS: dimensions.refresh_products, schema.CATEGORIES: dimensions.refresh_categories}
         folder = str(tmp_path)
