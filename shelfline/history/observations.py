fill_snapshot_gaps: shuffle the history once

Symptom: The whole history was shuffled twice, by product and date to pick the last load and then by product to find the gaps.
Evidence: At ten times sf0.1, two exchanges of 71 and 60 MB wrote and read 131 MB for 1,661,273 rows; the aggregation before the first removed only 1% of them.
Fix: Partition by product first, into a number of partitions that follows the input, so that the aggregation and the window share one exchange. Repeated loads are still folded before the sort, and nothing is broadcast.
Effect: at 1 GB of input CPU 279 -> 273 s, shuffle 1.39 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 243 MB; at 6 GB of input CPU 931 -> 790 s, shuffle 8.35 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 279 -> 281 s, shuffle 1.38 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 243 MB.

@@ -10,6 +10,17 @@ from shelfline.operators.selection import first_per_group, latest_per_group
 from shelfline.schema import FACT, MEASURES
 
 SNAPSHOT_KEY = ("product_id", "ingestion_date")
+# A task holds its observations three times, in the two steps of the aggregation and in the window's sort.
+_TASKS_PER_INPUT_PARTITION = 4
+
+
+def by_product(history: DataFrame) -> DataFrame:
+    """A stored history, partitioned so that `observations` and windows over a product share one shuffle.
+
+    The number of partitions follows the input. A product's loads all go to one task, where `observations` folds
+    them as they arrive, so that only one row per date is held and sorted.
+    """
+    return history.repartition(_TASKS_PER_INPUT_PARTITION * max(history.rdd.getNumPartitions(), 1), "product_id")
 
 
 def observations(history: DataFrame) -> DataFrame:
@@ -44,7 +55,7 @@ def fill_gaps(history: DataFrame) -> DataFrame:
     own_run = F.array_position(runs, F.col("ingestion_date"))
     runs_covered = F.coalesce(F.lead(own_run).over(product_timeline()) - own_run, F.lit(1))
     return (
-        observations(history)
+        observations(by_product(history))
         .withColumn("covered", F.slice(runs, own_run.cast("int"), runs_covered.cast("int")))
         .withColumnRenamed("ingestion_date", "observed_on")
         .withColumn("ingestion_date", F.explode("covered"))

@@ -95,6 +95,19 @@ def test_the_history_is_settled_in_one_shuffle(spark, data_dir, explain):
     assert explain(settle_history(DataFolder(spark, data_dir).history)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["fill_snapshot_gaps"])
+def test_timelines_take_one_shuffle_whose_partitions_follow_the_input(spark, data_dir, explain, configure, name):
+    def partitions() -> int:
+        plan = explain(QUERIES[name](spark, data_dir))
+        assert plan.count("Exchange") == 1
+        assert plan.rindex("Sort ") < plan.index("HashAggregate"), "Loads must be folded before they are sorted."
+        return int(re.search(r"hashpartitioning\(product_id#\d+, (\d+)\)", plan)[1])
+
+    for_whole_files = partitions()
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    assert partitions() > for_whole_files
+
+
 def test_a_refresh_neither_aggregates_the_bridge_nor_reads_it_for_its_result(spark, awkward_dir, explain):
     data = DataFolder(spark, awkward_dir)
     assert "Aggregate" not in explain(with_missing_rows(data.bridge, data.fact))

@@ -79,6 +79,17 @@ class TestHistory:
         carried = observations.fill_gaps(three_runs).where("carried")
         assert_rows(carried, "product_id ingestion_date observed_on", ("B", day(7), day(0)))
 
+    def test_gaps_are_filled_from_the_last_load_whatever_is_null_or_repeated(self, spark):
+        early, late = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (2, 3))
+        rows = [("A", 0, None, late), ("A", 0, 1, early), ("A", 14, 2, early), ("B", 7, 3, None)]
+        rows += [(None, 0, 4, early), (None, 14, 5, early)]
+        filled = observations.fill_gaps(history(spark, "rating loaded_at", *rows, *rows))
+        expected = [("A", 0, 0, None), ("A", 7, 0, None), ("A", 14, 14, 2), ("B", 7, 7, None)]
+        expected += [(None, 0, 0, 4), (None, 7, 0, 4), (None, 14, 14, 5)]
+        dated = [(product_id, day(run), day(seen), rating) for product_id, run, seen, rating in expected]
+        assert_rows(filled, "product_id ingestion_date observed_on rating", *dated)
+        assert observations.fill_gaps(history(spark, "rating").limit(0)).isEmpty()
+
     def test_the_mean_price_moves_with_the_assortment_but_the_index_does_not(self, spark, three_runs):
         shelves = categories(spark, "Home|A", "Home|B")
         trend, index = trends.kpi_trend(three_runs, shelves), indexes.chained_index(three_runs, shelves)
