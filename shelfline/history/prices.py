inflated_discounts: shuffle the history once

Symptom: The price history was shuffled twice, by product and date to pick the last load and then by product for the 30-day look-back.
Evidence: At ten times sf0.1, two exchanges of 44 and 40 MB wrote and read 84 MB for 1,661,273 rows; the aggregation before the first removed only 1% of them.
Fix: Partition by product first, into a number of partitions that follows the input, so that the aggregation and the look-back share one exchange. Prices are still filtered after the last load is picked, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 225 -> 211 s, shuffle 0.93 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 176 MB; at 6 GB of input CPU 670 -> 540 s, shuffle 5.61 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 244 -> 186 s, shuffle 0.93 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 176 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.retail import DEEP_DISCOUNT, PRICE_SEGMENTS
-from shelfline.history.observations import SNAPSHOT_KEY, observations, product_timeline
+from shelfline.history.observations import SNAPSHOT_KEY, by_product, observations, product_timeline
 from shelfline.warehouse.current import with_category
 
 _PRICES = ("discounted_price", "actual_price")
@@ -40,7 +40,7 @@ def inflated_discounts(
     past = Window.partitionBy("product_id").orderBy(F.unix_date("ingestion_date"))
     past = past.rangeBetween(-lookback_days, -1)
     return (
-        observations(history)
+        observations(by_product(history))
         .where((F.col("discounted_price") > 0) & (F.col("actual_price") > 0))
         .select(
             *SNAPSHOT_KEY,

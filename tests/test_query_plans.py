@@ -95,7 +95,7 @@ def test_the_history_is_settled_in_one_shuffle(spark, data_dir, explain):
     assert explain(settle_history(DataFolder(spark, data_dir).history)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["fill_snapshot_gaps"])
+@pytest.mark.parametrize("name", ["fill_snapshot_gaps", "inflated_discounts"])
 def test_timelines_take_one_shuffle_whose_partitions_follow_the_input(spark, data_dir, explain, configure, name):
     def partitions() -> int:
         plan = explain(QUERIES[name](spark, data_dir))

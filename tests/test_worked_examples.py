@@ -57,6 +57,17 @@ class TestHistory:
         result = prices.inflated_discounts(history(spark, "discounted_price actual_price discount_percentage", *rows))
         assert_rows(result, "product_id prior_low_price prior_high_list_price", ("in", 100, 200))
 
+    def test_discounts_are_judged_on_the_last_load_whatever_is_null_or_repeated(self, spark):
+        early, late = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (2, 3))
+        steps = [(0, 100, 200, 50, early), (7, 100, 300, 67, early)]
+        rows = [(product_id, *step) for product_id in ("A", None, "no past", "no discount") for step in steps]
+        rows += [("A", 0, 90, 250, 64, late), ("no past", 0, 0, 200, 50, late)]
+        rows += [("no discount", 7, 100, 300, None, late)]
+        loads = history(spark, "discounted_price actual_price discount_percentage loaded_at", *rows, *rows)
+        expected = [("A", 90, 250), (None, 100, 200)]
+        assert_rows(prices.inflated_discounts(loads), "product_id prior_low_price prior_high_list_price", *expected)
+        assert prices.inflated_discounts(loads.limit(0)).isEmpty()
+
     def test_exactly_a_tenth_is_a_cut_or_a_rise(self, spark):
         steps = ((0, 0), (2, 10), (6, 50))
         rows = [(str(p), n, p if n else 100, reviews) for p in (90, 90.01, 109.99, 110) for n, reviews in steps]
